@@ -1,0 +1,98 @@
+"""The arithmetic of a small transformer over patches of a series, in NumPy.
+
+The design follows the patch transformer of Nie et al., "A Time Series is Worth 64 Words" (2023), cut down to one
+block. Each layer returns its output and a function that carries a gradient back through it, recording the
+gradients of the layer's own weights on the way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+PATCH_LENGTH = 12
+_WIDTH = 32
+_HEADS = 2
+
+Weights = dict[str, np.ndarray]
+Backward = Callable[[np.ndarray, Weights], np.ndarray]
+
+
+def initial_weights(n_patches: int, output_bias: np.ndarray, seed: int) -> Weights:
+    """Random weights of a network that at first answers ``output_bias`` whatever it is shown."""
+    random = np.random.default_rng(seed)
+    layers = {
+        "embed": (2 * PATCH_LENGTH, _WIDTH),
+        "attend": (_WIDTH, 3 * _WIDTH),
+        "mix": (_WIDTH, _WIDTH),
+        "expand": (_WIDTH, 2 * _WIDTH),
+        "reduce": (2 * _WIDTH, _WIDTH),
+    }
+    weights = {"position": random.normal(0, 0.3, (n_patches, _WIDTH))}
+    for name, (n_in, n_out) in layers.items():
+        weights |= {name: random.normal(0, n_in**-0.5, (n_in, n_out)), f"{name}_bias": np.zeros(n_out)}
+    weights |= {"head": np.zeros((_WIDTH, output_bias.size)), "head_bias": output_bias.ravel()}
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def run_network(weights: Weights, contexts: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+    """The outputs for scaled contexts padded with NaN, and a function from their gradient to the weights'."""
+    patches = contexts.reshape(len(contexts), -1, PATCH_LENGTH).astype(weights["embed"].dtype)
+    known = np.isfinite(patches)
+    tokens, embed_back = _dense(weights, "embed", np.concatenate([np.where(known, patches, 0), known], axis=2))
+    tokens = tokens + weights["position"]
+    attended, attention_back = _attention(weights, tokens)
+    state = tokens[:, -1] + attended
+    update, feed_forward_back = _feed_forward(weights, state)
+    outputs, head_back = _dense(weights, "head", state + update)
+
+    def gradients(d_outputs: np.ndarray) -> Weights:
+        found: Weights = {}
+        d_state = head_back(d_outputs, found)
+        d_state = d_state + feed_forward_back(d_state, found)
+        d_tokens = attention_back(d_state, found)
+        d_tokens[:, -1] += d_state
+        embed_back(d_tokens, found)
+        return found | {"position": d_tokens.sum(axis=0)}
+
+    return outputs, gradients
+
+
+def _dense(weights: Weights, name: str, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    rows = inputs.reshape(-1, inputs.shape[-1])
+
+    def backward(d_outputs: np.ndarray, found: Weights) -> np.ndarray:
+        d_rows = d_outputs.reshape(len(rows), -1)
+        found[name], found[f"{name}_bias"] = rows.T @ d_rows, d_rows.sum(axis=0)
+        return (d_rows @ weights[name].T).reshape(inputs.shape)
+
+    return (rows @ weights[name] + weights[f"{name}_bias"]).reshape(*inputs.shape[:-1], -1), backward
+
+
+def _feed_forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    hidden, expand_back = _dense(weights, "expand", inputs)
+    outputs, reduce_back = _dense(weights, "reduce", np.maximum(hidden, 0))
+    return outputs, lambda d_outputs, found: expand_back(reduce_back(d_outputs, found) * (hidden > 0), found)
+
+
+def _attention(weights: Weights, tokens: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Multi-head attention of the latest patch, the only one that the forecast is read from, over all patches."""
+    projected, attend_back = _dense(weights, "attend", tokens)
+    queries, keys, values = np.moveaxis(projected.reshape(*tokens.shape[:2], 3, _HEADS, -1), 2, 0)
+    query, damping = queries[:, -1], keys.shape[-1] ** -0.5
+    scores = np.einsum("bhd,bphd->bph", query, keys) * damping
+    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
+    outputs, mix_back = _dense(weights, "mix", np.einsum("bph,bphd->bhd", shares, values).reshape(len(tokens), -1))
+
+    def backward(d_outputs: np.ndarray, found: Weights) -> np.ndarray:
+        d_heads = mix_back(d_outputs, found).reshape(query.shape)
+        d_shares = np.einsum("bhd,bphd->bph", d_heads, values)
+        d_scores = shares * (d_shares - (d_shares * shares).sum(axis=1, keepdims=True)) * damping
+        d_queries = np.zeros_like(queries)
+        d_queries[:, -1] = np.einsum("bph,bphd->bhd", d_scores, keys)
+        d_keys, d_values = d_scores[..., None] * query[:, None], shares[..., None] * d_heads[:, None]
+        return attend_back(np.stack([d_queries, d_keys, d_values], axis=2), found)
+
+    return outputs, backward
