@@ -7,7 +7,7 @@ MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
 
-_TIME_TEXT = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)? *\z"
+_TIME_TEXT = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:[+-]\d\d:\d\d|Z|) *+\z"
 _DIGITS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foresail.functions.arrays import each_step
 from foresail.operators.history import to_contexts
-from foresail.operators.windows import with_shifts
+from foresail.operators.windows import lags
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class Autoregression:
         """Least squares from one pass of means and covariances. Of equally good fits the smallest is taken."""
         names = ["y", *(f"lag_{k}" for k in range(1, order + 1))]
         pairs = combinations_with_replacement(names, 2)
-        rows = with_shifts(history, "y", lags=order).dropna(subset=names[-1])
+        rows = lags(history, order).dropna(subset=names[-1])
         n_rows, means, upper = rows.agg(
             F.count("*"), F.array(*map(F.avg, names)), F.array(*[F.covar_pop(*pair) for pair in pairs])
         ).first()
@@ -43,9 +44,9 @@ class Autoregression:
         """``item_id``, ``h`` and ``forecast`` of the series that are long enough; none if nothing was fitted."""
         order = len(self.coefficients)
         contexts = to_contexts(history, order).where((F.size("context") == order) & F.lit(self.n_rows > 0))
-        table = F.lit(self._unrolled(horizon).ravel())
-        row = (F.col("h") - 1) * (order + 1)
-        forecast = table[row + order] + sum(table[row + place] * F.col("context")[place] for place in range(order))
+        table = F.from_json(F.lit(json.dumps(self._unrolled(horizon).tolist())), "array<array<double>>")
+        weights = table[F.col("h") - 1]
+        forecast = weights[order] + sum(weights[place] * F.col("context")[place] for place in range(order))
         return contexts.select("*", each_step(horizon)).select("item_id", "h", forecast.alias("forecast"))
 
     def _unrolled(self, horizon: int) -> np.ndarray:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresail.operators.baselines import MODELS
 from foresail.operators.evaluation import model_error
 
-_SCHEMA = "model string, model_rmse double, weight double, blend_rmse double"
-
 
 def fit_blend(fitted: DataFrame) -> DataFrame:
     """One row per model with its own RMSE, its ``weight`` and the blend's RMSE; none if nothing is scored.
@@ -23,14 +22,15 @@ def fit_blend(fitted: DataFrame) -> DataFrame:
     errors = [model_error(model) for model in MODELS]
     matrix = F.array(*[F.array(*[F.avg(one * other) for other in errors]) for one in errors])
     n_scored, products = fitted.select("*", F.inline("held_out")).agg(F.count("actual"), matrix).first()
-    rows = []
-    if n_scored:
-        products = np.array(products)
-        weights = best_weights(products)
-        blend_rmse = float(np.sqrt(max(weights @ products @ weights, 0.0)))
-        own_rmse = np.sqrt(products.diagonal()).tolist()
-        rows = [(*entry, blend_rmse) for entry in zip(MODELS, own_rmse, weights.tolist())]
-    return fitted.sparkSession.createDataFrame(rows, _SCHEMA)
+    products = np.array(products) if n_scored else np.zeros((len(MODELS), len(MODELS)))
+    weights = best_weights(products)
+    blend = {
+        "model": list(MODELS),
+        "model_rmse": np.sqrt(products.diagonal()),
+        "weight": weights,
+        "blend_rmse": np.full(len(MODELS), np.sqrt(max(weights @ products @ weights, 0.0))),
+    }
+    return fitted.sparkSession.createDataFrame(pa.table(blend)).where(F.lit(n_scored > 0))
 
 
 def best_weights(products: np.ndarray) -> np.ndarray:

@@ -1,113 +1,106 @@
 """Boosted regression trees that forecast all series, with the step as one of their features.
 
-The features say how far the recent averages lie from the last value, in units of the typical change per step,
-and are cut into a few bins. All origins that agree in every bin are one *cell*. Trees with a squared loss learn
-the same from the cells' weighted means as from the origins, so the data is read once and boosting runs on a
-table whose size does not depend on it.
+The other features say how far three recent averages lie from the last value, in typical changes per step, and
+are cut into a few bins. Windows that agree in every bin form a *cell*. Trees with a squared loss learn the same
+from the cells' weighted means as from the windows, so the data is read once and Spark ML boosts on a table
+whose size does not depend on it. The finished trees are tabulated over all cells, and that table is the model.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 
-from foresail.functions.arrays import each_step
-from foresail.operators.chunks import with_window_columns
+from foresail.models.budget import Budget
+from foresail.models.calibration import measure_bands, random_walk_deciles
+from foresail.models.forecaster import Forecaster
+from foresail.models.passes import Batches, TrainingSet
 from foresail.session import checkpoint
-from foresail.sources.files import spark_path
 
-# The lengths of the recent averages. The longest is also that of the typical change.
-_SPANS = (4, 24, 288)
+# The lengths of the recent averages.
+_SPANS = (4, 24, 192)
 # Bins are equally wide on the scale asinh(x), which is even near zero and logarithmic far from it.
 _BINS_PER_UNIT = 2
-_OUTERMOST_BIN = 8
-_BINS = [f"bin_{span}" for span in _SPANS]
+_OUTERMOST_BIN = 5
+_GRID = (2 * _OUTERMOST_BIN + 1,) * len(_SPANS)
+_BOOSTING = {"maxIter": 6, "maxDepth": 4, "stepSize": 0.6, "minWeightFractionPerNode": 0.005, "seed": 0}
 
 
-class BoostedForecaster:
-    """Forecasts the last value plus a number of typical changes that the trees predict."""
+class BoostedForecaster(Forecaster):
+    """``changes[cell][step]`` from the last value and ``bands[0][step][decile]``, both in typical changes."""
 
-    def __init__(self, trees: GBTRegressionModel):
-        self._trees = trees
+    kind = "boosted"
 
     @classmethod
-    def fit(cls, history: DataFrame, horizon: int, n_trees: int = 8, depth: int = 5) -> BoostedForecaster:
-        """Minimise the squared error, in the series' own units, over every origin and step of ``history``."""
-        cells = checkpoint(_cells(history, horizon))
-        if cells.isEmpty():
-            # Nothing ever changed, which one cell with the label 0 teaches the trees.
-            cells = history.sparkSession.range(1).withColumns({name: F.lit(0.0) for name in cells.columns})
-            cells = cells.withColumn("weight", F.lit(1.0))
-        boosting = GBTRegressor(
-            weightCol="weight",
-            maxIter=n_trees,
-            maxDepth=depth,
-            maxBins=max(horizon, 2 * _OUTERMOST_BIN + 1),
-            stepSize=0.5,
-            minWeightFractionPerNode=0.005,
-            seed=0,
-        )
-        return cls(boosting.fit(_assemble(cells)))
-
-    def forecast(self, history: DataFrame, horizon: int) -> DataFrame:
-        """``item_id``, ``h`` and ``forecast`` of the steps after every series' end."""
-        origins = _origins(history.where(F.col("age") <= _SPANS[-1]), 0).where(F.col("age") == 0)
-        predicted = self._trees.transform(_assemble(origins.select("*", each_step(horizon))))
-        return predicted.select("item_id", "h", (F.col("y") + F.col("unit") * F.col("prediction")).alias("forecast"))
-
-    def save(self, path: str) -> None:
-        """Store the trees as a Spark ML model, in place of an earlier one."""
-        self._trees.write().overwrite().save(spark_path(path))
-
-    @classmethod
-    def load(cls, path: str) -> BoostedForecaster:
-        """The model that ``save`` stored."""
-        return cls(GBTRegressionModel.load(spark_path(path)))
-
-
-def _origins(history: DataFrame, horizon: int) -> DataFrame:
-    """Every row with its bins, its ``unit`` of change, and the next ``horizon`` values as ``ahead``."""
-
-    def features(window: WindowSpec) -> list[Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-
-        # The difference of two running totals takes constant time, where a sliding frame takes its length.
-        def recent_mean(value: Column, span: int) -> Column:
-            total = F.sum(value).over(so_far)
-            return (total - F.lag(total, span, 0.0).over(window)) / F.least(F.row_number().over(window), F.lit(span))
-
-        y = F.col("y")
-        change = F.zeroifnull(F.abs(y - F.lag(y).over(window)))
-        return [
-            recent_mean(change, _SPANS[-1]).alias("unit"),
-            *[(recent_mean(y, span) - y).alias(name) for span, name in zip(_SPANS, _BINS)],
-            F.array(*[F.lead(y, h).over(window) for h in range(1, horizon + 1)]).alias("ahead"),
-        ]
-
-    def to_bin(distance: str) -> Column:
-        position = F.rint(_BINS_PER_UNIT * F.asinh(F.zeroifnull(F.try_divide(distance, "unit"))))
-        return F.least(F.greatest(position, F.lit(-_OUTERMOST_BIN)), F.lit(_OUTERMOST_BIN)).cast("int")
-
-    rows = with_window_columns(history.select("item_id", "age", "y"), features, before=_SPANS[-1], after=horizon)
-    return rows.withColumns({name: to_bin(name) for name in _BINS})
-
-
-def _cells(history: DataFrame, horizon: int) -> DataFrame:
-    """Per cell and step, the multiple of ``unit`` that fits the changes best, and the evidence behind it."""
-    unit = F.col("unit")
-    steps = (
-        _origins(history, horizon)
-        .where(unit > 0)
-        .select(*_BINS, "y", "unit", F.posexplode("ahead").alias("step", "later"))
-        .dropna(subset="later")
-    )
-    return steps.groupBy(*_BINS, (F.col("step") + 1).alias("h")).agg(
-        (F.sum(unit * (F.col("later") - F.col("y"))) / F.sum(unit * unit)).alias("label"),
-        F.sum(unit * unit).alias("weight"),
-    )
-
-
-def _assemble(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=[*_BINS, "h"], outputCol="features").transform(rows)
+    def untrained(cls, horizon: int) -> BoostedForecaster:
+        """The starting point: it repeats the last value, with the band of a random walk."""
+        return cls({"changes": np.zeros((np.prod(_GRID), horizon)), "bands": random_walk_deciles(horizon)[None]})
+
+    @property
+    def horizon(self) -> int:
+        return self.tensors["changes"].shape[1]
+
+    @property
+    def context_length(self) -> int:
+        return max(_SPANS)
+
+    def fit(self, history: DataFrame, budget: Budget | None = None) -> BoostedForecaster:
+        """Add trees that are fitted to the present errors. The band is measured anew if time is left."""
+        windows = TrainingSet(history, self.context_length, self.horizon)
+        sums = windows.add_up(self._sum_errors, (np.prod(_GRID), 1 + self.horizon))
+        changes = self.tensors["changes"] + _boost(history.sparkSession, sums[:, :1], sums[:, 1:])
+        model = BoostedForecaster({**self.tensors, "changes": changes})
+        if budget and budget.spent:
+            return model
+        bands = measure_bands(windows, lambda *batch: [model._errors(*batch)[1:]], self.tensors["bands"])
+        return BoostedForecaster({**model.tensors, "bands": bands})
+
+    def _next_steps(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells, unit = _locate(contexts)
+        mean = contexts[:, -1:] + unit[:, None] * self.tensors["changes"][cells]
+        return mean, unit[:, None, None] * self.tensors["bands"]
+
+    def _errors(self, contexts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells of some windows, the model's errors on them, and their typical changes."""
+        cells, unit = _locate(contexts)
+        return cells, labels - contexts[:, -1:] - unit[:, None] * self.tensors["changes"][cells], unit
+
+    def _sum_errors(self, task: Batches) -> np.ndarray:
+        """Per cell, the two sides of least squares for a multiple of the unit: its weight, then a sum per step."""
+        sums = np.zeros((np.prod(_GRID), 1 + self.horizon))
+        for contexts, labels in task:
+            cells, errors, unit = self._errors(contexts, labels)
+            np.add.at(sums, cells, unit[:, None] * np.column_stack([unit, errors]))
+        return sums
+
+
+def _locate(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of every padded context, and the root mean square of its changes per step."""
+    known = np.isfinite(contexts)
+    length = np.maximum(known.sum(axis=1), 1)
+    offsets = np.where(known, contexts - contexts[:, -1:], 0.0)
+    changes = np.diff(offsets, axis=1) * known[:, :-1]
+    unit = np.sqrt(np.einsum("bl,bl->b", changes, changes) / np.maximum(length - 1, 1))
+    averages = np.stack([offsets[:, -span:].sum(axis=1) / np.minimum(length, span) for span in _SPANS])
+    bins = np.rint(_BINS_PER_UNIT * np.arcsinh(averages / np.where(unit > 0, unit, 1.0))).astype(int)
+    return np.ravel_multi_index(bins + _OUTERMOST_BIN, _GRID, mode="clip"), unit
+
+
+def _boost(spark: SparkSession, weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Fit trees to the mean errors ``sums / weights`` of the occupied cells, and tabulate them over all cells."""
+    if not weights.any():
+        return np.zeros_like(sums)
+    names = [*(f"average_{span}" for span in _SPANS), "step"]
+    columns = dict(zip(names, np.indices((*_GRID, sums.shape[1]))))
+    columns["place"] = np.arange(sums.size)
+    # Single precision drops the last digits, which depend on the order in which tasks were added up.
+    columns["weight"] = np.broadcast_to(weights, sums.shape).astype(np.float32)
+    columns["label"] = (sums / np.where(weights > 0, weights, 1.0)).astype(np.float32)
+    grid = spark.createDataFrame(pa.table({name: values.ravel() for name, values in columns.items()}))
+    grid = checkpoint(VectorAssembler(inputCols=names, outputCol="features").transform(grid.coalesce(1)))
+    trees = GBTRegressor(weightCol="weight", **_BOOSTING).fit(grid.where("weight > 0"))
+    tabulated = trees.transform(grid).select("place", "prediction").toArrow().sort_by("place")
+    return tabulated["prediction"].to_numpy().reshape(sums.shape)

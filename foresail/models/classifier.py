@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -33,7 +34,7 @@ def clean_samples(samples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_classifier(
-    samples: DataFrame, features: Sequence[str], rounds: int = BOOSTING_ROUNDS, depth: int = 4
+    samples: DataFrame, features: Sequence[str], rounds: int = BOOSTING_ROUNDS, depth: int = 3
 ) -> PipelineModel:
     """A pipeline of bins, feature vector and trees, fitted to the cleaned samples that have a label."""
     labelled = samples.dropna(subset="label")
@@ -80,8 +81,9 @@ def losses_by_round(model: PipelineModel, samples: DataFrame, group: str, baseli
         # Spark reports the deviance, which is twice the log loss.
         staged = [deviance / 2 for deviance in trees.evaluateEachIteration(cells.where(F.col(group) == name))]
         losses = [_cross_entropy(share, groups[baseline_group][1]), *staged]
-        rows += [(round_no, name, n_rows, loss) for round_no, loss in enumerate(losses)]
-    return samples.sparkSession.createDataFrame(rows, f"round_no int, {group} string, n_rows bigint, log_loss double")
+        rows += [{"round_no": n, group: name, "n_rows": n_rows, "log_loss": loss} for n, loss in enumerate(losses)]
+    schema = pa.schema({"round_no": pa.int32(), group: pa.string(), "n_rows": pa.int64(), "log_loss": pa.float64()})
+    return samples.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def area_under_roc(scored: DataFrame, group: str) -> DataFrame:

@@ -4,30 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from statistics import NormalDist
 from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresail.defaults import DECILES
 from foresail.models.budget import Budget
+from foresail.models.calibration import at_levels
 from foresail.operators.arrow import without_gaps
 from foresail.operators.history import to_contexts
 from foresail.operators.scoring import score_contexts
 
 
-def normal_scores(levels: Sequence[float]) -> np.ndarray:
-    """The quantiles of the standard normal distribution; an error for levels outside (0, 1)."""
-    return np.array([NormalDist().inv_cdf(level) for level in levels])
-
-
-def random_walk_deciles(horizon: int) -> np.ndarray:
-    """The deciles ``[step][level]`` of a walk with standard normal steps: the band of an untrained model."""
-    return np.sqrt(np.arange(1, horizon + 1))[:, None] * normal_scores(DECILES)
-
-
 class Forecaster(ABC):
     """A model that is learnt from many series and forecasts any series from its recent values alone.
 
@@ -70,7 +59,7 @@ class Forecaster(ABC):
         if horizon > self.horizon:
             mean, offsets = self._extend(recent, mean, offsets, horizon)
         mean, offsets = mean[:, :horizon], offsets[:, :horizon]
-        return mean[..., None] + _at_levels(offsets, levels), mean
+        return mean[..., None] + at_levels(offsets, levels), mean
 
     def forecast(self, history: DataFrame, horizon: int, levels: Sequence[float]) -> DataFrame:
         """``item_id``, ``h``, the mean ``forecast`` and the ``quantiles`` of the steps after every series' end."""
@@ -98,11 +87,3 @@ class Forecaster(ABC):
             means.append(np.clip(self._next_steps(recent)[0], last - reach, last + reach))
         growth = np.sqrt(np.arange(self.horizon + 1, horizon + 1) / self.horizon)
         return np.hstack(means), np.hstack([offsets, offsets[:, -1:] * growth[:, None]])
-
-
-def _at_levels(deciles: np.ndarray, levels: Sequence[float]) -> np.ndarray:
-    """Read other levels off the deciles, linearly in normal scores, which also extends them into the tails."""
-    known, wanted = normal_scores(DECILES), normal_scores(levels)
-    below = np.clip(np.searchsorted(known, wanted, "right") - 1, 0, len(known) - 2)
-    share = (wanted - known[below]) / (known[below + 1] - known[below])
-    return deciles[..., below] + (deciles[..., below + 1] - deciles[..., below]) * share

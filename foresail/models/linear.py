@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from foresail.defaults import DECILES
 from foresail.models.budget import Budget
-from foresail.models.forecaster import Forecaster, random_walk_deciles
-from foresail.models.passes import TrainingSet, Windows
+from foresail.models.calibration import measure_bands, random_walk_deciles, typical_change
+from foresail.models.forecaster import Forecaster
+from foresail.models.passes import Batches, TrainingSet
 
 # The context lengths that get their own weights. A series uses the longest that it fills.
 SENSOR_CONTEXTS = (1, 3, 12, 48, 144)
@@ -25,10 +26,6 @@ MONTHLY_CONTEXTS = (1, 3, 6, 12, 13, 25, 37)
 
 # How strongly a fit holds on to the weights that it starts from, in windows' worth of evidence.
 _PENALTY = 1.0
-_ERROR_BINS = 256
-# With fewer errors than this, a context length keeps the band that it had.
-_MIN_ERRORS = 30
-_BATCH_SIZE = 2048
 
 
 class LinearForecaster(Forecaster):
@@ -65,7 +62,8 @@ class LinearForecaster(Forecaster):
         model = LinearForecaster({**self.tensors, "weights": self._solve_weights(windows)})
         if budget and budget.spent:
             return model
-        return LinearForecaster({**model.tensors, "bands": model._measure_bands(windows)})
+        bands = measure_bands(windows, model._errors_by_tier, self.tensors["bands"])
+        return LinearForecaster({**model.tensors, "bands": bands})
 
     def _next_steps(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = np.full((len(contexts), self.horizon), np.nan)
@@ -77,7 +75,7 @@ class LinearForecaster(Forecaster):
             # Unlike a BLAS product, einsum adds in one fixed order, so a forecast does not depend on its batch.
             change = np.einsum("bl,lh->bh", recent - recent[:, -1:], self.tensors["weights"][tier, -length:])
             mean[rows] = recent[:, -1:] + change
-            offsets[rows] = _typical_change(recent)[:, None, None] * self.tensors["bands"][tier]
+            offsets[rows] = typical_change(recent)[:, None, None] * self.tensors["bands"][tier]
         return mean, offsets
 
     def _tiers(self, contexts: np.ndarray) -> np.ndarray:
@@ -88,9 +86,9 @@ class LinearForecaster(Forecaster):
         lengths, horizon = self.tensors["lengths"], self.horizon
         shape = (len(lengths), self.context_length + horizon, self.context_length + horizon)
 
-        def products_by_tier(task: Iterator[Windows]) -> np.ndarray:
+        def products_by_tier(task: Batches) -> np.ndarray:
             products = np.zeros(shape)
-            for contexts, labels in _all_batches(task):
+            for contexts, labels in task:
                 changes, tiers = np.hstack([contexts, labels]) - contexts[:, -1:], self._tiers(contexts)
                 for tier, width in enumerate(lengths + horizon):
                     rows = changes[tiers == tier, -width:]
@@ -107,40 +105,8 @@ class LinearForecaster(Forecaster):
             weights[tier, -length:] = np.linalg.solve(features + held, labels + held @ weights[tier, -length:])
         return weights
 
-    def _measure_bands(self, windows: TrainingSet) -> np.ndarray:
-        lengths, steps = self.tensors["lengths"], np.arange(self.horizon)
-        shape = (len(lengths), self.horizon, _ERROR_BINS)
-        growth = np.sqrt(steps + 1)
-
-        # The bins are equal parts of (-1, 1), onto which x / (1 + |x|) maps errors of any size in order.
-        def count_errors(task: Iterator[Windows]) -> np.ndarray:
-            counts = np.zeros((len(lengths), self.horizon * _ERROR_BINS))
-            for contexts, labels in _all_batches(task):
-                contexts, labels = contexts - contexts[:, -1:], labels - contexts[:, -1:]
-                for tier, length in enumerate(lengths):
-                    unit = _typical_change(contexts[:, -length:])
-                    rows = unit > 0
-                    errors = labels[rows] - contexts[rows, -length:] @ self.tensors["weights"][tier, -length:]
-                    squeezed = errors / (unit[rows, None] * growth + np.abs(errors))
-                    bins = ((squeezed + 1) * (_ERROR_BINS / 2)).astype(np.int64) + steps * _ERROR_BINS
-                    counts[tier] += np.bincount(bins.ravel(), minlength=counts.shape[1])
-            return counts
-
-        reached = np.cumsum(windows.add_up(count_errors, shape), axis=2)
-        edges = np.linspace(-1, 1, _ERROR_BINS + 1)
-        bands = self.tensors["bands"].copy()
-        for tier, step in np.argwhere(reached[..., -1] >= _MIN_ERRORS):
-            squeezed = np.interp(DECILES, np.r_[0, reached[tier, step]] / reached[tier, step, -1], edges)
-            bands[tier, step] = squeezed / (1 - np.abs(squeezed)) * growth[step]
-        return bands
-
-
-def _all_batches(task: Iterator[Windows]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for windows in task:
-        yield from windows.batches(_BATCH_SIZE)
-
-
-def _typical_change(contexts: np.ndarray) -> np.ndarray:
-    """The root mean square of each context's changes per step: 0 for a single value, NaN if it is padded."""
-    changes = np.diff(contexts, axis=1)
-    return np.sqrt(np.einsum("bl,bl->b", changes, changes) / max(changes.shape[1], 1))
+    def _errors_by_tier(self, contexts: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The errors that each tier makes on some windows, and their units."""
+        contexts, labels = contexts - contexts[:, -1:], labels - contexts[:, -1:]
+        for weights, length in zip(self.tensors["weights"], self.tensors["lengths"]):
+            yield labels - contexts[:, -length:] @ weights[-length:], typical_change(contexts[:, -length:])

@@ -8,7 +8,6 @@ windows to an array of fixed size, and Spark adds these arrays up.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,56 +19,46 @@ from foresail.operators.arrow import to_arrays
 from foresail.operators.chunks import pack
 from foresail.session import checkpoint, task_count
 
-_TRAINING_CHUNK_SIZE = 1 << 12
+# Contexts ``[B][context length]``, padded on the left with NaN where a series starts, and labels ``[B][horizon]``.
+Batches = Iterator[tuple[np.ndarray, np.ndarray]]
+
+_CHUNK_SIZE = 1 << 12
+# This many windows fit into a processor's cache.
+_BATCH_SIZE = 512
 # Normalised values are multiples of one over this, so their products add up exactly, in any order.
 _RESOLUTION = 1024
 
 
-@dataclass(frozen=True)
-class Windows:
-    """The windows of some chunks, as positions in their normalised values, which are laid end to end."""
-
-    values: np.ndarray
-    starts: np.ndarray
-    context_length: int
-    horizon: int
-
-    @classmethod
-    def of_chunks(cls, chunks: pa.RecordBatch, context_length: int, horizon: int) -> Windows:
-        """A window belongs to the chunk that owns its last value. Short contexts are padded with NaN."""
-        padding = np.full(context_length - 1, np.nan)
-        pieces, starts, position = [], [], 0
-        for values, n_borrowed in zip(to_arrays(chunks["values"]), chunks["n_borrowed"].to_pylist()):
-            pieces += [padding, _normalise(values)]
-            starts.append(position + np.arange(max(n_borrowed - horizon, 0), len(values) - horizon))
-            position += len(padding) + len(values)
-        return cls(np.concatenate(pieces), np.concatenate(starts), context_length, horizon)
-
-    def batches(self, size: int, random: np.random.Generator | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Contexts and labels of all windows, up to ``size`` at a time, shuffled if ``random`` is given."""
-        starts = random.permutation(self.starts) if random else self.starts
-        every_window = sliding_window_view(self.values, self.context_length + self.horizon)
-        for first in range(0, len(starts), size):
-            rows = every_window[starts[first : first + size]]
-            yield rows[:, : self.context_length], rows[:, self.context_length :]
-
-
 class TrainingSet:
     """The windows of a history, checkpointed once for any number of passes."""
 
-    def __init__(self, history: DataFrame, context_length: int, horizon: int, chunk_size: int = _TRAINING_CHUNK_SIZE):
-        self._shape = context_length, horizon
+    def __init__(self, history: DataFrame, context_length: int, horizon: int, chunk_size: int = _CHUNK_SIZE):
+        self._context_length, self._horizon = context_length, horizon
         chunks = pack(history, overlap=context_length + horizon - 1, size=chunk_size).where(F.size("values") > horizon)
-        # A pass computes much on few bytes, so partitions that were sized by bytes would leave cores idle.
-        spread = chunks.repartition(task_count(history.sparkSession), "item_id", "chunk")
-        self._chunks = checkpoint(spread.select("values", "n_borrowed"))
-
-    def add_up(self, reduce: Callable[[Iterator[Windows]], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        spread = chunks.select("values", "n_borrowed").repartition(task_count(history.sparkSession))
+        self._chunks = checkpoint(spread)
+
+    def add_up(
+        self,
+        reduce: Callable[[Batches], np.ndarray],
+        shape: tuple[int, ...],
+        batch_size: int = _BATCH_SIZE,
+        shuffle_seed: int | None = None,
+    ) -> np.ndarray:
         """The sum over all tasks of ``reduce(the task's windows)``, an array of the given shape."""
-        window_shape = self._shape
-
-        def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = reduce(Windows.of_chunks(batch, *window_shape) for batch in batches).ravel()
+        context_length, horizon = self._context_length, self._horizon
+
+        def batches(chunks: Iterator[pa.RecordBatch]) -> Batches:
+            for some_chunks in chunks:
+                windows, starts = _lay_out(some_chunks, context_length, horizon)
+                if shuffle_seed is not None:
+                    starts = np.random.default_rng(shuffle_seed).permutation(starts)
+                for first in range(0, len(starts), batch_size):
+                    rows = windows[starts[first : first + batch_size]]
+                    yield rows[:, :context_length], rows[:, context_length:]
+
+        def reduce_task(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            partial = reduce(batches(chunks)).ravel()
             cells = np.flatnonzero(partial)
             yield pa.record_batch({"cell": cells, "amount": partial[cells].astype(np.float64)})
 
@@ -80,6 +69,20 @@ class TrainingSet:
         return total
 
 
+def _lay_out(chunks: pa.RecordBatch, context_length: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sliding view of the chunks laid end to end, and which of its rows are windows.
+
+    A window belongs to the chunk that owns its last value, so none is seen twice.
+    """
+    padding = np.full(context_length - 1, np.nan)
+    pieces, starts, position = [], [], 0
+    for values, n_borrowed in zip(to_arrays(chunks["values"]), chunks["n_borrowed"].to_pylist()):
+        pieces += [padding, _normalise(values)]
+        starts.append(position + np.arange(max(n_borrowed - horizon, 0), len(values) - horizon))
+        position += len(padding) + len(values)
+    return sliding_window_view(np.concatenate(pieces), context_length + horizon), np.concatenate(starts)
+
+
 def _normalise(values: np.ndarray) -> np.ndarray:
     """Mean 0 and spread 1, so that large and small series have the same say in a shared model."""
     if values.min() == values.max():

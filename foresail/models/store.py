@@ -18,12 +18,13 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from foresail.defaults import ARCHIVE_SUFFIX, CONFIG_FILE, WEIGHTS_FILE
+from foresail.models.boosted import BoostedForecaster
 from foresail.models.forecaster import Forecaster
 from foresail.models.linear import LinearForecaster
 from foresail.models.transformer import TransformerForecaster
 from foresail.sources import files
 
-FORECASTERS = {model.kind: model for model in (LinearForecaster, TransformerForecaster)}
+FORECASTERS = {model.kind: model for model in (LinearForecaster, BoostedForecaster, TransformerForecaster)}
 
 _MODEL_FILES = (WEIGHTS_FILE, CONFIG_FILE)
 # The safetensors format: the size of a JSON header in this many bytes, the header, and the raw values.

@@ -7,7 +7,6 @@ Networks from Decentralized Data", 2017). Only weights move between passes, neve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from foresail.defaults import DECILES
 from foresail.models.budget import Budget
-from foresail.models.forecaster import Forecaster, random_walk_deciles
+from foresail.models.calibration import random_walk_deciles
+from foresail.models.forecaster import Forecaster
 from foresail.models.network import PATCH_LENGTH, Weights, initial_weights, run_network
-from foresail.models.passes import TrainingSet, Windows
+from foresail.models.passes import Batches, TrainingSet
 
 _PASSES = 3
 _BATCH_SIZE = 128
@@ -52,8 +52,8 @@ class TransformerForecaster(Forecaster):
         windows = TrainingSet(history, self.context_length, self.horizon)
         model = self
         for done in range(passes):
-            train = partial(model._train_task, rate=_LEARNING_RATE * (1 - done / passes), seed=done, budget=budget)
-            sums = windows.add_up(train, (1 + len(model._flatten(model.tensors)),))
+            train = partial(model._train_task, rate=_LEARNING_RATE * (1 - done / passes), budget=budget)
+            sums = windows.add_up(train, (1 + len(model._flatten(model.tensors)),), _BATCH_SIZE, shuffle_seed=done)
             if sums[0]:
                 model = TransformerForecaster(model._unflatten((sums[1:] / sums[0]).astype(np.float32)))
             if budget.spent:
@@ -67,14 +67,12 @@ class TransformerForecaster(Forecaster):
         mean_change = changes.mean(axis=2)
         return contexts[:, -1:] + mean_change, changes - mean_change[..., None]
 
-    def _train_task(self, task: Iterator[Windows], rate: float, seed: int, budget: Budget) -> np.ndarray:
-        """Adam over the task's windows in random order. Returns their number and the weights times it."""
-        random = np.random.default_rng(seed)
-        batches = (batch for windows in task for batch in windows.batches(_BATCH_SIZE, random))
+    def _train_task(self, task: Batches, rate: float, budget: Budget) -> np.ndarray:
+        """Adam over the task's windows. Returns their number, followed by the weights times that number."""
         flat = self._flatten(self.tensors)
         weights = self._unflatten(flat)
         mean, square, n_windows = np.zeros_like(flat), np.zeros_like(flat), 0
-        for step, (contexts, labels) in enumerate(batches, 1):
+        for step, (contexts, labels) in enumerate(task, 1):
             gradient = self._flatten(_pinball_gradients(weights, contexts, labels))
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _MEMORY) * (gradient * gradient - square)

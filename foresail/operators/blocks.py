@@ -8,8 +8,6 @@ summaries works out what a block inherits from its neighbours, and that is joine
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,31 +64,25 @@ class Blocks:
         summary: Mapping[str, Column] | None = None,
         across: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """The rows with their 0-based ``position`` in the group, the ``group_size``, and the given columns.
+        """The rows with the given columns, ``position`` and ``age``: how many rows precede and follow in the group.
 
         ``within`` holds window expressions over the rows, ``summary`` the aggregates that describe a block,
         and ``across`` window expressions over those aggregates.
         """
         # The count mentions every column, so that Catalyst prunes none of them from the summary's side of
         # the join. Both sides then read the same shuffle, and the input is computed once.
-        every_row = reduce(and_, (F.col(name).isNull() | F.col(name).isNotNull() for name in self._rows.columns))
-        inherited = (
-            self._rows.groupBy(*self._keys)
-            .agg(F.count_if(every_row).alias("block_size"), *_named(summary))
-            .select(
-                *self._keys,
-                F.coalesce(F.sum("block_size").over(self.earlier), F.lit(0)).alias("block_start"),
-                F.sum("block_size").over(self.all).alias("group_size"),
-                *_named(across),
-            )
-        )
+        every_row = " AND ".join(f"(`{name}` IS NULL OR `{name}` IS NOT NULL)" for name in self._rows.columns)
+        size = F.sum("block_size")
+        summary = {"block_size": F.count_if(F.expr(every_row)), **(summary or {})}
+        across = {"rows_earlier": size.over(self.earlier), "group_size": size.over(self.all), **(across or {})}
+        within = {"block_row": F.row_number().over(self.in_order), **(within or {})}
+        inherited = self._rows.groupBy(*self._keys).agg(*_named(summary)).select(*self._keys, *_named(across))
+
         # The rows are already partitioned and sorted by the keys, so a merge join moves only the summaries.
-        return (
-            self._rows.select("*", F.row_number().over(self.in_order).alias("block_row"), *_named(within))
-            .join(inherited.hint("merge"), self._keys)
-            .withColumn("position", F.col("block_start") + F.col("block_row") - 1)
-            .drop("block", "block_start", "block_row")
-        )
+        joined = self._rows.select("*", *_named(within)).join(inherited.hint("merge"), self._keys)
+        position = "(coalesce(rows_earlier, 0) + block_row - 1)"
+        placed = joined.selectExpr("*", f"{position} AS position", f"group_size - 1 - {position} AS age")
+        return placed.drop("block", "block_row", "rows_earlier", "group_size")
 
 
 def number_rows(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Work that needs a fixed number of neighbouring values.
 
 A history is cut by age into *chunks* of equal length; chunk 0 holds the latest values. Rows near a border are
-copied into the neighbouring chunk, so that every chunk can be processed alone.
+copied into the neighbouring chunk, so that every chunk can be processed alone as one array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresail.functions.arrays import ordered_list
@@ -17,37 +15,42 @@ from foresail.functions.numbers import quotient
 CHUNK_SIZE = 1 << 14
 
 
-def with_window_columns(
-    rows: DataFrame,
-    columns: Callable[[WindowSpec], Sequence[Column]],
-    before: int = 0,
-    after: int = 0,
-    size: int = CHUNK_SIZE,
-) -> DataFrame:
-    """Add ``columns(window)`` as if the window ran over each whole series, oldest row first.
+def pack(history: DataFrame, overlap: int = 0, size: int = CHUNK_SIZE) -> DataFrame:
+    """One row per item and ``chunk`` with its ``values`` and ``times`` as arrays, oldest first, and ``last_ts``.
 
-    The expressions may reach ``before`` rows back and ``after`` rows ahead. ``rows`` needs an ``age``.
+    The first ``n_borrowed`` values, up to ``overlap``, belong to older chunks.
     """
-    window = Window.partitionBy("item_id", "chunk").orderBy(F.desc("age"))
-    return (
-        _copy_to_chunks(rows, before, after, size)
-        .select("*", *columns(window))
-        .where(F.col("chunk") == quotient(F.col("age"), size))
-        .drop("chunk")
+    packed = (
+        _copy_to_chunks(history, overlap, 0, size)
+        .groupBy("item_id", "chunk")
+        .agg(
+            ordered_list(F.col("y"), -F.col("age")).alias("values"),
+            F.sort_array(F.collect_list("ts")).alias("times"),
+            F.max("ts").alias("last_ts"),
+        )
     )
+    return packed.withColumn("n_borrowed", F.greatest(F.size("values") - size, F.lit(0)))
 
 
-def pack(history: DataFrame, overlap: int = 0, size: int = CHUNK_SIZE) -> DataFrame:
-    """One row per item and ``chunk`` with its ``values`` as an array, oldest first, for NumPy to work on.
+def neighbourhoods(rows: DataFrame, value: str, before: int, after: int, size: int = CHUNK_SIZE) -> DataFrame:
+    """``item_id``, ``ts`` and ``nearby`` of every row: its own ``value`` between the ones before and after it.
 
-    The first ``n_borrowed`` values, up to ``overlap``, belong to older chunks. ``last_ts`` dates the last one.
+    ``nearby`` is oldest first and null beyond the ends of the series. ``rows`` needs an ``age``. Slicing one array
+    per chunk is several times faster than a window function for every neighbour.
     """
-    packed = (
-        _copy_to_chunks(history, overlap, 0, size)
+    age, nothing = F.col("age"), F.lit(None).cast("double")
+    point = F.struct("age", "ts", F.col(value).alias("value"))
+    padded = F.concat(F.array_repeat(nothing, before), "points.value", F.array_repeat(nothing, after))
+    return (
+        _copy_to_chunks(rows, before, after, size)
         .groupBy("item_id", "chunk")
-        .agg(ordered_list(F.col("y"), -F.col("age")).alias("values"), F.max("ts").alias("last_ts"))
+        .agg(F.sort_array(F.collect_list(point), asc=False).alias("points"))
+        .select("item_id", "chunk", "points", padded.alias("values"))
+        .select("item_id", "chunk", "values", F.posexplode("points").alias("place", "point"))
+        .select("*", "point.*")
+        .where(F.col("chunk") == quotient(age, size))
+        .select("item_id", "ts", F.slice("values", F.col("place") + 1, before + 1 + after).alias("nearby"))
     )
-    return packed.withColumn("n_borrowed", F.greatest(F.size("values") - size, F.lit(0)))
 
 
 def _copy_to_chunks(rows: DataFrame, before: int, after: int, size: int) -> DataFrame:

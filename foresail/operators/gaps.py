@@ -6,50 +6,32 @@ from pyspark.sql import functions as F
 from foresail.operators.blocks import Blocks
 
 
-def with_known_neighbours(series: DataFrame) -> DataFrame:
-    """Add the nearest known value at or before each row and at or after it, with their times.
+def with_known_neighbours(series: DataFrame, *names: str) -> DataFrame:
+    """Add ``age``, the number of later rows, and the named facts about the nearest known values.
 
-    The new columns are ``before``, ``before_ts``, ``after``, ``after_ts`` and ``age``, the number of later
-    rows. Catalyst drops the windows behind the columns that a caller does not use.
+    ``before`` and ``before_ts`` are the value and time at or before a row, ``after`` and ``after_ts`` those at or
+    after it. A row takes them from its own block if it can, and else from the nearest block that has any.
     """
     blocks = Blocks.of_series(series)
     target = F.col("target")
     known_ts = F.when(target.isNotNull(), F.col("ts"))
-
-    def nearest(value: Column | str, window) -> Column:
-        return F.last(value, ignorenulls=True).over(window)
-
-    scanned = blocks.scan(
-        within={
-            "near_before": nearest(target, blocks.rows_so_far),
-            "near_before_ts": nearest(known_ts, blocks.rows_so_far),
-            "near_after": nearest(target, blocks.rows_from_here),
-            "near_after_ts": nearest(known_ts, blocks.rows_from_here),
-        },
-        summary={
-            "last": F.max_by(target, known_ts),
-            "last_ts": F.max(known_ts),
-            "first": F.min_by(target, known_ts),
-            "first_ts": F.min(known_ts),
-        },
-        across={
-            "far_before": nearest("last", blocks.earlier),
-            "far_before_ts": nearest("last_ts", blocks.earlier),
-            "far_after": nearest("first", blocks.later),
-            "far_after_ts": nearest("first_ts", blocks.later),
-        },
-    )
-    neighbours = [
-        F.coalesce(f"near_{name}", f"far_{name}").alias(name)
-        for name in ("before", "before_ts", "after", "after_ts")
-    ]
-    age = F.col("group_size") - 1 - F.col("position")
-    return scanned.select(*series.columns, *neighbours, age.alias("age"))
+    within, summary, across = {}, {}, {}
+    for name in names:
+        fact = known_ts if name.endswith("_ts") else target
+        if name.startswith("before"):
+            rows, other_blocks, at_edge = blocks.rows_so_far, blocks.earlier, F.max_by
+        else:
+            rows, other_blocks, at_edge = blocks.rows_from_here, blocks.later, F.min_by
+        within[f"near_{name}"] = F.last(fact, ignorenulls=True).over(rows)
+        summary[name] = at_edge(fact, known_ts)
+        across[f"far_{name}"] = F.last(name, ignorenulls=True).over(other_blocks)
+    nearest = [f"coalesce(near_{name}, far_{name}) AS {name}" for name in names]
+    return blocks.scan(within, summary, across).selectExpr(*series.columns, *nearest, "age")
 
 
 def fill_forward(series: DataFrame) -> DataFrame:
     """Add ``filled``, the latest known value, and its time ``source_ts``; null before the first one."""
-    return with_known_neighbours(series).select(
+    return with_known_neighbours(series, "before", "before_ts").select(
         *series.columns, F.col("before").alias("filled"), F.col("before_ts").alias("source_ts")
     )
 
@@ -58,7 +40,8 @@ def fill_linear(series: DataFrame) -> DataFrame:
     """Add ``filled``: inner gaps follow the straight line in time between their known neighbours."""
     share = F.try_divide(_since_before("ts"), _since_before("after_ts"))
     on_line = F.col("before") + (F.col("after") - F.col("before")) * share
-    return with_known_neighbours(series).select(*series.columns, F.coalesce("target", on_line).alias("filled"))
+    neighbours = with_known_neighbours(series, "before", "before_ts", "after", "after_ts")
+    return neighbours.select(*series.columns, F.coalesce("target", on_line).alias("filled"))
 
 
 def fill_zero(series: DataFrame) -> DataFrame:
@@ -69,7 +52,7 @@ def fill_zero(series: DataFrame) -> DataFrame:
 def outages(series: DataFrame) -> DataFrame:
     """One row per run of missing values. The rows of a run are those that share their last known time."""
     runs = (
-        with_known_neighbours(series)
+        with_known_neighbours(series, "before_ts")
         .where(F.col("target").isNull())
         .groupBy("item_id", "before_ts")
         .agg(

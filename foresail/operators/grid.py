@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresail.functions.clock import slot_number, slot_start
+from foresail.functions.clock import floor_time, slot_number, slot_start
+from foresail.session import task_count
 
 # Slots are generated in pieces of this length, which are spread over the cluster first.
 _PIECE_SLOTS = 1 << 14
 
 
 def to_slots(points: DataFrame, step_s: int) -> DataFrame:
-    """The series of slots that hold a point: ``n_rows``, ``n_known``, their ``total``, and as ``target`` their mean."""
-    return (
-        points.groupBy("item_id", slot_number(F.col("ts"), step_s).alias("ts"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("target").alias("n_known"),
-            F.sum("target").alias("total"),
-            F.avg("target").alias("target"),
-        )
-        .withColumn("ts", slot_start(F.col("ts"), step_s))
+    """The series of slots that hold a point: ``n_rows``, ``n_known``, the ``total``, and the mean as ``target``."""
+    return points.groupBy("item_id", floor_time(F.col("ts"), step_s).alias("ts")).agg(
+        F.count("*").alias("n_rows"),
+        F.count("target").alias("n_known"),
+        F.sum("target").alias("total"),
+        F.avg("target").alias("target"),
     )
 
 
@@ -31,7 +28,7 @@ def complete_grid(slots: DataFrame, step_s: int) -> DataFrame:
     )
     pieces = spans.withColumn("start", F.explode(F.sequence(start, end, F.lit(_PIECE_SLOTS))))
     grid = (
-        pieces.repartition(slots.sparkSession.sparkContext.defaultParallelism, "item_id", "start")
+        pieces.repartition(task_count(slots.sparkSession), "item_id", "start")
         .select("item_id", F.explode(F.sequence(start, F.least(start + _PIECE_SLOTS - 1, end))).alias("slot"))
         .select("item_id", slot_start(F.col("slot"), step_s).alias("ts"))
     )

@@ -19,8 +19,8 @@ from foresail.operators.gaps import with_known_neighbours
 
 def to_history(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``item_id``, ``ts``, ``age``, ``y``, ``target`` and ``keep`` of every series that has a known value."""
-    filled = with_known_neighbours(series.select("item_id", "ts", "target", *keep))
-    return filled.select("item_id", "ts", "age", F.col("before").alias("y"), "target", *keep).dropna(subset="y")
+    filled = with_known_neighbours(series.select("item_id", "ts", "target", *keep), "before")
+    return filled.withColumnRenamed("before", "y").dropna(subset="y")
 
 
 def before_holdout(history: DataFrame, holdout: int) -> DataFrame:
@@ -28,12 +28,6 @@ def before_holdout(history: DataFrame, holdout: int) -> DataFrame:
     return history.where(F.col("age") >= holdout).withColumn("age", F.col("age") - holdout)
 
 
-def held_out_values(history: DataFrame, holdout: int) -> DataFrame:
-    """``item_id``, step ``h`` and ``actual`` value of the last ``holdout`` rows, to be joined to forecasts."""
-    h = (holdout - F.col("age")).cast("int")
-    return history.where(F.col("age") < holdout).select("item_id", h.alias("h"), F.col("target").alias("actual"))
-
-
 def held_out_steps(holdout: int) -> Column:
     """Aggregate over a history: its last ``holdout`` rows as an array of ``h``, ``ts`` and ``actual``."""
     age = F.col("age")

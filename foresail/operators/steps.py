@@ -22,14 +22,13 @@ def number_steps(series: DataFrame) -> DataFrame:
 
 def with_age(series: DataFrame) -> DataFrame:
     """Add ``age``, the number of later rows in the series: 0 for the latest."""
-    age = F.col("group_size") - 1 - F.col("position")
-    return Blocks.of_series(series).scan().select(*series.columns, age.alias("age"))
+    return Blocks.of_series(series).scan().select(*series.columns, "age")
 
 
 def tail(series: DataFrame, length: int) -> DataFrame:
     """The last ``length`` rows of every series, numbered from 0 in ``pos``, oldest first."""
-    pos = F.col("position") - F.greatest(F.col("group_size") - length, F.lit(0))
-    recent = Blocks.of_series(series).scan().where(pos >= 0)
+    pos = F.least(F.col("position"), length - 1 - F.col("age"))
+    recent = Blocks.of_series(series).scan().where(F.col("age") < length)
     return recent.select("item_id", pos.cast("int").alias("pos"), "ts", "target")
 
 

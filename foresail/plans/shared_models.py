@@ -13,7 +13,7 @@ from foresail.models.forecaster import Forecaster
 from foresail.models.linear import MONTHLY_CONTEXTS, LinearForecaster
 from foresail.models.transformer import TransformerForecaster
 from foresail.operators.contexts import scorer_quantiles
-from foresail.operators.history import before_holdout, held_out_values
+from foresail.operators.history import before_holdout
 from foresail.plans.inputs import (
     TURBINE_COLUMNS,
     route_history,
@@ -48,21 +48,20 @@ def monthly_history_and_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return history_and_forecast(route_series(spark, data_dir)).withColumnRenamed("item_id", "route_id")
 
 
-def global_direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turbines' last 24 readings forecast by saved linear models, one per step, that all turbines share."""
+def _train_on_fleet(spark: SparkSession, data_dir: str, start: Forecaster) -> DataFrame:
     history = checkpoint(turbine_history(spark, data_dir))
-    start = LinearForecaster.untrained(TRAINING_HORIZON)
-    model = training.pretrain(before_holdout(history, TRAINING_HORIZON), start, run_folder(spark, "linear-model"))
+    model = training.pretrain(before_holdout(history, TRAINING_HORIZON), start, run_folder(spark, "fleet-model"))
     return training.compare_on_holdout(history, {"forecast": model}, TRAINING_HORIZON)
 
 
+def global_direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turbines' last 24 readings forecast by saved linear models, one per step, that all turbines share."""
+    return _train_on_fleet(spark, data_dir, LinearForecaster.untrained(TRAINING_HORIZON))
+
+
 def global_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbines' last 24 readings forecast by saved boosted trees that all turbines share."""
-    history, path = checkpoint(turbine_history(spark, data_dir)), run_folder(spark, "boosted-model")
-    earlier = before_holdout(history, TRAINING_HORIZON)
-    BoostedForecaster.fit(earlier, TRAINING_HORIZON).save(path)
-    forecasts = BoostedForecaster.load(path).forecast(earlier, TRAINING_HORIZON)
-    return held_out_values(history, TRAINING_HORIZON).join(forecasts, ["item_id", "h"])
+    return _train_on_fleet(spark, data_dir, BoostedForecaster.untrained(TRAINING_HORIZON))
 
 
 def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
