@@ -1,15 +1,17 @@
-"""Jobs that move whole files: measurement exports into the store, and model archives out of it."""
+"""Jobs that move whole files: measurement exports into the store, and model archives into and out of it."""
 
 from __future__ import annotations
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresail.defaults import DATA_PREFIX
+from foresail.defaults import ARCHIVE_SUFFIX, BASE_MODELS_PREFIX, DATA_PREFIX
 from foresail.functions.paths import file_name
 from foresail.jobs.settings import require
+from foresail.models.store import load_config, load_forecaster, save_forecaster
 from foresail.operators.catalog import list_archives, resolve_picks
 from foresail.operators.series import latest
 from foresail.sources.files import spark_path
@@ -61,6 +63,15 @@ def fetch_models(spark: SparkSession, store: str | None, choice: str | None, des
     return _store(copies, destination)
 
 
+def publish_base_model(spark: SparkSession, model_path: str | None, store: str | None) -> str:
+    """Pack a saved forecaster into the store's base models under its folder's name, and return the archive's path."""
+    require(model_path=model_path, store=store)
+    name = posixpath.basename(model_path.rstrip("/")).removesuffix(ARCHIVE_SUFFIX)
+    archive = spark_path(store, f"{BASE_MODELS_PREFIX}{name}{ARCHIVE_SUFFIX}")
+    save_forecaster(spark, load_forecaster(spark, model_path), archive, **load_config(spark, model_path))
+    return archive
+
+
 def _store(objects: DataFrame, destination: str) -> DataFrame:
     manifest_path = spark_path(destination, "manifest")
     manifest = write_table(store_objects(objects, destination), manifest_path)

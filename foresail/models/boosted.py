@@ -36,7 +36,6 @@ class BoostedForecaster(Forecaster):
 
     @classmethod
     def untrained(cls, horizon: int) -> BoostedForecaster:
-        """The starting point: it repeats the last value, with the band of a random walk."""
         return cls({"changes": np.zeros((np.prod(_GRID), horizon)), "bands": random_walk_deciles(horizon)[None]})
 
     @property

@@ -29,6 +29,11 @@ class Forecaster(ABC):
     def __init__(self, tensors: Mapping[str, np.ndarray]):
         self.tensors = dict(tensors)
 
+    @classmethod
+    @abstractmethod
+    def untrained(cls, horizon: int) -> Self:
+        """The model that training starts from: it repeats the last value, with the band of a random walk."""
+
     @property
     @abstractmethod
     def horizon(self) -> int:

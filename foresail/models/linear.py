@@ -38,7 +38,6 @@ class LinearForecaster(Forecaster):
 
     @classmethod
     def untrained(cls, horizon: int, lengths: Sequence[int] = SENSOR_CONTEXTS) -> LinearForecaster:
-        """The starting point: it repeats the last value, with the band of a random walk."""
         lengths = sorted({1, *lengths})
         return cls(
             {

@@ -67,7 +67,9 @@ def _dense(weights: Weights, name: str, inputs: np.ndarray) -> tuple[np.ndarray,
         found[name], found[f"{name}_bias"] = rows.T @ d_rows, d_rows.sum(axis=0)
         return (d_rows @ weights[name].T).reshape(inputs.shape)
 
-    return (rows @ weights[name] + weights[f"{name}_bias"]).reshape(*inputs.shape[:-1], -1), backward
+    # One product per context, because the last digits of a larger product depend on its other rows.
+    outputs = inputs.reshape(len(inputs), -1, inputs.shape[-1]) @ weights[name] + weights[f"{name}_bias"]
+    return outputs.reshape(*inputs.shape[:-1], -1), backward
 
 
 def _feed_forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:

@@ -35,7 +35,6 @@ class TransformerForecaster(Forecaster):
 
     @classmethod
     def untrained(cls, horizon: int, n_patches: int = 8, seed: int = 0) -> TransformerForecaster:
-        """The starting point: it repeats the last value, with the band of a random walk."""
         return cls(initial_weights(n_patches, _INITIAL_STEP * random_walk_deciles(horizon), seed))
 
     @property

@@ -13,17 +13,15 @@ from foresail.streaming import requests, series
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series table that the arriving measurement exports add up to."""
     files = stream_table(spark, data_dir, "measurement_files")
-    stream, table = series.ingest_files(files, run_folder(spark, "streamed-files"))
-    stream.awaitTermination()
-    return table.read().select("item_id", "ts", "target", "file_id")
+    job = series.ingest_files(files, run_folder(spark, "streamed-files"))
+    return job.wait().select("item_id", "ts", "target", "file_id")
 
 
 def stream_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's hourly counts and mean power, after all repeats, corrections and late readings."""
     readings = stream_table(spark, data_dir, "turbine_readings")
-    stream, table = series.hourly_series(readings, TURBINE_COLUMNS, run_folder(spark, "hourly-series"))
-    stream.awaitTermination()
-    return table.read().select(
+    job = series.hourly_series(readings, TURBINE_COLUMNS, run_folder(spark, "hourly-series"))
+    return job.wait().select(
         "item_id", F.col("ts").alias("hour_ts"), "n_rows", "n_known", F.col("target").alias("mean_target")
     )
 
@@ -31,22 +29,19 @@ def stream_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's next three steps, smoothed from its latest 24 readings."""
     readings = stream_table(spark, data_dir, "turbine_readings")
-    stream, table = series.latest_forecasts(readings, TURBINE_COLUMNS, run_folder(spark, "live-forecasts"))
-    stream.awaitTermination()
-    return table.read()
+    job = series.latest_forecasts(readings, TURBINE_COLUMNS, run_folder(spark, "live-forecasts"))
+    return job.wait()
 
 
 def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures, input sizes and requested steps per endpoint and hour."""
     calls = stream_table(spark, data_dir, "forecast_requests")
-    stream, table = requests.request_metrics(calls, run_folder(spark, "request-metrics"))
-    stream.awaitTermination()
-    return table.read()
+    job = requests.request_metrics(calls, run_folder(spark, "request-metrics"))
+    return job.wait()
 
 
 def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's JSON response, from the streaming form of the serving job."""
     calls = stream_table(spark, data_dir, "forecast_requests")
-    stream, read_responses = requests.serve_stream(calls, save_starter_model(spark), run_folder(spark, "served"))
-    stream.awaitTermination()
-    return read_responses().select(*RESPONSE_COLUMNS)
+    job = requests.serve_stream(calls, save_starter_model(spark), run_folder(spark, "served"))
+    return job.wait().select(*RESPONSE_COLUMNS)

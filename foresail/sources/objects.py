@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from foresail.sources.files import full_uri, spark_path
 
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?/"
 _PATTERN_SIGNS = re.compile(r"[][{}*?\\]")
 _OUTCOME = pa.struct([("size_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())])
 
@@ -25,13 +27,16 @@ def read_objects(spark: SparkSession, root: str, keys: Sequence[str] | None = No
     ``root`` is the ``bucket_name``, keys are relative to it, and the modification time is the ``object_id``.
     A file is opened only if its ``content`` is used.
     """
-    paths = spark_path(root) if keys is None else [spark_path(root, _PATTERN_SIGNS.sub(r"\\\g<0>", key)) for key in keys]
+    paths = spark_path(root)
+    if keys is not None:
+        paths = [spark_path(root, _PATTERN_SIGNS.sub(r"\\\g<0>", key)) for key in keys]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    depth = len(full_uri(spark, root).rstrip("/").split("/"))
+    depth = urlsplit(full_uri(spark, root)).path.rstrip("/").count("/")
+    names = F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/", depth + 1)
     return listing.select(
         F.unix_millis("modificationTime").alias("object_id"),
         F.lit(root).alias("bucket_name"),
-        F.element_at(F.split("path", "/", depth + 1), -1).alias("object_key"),
+        F.element_at(names, -1).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         "content",

@@ -12,7 +12,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from foresail.functions.clock import to_seconds
 from foresail.jobs.ingest import series_table
@@ -23,7 +22,7 @@ from foresail.operators.requests import hourly_load, parse_requests
 from foresail.operators.series import latest
 from foresail.sources import files
 from foresail.sources.merged_table import MergedTable
-from foresail.streaming.runner import start_stream
+from foresail.streaming.runner import StreamingJob, start_stream
 
 
 def serve_stream(
@@ -32,8 +31,8 @@ def serve_stream(
     output_path: str | None,
     interval: str | None = None,
     repeats_within: str | None = None,
-) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
-    """Answer each arriving request once. Returns the stream and a function that reads the answers so far.
+) -> StreamingJob:
+    """Answer each arriving request once.
 
     Every batch has its own folder in the outputs of ``store_answers``, which a repeated batch replaces.
     """
@@ -50,12 +49,12 @@ def serve_stream(
         folders = [responses_path] if files.exists(spark, responses_path) else []
         return spark.read.schema(answered.schema).parquet(*folders).select(answered.columns)
 
-    return start_stream(answered, store_batch, output_path, interval), read_responses
+    return StreamingJob(start_stream(answered, store_batch, output_path, interval), read_responses)
 
 
 def request_metrics(
     requests: DataFrame, output_path: str | None, interval: str | None = None, repeats_within: str | None = None
-) -> tuple[StreamingQuery, MergedTable]:
+) -> StreamingJob:
     """Keep the load per endpoint and hour in ``metrics``. Each batch writes the hours whose totals changed."""
     require(output_path=output_path)
     facts = parse_requests(requests, with_values=False).drop("body", "series")
@@ -66,7 +65,7 @@ def request_metrics(
         # Totals only grow, so the row with the most requests is the newest.
         table.merge(batch, partial(latest, key=["endpoint", "hour_ts"], version=["n_requests"]))
 
-    return start_stream(totals, merge_batch, output_path, interval, mode="update"), table
+    return StreamingJob(start_stream(totals, merge_batch, output_path, interval, mode="update"), table.read)
 
 
 def _first_deliveries(requests: DataFrame, repeats_within: str | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from foresail.sources.files import spark_path
 
 
+@dataclass(frozen=True)
+class StreamingJob:
+    """A running stream, and a function that reads what it has stored so far."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def wait(self) -> DataFrame:
+        """Wait until the stream ends, raising its error if it failed, and return what it stored."""
+        self.query.awaitTermination()
+        return self.read()
+
+
 def start_stream(
     rows: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

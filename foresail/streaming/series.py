@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from foresail.defaults import REQUEST_HORIZON, SMOOTHING_WEIGHT
 from foresail.functions.arrays import each_step, ordered_list
@@ -25,7 +24,7 @@ from foresail.sources.files import spark_path
 from foresail.sources.measurements import POINT_SCHEMA, latest_points, lines_of_contents, parse_lines, usable_points
 from foresail.sources.merged_table import MergedTable
 from foresail.sources.tables import write_table
-from foresail.streaming.runner import start_stream
+from foresail.streaming.runner import StreamingJob, start_stream
 
 # The readings that a live forecast is made from, and the partitions that the items are spread over.
 LIVE_CONTEXT_LENGTH = 24
@@ -37,7 +36,7 @@ def ingest_files(
     output_path: str | None,
     interval: str | None = None,
     to_lines: Callable[[DataFrame], DataFrame] = lines_of_contents,
-) -> tuple[StreamingQuery, MergedTable]:
+) -> StreamingJob:
     """Merge arriving measurement exports into ``series``; lines that cannot be used go to ``quarantine``.
 
     ``to_lines`` suits the source: ``lines_of_contents`` for a table of files, ``lines_of_scan`` for a folder.
@@ -54,12 +53,12 @@ def ingest_files(
         finally:
             parsed.unpersist()
 
-    return start_stream(files, merge_batch, output_path, interval), table
+    return StreamingJob(start_stream(files, merge_batch, output_path, interval), table.read)
 
 
 def hourly_series(
     readings: DataFrame, columns: SeriesColumns, output_path: str | None, interval: str | None = None
-) -> tuple[StreamingQuery, MergedTable]:
+) -> StreamingJob:
     """Merge arriving readings into ``series``, and keep their counts and means per hour in ``hourly``."""
     require(output_path=output_path, version_column=columns.version)
     spark, points = readings.sparkSession, to_points(readings, columns, keep=[columns.version])
@@ -70,7 +69,7 @@ def hourly_series(
         touched = series.merge(batch, partial(latest, key=SERIES_KEY, version=[columns.version]))
         hourly.replace_partitions(to_slots(series.read(touched), HOUR_S))
 
-    return start_stream(points, merge_batch, output_path, interval), hourly
+    return StreamingJob(start_stream(points, merge_batch, output_path, interval), hourly.read)
 
 
 def latest_forecasts(
@@ -79,7 +78,7 @@ def latest_forecasts(
     output_path: str | None,
     interval: str | None = None,
     buckets: int = ITEM_BUCKETS,
-) -> tuple[StreamingQuery, MergedTable]:
+) -> StreamingJob:
     """Keep each item's latest readings in ``contexts`` and their smoothed level in ``forecasts``.
 
     Readings are never withdrawn, so one that has left the context cannot return and need not be kept.
@@ -101,7 +100,7 @@ def latest_forecasts(
         touched = contexts.merge(batch, keep_latest)
         forecasts.replace_partitions(_smooth(contexts.read(touched)))
 
-    return start_stream(points, merge_batch, output_path, interval), forecasts
+    return StreamingJob(start_stream(points, merge_batch, output_path, interval), forecasts.read)
 
 
 def _smooth(contexts: DataFrame) -> DataFrame:
