@@ -14,16 +14,18 @@ from foresail.jobs import classification, ingest, serving, training, transfer
 from foresail.jobs.outlook import history_and_forecast
 from foresail.jobs.settings import MissingSettingsError, require
 from foresail.models.classifier import BOOSTING_ROUNDS
+from foresail.models.exported import ExportedForecaster
 from foresail.models.store import FORECASTERS, IncompleteModelError, load_forecaster, save_forecaster
 from foresail.operators.catalog import list_archives
-from foresail.operators.history import to_history
+from foresail.operators.history import recent_history, to_history
 from foresail.operators.series import SeriesColumns, to_series
 from foresail.session import build_session
-from foresail.sources.files import spark_path
+from foresail.sources.files import read_bytes, spark_path
 from foresail.sources.measurements import lines_of_scan, read_column_series, read_measurement_lines
 from foresail.sources.objects import read_objects
+from foresail.sources.outputs import read_output, write_table
 from foresail.sources.request_files import read_request_files, read_request_lines
-from foresail.sources.tables import SCHEMAS, write_table
+from foresail.sources.tables import SCHEMAS
 from foresail.sources.text_files import scan_text
 from foresail.streaming import requests as request_streams
 from foresail.streaming import series as series_streams
@@ -53,6 +55,7 @@ _OPTIONS = {
     "refit": {"action": "store_true", "help": "train the best model again on all values"},
     "using": {"metavar": "MODEL", "help": "a saved forecaster; without one, a model is learnt from the data"},
     "format": {"choices": ["table", "files", "lines"], "default": "files", "help": "how the requests are kept"},
+    "partition_hours": {"type": int, "default": ingest.PARTITION_HOURS, "help": "hours in a partition of the table"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop when caught up"},
     "repeats_within": {"help": "forget request ids after this long, such as '7 days'; later requests are dropped"},
     "features": {"nargs": "+", "required": True, "help": "the feature columns beside 'label'"},
@@ -78,11 +81,11 @@ def _columns(args: Namespace) -> SeriesColumns:
 
 
 def _table(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.parquet(spark_path(args.data))
+    return read_output(spark, args.data)
 
 
-def _history(spark: SparkSession, args: Namespace) -> DataFrame:
-    return to_history(to_series(_table(spark, args), _columns(args)))
+def _series(spark: SparkSession, args: Namespace) -> DataFrame:
+    return to_series(_table(spark, args), _columns(args))
 
 
 def _stream(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
@@ -118,10 +121,10 @@ def shape(spark: SparkSession, args: Namespace) -> None:
     ingest.shape_series(_table(spark, args), _columns(args), args.output)
 
 
-@_command("data", "output", *_SERIES_OPTIONS)
+@_command("data", "output", *_SERIES_OPTIONS, "partition_hours")
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet load of new, late and corrected readings into a stored series table."""
-    ingest.merge_load(_table(spark, args), _columns(args), args.output)
+    ingest.merge_load(_table(spark, args), _columns(args), args.output, args.partition_hours)
 
 
 @_command("output", "kind", "horizon")
@@ -130,6 +133,12 @@ def new_model(spark: SparkSession, args: Namespace) -> None:
     save_forecaster(spark, FORECASTERS[args.kind].untrained(args.horizon), args.output)
 
 
+@_command("data", "output")
+def import_model(spark: SparkSession, args: Namespace) -> None:
+    """Save a network that was trained elsewhere and exported to an ONNX file as a forecaster."""
+    save_forecaster(spark, ExportedForecaster.from_graph(read_bytes(spark, args.data)), args.output)
+
+
 @_command("base_model", "data", "output", "column", "horizon", "time_limit", "refit")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a base model further on measurement CSV files, and publish the best model by hold-out RMSE."""
@@ -142,21 +151,21 @@ def train_fleet(spark: SparkSession, args: Namespace) -> None:
     """Train new forecasters on a Parquet table of readings, and publish the best by hold-out RMSE."""
     options = training.TrainingOptions(args.target, args.horizon, args.time_limit, args.refit)
     starts = {kind: FORECASTERS[kind].untrained(args.horizon) for kind in args.kinds}
-    series = to_series(_table(spark, args), _columns(args))
-    _print_training(training.train_forecaster(series, args.output, options, starts), args)
+    _print_training(training.train_forecaster(_series(spark, args), args.output, options, starts), args)
 
 
 @_command("base_model", "data", "output", *_SERIES_OPTIONS, "time_limit")
 def fine_tune(spark: SparkSession, args: Namespace) -> None:
     """Train a base model further on all values of a Parquet table, and save the result apart from it."""
-    training.fine_tune(_history(spark, args), args.base_model, args.output, args.time_limit)
+    training.fine_tune(to_history(_series(spark, args)), args.base_model, args.output, args.time_limit)
 
 
 @_command("model", "data", "output", *_SERIES_OPTIONS, "horizon", "levels")
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every series of a Parquet table with a saved model."""
     model = load_forecaster(spark, args.model)
-    write_table(model.forecast(_history(spark, args), args.horizon, args.levels), args.output)
+    recent = recent_history(_series(spark, args), model.context_length)
+    write_table(model.forecast(recent, args.horizon, args.levels), args.output)
 
 
 @_command("data", "output", "column", "horizon", "levels", "using", horizon=MONTHLY_HORIZON, levels=BAND_LEVELS)
@@ -170,7 +179,7 @@ def outlook(spark: SparkSession, args: Namespace) -> None:
 @_command("data", "output", *_SERIES_OPTIONS, "horizon")
 def write_requests(spark: SparkSession, args: Namespace) -> None:
     """Turn every series of a Parquet table into a JSON request."""
-    serving.export_requests(_history(spark, args), args.horizon, args.output)
+    serving.export_requests(to_history(_series(spark, args)), args.horizon, args.output)
 
 
 @_command("model", "data", "output", "format")
@@ -208,17 +217,18 @@ def publish_model(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"model": transfer.publish_base_model(spark, args.model, args.store)}))
 
 
-@_command("data", "output", "interval")
+@_command("data", "output", "interval", "partition_hours")
 def stream_files(spark: SparkSession, args: Namespace) -> None:
     """Keep a series table current as measurement CSV files arrive in a folder."""
     lines = scan_text(spark.readStream, args.data)
-    series_streams.ingest_files(lines, args.output, args.interval, lines_of_scan).wait()
+    series_streams.ingest_files(lines, args.output, args.interval, lines_of_scan, args.partition_hours).wait()
 
 
-@_command("data", "output", "schema", *_SERIES_OPTIONS, "interval")
+@_command("data", "output", "schema", *_SERIES_OPTIONS, "interval", "partition_hours")
 def stream_hourly(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly series current as Parquet files of readings arrive."""
-    series_streams.hourly_series(_stream(spark, args, args.schema), _columns(args), args.output, args.interval).wait()
+    readings = _stream(spark, args, args.schema)
+    series_streams.hourly_series(readings, _columns(args), args.output, args.interval, args.partition_hours).wait()
 
 
 @_command("data", "output", "schema", *_SERIES_OPTIONS, "interval")

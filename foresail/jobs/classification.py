@@ -12,6 +12,7 @@ from foresail.jobs.settings import require
 from foresail.models.classifier import BOOSTING_ROUNDS, classify, clean_samples, fit_classifier
 from foresail.sources.files import spark_path
 from foresail.sources.matrix import read_matrix, write_matrix
+from foresail.sources.versions import new_version
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def train_classifier(
     """Store ``matrix`` and ``model`` under the output path. Returns all samples scored and the model's path."""
     require(output_path=output_path)
     matrix = export_matrix(samples, features, spark_path(output_path, "matrix"))
-    model_path = spark_path(output_path, "model")
-    fit_classifier(matrix, features, rounds).write().overwrite().save(model_path)
+    with new_version(samples.sparkSession, spark_path(output_path, "model")) as model_path:
+        fit_classifier(matrix, features, rounds).save(model_path)
     logger.info("The classifier is saved at %s", model_path)
     return classify(PipelineModel.load(model_path), clean_samples(samples, features)), model_path

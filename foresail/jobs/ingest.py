@@ -8,27 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foresail.functions.clock import period_number, slot_start, to_seconds
+from foresail.functions.clock import HOUR_S, slot_number, slot_start, to_seconds
 from foresail.jobs.settings import require
 from foresail.operators.series import SERIES_KEY, SeriesColumns, latest, rejected_rows, to_points, to_series
 from foresail.sources.files import spark_path
 from foresail.sources.measurements import parse_lines
 from foresail.sources.merged_table import MergedTable
-from foresail.sources.tables import write_table
+from foresail.sources.outputs import write_table
 
-# The days of readings in one partition of a stored series table. A merge rewrites whole partitions.
-PARTITION_DAYS = 7
+# The hours of readings in one partition of a stored series table. A merge rewrites whole partitions, so a large
+# fleet that is merged often wants far fewer.
+PARTITION_HOURS = 7 * 24
 
 
-def ingest_lines(lines: DataFrame, output_path: str | None) -> tuple[DataFrame, DataFrame]:
-    """Parse measurement lines into ``rows`` and ``quarantine`` under the output path, and return both tables."""
+def ingest_lines(lines: DataFrame, output_path: str | None) -> DataFrame:
+    """Parse measurement lines and store them, in one pass, in a folder for each ``status``; return all of them.
+
+    ``status=ok`` is the table of usable rows. The other folders are the quarantine, whose lines keep their ``text``.
+    """
     require(output_path=output_path)
-    parsed, ok = parse_lines(lines).persist(), F.col("status") == "ok"
-    try:
-        rows = write_table(parsed.where(ok).drop("text"), spark_path(output_path, "rows"))
-        return rows, write_table(parsed.where(~ok), spark_path(output_path, "quarantine"))
-    finally:
-        parsed.unpersist()
+    parsed = parse_lines(lines).withColumn("text", F.when(F.col("status") != "ok", F.col("text")))
+    return write_table(parsed, output_path, "status")
 
 
 def shape_series(raw: DataFrame, columns: SeriesColumns, output_path: str | None) -> tuple[DataFrame, DataFrame]:
@@ -38,12 +38,17 @@ def shape_series(raw: DataFrame, columns: SeriesColumns, output_path: str | None
     return series, write_table(rejected_rows(raw, columns), spark_path(output_path, "quarantine"))
 
 
-def series_table(spark: SparkSession, path: str, schema: StructType | str, time: str = "ts") -> MergedTable:
+def series_table(
+    spark: SparkSession, path: str, schema: StructType | str, partition_hours: int = PARTITION_HOURS, time: str = "ts"
+) -> MergedTable:
     """The stored table at ``path``, partitioned by the ``time`` of its rows."""
-    return MergedTable(spark, path, schema, period_number(F.col(time), PARTITION_DAYS))
+    period = slot_number(F.col(time), partition_hours * HOUR_S)
+    return MergedTable(spark, path, schema, f"period_of_{partition_hours}h", period)
 
 
-def merge_load(load: DataFrame, columns: SeriesColumns, table_path: str | None) -> MergedTable:
+def merge_load(
+    load: DataFrame, columns: SeriesColumns, table_path: str | None, partition_hours: int = PARTITION_HOURS
+) -> MergedTable:
     """Merge raw readings into the series table, where the highest version of a reading wins.
 
     Loads may come in any order, and a load that was interrupted is simply merged again.
@@ -51,7 +56,7 @@ def merge_load(load: DataFrame, columns: SeriesColumns, table_path: str | None)
     require(table_path=table_path, version_column=columns.version)
     details = [name for name in load.columns if name not in (columns.item, columns.time, columns.target)]
     points = to_points(load, columns, keep=details)
-    table = series_table(load.sparkSession, table_path, points.schema)
+    table = series_table(load.sparkSession, table_path, points.schema, partition_hours)
     table.merge(points, partial(latest, key=SERIES_KEY, version=[columns.version]))
     return table
 

@@ -9,14 +9,15 @@ import time
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from foresail.functions.numbers import rmse
 from foresail.jobs.settings import require
 from foresail.models.store import load_forecaster
+from foresail.operators.history import before_holdout
 from foresail.operators.requests import parse_requests, request_bodies
-from foresail.operators.responses import answer, answer_with_last_values
+from foresail.operators.responses import answer, answer_with_last_values, read_responses
 from foresail.operators.scoring import Scorer
 from foresail.sources.files import spark_path, write_bytes
-from foresail.sources.tables import write_table
-from foresail.sources.text_files import write_lines
+from foresail.sources.outputs import write_lines, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -76,6 +77,29 @@ def export_requests(history: DataFrame, horizon: int, output_path: str | None) -
     return _store_with_lines(request_bodies(history, horizon), "body", output_path)
 
 
+def rehearse(history: DataFrame, holdout: int, model_path: str | None, output_path: str | None) -> DataFrame:
+    """Test a saved model as its clients will meet it: request every hold-out, serve it, and read the responses.
+
+    Returns per step ``h`` the number of scored values, their RMSE, and the share inside the outermost levels.
+    """
+    actual = F.col("actual")
+    requests = request_bodies(before_holdout(history, holdout), holdout).withColumnRenamed("item_id", "request_id")
+    forecasts = read_responses(serve(requests, model_path, output_path))
+    held_out = history.where(F.col("age") < holdout).select(
+        F.col("item_id").alias("request_id"), (holdout - F.col("age")).alias("h"), F.col("target").alias("actual")
+    )
+    inside = actual.between(F.array_min("quantiles"), F.array_max("quantiles"))
+    return (
+        forecasts.join(held_out, ["request_id", "h"])
+        .groupBy("h")
+        .agg(
+            F.count(actual).alias("n_scored"),
+            rmse(actual - F.col("forecast")).alias("rmse"),
+            F.avg(inside.cast("double")).alias("coverage"),
+        )
+    )
+
+
 def _quarantine(checked: DataFrame, path: str) -> DataFrame:
     return write_table(checked.where(~F.col("ok")).select("request_id", "reason", "body"), path)
 

@@ -16,7 +16,7 @@ from foresail.operators.catalog import list_archives, resolve_picks
 from foresail.operators.series import latest
 from foresail.sources.files import spark_path
 from foresail.sources.objects import read_objects, store_objects
-from foresail.sources.tables import write_table
+from foresail.sources.outputs import write_table
 
 logger = logging.getLogger(__name__)
 

@@ -25,20 +25,22 @@ class Autoregression:
 
     @classmethod
     def fit(cls, history: DataFrame, order: int) -> Autoregression:
-        """Least squares from one pass of means and covariances. Of equally good fits the smallest is taken."""
+        """Least squares from one pass of means and mean products. Of equally good fits the smallest is taken."""
         names = ["y", *(f"lag_{k}" for k in range(1, order + 1))]
-        pairs = combinations_with_replacement(names, 2)
-        rows = lags(history, order).dropna(subset=names[-1])
-        n_rows, means, upper = rows.agg(
-            F.count("*"), F.array(*map(F.avg, names)), F.array(*[F.covar_pop(*pair) for pair in pairs])
-        ).first()
+        # Measuring from any one of the values keeps a high common level from swamping the covariances.
+        (origin,) = history.select("y").first() or (0.0,)
+        rows = lags(history.withColumn("y", F.col("y") - origin), order).dropna(subset=names[-1])
+        terms = [*names, *(f"{one} * {other}" for one, other in combinations_with_replacement(names, 2))]
+        n_rows, *sums = rows.selectExpr("count(*)", *[f"sum({term})" for term in terms]).first()
         if not n_rows:
             return cls(0.0, (0.0,) * order, 0)
-        covariance = np.zeros((len(names), len(names)))
-        covariance[np.triu_indices(len(names))] = upper
-        covariance += np.triu(covariance, 1).T
+        means, upper = np.split(np.array(sums) / n_rows, [len(names)])
+        products = np.zeros((len(names), len(names)))
+        products[np.triu_indices(len(names))] = upper
+        covariance = products + np.triu(products, 1).T - np.outer(means, means)
         coefficients = np.linalg.lstsq(covariance[1:, 1:], covariance[1:, 0], rcond=1e-12)[0]
-        return cls(float(means[0] - coefficients @ means[1:]), tuple(coefficients.tolist()), n_rows)
+        intercept = means[0] + origin - coefficients @ (means[1:] + origin)
+        return cls(float(intercept), tuple(coefficients.tolist()), n_rows)
 
     def forecast(self, history: DataFrame, horizon: int) -> DataFrame:
         """``item_id``, ``h`` and ``forecast`` of the series that are long enough; none if nothing was fitted."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foresail.models.budget import Budget
 from foresail.models.calibration import measure_bands, random_walk_deciles
-from foresail.models.forecaster import Forecaster
+from foresail.models.forecaster import TrainableForecaster
 from foresail.models.passes import Batches, TrainingSet
 from foresail.session import checkpoint
 
@@ -29,7 +29,7 @@ _GRID = (2 * _OUTERMOST_BIN + 1,) * len(_SPANS)
 _BOOSTING = {"maxIter": 6, "maxDepth": 4, "stepSize": 0.6, "minWeightFractionPerNode": 0.005, "seed": 0}
 
 
-class BoostedForecaster(Forecaster):
+class BoostedForecaster(TrainableForecaster):
     """``changes[cell][step]`` from the last value and ``bands[0][step][decile]``, both in typical changes."""
 
     kind = "boosted"
@@ -72,7 +72,8 @@ class BoostedForecaster(Forecaster):
         sums = np.zeros((np.prod(_GRID), 1 + self.horizon))
         for contexts, labels in task:
             cells, errors, unit = self._errors(contexts, labels)
-            np.add.at(sums, cells, unit[:, None] * np.column_stack([unit, errors]))
+            for column, terms in enumerate([unit, *errors.T]):
+                sums[:, column] += np.bincount(cells, unit * terms, len(sums))
         return sums
 
 

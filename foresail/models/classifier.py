@@ -7,6 +7,7 @@ reads them twice in all instead of once for every level of every tree. Missing v
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from foresail.functions.numbers import finite
 from foresail.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 BOOSTING_ROUNDS = 10
 _BINS = 64
-# Edges are chosen among values with three significant digits, of which doubles have about a million.
-_EDGE_FORMAT = "%.2e"
+# Edges are chosen among values with this many bits after the leading one, of which doubles have about a million.
+_EDGE_BITS = 8
 
 
 def clean_samples(samples: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -45,7 +48,9 @@ def fit_classifier(
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
     cells = _count_cells(labelled, binning, assembler)
     if cells.isEmpty():
-        raise ValueError("No sample has the label 0 or 1")
+        logger.warning("No sample has the label 0 or 1, so the classifier will give even odds")
+        both_labels = samples.sparkSession.range(2, numPartitions=1).toDF("label")
+        cells = assembler.transform(both_labels.withColumns({name: F.lit(1.0) for name in (*bins, "weight")}))
     boosting = GBTClassifier(
         lossType="logistic",
         weightCol="weight",
@@ -76,11 +81,12 @@ def losses_by_round(model: PipelineModel, samples: DataFrame, group: str, baseli
     cells = _count_cells(samples, binning, assembler, group)
     sizes = cells.groupBy(group).agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")) / F.sum("weight"))
     groups = {name: (n_rows, share) for name, n_rows, share in sizes.collect()}
+    base_rate = groups[baseline_group][1] if baseline_group in groups else 0.5
     rows = []
     for name, (n_rows, share) in groups.items():
         # Spark reports the deviance, which is twice the log loss.
         staged = [deviance / 2 for deviance in trees.evaluateEachIteration(cells.where(F.col(group) == name))]
-        losses = [_cross_entropy(share, groups[baseline_group][1]), *staged]
+        losses = [_cross_entropy(share, base_rate), *staged]
         rows += [{"round_no": n, group: name, "n_rows": n_rows, "log_loss": loss} for n, loss in enumerate(losses)]
     schema = pa.schema({"round_no": pa.int32(), group: pa.string(), "n_rows": pa.int64(), "log_loss": pa.float64()})
     return samples.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
@@ -104,12 +110,13 @@ def area_under_roc(scored: DataFrame, group: str) -> DataFrame:
 
 def _bin_edges(samples: DataFrame, features: Sequence[str]) -> list[list[float]]:
     """Edges of bins with about equally many rows. Exact counts make them the same on every run."""
+    last_bit = F.pow(F.lit(2), F.floor(F.log2(F.abs("value"))) - _EDGE_BITS)
     all_values = Window.partitionBy("feature")
     smaller = all_values.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     edges = (
         samples.select(F.posexplode(F.array(*features)).alias("feature", "value"))
         .dropna()
-        .groupBy("feature", F.format_string(_EDGE_FORMAT, "value").cast("double").alias("value"))
+        .groupBy("feature", F.zeroifnull(F.rint(F.try_divide("value", last_bit)) * last_bit).alias("value"))
         .count()
         .withColumn("bin", F.floor(_BINS * F.sum("count").over(smaller) / F.sum("count").over(all_values)))
         .where(F.col("bin") > 0)

@@ -29,11 +29,6 @@ class Forecaster(ABC):
     def __init__(self, tensors: Mapping[str, np.ndarray]):
         self.tensors = dict(tensors)
 
-    @classmethod
-    @abstractmethod
-    def untrained(cls, horizon: int) -> Self:
-        """The model that training starts from: it repeats the last value, with the band of a random walk."""
-
     @property
     @abstractmethod
     def horizon(self) -> int:
@@ -44,10 +39,6 @@ class Forecaster(ABC):
     def context_length(self) -> int:
         """The number of recent values that it looks at."""
 
-    @abstractmethod
-    def fit(self, history: DataFrame, budget: Budget | None = None) -> Self:
-        """A new model that continues from this one's parameters on ``history``, for at least one step of training."""
-
     @abstractmethod
     def _next_steps(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For contexts padded on the left with NaN: means ``[B][H]`` and the deciles' ascending offsets from them."""
@@ -92,3 +83,16 @@ class Forecaster(ABC):
             means.append(np.clip(self._next_steps(recent)[0], last - reach, last + reach))
         growth = np.sqrt(np.arange(self.horizon + 1, horizon + 1) / self.horizon)
         return np.hstack(means), np.hstack([offsets, offsets[:, -1:] * growth[:, None]])
+
+
+class TrainableForecaster(Forecaster):
+    """A forecaster that this library can train."""
+
+    @classmethod
+    @abstractmethod
+    def untrained(cls, horizon: int) -> Self:
+        """The model that training starts from: it repeats the last value, with the band of a random walk."""
+
+    @abstractmethod
+    def fit(self, history: DataFrame, budget: Budget | None = None) -> Self:
+        """A new model that continues from this one's parameters on ``history``, for at least one step of training."""

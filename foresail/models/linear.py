@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from foresail.defaults import DECILES
 from foresail.models.budget import Budget
 from foresail.models.calibration import measure_bands, random_walk_deciles, typical_change
-from foresail.models.forecaster import Forecaster
+from foresail.models.forecaster import TrainableForecaster
 from foresail.models.passes import Batches, TrainingSet
 
 # The context lengths that get their own weights. A series uses the longest that it fills.
@@ -28,7 +28,7 @@ MONTHLY_CONTEXTS = (1, 3, 6, 12, 13, 25, 37)
 _PENALTY = 1.0
 
 
-class LinearForecaster(Forecaster):
+class LinearForecaster(TrainableForecaster):
     """``weights[tier][lag][step]`` and ``bands[tier][step][decile]``, with one tier for each of ``lengths``.
 
     Bands are in units of the context's typical change per step.

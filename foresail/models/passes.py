@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foresail.operators.arrow import to_arrays
 from foresail.operators.chunks import pack
-from foresail.session import checkpoint, task_count
+from foresail.session import checkpoint, use_all_cores
 
 # Contexts ``[B][context length]``, padded on the left with NaN where a series starts, and labels ``[B][horizon]``.
 Batches = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -35,8 +35,7 @@ class TrainingSet:
     def __init__(self, history: DataFrame, context_length: int, horizon: int, chunk_size: int = _CHUNK_SIZE):
         self._context_length, self._horizon = context_length, horizon
         chunks = pack(history, overlap=context_length + horizon - 1, size=chunk_size).where(F.size("values") > horizon)
-        spread = chunks.select("values", "n_borrowed").repartition(task_count(history.sparkSession))
-        self._chunks = checkpoint(spread)
+        self._chunks = use_all_cores(checkpoint(chunks.select("values", "n_borrowed")))
 
     def add_up(
         self,

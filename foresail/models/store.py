@@ -19,17 +19,20 @@ from pyspark.sql import SparkSession
 
 from foresail.defaults import ARCHIVE_SUFFIX, CONFIG_FILE, WEIGHTS_FILE
 from foresail.models.boosted import BoostedForecaster
+from foresail.models.exported import ExportedForecaster
 from foresail.models.forecaster import Forecaster
 from foresail.models.linear import LinearForecaster
 from foresail.models.transformer import TransformerForecaster
 from foresail.sources import files
 
+# The forecasters that can be trained, by name.
 FORECASTERS = {model.kind: model for model in (LinearForecaster, BoostedForecaster, TransformerForecaster)}
 
+_KINDS = FORECASTERS | {ExportedForecaster.kind: ExportedForecaster}
 _MODEL_FILES = (WEIGHTS_FILE, CONFIG_FILE)
 # The safetensors format: the size of a JSON header in this many bytes, the header, and the raw values.
 _SIZE_BYTES = 8
-_DTYPES = {"F32": "<f4", "F64": "<f8", "I64": "<i8"}
+_DTYPES = {"F32": "<f4", "F64": "<f8", "I64": "<i8", "U8": "u1"}
 
 
 class IncompleteModelError(ValueError):
@@ -57,7 +60,7 @@ def save_forecaster(spark: SparkSession, model: Forecaster, path: str, **facts:
 def load_forecaster(spark: SparkSession, path: str) -> Forecaster:
     """The saved model; ``FileNotFoundError`` if nothing is there, ``IncompleteModelError`` if it is not whole."""
     config, weights = _read_model(spark, path)
-    return FORECASTERS[config["kind"]](_decode_tensors(weights))
+    return _KINDS[config["kind"]](_decode_tensors(weights))
 
 
 def load_config(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -76,8 +79,8 @@ def _read_model(spark: SparkSession, path: str) -> tuple[dict[str, Any], bytes]:
         config = json.loads(config_text)
     except (OSError, EOFError, ValueError, tarfile.TarError) as error:
         raise IncompleteModelError(f"The model at {path} is incomplete: {error}") from error
-    if config.get("kind") not in FORECASTERS:
-        raise IncompleteModelError(f"The model at {path} is none of the kinds {', '.join(FORECASTERS)}")
+    if config.get("kind") not in _KINDS:
+        raise IncompleteModelError(f"The model at {path} is none of the kinds {', '.join(_KINDS)}")
     if config.get("weights_sha256") != hashlib.sha256(weights).hexdigest():
         raise IncompleteModelError(f"The weights at {path} do not belong to its configuration")
     return config, weights

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from foresail.defaults import DECILES
 from foresail.models.budget import Budget
 from foresail.models.calibration import random_walk_deciles
-from foresail.models.forecaster import Forecaster
+from foresail.models.forecaster import TrainableForecaster
 from foresail.models.network import PATCH_LENGTH, Weights, initial_weights, run_network
 from foresail.models.passes import Batches, TrainingSet
 
-_PASSES = 3
+_PASSES = 2
 _BATCH_SIZE = 128
 _LEARNING_RATE = 0.004
 # Adam's decay of the mean gradient and of the mean squared gradient, and its guard against division by zero.
@@ -28,7 +28,7 @@ _MOMENTUM, _MEMORY, _EPSILON = 0.9, 0.99, 1e-8
 _INITIAL_STEP = 0.3
 
 
-class TransformerForecaster(Forecaster):
+class TransformerForecaster(TrainableForecaster):
     """Maps a standardised context to the deciles of the changes to come, and is trained on their pinball loss."""
 
     kind = "transformer"

@@ -66,6 +66,11 @@ def fit(
     return fitted.where(F.col("n") > 0)
 
 
+def fit_repeating(history: DataFrame, holdout: int = 0, season_length: int = 1) -> DataFrame:
+    """``fit`` for the two naive models, which only repeat the last season and so need no older values."""
+    return fit(history.where(F.col("age") < holdout + season_length), holdout, season_length)
+
+
 def fit_naive(series: DataFrame) -> DataFrame:
     """``last`` and ``origin_ts`` straight from a series: the naive model needs neither filling nor ages."""
     known_ts = F.when(F.col("target").isNotNull(), F.col("ts"))

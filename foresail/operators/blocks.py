@@ -23,6 +23,8 @@ from foresail.session import checkpoint
 BLOCK_DAYS = 7
 BLOCK_POSITIONS = 1 << 14
 
+_GREATEST_HASH = 2**31 - 1
+
 
 class Blocks:
     """The rows of each ``group``, sorted by ``order`` and cut wherever ``block`` rises.
@@ -69,11 +71,11 @@ class Blocks:
         ``within`` holds window expressions over the rows, ``summary`` the aggregates that describe a block,
         and ``across`` window expressions over those aggregates.
         """
-        # The count mentions every column, so that Catalyst prunes none of them from the summary's side of
-        # the join. Both sides then read the same shuffle, and the input is computed once.
-        every_row = " AND ".join(f"(`{name}` IS NULL OR `{name}` IS NOT NULL)" for name in self._rows.columns)
+        # This is always true but uses every column, so that Catalyst prunes none of them from the summary's side
+        # of the join. Both sides then read the same shuffle, and the input is computed once.
+        every_row = F.hash(*self._rows.columns) <= _GREATEST_HASH
         size = F.sum("block_size")
-        summary = {"block_size": F.count_if(F.expr(every_row)), **(summary or {})}
+        summary = {"block_size": F.count_if(every_row), **(summary or {})}
         across = {"rows_earlier": size.over(self.earlier), "group_size": size.over(self.all), **(across or {})}
         within = {"block_row": F.row_number().over(self.in_order), **(within or {})}
         inherited = self._rows.groupBy(*self._keys).agg(*_named(summary)).select(*self._keys, *_named(across))

@@ -12,6 +12,7 @@ from foresail.functions.paths import file_name, parent_folder, path_kind, uri_bu
 from foresail.functions.text import is_unset, strip, whole_number
 from foresail.operators.blocks import number_rows
 from foresail.operators.series import latest
+from foresail.operators.skew import look_up
 
 PATH_SETTINGS = ("base_model_path", "training_data_path", "tuned_model_path")
 _OBJECT_KEY = ["bucket_name", "object_key"]
@@ -41,6 +42,7 @@ def resolve_picks(picks: DataFrame, listing: DataFrame) -> DataFrame:
         .select("pick_id", "bucket_name", F.posexplode(F.split("choice", ",")).alias("place", "token"))
         .withColumn("list_no", whole_number(F.col("token")))
     )
+    # Both sides are shuffled for this join, so adaptive execution splits a number that most users pick.
     return numbers.join(listing, ["bucket_name", "list_no"]).select(
         "pick_id",
         F.row_number().over(Window.partitionBy("pick_id").orderBy("place")).alias("pick_no"),
@@ -143,8 +145,6 @@ def find_base_models(runs: DataFrame, objects: DataFrame, members: DataFrame) ->
         .otherwise("ok")
     )
     model_dir = F.when(kind == "local", path).otherwise(F.col("folder"))
-    return (
-        runs.withColumns({"bucket_name": uri_bucket(path), "object_key": uri_key(path)})
-        .join(archives, _OBJECT_KEY, "left")
-        .select("run_id", status.alias("status"), "object_id", "n_complete", model_dir.alias("model_dir"))
-    )
+    located = runs.withColumns({"bucket_name": uri_bucket(path), "object_key": uri_key(path)})
+    found = look_up(located, archives, _OBJECT_KEY, "run_id")
+    return found.select("run_id", status.alias("status"), "object_id", "n_complete", model_dir.alias("model_dir"))

@@ -11,6 +11,7 @@ from foresail.functions.arrays import array_mean, computed_once, each_level
 from foresail.functions.numbers import MIN_SPREAD, denoise, finite, is_finite
 from foresail.operators.quantiles import context_change_quantiles
 from foresail.operators.scoring import Scorer, score_contexts
+from foresail.operators.skew import with_group_maximum
 
 
 def narrow(contexts: DataFrame, column: str) -> DataFrame:
@@ -26,15 +27,14 @@ def narrow(contexts: DataFrame, column: str) -> DataFrame:
     )
 
 
-def pad_left(contexts: DataFrame, column: str, batch: str) -> DataFrame:
+def pad_left(contexts: DataFrame, column: str, batch: str, row_id: str) -> DataFrame:
     """Add ``padded``: the list behind ``n_pad`` NaN values, as long as the longest of its batch (``width``)."""
     nan = F.lit(float("nan"))
     values = F.coalesce(F.transform(column, lambda value: F.coalesce(value, nan)), F.array())
-    length = F.zeroifnull(F.array_size(column))
-    widths = contexts.groupBy(batch).agg(F.max(length).alias("width"))
+    measured = contexts.withColumn("length", F.zeroifnull(F.array_size(column)))
     return (
-        contexts.join(widths, batch)
-        .withColumn("n_pad", F.col("width") - length)
+        with_group_maximum(measured, batch, "length", "width", row_id)
+        .withColumn("n_pad", F.col("width") - F.col("length"))
         .withColumn("padded", F.concat(F.array_repeat(nan, F.col("n_pad")), values))
     )
 

@@ -13,6 +13,7 @@ from foresail.functions.numbers import denoise, quotient, rmse
 from foresail.operators import baselines
 from foresail.operators.blocks import Blocks
 from foresail.operators.history import held_out_steps
+from foresail.session import checkpoint
 
 # Scores that agree to this many decimals are a tie, which goes to the first name in the alphabet.
 _TIE_DECIMALS = 6
@@ -104,7 +105,7 @@ def _fit_at_every_origin(history: DataFrame, horizon: int) -> DataFrame:
         F.collect_list(step).alias("steps"),
     )
 
-    blocks = Blocks.of_series(folds)
+    blocks = Blocks.of_series(checkpoint(folds))
     scanned = blocks.scan(
         within={
             "near_count": F.sum("count").over(blocks.rows_before),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresail.functions.clock import floor_time, slot_number, slot_start
-from foresail.session import task_count
+from foresail.session import core_count
 
 # Slots are generated in pieces of this length, which are spread over the cluster first.
 _PIECE_SLOTS = 1 << 14
@@ -28,7 +28,7 @@ def complete_grid(slots: DataFrame, step_s: int) -> DataFrame:
     )
     pieces = spans.withColumn("start", F.explode(F.sequence(start, end, F.lit(_PIECE_SLOTS))))
     grid = (
-        pieces.repartition(task_count(slots.sparkSession), "item_id", "start")
+        pieces.repartition(core_count(slots.sparkSession), "item_id", "start")
         .select("item_id", F.explode(F.sequence(start, F.least(start + _PIECE_SLOTS - 1, end))).alias("slot"))
         .select("item_id", slot_start(F.col("slot"), step_s).alias("ts"))
     )

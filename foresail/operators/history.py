@@ -16,6 +16,8 @@ from foresail.functions.arrays import ordered_list
 from foresail.functions.numbers import quotient
 from foresail.operators.gaps import with_known_neighbours
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def to_history(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``item_id``, ``ts``, ``age``, ``y``, ``target`` and ``keep`` of every series that has a known value."""
@@ -23,6 +25,28 @@ def to_history(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return filled.withColumnRenamed("before", "y").dropna(subset="y")
 
 
+def recent_history(series: DataFrame, length: int) -> DataFrame:
+    """The last ``length`` rows of ``to_history``, without shuffling the older ones.
+
+    The latest known and the latest missing rows, ``length`` of each, hold those rows and any value that fills them.
+    Spark applies such a limit in every task before the shuffle, but only up to a threshold.
+    """
+    if length > int(series.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        return to_history(series).where(F.col("age") < length)
+    of_its_kind = Window.partitionBy("item_id", F.isnull("target")).orderBy(F.desc("ts"))
+    candidates = series.withColumn("rank", F.row_number().over(of_its_kind)).where(F.col("rank") <= length)
+    in_order = Window.partitionBy("item_id").orderBy("ts")
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    filled = candidates.select(
+        "item_id",
+        "ts",
+        "target",
+        F.last("target", ignorenulls=True).over(in_order).alias("y"),
+        (size - F.row_number().over(in_order)).alias("age"),
+    )
+    return filled.where(F.col("age") < length).dropna(subset="y")
+
+
 def before_holdout(history: DataFrame, holdout: int) -> DataFrame:
     """The history as it was ``holdout`` steps ago. Series no longer than that drop out."""
     return history.where(F.col("age") >= holdout).withColumn("age", F.col("age") - holdout)

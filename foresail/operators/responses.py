@@ -19,6 +19,7 @@ from foresail.operators.scoring import Scorer, score_batches
 # which no row can hold, and one such request must not bring the whole job down.
 MAX_RESPONSE_STEPS = 2_000_000
 
+_RESPONSE_PARTS = {"quantiles": "array<array<array<float>>>", "mean": "array<array<float>>"}
 _FLOAT32_MAX = float(np.finfo(np.float32).max)
 
 
@@ -35,12 +36,25 @@ def answer(
     batch = F.when(ok, F.col("series"))
     scored = score_batches(batch, F.col("horizon"), lambda: _within_float32(load_scorer()), levels)
     # The two parts differ in depth, so no Spark array can hold both; their JSON texts are joined instead.
-    quantiles = F.to_json(F.col("scored.quantiles").cast("array<array<array<float>>>"))
-    mean = F.to_json(F.col("scored.mean").cast("array<array<float>>"))
+    quantiles, mean = (F.to_json(F.col("scored")[name].cast(shape)) for name, shape in _RESPONSE_PARTS.items())
     forecast = F.when(ok, F.concat(F.lit("["), quantiles, F.lit(","), mean, F.lit("]")))
     return _with_response(checked.withColumns({"ok": ok, "scored": scored}), forecast).drop("scored")
 
 
+def read_responses(answers: DataFrame) -> DataFrame:
+    """The client's side of ``answer``: ``request_id``, ``series_no``, ``h``, mean ``forecast`` and ``quantiles``."""
+    quantiles, mean = (
+        F.from_json(F.get_json_object("response", f"$.forecast[{place}]"), shape)
+        for place, shape in enumerate(_RESPONSE_PARTS.values())
+    )
+    return (
+        answers.select("request_id", computed_once(quantiles=quantiles, mean=mean))
+        .select("*", F.posexplode("mean").alias("series_no", "steps"))
+        .select("*", F.posexplode("steps").alias("step", "forecast"))
+        .selectExpr("request_id", "series_no", "step + 1 AS h", "forecast", "quantiles[series_no][step] AS quantiles")
+    )
+
+
 def answer_with_last_values(parsed: DataFrame) -> DataFrame:
     """The valid requests with the mean-only ``response`` ``{"forecast":mean}`` of the last-value forecast."""
     mean = F.transform("series", lambda values: F.array_repeat(F.element_at(values, -1), F.col("horizon")))

@@ -27,12 +27,14 @@ class SeriesColumns:
 
     Without ``item`` the table is one series. Of several rows for one item and time, the one with the highest
     ``version`` counts; without ``version`` such rows are taken to be copies of each other.
+    Targets become doubles, unless ``whole_numbers`` keeps them as 64-bit integers.
     """
 
     item: str | None
     time: str
     target: str
     version: str | None = None
+    whole_numbers: bool = False
 
 
 def to_points(raw: DataFrame, columns: SeriesColumns, keep: Sequence[str] = ()) -> DataFrame:
@@ -112,8 +114,9 @@ def _series_parts(raw: DataFrame, columns: SeriesColumns) -> dict[str, Column]:
         ts = wall_clock(ts)
     elif not isinstance(time_type, IntegralType):
         ts = ts.cast("timestamp_ntz")
+    target = F.col(columns.target)
     return {
         "item_id": F.col(columns.item) if columns.item else F.lit(DEFAULT_ITEM),
         "ts": ts,
-        "target": finite(F.col(columns.target).try_cast("double")),
+        "target": target.try_cast("long") if columns.whole_numbers else finite(target.try_cast("double")),
     }

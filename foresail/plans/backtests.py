@@ -7,11 +7,12 @@ from foresail.defaults import BAND_LEVELS, DAYS_PER_WEEK, DECILES, MONTHLY_HORIZ
 from foresail.functions.clock import DAY_S
 from foresail.models.blend import fit_blend
 from foresail.operators import bands, baselines, evaluation, grid
-from foresail.operators.history import before_holdout, to_history
+from foresail.operators.history import before_holdout, recent_history, to_history
 from foresail.operators.series import to_points
-from foresail.plans.inputs import ORDER_COLUMNS, route_history, turbine_history
-from foresail.session import run_folder
-from foresail.sources.tables import read_table, write_table
+from foresail.plans.inputs import ORDER_COLUMNS, route_history, turbine_history, turbine_series
+from foresail.session import checkpoint, run_folder
+from foresail.sources.outputs import write_table
+from foresail.sources.tables import read_table
 
 
 def _fit_before_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +21,8 @@ def _fit_before_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine, the RMSE of the last-value forecast on its last 24 readings."""
-    forecasts = baselines.forecast_holdout(_fit_before_holdout(spark, data_dir), "naive")
-    return evaluation.score(forecasts, "item_id")
+    fitted = baselines.fit(recent_history(turbine_series(spark, data_dir), TRAINING_HORIZON + 1), TRAINING_HORIZON)
+    return evaluation.score(baselines.forecast_holdout(fitted, "naive"), "item_id")
 
 
 def rmse_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine, the share of its last 24 readings inside the 80% band of the last-value forecast."""
-    history = turbine_history(spark, data_dir)
-    forecasts = baselines.forecast_holdout(baselines.fit(history, TRAINING_HORIZON), "naive")
+    history = checkpoint(turbine_history(spark, data_dir))
+    forecasts = baselines.forecast_holdout(baselines.fit_repeating(history, TRAINING_HORIZON), "naive")
     training = before_holdout(history, TRAINING_HORIZON)
     banded = bands.with_bands(forecasts, training, F.col("h"), range(1, TRAINING_HORIZON + 1), BAND_LEVELS)
     return bands.coverage(banded.select("item_id", "actual", *bands.quantile_columns("low", "median", "high")))
@@ -61,8 +62,8 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pinball_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss per level of seasonal quantile forecasts, on the last year of routes with over two years."""
-    history = route_history(spark, data_dir)
-    fitted = baselines.fit(history, MONTHLY_HORIZON, season_length=MONTHS_PER_YEAR)
+    history = checkpoint(route_history(spark, data_dir))
+    fitted = baselines.fit_repeating(history, MONTHLY_HORIZON, season_length=MONTHS_PER_YEAR)
     forecasts = baselines.forecast_holdout(fitted, "seasonal_naive")
     training = before_holdout(history, MONTHLY_HORIZON)
     banded = bands.with_bands(forecasts, training, F.lit(MONTHS_PER_YEAR), [MONTHS_PER_YEAR], DECILES)
@@ -73,7 +74,7 @@ def daily_orders_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 24 days of order value per priority against a weekly seasonal forecast, with its RMSE."""
     orders = to_points(read_table(spark, data_dir, "orders"), ORDER_COLUMNS).dropna(subset="target")
     days = grid.complete_grid(grid.to_slots(orders, DAY_S), DAY_S).withColumn("target", F.zeroifnull("total"))
-    fitted = baselines.fit(to_history(days), TRAINING_HORIZON, season_length=DAYS_PER_WEEK)
+    fitted = baselines.fit_repeating(to_history(days), TRAINING_HORIZON, season_length=DAYS_PER_WEEK)
     mean_square = F.avg((F.col("actual") - F.col("forecast")) ** 2).over(Window.partitionBy("item_id"))
     return baselines.forecast_holdout(fitted, "seasonal_naive").select(
         "item_id",

@@ -1,4 +1,4 @@
-"""Queries that train and judge the boosted classifier."""
+"""Queries that train and evaluate the boosted classifier."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,5 +48,5 @@ def classifier_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, model = _split_and_fit(spark, data_dir)
     scored = classifier.classify(model, labelled)
     # There are two kinds, so the broadcast side has at most two rows.
-    judged = scored.join(F.broadcast(classifier.area_under_roc(scored, "kind")), "kind")
-    return judged.select("sample_id", "kind", "label", "probability", "auc")
+    evaluated = scored.join(F.broadcast(classifier.area_under_roc(scored, "kind")), "kind")
+    return evaluated.select("sample_id", "kind", "label", "probability", "auc")

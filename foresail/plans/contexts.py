@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foresail.defaults import BAND_LEVELS, DECILES, MONTHLY_HORIZON, REQUEST_HORIZON
 from foresail.models.scorers import MeanRevertingScorer
 from foresail.operators import contexts
+from foresail.plans.inputs import bare_contexts
 from foresail.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def float32_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_pad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every context padded on the left with NaN to the width of its batch."""
-    padded = contexts.pad_left(_contexts(spark, data_dir), "points", "batch_id")
+    padded = contexts.pad_left(_contexts(spark, data_dir), "points", "batch_id", "context_id")
     return padded.select("context_id", "batch_id", "width", "n_pad", "padded")
 
 
@@ -31,11 +32,11 @@ def scaled_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every context's next 12 steps at nine levels, from its last value and the spread of its own changes."""
-    forecasts = contexts.last_value_quantiles(_contexts(spark, data_dir), F.col("points"), MONTHLY_HORIZON, DECILES)
-    return forecasts.drop("batch_id", "points")
+    forecasts = contexts.last_value_quantiles(bare_contexts(spark, data_dir), F.col("points"), MONTHLY_HORIZON, DECILES)
+    return forecasts.drop("points")
 
 
 def external_scorer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every context's next three steps from a plug-in scorer, here one that reverts to the context's mean."""
-    rows = _contexts(spark, data_dir).drop("batch_id")
+    rows = bare_contexts(spark, data_dir)
     return contexts.scorer_quantiles(rows, "points", MeanRevertingScorer, REQUEST_HORIZON, BAND_LEVELS)

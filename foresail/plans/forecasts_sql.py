@@ -36,13 +36,17 @@ _LEVEL_BEFORE = """list_reduce(
     lambda level, value: 0.3 * value + 0.7 * level
 )"""
 
-SES_FORECAST = f"""
-{_CANDIDATES}, ses AS forecast, fit_rmse
-FROM candidates JOIN (
-    SELECT item_id, sqrt(avg(miss * miss)) AS fit_rmse
-    FROM (SELECT item_id, y - {_LEVEL_BEFORE} AS miss FROM history WINDOW by_time AS (PARTITION BY item_id ORDER BY t))
-    GROUP BY item_id
-) USING (item_id)"""
+_ONE_STEP_ERRORS = f"""
+SELECT item_id, sqrt(avg(miss * miss)) AS fit_rmse, quantile_cont(miss, [0.1, 0.5, 0.9]) AS q
+FROM (SELECT item_id, y - {_LEVEL_BEFORE} AS miss FROM history WINDOW by_time AS (PARTITION BY item_id ORDER BY t))
+GROUP BY item_id"""
+
+SES_FORECAST = f"{_CANDIDATES}, ses AS forecast, fit_rmse FROM candidates JOIN ({_ONE_STEP_ERRORS}) USING (item_id)"
+
+SES_INTERVAL_FORECAST = f"""
+WITH {TURBINE_HISTORY}, {candidates_sql("candidates", 0)}
+SELECT item_id, h, ses AS forecast, ses + q[1] AS low, ses + q[2] AS median, ses + q[3] AS high
+FROM candidates JOIN ({_ONE_STEP_ERRORS}) USING (item_id)"""
 
 INTERVAL_COLUMNS = f"""
 WITH {ROUTE_HISTORY},

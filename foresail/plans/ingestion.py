@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from foresail.jobs import ingest
 from foresail.jobs.transfer import upload_files
-from foresail.plans.inputs import TURBINE_COLUMNS
+from foresail.plans.inputs import TURBINE_COLUMNS, measurement_lines
 from foresail.session import run_folder
-from foresail.sources.measurements import lines_of_contents
 from foresail.sources.tables import read_table
 
 _BACKFILL_LOADS = 3
@@ -21,10 +20,8 @@ def upload_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_measurement_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the measurement exports as a typed row, with whether it was taken in or set aside."""
-    lines = lines_of_contents(read_table(spark, data_dir, "measurement_files"))
-    rows, quarantine = ingest.ingest_lines(lines, run_folder(spark, "measurements"))
-    columns = ["file_id", "line_no", "item_id", "ts", "target", "status"]
-    return rows.select(columns).unionByName(quarantine.select(columns))
+    stored = ingest.ingest_lines(measurement_lines(spark, data_dir), run_folder(spark, "measurements"))
+    return stored.select("file_id", "line_no", "item_id", "ts", "target", "status")
 
 
 def series_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from foresail.models.linear import LinearForecaster
 from foresail.models.store import save_forecaster
 from foresail.operators.history import to_history
 from foresail.operators.series import SeriesColumns, to_series
-from foresail.session import run_folder
+from foresail.session import run_folder, use_all_cores
+from foresail.sources.measurements import lines_of_contents
 from foresail.sources.tables import read_table
 
 TURBINE_COLUMNS = SeriesColumns(item="item_id", time="time_text", target="active_power", version="reading_id")
@@ -39,6 +40,16 @@ def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_history(route_series(spark, data_dir))
 
 
+def measurement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines of all measurement exports."""
+    return lines_of_contents(read_table(spark, data_dir, "measurement_files"))
+
+
+def bare_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``points`` of every context that a model is asked to forecast."""
+    return use_all_cores(read_table(spark, data_dir, "series_contexts").select("context_id", "points"))
+
+
 def save_starter_model(spark: SparkSession) -> str:
     """Save the forecaster that a new installation starts from, a random walk, and return its path."""
     path = run_folder(spark, "starter-model")

@@ -1,5 +1,7 @@
 """Queries over the requests that the forecast service received."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,12 @@ from foresail.functions.clock import time_text
 from foresail.jobs import serving
 from foresail.operators import responses
 from foresail.operators.bands import quantile_columns
+from foresail.operators.history import to_history
 from foresail.operators.quantiles import estimated_quantiles
 from foresail.operators.requests import parse_requests
-from foresail.plans.inputs import route_history, save_starter_model
-from foresail.session import run_folder
+from foresail.operators.series import to_series
+from foresail.plans.inputs import ROUTE_COLUMNS, save_starter_model
+from foresail.session import run_folder, use_all_cores
 from foresail.sources.tables import read_table
 
 RESPONSE_COLUMNS = ("request_id", "ok", "n_series", "horizon", "response")
@@ -30,7 +34,8 @@ def _requests(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct requests without their values. Parsing first keeps the bodies out of the shuffle."""
-    return parse_requests(_deliveries(spark, data_dir), with_values=False).drop("body", "series").distinct()
+    parsed = parse_requests(use_all_cores(_deliveries(spark, data_dir)), with_values=False)
+    return parsed.drop("body", "series").distinct()
 
 
 def json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,8 @@ def json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fault of every request that cannot be served, as stored in the quarantine."""
-    return serving.quarantine_requests(_deliveries(spark, data_dir), run_folder(spark, "quarantine")).drop("body")
+    requests = use_all_cores(_deliveries(spark, data_dir))
+    return serving.quarantine_requests(requests, run_folder(spark, "quarantine")).drop("body")
 
 
 def request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +107,6 @@ def serve_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every route, the request that asks for its next 12 months."""
-    counts = route_history(spark, data_dir).withColumn("y", F.col("y").cast("long"))
-    requests = serving.export_requests(counts, MONTHLY_HORIZON, run_folder(spark, "requests"))
+    counts = to_series(read_table(spark, data_dir, "monthly_counts"), replace(ROUTE_COLUMNS, whole_numbers=True))
+    requests = serving.export_requests(to_history(counts), MONTHLY_HORIZON, run_folder(spark, "requests"))
     return requests.withColumnRenamed("item_id", "route_id")

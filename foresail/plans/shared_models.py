@@ -1,21 +1,27 @@
 """Queries that train forecasters shared by many series, and forecast with them."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresail.defaults import DECILES, MONTHLY_HORIZON, READINGS_PER_DAY, TRAINING_HORIZON
+from foresail.defaults import ARCHIVE_SUFFIX, DECILES, MONTHLY_HORIZON, READINGS_PER_DAY, TRAINING_HORIZON
 from foresail.functions.arrays import each_level
 from foresail.jobs import training
 from foresail.jobs.outlook import history_and_forecast
+from foresail.jobs.serving import rehearse
 from foresail.models.autoregression import Autoregression
 from foresail.models.boosted import BoostedForecaster
-from foresail.models.forecaster import Forecaster
+from foresail.models.forecaster import TrainableForecaster
 from foresail.models.linear import MONTHLY_CONTEXTS, LinearForecaster
+from foresail.models.store import FORECASTERS
 from foresail.models.transformer import TransformerForecaster
 from foresail.operators.contexts import scorer_quantiles
 from foresail.operators.history import before_holdout
 from foresail.plans.inputs import (
+    ROUTE_COLUMNS,
     TURBINE_COLUMNS,
+    bare_contexts,
+    measurement_lines,
     route_history,
     route_series,
     save_starter_model,
@@ -23,15 +29,17 @@ from foresail.plans.inputs import (
     turbine_series,
 )
 from foresail.session import checkpoint, run_folder
-from foresail.sources.measurements import lines_of_contents
-from foresail.sources.tables import read_table
 
 _AUTOREGRESSION_ORDER = 6
 
 
+def _monthly_start() -> LinearForecaster:
+    return LinearForecaster.untrained(MONTHLY_HORIZON, MONTHLY_CONTEXTS)
+
+
 def train_forecaster_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job on the measurement exports: hold-out and future forecasts of the model that it publishes."""
-    lines = lines_of_contents(read_table(spark, data_dir, "measurement_files"))
+    lines = measurement_lines(spark, data_dir)
     result = training.train_from_lines(lines, save_starter_model(spark), run_folder(spark, "tuned-model"))
     return result.forecasts.drop("low", "median", "high")
 
@@ -43,12 +51,29 @@ def train_fleet_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.forecasts.drop("median")
 
 
+def shared_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job with every kind of forecaster on the routes: their hold-out RMSE, and which was published."""
+    starts = {kind: model.untrained(MONTHLY_HORIZON) for kind, model in FORECASTERS.items()}
+    starts[LinearForecaster.kind] = _monthly_start()
+    options = training.TrainingOptions(ROUTE_COLUMNS.target, MONTHLY_HORIZON)
+    result = training.train_forecaster(route_series(spark, data_dir), run_folder(spark, "route-model"), options, starts)
+    scores = pa.table({"model": list(result.scores), "rmse": pa.array(result.scores.values(), pa.float64())})
+    return spark.createDataFrame(scores).withColumn("published", F.col("model") == result.best)
+
+
+def served_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, publish as an archive, and serve: error and band coverage per step, as clients read them from JSON."""
+    history, archive = checkpoint(route_history(spark, data_dir)), run_folder(spark, "route-model") + ARCHIVE_SUFFIX
+    training.pretrain(before_holdout(history, MONTHLY_HORIZON), _monthly_start(), archive)
+    return rehearse(history, MONTHLY_HORIZON, archive, run_folder(spark, "rehearsal"))
+
+
 def monthly_history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route's passengers followed by 12 months of median and 80% band, ready to plot."""
     return history_and_forecast(route_series(spark, data_dir)).withColumnRenamed("item_id", "route_id")
 
 
-def _train_on_fleet(spark: SparkSession, data_dir: str, start: Forecaster) -> DataFrame:
+def _train_on_fleet(spark: SparkSession, data_dir: str, start: TrainableForecaster) -> DataFrame:
     history = checkpoint(turbine_history(spark, data_dir))
     model = training.pretrain(before_holdout(history, TRAINING_HORIZON), start, run_folder(spark, "fleet-model"))
     return training.compare_on_holdout(history, {"forecast": model}, TRAINING_HORIZON)
@@ -67,8 +92,8 @@ def global_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes' last 12 months forecast at nine levels by one saved model for routes of all sizes."""
     history = checkpoint(route_history(spark, data_dir))
-    start = LinearForecaster.untrained(MONTHLY_HORIZON, MONTHLY_CONTEXTS)
-    model = training.pretrain(before_holdout(history, MONTHLY_HORIZON), start, run_folder(spark, "quantile-model"))
+    earlier = before_holdout(history, MONTHLY_HORIZON)
+    model = training.pretrain(earlier, _monthly_start(), run_folder(spark, "route-model"))
     return (
         model.forecast_holdout(history, MONTHLY_HORIZON, DECILES)
         .select("item_id", "h", "actual", each_level(DECILES, F.col("quantiles"), "forecast"))
@@ -86,8 +111,7 @@ def zero_shot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     even, odd = history.where(is_even), history.where(~is_even)
 
     def forecast(seen: DataFrame, unseen: DataFrame) -> DataFrame:
-        start = LinearForecaster.untrained(MONTHLY_HORIZON, MONTHLY_CONTEXTS)
-        model = start.fit(before_holdout(seen, MONTHLY_HORIZON))
+        model = _monthly_start().fit(before_holdout(seen, MONTHLY_HORIZON))
         return training.compare_on_holdout(unseen, {"forecast": model}, MONTHLY_HORIZON)
 
     return forecast(even, odd).unionByName(forecast(odd, even)).withColumnRenamed("item_id", "route_id")
@@ -99,7 +123,7 @@ def recursive_long_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return Autoregression.fit(history, _AUTOREGRESSION_ORDER).forecast(history, READINGS_PER_DAY)
 
 
-def _pretrain_and_tune(spark: SparkSession, data_dir: str, start: Forecaster) -> DataFrame:
+def _pretrain_and_tune(spark: SparkSession, data_dir: str, start: TrainableForecaster) -> DataFrame:
     base_path, history = run_folder(spark, "base-model"), checkpoint(turbine_history(spark, data_dir))
     base = training.pretrain(route_history(spark, data_dir), start, base_path)
     tuned = training.fine_tune(before_holdout(history, TRAINING_HORIZON), base_path, run_folder(spark, "tuned-model"))
@@ -120,5 +144,4 @@ def pretrained_network_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     """Every context's next 12 steps at nine levels from a transformer that has seen only the routes."""
     start = TransformerForecaster.untrained(MONTHLY_HORIZON)
     model = training.pretrain(route_history(spark, data_dir), start, run_folder(spark, "base-model"))
-    contexts = read_table(spark, data_dir, "series_contexts").drop("batch_id")
-    return scorer_quantiles(contexts, "points", lambda: model, MONTHLY_HORIZON, DECILES)
+    return scorer_quantiles(bare_contexts(spark, data_dir), "points", lambda: model, MONTHLY_HORIZON, DECILES)

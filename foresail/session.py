@@ -55,6 +55,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy for its bytes, which adaptive execution would merge into too few tasks."""
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def use_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a table or checkpoint that has fewer partitions than there are cores; a larger one is left as it is.
+
+    Spark sizes partitions by their bytes, which leaves cores idle where much is computed from few bytes.
+    """
+    cores = core_count(stored.sparkSession)
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
-
 from pyspark.sql import SparkSession
 
 from foresail.defaults import STORE_SCHEME
@@ -38,12 +34,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside ``folder`` that match a glob pattern; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -68,10 +65,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Name a new folder in ``parent``. It is removed after a success and kept after a failure, for recovery."""
-    name = f"_staged-{uuid4().hex}"
-    yield name
-    file_system, location = _locate(spark, spark_path(parent, name))
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foresail.sources.files import spark_path
+from foresail.sources.versions import new_version, resolve
 
 
 def write_matrix(samples: DataFrame, features: Sequence[str], path: str) -> None:
     """Store the rows that have a ``label``, in place of an earlier matrix. Null features are empty fields."""
-    samples.dropna(subset="label").select("label", *features).write.mode("overwrite").csv(spark_path(path))
+    with new_version(samples.sparkSession, path) as folder:
+        samples.dropna(subset="label").select("label", *features).write.csv(folder)
 
 
 def read_matrix(spark: SparkSession, features: Sequence[str], path: str) -> DataFrame:
     """``label`` and the named features as doubles. A line that does not fit raises an error."""
     schema = ", ".join(f"`{name}` double" for name in ("label", *features))
-    return spark.read.csv(spark_path(path), schema=schema, header=False, mode="FAILFAST")
+    return spark.read.csv(resolve(spark, path), schema=schema, header=False, mode="FAILFAST")

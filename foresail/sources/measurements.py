@@ -15,6 +15,7 @@ from foresail.functions.clock import wall_clock
 from foresail.functions.numbers import finite
 from foresail.functions.text import csv_fields, decimal_number, unquote
 from foresail.operators.series import SERIES_KEY, latest
+from foresail.session import use_all_cores
 from foresail.sources.text_files import line_blocks, scan_text
 
 # Which line counts for an item and time: the latest export, then the last path, then the last line.
@@ -29,7 +30,8 @@ def lines_of_contents(files: DataFrame, target_column: str = TARGET_COLUMN) -> D
     """The data lines of a table of whole files: ``file_id``, ``file_path`` and ``content``."""
     header = F.substring_index("content", "\n", 1)
     lines = (
-        files.select("*", computed_once(**_field_places(header, target_column)))
+        use_all_cores(files)
+        .select("*", computed_once(**_field_places(header, target_column)))
         .select("file_id", "file_path", *_PLACES, F.posexplode(F.split("content", "\n")).alias("index", "text"))
         .withColumn("line_no", F.col("index").cast("long") + 1)
     )
@@ -54,11 +56,9 @@ def read_measurement_lines(spark: SparkSession, path: str, target_column: str =
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type each line as ``item_id``, ``ts`` and ``target``. Its ``status`` is ``ok`` or its first fault."""
-    named_item = F.nullif(_field(F.col("item_place")), F.lit(""))
     typed = computed_once(
-        item_id=F.when(F.col("item_place") == 0, DEFAULT_ITEM).otherwise(named_item),
-        ts=wall_clock(_field(F.lit(1))),
-        target=_target(),
+        item_id=F.when(F.col("item_place") == 0, DEFAULT_ITEM).otherwise(F.nullif("item_field", F.lit(""))),
+        ts=wall_clock(F.col("time_field")),
     )
     status = (
         F.when(F.col("target_place") == 0, "no_target_column")
@@ -84,7 +84,7 @@ def read_column_series(spark: SparkSession, path: str, column: str) -> DataFrame
     """One named column of CSV files with a header as a series per file, in the order of its lines."""
     lines = _with_fields(read_measurement_lines(spark, path, column))
     absent = F.raise_error(F.concat(F.lit(f"No column {column} in "), "file_path"))
-    target = F.when(F.col("target_place") == 0, absent).otherwise(_target())
+    target = F.when(F.col("target_place") == 0, absent).otherwise(F.col("target"))
     return lines.select(F.col("file_path").alias("item_id"), F.col("line_no").alias("ts"), target.alias("target"))
 
 
@@ -103,12 +103,12 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("*", computed_once(fields=csv_fields(F.col("text"))))
-
-
-def _field(place: Column) -> Column:
-    return unquote(F.get("fields", place - 1))
-
-
-def _target() -> Column:
-    return finite(decimal_number(_field(F.col("target_place"))))
+    """Add the unquoted ``time_field`` and ``item_field``, and the ``target``. A field that is missing is null."""
+    places = {"time_field": F.lit(1), "item_field": F.col("item_place"), "target_field": F.col("target_place")}
+    return (
+        lines.select("*", computed_once(fields=csv_fields(F.col("text"))))
+        .withColumns({name: F.get("fields", place - 1) for name, place in places.items()})
+        .withColumns({name: unquote(F.col(name)) for name in places})
+        .withColumn("target", decimal_number(F.col("target_field")))
+        .withColumn("target", finite(F.col("target")))
+    )

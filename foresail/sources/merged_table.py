@@ -2,89 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import json
+import posixpath
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foresail.sources import files
+from foresail.sources.versions import current_version, new_version
 
-_PARTITION = "part"
-_PENDING_NOTE = "_pending"
+_CONTENTS_FILE = "_partitions.json"
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """Plain Parquet under ``path``, split by the whole number that ``partition`` derives from a row's key.
+def stored_partitions(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """For each partition of the table at ``path``, the version that holds it; None if there is no such table."""
+    current = current_version(spark, path)
+    if current is None or not files.exists(spark, files.spark_path(current, _CONTENTS_FILE)):
+        return None
+    return json.loads(files.read_bytes(spark, files.spark_path(current, _CONTENTS_FILE)))
 
-    A merge reads and rewrites only the partitions that its changes touch. Spark swaps partitions one by one,
-    so the merged rows are first staged and noted as pending; after a stop, the next merge finishes the swap
-    from the staged copy. One job at a time may write to a table.
-    """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    partition: Column
+class MergedTable:
+    """Parquet under ``path``, split by the whole number that ``partition`` derives from a row's key.
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows: all of them, or those of the given stored partitions."""
-        numbers = self._stored_partitions() if partitions is None else partitions
-        folders = [self._child(f"{_PARTITION}={number}") for number in sorted(numbers)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    A merge reads only the partitions that its changes touch and writes them as a new version, with a note of the
+    earlier versions that hold all the others. It takes effect at once or, after a stop, not at all. One job at a
+    time may write to a table.
+    """
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[int]:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_name: str, partition: Column
+    ):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._partition_name, self._partition = partition_name, partition
+        self._own_versions: set[str] = set()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows: all of them, or those of the given partitions."""
+        stored = self._stored()
+        names = stored if partitions is None else stored.keys() & set(partitions)
+        folders = [files.spark_path(self._path, stored[name], name) for name in sorted(names)]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Merge ``changes`` into the table and return the partitions that they touched.
 
         ``resolve`` reduces any mix of old and new rows to the rows to keep. It must not care about order or
-        repeats; merging the same changes again, as a restarted job does, then alters nothing.
+        repeats; merging the same changes again, as a restarted job may, then alters nothing.
         """
-        self._publish_pending()
-        stored = self._stored_partitions()
-        if not stored:
-            self.replace_partitions(resolve(changes))
-            return self._stored_partitions()
+        if not self._stored():
+            return self.replace_partitions(resolve(changes))
         changes = changes.persist()
         try:
-            touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
-            merged = resolve(self.read(touched & stored).unionByName(changes))
-            if touched & stored:
-                self._replace_through_stage(merged)
-            elif touched:
-                self.replace_partitions(merged)
+            numbers = changes.select(self._partition).distinct().collect()
+            earlier = self.read(f"{self._partition_name}={number}" for (number,) in numbers)
+            return self.replace_partitions(resolve(earlier.unionByName(changes)))
         finally:
             changes.unpersist()
-        return touched
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in, and leave the others alone."""
-        (
-            rows.withColumn(_PARTITION, self.partition)
-            .hint("rebalance", _PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_PARTITION)
-            .parquet(files.spark_path(self.path))
-        )
-
-    def _replace_through_stage(self, rows: DataFrame) -> None:
-        with files.staging_folder(self.spark, self.path) as stage:
-            rows.write.parquet(self._child(stage, "rows"))
-            files.write_bytes(self.spark, self._child(_PENDING_NOTE), stage.encode())
-            self._publish_pending()
-
-    def _publish_pending(self) -> None:
-        note = self._child(_PENDING_NOTE)
-        stage = files.read_bytes(self.spark, note).decode() if files.exists(self.spark, note) else ""
-        if stage:
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._child(stage, "rows")))
-            files.write_bytes(self.spark, note, b"")
-
-    def _stored_partitions(self) -> set[int]:
-        prefix = f"{_PARTITION}="
-        names = files.child_names(self.spark, self.path)
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
-    def _child(self, *names: str) -> str:
-        return files.spark_path(self.path, *names)
+
+    def replace_partitions(self, rows: DataFrame) -> list[str]:
+        """Make ``rows`` the whole content of the partitions that they fall in, and return those partitions."""
+        before = self._stored()
+        with new_version(self._spark, self._path) as folder:
+            partitioned = rows.withColumn(self._partition_name, self._partition).hint("rebalance", self._partition_name)
+            partitioned.write.partitionBy(self._partition_name).parquet(folder)
+            written = files.child_names(self._spark, folder, f"{self._partition_name}=*")
+            after = before | dict.fromkeys(written, posixpath.basename(folder))
+            files.write_bytes(self._spark, files.spark_path(folder, _CONTENTS_FILE), json.dumps(after).encode())
+        self._drop_own_versions_outside(before)
+        self._own_versions.add(posixpath.basename(folder))
+        return written
+
+    def _drop_own_versions_outside(self, previous: Mapping[str, str]) -> None:
+        """Remove the versions that this very object wrote and that not even the table's previous state uses."""
+        for version in self._own_versions - set(previous.values()):
+            files.remove_own_folder(self._spark, files.spark_path(self._path, version))
+            self._own_versions.remove(version)
+
+    def _stored(self) -> dict[str, str]:
+        stored = stored_partitions(self._spark, self._path) or {}
+        if others := {name.partition("=")[0] for name in stored} - {self._partition_name}:
+            raise ValueError(f"The table {self._path} is partitioned by {others.pop()}, not by {self._partition_name}")
+        return stored

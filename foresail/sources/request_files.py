@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresail.sources.text_files import line_blocks, scan_text
+from foresail.sources.versions import resolve
 
 
 def read_request_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -14,6 +15,6 @@ def read_request_files(spark: SparkSession, path: str, streaming: bool = False)
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """``request_id`` and ``body`` of files that hold one request per line. Blank lines are skipped."""
-    lines = line_blocks(scan_text(spark.read, path)).scan().where(F.col("text").rlike(r"\S"))
+    lines = line_blocks(scan_text(spark.read, resolve(spark, path))).scan().where(F.col("text").rlike(r"\S"))
     request_id = F.concat_ws("#", "file_path", F.col("position") + 1)
     return lines.select(request_id.alias("request_id"), F.col("text").alias("body"))

@@ -45,9 +45,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(spark_path(data_dir, f"{{{name}}}.parquet"))
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as Parquet in place of an earlier run's output, and return the stored table."""
-    rows.write.mode("overwrite").parquet(spark_path(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(spark_path(path))

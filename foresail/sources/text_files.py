@@ -30,8 +30,3 @@ def line_blocks(lines: DataFrame) -> Blocks:
     """The splits of every file as its blocks. The lines must still be in the order in which they were scanned."""
     in_scan_order = lines.withColumn("scan_order", F.monotonically_increasing_id())
     return Blocks(in_scan_order, "file_path", "scan_order", F.col("split_start"))
-
-
-def write_lines(rows: DataFrame, column: str, path: str) -> None:
-    """Store a text column with one line per row, in place of an earlier run's output."""
-    rows.select(column).write.mode("overwrite").text(spark_path(path))

@@ -7,7 +7,6 @@ the state, at the price of dropping any request that is later than that.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from foresail.models.store import load_forecaster
 from foresail.operators.requests import hourly_load, parse_requests
 from foresail.operators.series import latest
 from foresail.sources import files
-from foresail.sources.merged_table import MergedTable
+from foresail.sources.outputs import batch_name, read_output
 from foresail.streaming.runner import StreamingJob, start_stream
 
 
@@ -43,11 +42,12 @@ def serve_stream(
     responses_path = files.spark_path(output_path, "responses")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store_answers(batch, output_path, f"batch={batch_id}")
+        store_answers(batch, output_path, batch_name(batch_id))
 
     def read_responses() -> DataFrame:
-        folders = [responses_path] if files.exists(spark, responses_path) else []
-        return spark.read.schema(answered.schema).parquet(*folders).select(answered.columns)
+        if files.exists(spark, responses_path):
+            return read_output(spark, responses_path, answered.schema)
+        return spark.createDataFrame([], answered.schema)
 
     return StreamingJob(start_stream(answered, store_batch, output_path, interval), read_responses)
 
@@ -59,7 +59,7 @@ def request_metrics(
     require(output_path=output_path)
     facts = parse_requests(requests, with_values=False).drop("body", "series")
     totals = hourly_load(_first_deliveries(facts, repeats_within))
-    table = series_table(requests.sparkSession, files.spark_path(output_path, "metrics"), totals.schema, "hour_ts")
+    table = series_table(requests.sparkSession, files.spark_path(output_path, "metrics"), totals.schema, time="hour_ts")
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         # Totals only grow, so the row with the most requests is the newest.

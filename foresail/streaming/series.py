@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foresail.defaults import REQUEST_HORIZON, SMOOTHING_WEIGHT
 from foresail.functions.arrays import each_step, ordered_list
 from foresail.functions.clock import HOUR_S
-from foresail.jobs.ingest import series_table
+from foresail.jobs.ingest import PARTITION_HOURS, series_table
 from foresail.jobs.settings import require
 from foresail.operators.baselines import smoothed_level
 from foresail.operators.grid import to_slots
@@ -23,12 +23,12 @@ from foresail.operators.series import SERIES_KEY, SeriesColumns, latest, to_poin
 from foresail.sources.files import spark_path
 from foresail.sources.measurements import POINT_SCHEMA, latest_points, lines_of_contents, parse_lines, usable_points
 from foresail.sources.merged_table import MergedTable
-from foresail.sources.tables import write_table
+from foresail.sources.outputs import batch_name, write_table
 from foresail.streaming.runner import StreamingJob, start_stream
 
 # The readings that a live forecast is made from, and the partitions that the items are spread over.
 LIVE_CONTEXT_LENGTH = 24
-ITEM_BUCKETS = 16
+ITEM_BUCKETS = 8
 
 
 def ingest_files(
@@ -36,19 +36,20 @@ def ingest_files(
     output_path: str | None,
     interval: str | None = None,
     to_lines: Callable[[DataFrame], DataFrame] = lines_of_contents,
+    partition_hours: int = PARTITION_HOURS,
 ) -> StreamingJob:
     """Merge arriving measurement exports into ``series``; lines that cannot be used go to ``quarantine``.
 
     ``to_lines`` suits the source: ``lines_of_contents`` for a table of files, ``lines_of_scan`` for a folder.
     """
     require(output_path=output_path)
-    table = series_table(files.sparkSession, spark_path(output_path, "series"), POINT_SCHEMA)
+    table = series_table(files.sparkSession, spark_path(output_path, "series"), POINT_SCHEMA, partition_hours)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(to_lines(batch)).persist()
         try:
             faulty = parsed.where(F.col("status") != "ok")
-            write_table(faulty, spark_path(output_path, "quarantine", f"batch={batch_id}"))
+            write_table(faulty, spark_path(output_path, "quarantine", batch_name(batch_id)))
             table.merge(usable_points(parsed), latest_points)
         finally:
             parsed.unpersist()
@@ -57,13 +58,17 @@ def ingest_files(
 
 
 def hourly_series(
-    readings: DataFrame, columns: SeriesColumns, output_path: str | None, interval: str | None = None
+    readings: DataFrame,
+    columns: SeriesColumns,
+    output_path: str | None,
+    interval: str | None = None,
+    partition_hours: int = PARTITION_HOURS,
 ) -> StreamingJob:
     """Merge arriving readings into ``series``, and keep their counts and means per hour in ``hourly``."""
     require(output_path=output_path, version_column=columns.version)
     spark, points = readings.sparkSession, to_points(readings, columns, keep=[columns.version])
-    series = series_table(spark, spark_path(output_path, "series"), points.schema)
-    hourly = series_table(spark, spark_path(output_path, "hourly"), to_slots(points, HOUR_S).schema)
+    series = series_table(spark, spark_path(output_path, "series"), points.schema, partition_hours)
+    hourly = series_table(spark, spark_path(output_path, "hourly"), to_slots(points, HOUR_S).schema, partition_hours)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         touched = series.merge(batch, partial(latest, key=SERIES_KEY, version=[columns.version]))
@@ -82,13 +87,12 @@ def latest_forecasts(
     """Keep each item's latest readings in ``contexts`` and their smoothed level in ``forecasts``.
 
     Readings are never withdrawn, so one that has left the context cannot return and need not be kept.
-    ``buckets`` must stay the same for one output path.
     """
     require(output_path=output_path, version_column=columns.version)
     spark, points = readings.sparkSession, to_points(readings, columns, keep=[columns.version])
-    bucket = F.pmod(F.xxhash64("item_id"), F.lit(buckets))
-    contexts = MergedTable(spark, spark_path(output_path, "contexts"), points.schema, bucket)
-    forecasts = MergedTable(spark, spark_path(output_path, "forecasts"), _smooth(points).schema, bucket)
+    by_item = f"bucket_of_{buckets}", F.pmod(F.xxhash64("item_id"), F.lit(buckets))
+    contexts = MergedTable(spark, spark_path(output_path, "contexts"), points.schema, *by_item)
+    forecasts = MergedTable(spark, spark_path(output_path, "forecasts"), _smooth(points).schema, *by_item)
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         # Spark applies this limit in every task before the shuffle, so a busy item sends few rows.

@@ -33,10 +33,11 @@ def to_arrow(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def add_file(folder: Path, name: str, rows: list[tuple]) -> str:
-    """Add one more file to a table, and return the folder of the tables."""
+    """Add one more file to a table, where it appears whole, and return the folder of the tables."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(to_arrow(name, rows), folder / "draft")
+    (folder / "draft").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -5,7 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pandas.testing import assert_frame_equal
 
+from foresail.models.linear import MONTHLY_CONTEXTS, LinearForecaster
+from foresail.operators.evaluation import score
+from foresail.operators.history import before_holdout
 from foresail.plans import shared_models
+from foresail.plans.inputs import route_history
 from foresail.plans.inputs_sql import HISTORY, ROUTE_HISTORY, TURBINE_HISTORY
 from foresail.plans.streams_sql import STREAM_CSV_INGEST
 from tests.builders import rmse, to_pandas
@@ -65,7 +69,8 @@ def test_fleet_models_beat_the_last_value_without_seeing_the_holdout(spark, smal
         SELECT t AS reading_id, item_id, ts::VARCHAR AS time_text, if(t < total - 24, target, t) AS active_power
         FROM history"""
     again = to_pandas(query(spark, write_table(tmp_path, "turbine_readings", other_holdout, small_dir)))
-    assert_frame_equal(*(rows.set_index(["item_id", "h"])[["forecast"]].sort_index() for rows in (result, again)), rtol=1e-12)
+    forecasts = [rows.set_index(["item_id", "h"])[["forecast"]].sort_index() for rows in (result, again)]
+    assert_frame_equal(*forecasts, rtol=1e-12)
 
 
 @pytest.mark.parametrize("query", [shared_models.fine_tune_base_model, shared_models.fine_tune_pretrained_network])
@@ -88,10 +93,12 @@ def test_unseen_routes_are_forecast_well_and_do_not_affect_each_other(spark, sma
     assert relative_rmse(with_last_value(result, ROUTE_HISTORY, 12, small_dir)) < 0.6
 
     changed = result["route_id"].min()
-    other_route = f"SELECT * REPLACE (if(route_id = {changed}, row_no % 5, passengers) AS passengers) FROM monthly_counts"
-    again = to_pandas(shared_models.zero_shot_forecast(spark, write_table(tmp_path, "monthly_counts", other_route, small_dir)))
+    other_route = f"SELECT route_id, row_no, if(route_id = {changed}, row_no % 5, passengers) AS passengers"
+    other_dir = write_table(tmp_path, "monthly_counts", f"{other_route} FROM monthly_counts", small_dir)
+    again = to_pandas(shared_models.zero_shot_forecast(spark, other_dir))
     same_fold = f"route_id % 2 == {changed % 2} and route_id != {changed}"
-    assert_frame_equal(*(rows.query(same_fold).set_index(["route_id", "h"]).sort_index() for rows in (result, again)), check_exact=True)
+    forecasts = [rows.query(same_fold).set_index(["route_id", "h"]).sort_index() for rows in (result, again)]
+    assert_frame_equal(*forecasts, check_exact=True)
 
 
 def test_the_monthly_outlook_covers_the_year_that_was_cut_off(spark, small_dir, tmp_path):
@@ -112,6 +119,20 @@ def test_the_monthly_outlook_covers_the_year_that_was_cut_off(spark, small_dir,
     assert rmse(ahead["passengers"], ahead["median"]) < 0.6 * rmse(ahead["passengers"], last_value)
 
 
+def test_every_kind_of_forecaster_beats_the_last_value_and_the_best_is_published(spark, small_dir):
+    ranking = to_pandas(shared_models.shared_model_leaderboard(spark, small_dir)).sort_values("rmse")
+    assert ranking["published"].tolist() == [True, False, False, False] and ranking["model"].iloc[-1] == "last_value"
+
+
+def test_clients_read_from_responses_what_the_model_forecasts(spark, small_dir):
+    served = to_pandas(shared_models.served_holdout_scores(spark, small_dir)).set_index("h").sort_index()
+    history = route_history(spark, small_dir)
+    model = LinearForecaster.untrained(12, MONTHLY_CONTEXTS).fit(before_holdout(history, 12))
+    direct = to_pandas(score(model.forecast_holdout(history, 12, ()), "h")).set_index("h").sort_index()
+    assert_frame_equal(served[["n_scored", "rmse"]], direct, rtol=1e-5)
+    assert 0.7 < served["coverage"].mean() < 0.9
+
+
 def test_the_pretrained_network_forecasts_every_usable_context(spark, awkward_dir):
     result = to_pandas(shared_models.pretrained_network_forecast(spark, awkward_dir)).sort_values("level_pct")
     assert result["context_id"].value_counts().to_dict() == dict.fromkeys([3, 4, 5, 6, 8], 12 * 9)

@@ -1,12 +1,15 @@
 """The boosted classifier, checked against brute-force scores of the probabilities that it returns."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from foresail.jobs.classification import export_matrix, train_classifier
-from foresail.models.classifier import area_under_roc, fit_classifier
+from foresail.models.classifier import area_under_roc, classify, fit_classifier
 from foresail.plans import classification
 from foresail.sources.tables import read_table
+from foresail.sources.versions import current_version
 from tests.builders import to_pandas
 
 FEATURES = ["feature1", "feature2"]
@@ -54,7 +57,7 @@ def test_rows_with_odd_labels_and_missing_features_are_scored(spark, awkward_dir
     samples = read_table(spark, awkward_dir, "labelled_samples")
     result, model_path = train_classifier(samples, FEATURES, str(tmp_path), rounds=2)
     scored = to_pandas(result)
-    assert model_path == str(tmp_path / "model") and (tmp_path / "model" / "metadata").is_dir()
+    assert model_path == current_version(spark, str(tmp_path / "model"))
     assert len(scored) == samples.count() and scored["label"].isna().sum() == 3
     assert scored["probability"].between(0, 1).all() and (scored["predicted"] == (scored["probability"] > 0.5)).all()
     assert (scored.groupby(FEATURES, dropna=False)["probability"].nunique() == 1).all()
@@ -63,15 +66,17 @@ def test_rows_with_odd_labels_and_missing_features_are_scored(spark, awkward_dir
 def test_the_matrix_has_the_label_first_no_header_and_replaces_an_earlier_one(spark, tmp_path):
     samples = spark.sql("VALUES (7, 0.5D, double('nan'), 1), (8, 0.1D, 0.2D, 2) AS t(id, feature1, feature2, label)")
     for _ in range(2):
-        export_matrix(samples, FEATURES, str(tmp_path))
-    assert "".join(part.read_text() for part in tmp_path.glob("*.csv")) == "1,0.5,\n"
+        assert export_matrix(samples, FEATURES, str(tmp_path)).count() == 1
+    parts = Path(current_version(spark, str(tmp_path))).glob("*.csv")
+    assert "".join(part.read_text() for part in parts) == "1,0.5,\n"
 
 
 def test_a_group_with_one_class_has_no_area(spark):
-    scored = spark.sql("VALUES ('a', 1, 0.2D), ('a', 1, 0.9D), ('b', 0, 0.5D), ('b', 1, 0.5D) AS t(g, label, probability)")
+    scored = spark.sql("VALUES ('a', 1, 0.2D), ('b', 0, 0.5D), ('b', 1, 0.5D) AS t(g, label, probability)")
     assert dict(area_under_roc(scored, "g").collect()) == {"a": None, "b": 0.5}
 
 
-def test_training_needs_a_labelled_row(spark):
-    with pytest.raises(ValueError, match="No sample"):
-        fit_classifier(spark.sql("SELECT int(NULL) AS label, 1.0D AS feature1, 1.0D AS feature2"), FEATURES)
+def test_training_without_a_labelled_row_warns_and_gives_even_odds(spark, caplog):
+    samples = spark.sql("SELECT int(NULL) AS label, 1.0D AS feature1, 1.0D AS feature2")
+    assert classify(fit_classifier(samples, FEATURES, rounds=2), samples).first().probability == 0.5
+    assert "No sample has the label" in caplog.text

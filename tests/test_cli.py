@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from foresail.cli import main
+from foresail.sources.outputs import read_output
 from tests.awkward_tables import START
 from tests.builders import reverting_walk
 
@@ -26,7 +27,7 @@ def run(spark, tmp_path, capsys):
 
 @pytest.fixture
 def read(spark, tmp_path):
-    return lambda name: spark.read.parquet(str(tmp_path / name))
+    return lambda name: read_output(spark, str(tmp_path / name))
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_from_an_export_to_a_served_forecast(run, read, tmp_path, export):
     run("publish-model --model @/tiny[1] --store @/store")
     paths = "--base-model @/store/models/base/tiny[1].tar.gz --data @/store/data --output @/store/models/tuned.tar.gz"
     report = json.loads(run(f"train {paths} --refit"))
-    assert list(report["holdout_rmse"]) == ["tuned_base", "linear", "last_value"]
+    assert list(report["holdout_rmse"]) == ["tuned_base", "linear", "base", "last_value"]
 
     assert run("list-models --store @/store") == "1\tmodels/base/tiny[1].tar.gz\n2\tmodels/tuned.tar.gz\n"
     assert json.loads(run("fetch-models --store @/store --choice 2,x,9,1,2 --output @/local"))["stored"] == 2
@@ -56,12 +57,15 @@ def test_from_an_export_to_a_served_forecast(run, read, tmp_path, export):
 
 def test_parsed_rows_can_be_trained_on_forecast_and_sent_as_requests(run, read, export):
     run("parse --data @/exports --output @/parsed")
-    assert (read("parsed/rows").count(), read("parsed/quarantine").first().text) == (400, "cut off")
-    run("train-fleet --data @/parsed/rows --horizon 6 --output @/model")
-    run("fine-tune --base-model @/model --data @/parsed/rows --time-limit 0 --output @/tuned")
-    run("forecast --model @/tuned --data @/parsed/rows --horizon 8 --levels 0.05 0.95 --output @/forecasts")
+    assert sorted(map(tuple, read("parsed").groupBy("status", "text").count().collect())) == [
+        ("bad_time", "cut off", 1),
+        ("ok", None, 400),
+    ]
+    run("train-fleet --data @/parsed --horizon 6 --output @/model")
+    run("fine-tune --base-model @/model --data @/parsed --time-limit 0 --output @/tuned")
+    run("forecast --model @/tuned --data @/parsed --horizon 8 --levels 0.05 0.95 --output @/forecasts")
     assert [len(row.quantiles) for row in read("forecasts").collect()] == [2] * 8
-    run("write-requests --data @/parsed/rows --horizon 2 --output @/requests")
+    run("write-requests --data @/parsed --horizon 2 --output @/requests")
     run("serve --model @/tuned --data @/requests/lines --format lines --output @/served")
     assert [(row.ok, row.series_length, row.horizon) for row in read("served/responses").collect()] == [(True, 400, 2)]
 

@@ -18,6 +18,7 @@ from foresail.session import CHECKPOINT_SETTING, run_folder, shared_folder
 from foresail.sources.files import spark_path
 from foresail.sources.measurements import lines_of_contents, parse_lines, read_measurement_lines
 from foresail.sources.merged_table import MergedTable
+from foresail.sources.outputs import read_output, write_table
 from foresail.sources.tables import read_table
 from tests import awkward_tables
 from tests.builders import make_history, make_series, reverting_walk
@@ -25,8 +26,10 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def test_uploads_store_the_bytes_unchanged_report_failures_and_can_be_repeated(spark, tmp_path):
+    # The contents and the unusable names are made up for the test.
     text = "\ufeffa,ø\r\n"
-    rows = [(1, "x/a b.csv.gz", "old"), (2, "y/a b.csv.gz", text), (3, "empty", ""), (4, "x/..", "?"), (5, "n" * 300, "?")]
+    rows = [(1, "x/a b.csv.gz", "old"), (2, "y/a b.csv.gz", text), (3, "empty", "")]
+    rows += [(4, "x/..", "?"), (5, "n" * 300, "?")]
     files = spark.createDataFrame(awkward_tables.to_arrow("measurement_files", rows))
     store = tmp_path / "my store"
     for _ in range(2):
@@ -49,19 +52,31 @@ def test_jobs_name_every_missing_setting(spark):
 def test_files_that_are_split_among_tasks_parse_like_whole_files(spark, awkward_dir, tmp_path, settings):
     for file_id, _, content in awkward_tables.measurement_files():
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
-    whole = parse_lines(lines_of_contents(read_table(spark, awkward_dir, "measurement_files"))).drop("file_path").toArrow()
+    whole = parse_lines(lines_of_contents(read_table(spark, awkward_dir, "measurement_files"))).toArrow()
     settings("spark.sql.files.maxPartitionBytes", "64")
     split = parse_lines(read_measurement_lines(spark, str(tmp_path)))
     named = split.withColumn("file_id", F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("long"))
-    assert_same_rows(named.drop("file_path").toArrow(), whole)
+    assert_same_rows(named.drop("file_path").toArrow(), whole.drop_columns("file_path"))
 
 
-def test_ingesting_again_replaces_rows_and_quarantine(spark, awkward_dir, tmp_path):
+def test_ingesting_again_replaces_rows_and_quarantine_but_deletes_nothing(spark, awkward_dir, tmp_path):
     lines = lines_of_contents(read_table(spark, awkward_dir, "measurement_files"))
+    (tmp_path / "notes.txt").write_text("not written by the job")
     for _ in range(2):
-        rows, quarantine = ingest.ingest_lines(lines, str(tmp_path))
-    assert rows.count() + quarantine.count() == lines.count()
-    assert dict(quarantine.select("text", "status").collect())["junk,,M 1,4"] == "bad_time"
+        ingest.ingest_lines(lines, str(tmp_path))
+    stored = read_output(spark, str(tmp_path))
+    assert stored.count() == lines.count() and (tmp_path / "notes.txt").exists()
+    assert dict(stored.select("text", "status").collect()).items() >= {"junk,,M 1,4": "bad_time", None: "ok"}.items()
+
+
+def test_a_failed_write_leaves_the_earlier_output_in_force(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped by the test')) AS id")
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_table(failing, str(tmp_path))
+    assert read_output(spark, str(tmp_path)).count() == 3
+    write_table(spark.range(5), str(tmp_path))
+    assert read_output(spark, str(tmp_path)).count() == 5
 
 
 def test_shaping_sets_aside_the_rows_that_it_cannot_key(spark, awkward_dir, tmp_path):
@@ -70,38 +85,48 @@ def test_shaping_sets_aside_the_rows_that_it_cannot_key(spark, awkward_dir, tmp_
     assert {(row.item_id, row.reason) for row in quarantine.collect()} == {(None, "no_item"), ("no clock", "bad_time")}
 
 
-def test_loads_merge_in_any_order_and_survive_a_stop_while_partitions_are_swapped(
-    spark, awkward_dir, tmp_path, monkeypatch
-):
-    readings = read_table(spark, awkward_dir, "turbine_readings")
+def test_loads_merge_in_any_order_and_survive_a_stop_within_a_load(spark, awkward_dir, tmp_path, monkeypatch):
+    readings, path = read_table(spark, awkward_dir, "turbine_readings"), str(tmp_path)
     first, second = (readings.where(F.col("reading_id") % 2 == parity) for parity in (1, 0))
-    path, swap = str(tmp_path / "series"), MergedTable.replace_partitions
-    ingest.merge_load(first, TURBINE_COLUMNS, path)
+    after_first = ingest.merge_load(first, TURBINE_COLUMNS, path).read().toArrow()
 
-    def lose_rows_and_stop(table, rows):
-        swap(table, rows.where(F.col("reading_id") % 7 == 0))
+    def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(MergedTable, "replace_partitions", lose_rows_and_stop)
+        patch.setattr("foresail.sources.files.write_bytes", stop)
         ingest.merge_load(second, TURBINE_COLUMNS, path)
-    table = ingest.merge_load(second, TURBINE_COLUMNS, path)
-    assert_matches_sql(table.read(), ingestion_sql.SERIES_UPSERT, awkward_dir)
-    assert spark.read.parquet(path).count() == table.read().count()
+    assert_same_rows(read_output(spark, path).toArrow(), after_first)
+
+    for load in (second, first):
+        ingest.merge_load(load, TURBINE_COLUMNS, path)
+    assert_matches_sql(read_output(spark, path), ingestion_sql.SERIES_UPSERT, awkward_dir)
 
 
-def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
-    def merge(*readings):
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    def merge(*readings, partition_hours=1):
         rows = [(reading_id, awkward_tables.START, "a", time, power) for reading_id, time, power in readings]
         load = spark.createDataFrame(awkward_tables.to_arrow("turbine_readings", rows))
-        return ingest.merge_load(load, TURBINE_COLUMNS, str(tmp_path)).read()
+        return ingest.merge_load(load, TURBINE_COLUMNS, str(tmp_path), partition_hours).read()
+
+    before = merge((5, "2025-01-01 00:00:00", 1.0), (6, "2025-06-01 00:00:00", 2.0), (7, "2025-06-01 00:10:00", 3.0))
+    after = merge((8, "2025-06-01 00:00:00", None), (1, "2025-06-01 00:10:00", 9.0))
+    assert len(before.inputFiles()) == 2 and len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert dict(after.select("reading_id", "target").collect()) == {5: 1.0, 8: None, 7: 3.0}
+    with pytest.raises(ValueError, match="partitioned by period_of_1h"):
+        merge(partition_hours=24)
+
+
+def test_a_table_removes_only_the_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    def open_table():
+        return MergedTable(spark, str(tmp_path), "id bigint", "parity", F.col("id") % 2)
 
-    merge((5, "2025-01-01 00:00:00", 1.0), (6, "2025-06-01 00:00:00", 2.0), (7, "2025-06-01 00:10:00", 3.0))
-    before = set(tmp_path.glob("part=*/*.parquet"))
-    stored = merge((8, "2025-06-01 00:00:00", None), (1, "2025-06-01 00:10:00", 9.0))
-    assert len(before) == 2 and len(before & set(tmp_path.glob("part=*/*.parquet"))) == 1
-    assert dict(stored.select("reading_id", "target").collect()) == {5: 1.0, 8: None, 7: 3.0}
-    assert not list(tmp_path.glob("_staged*"))
+    open_table().replace_partitions(spark.range(1))
+    table = open_table()
+    for number in (1, 2, 4, 6):
+        table.replace_partitions(spark.range(number, number + 1))
+    assert sorted(int(folder.name[1:]) for folder in tmp_path.iterdir()) == [1, 2, 4, 5]
+    assert sorted(row.id for row in table.read().collect()) == [1, 6]
 
 
 def test_training_out_of_time_fits_one_model_and_records_its_score(spark, tmp_path):
@@ -138,7 +163,7 @@ def test_serving_needs_its_model_and_keeps_refused_requests_and_a_report(spark,
         serving.serve(requests, model_path, str(tmp_path))
     save_forecaster(spark, TransformerForecaster.untrained(4), model_path)
     responses = serving.serve(requests, model_path, str(tmp_path)).collect()
-    refused = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    refused = read_output(spark, str(tmp_path / "quarantine")).collect()
     report = json.loads((tmp_path / "reports" / "report.json").read_text())
     assert {row.body: row.reason for row in refused}['{"Series": [1]}'] == "missing_series"
     assert (report["n_requests"], report["n_refused"]) == (len(responses), len(refused))

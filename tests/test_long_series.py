@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from foresail.defaults import DECILES
 from foresail.operators import evaluation, gaps, grid, smoothing, steps, windows
 from foresail.operators.blocks import number_rows
-from foresail.operators.history import to_history
+from foresail.operators.history import recent_history, to_history
 from foresail.operators.quantiles import change_quantiles
 from foresail.operators.requests import request_bodies
 from tests.builders import assert_within_rank_error, make_history, make_series, reverting_walk, rmse, smooth, to_pandas
+from tests.comparison import assert_same_rows
 
 ITEMS = {
     "long": reverting_walk(203, seed=1),
@@ -123,6 +124,14 @@ def test_the_tail_is_cut_across_blocks(spark):
     assert found["b"]["pos"].tolist() == [0]
 
 
+@pytest.mark.parametrize("limit_before_shuffle", ["1000", "-1"])
+def test_the_recent_history_is_the_end_of_the_whole_one(spark, settings, limit_before_shuffle):
+    settings("spark.sql.optimizer.windowGroupLimitThreshold", limit_before_shuffle)
+    every_pattern_of_gaps = {f"{n:08b}": [t if n >> t & 1 else None for t in range(8)] for n in range(256)}
+    series = make_series(spark, every_pattern_of_gaps, spacing=10_000)
+    assert_same_rows(recent_history(series, 3).toArrow(), to_history(series).where("age < 3").toArrow())
+
+
 def test_rolling_origins_carry_their_totals_across_blocks(spark):
     values = np.random.default_rng(6).normal(0, 1, 40_001).cumsum()
     found = to_pandas(evaluation.rolling_origin_scores(to_history(make_series(spark, {"a": values})), 2))

@@ -4,12 +4,27 @@ import re
 
 import pytest
 
-from foresail.plans import backtests, forecasts, preparation, serving, spreads
+from foresail.plans import backtests, forecasts, preparation, serving, shared_models, spreads
 
 
-def final_plan(result) -> str:
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+@pytest.fixture
+def executed_plans(spark, tiny_dir, monkeypatch):
+    """A function that runs a query and returns the final plans of its checkpoints and of its result."""
+    frame_type, computed = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def note_and_checkpoint(frame):
+        computed.append(frame)
+        return checkpoint(frame)
+
+    def run(query):
+        computed.append(query(spark, tiny_dir))
+        computed[-1].toArrow()
+        plans = (frame._jdf.queryExecution().executedPlan().toString() for frame in computed)
+        return "".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+    monkeypatch.setattr(frame_type, "checkpoint", note_and_checkpoint)
+    return run
 
 
 @pytest.mark.parametrize(
@@ -21,22 +36,24 @@ def final_plan(result) -> str:
         forecasts.ses_forecast,
         spreads.residual_quantiles,
         backtests.leaderboard,
+        backtests.rolling_origin_backtest,
+        shared_models.train_fleet_forecaster,
     ],
 )
-def test_readings_are_scanned_once_parsed_once_and_never_broadcast(spark, tiny_dir, query):
-    plan = final_plan(query(spark, tiny_dir))
+def test_readings_are_scanned_once_parsed_once_and_never_broadcast(executed_plans, query):
+    plan = executed_plans(query)
     assert plan.count("FileScan") == 1
     assert plan.count("RLIKE") == 1
     assert "loaded_at" not in plan
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
 
 
-def test_windows_over_rows_never_span_a_whole_series(spark, tiny_dir):
-    plan = final_plan(preparation.interpolate_gaps(spark, tiny_dir))
+def test_windows_over_rows_never_span_a_whole_series(executed_plans):
+    plan = executed_plans(preparation.interpolate_gaps)
     partitions = re.findall(r"windowspecdefinition\(([^()]*), ts#\d+ (?:ASC|DESC)", plan)
     assert partitions and all("block#" in keys for keys in partitions)
 
 
 @pytest.mark.parametrize("query", [serving.json_requests, serving.request_facts, serving.endpoint_routed_forecast])
-def test_bodies_are_parsed_once(spark, tiny_dir, query):
-    assert final_plan(query(spark, tiny_dir)).count("parse(") == 1
+def test_bodies_are_parsed_once(executed_plans, query):
+    assert executed_plans(query).count("parse(") == 1

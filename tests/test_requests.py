@@ -114,7 +114,8 @@ def test_mean_only_responses_read_back_to_the_last_values(spark, awkward_dir):
 
 def test_request_sizes_keep_their_rank_error(spark, tiny_dir):
     statement = f"""WITH {serving_sql.REQUESTS}
-        SELECT endpoint, list(n_series * series_length) AS sizes FROM checked JOIN valid USING (request_id) GROUP BY 1"""
+        SELECT endpoint, list(n_series * series_length) AS sizes
+        FROM checked JOIN valid USING (request_id) GROUP BY 1"""
     expected = {row["endpoint"]: np.array(row["sizes"]) for row in run_sql(statement, tiny_dir).to_pylist()}
     rows = serving.approx_request_sizes(spark, tiny_dir).collect()
     assert sorted(row.endpoint for row in rows) == sorted(expected)

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from foresail.defaults import DEFAULT_ITEM
+from foresail.defaults import BAND_LEVELS, DEFAULT_ITEM
 from foresail.models.blend import best_weights
 from foresail.operators import baselines
+from foresail.operators.bands import predict_quantiles
 from foresail.operators.series import SeriesColumns, to_series
 from foresail.plans import backtests, forecasts, shared_models, spreads
 from foresail.plans.inputs_sql import TURBINE_HISTORY, TURBINE_SERIES
-from tests.builders import assert_within_rank_error, filled_values, make_history, smooth, to_pandas
+from tests.builders import assert_within_rank_error, filled_values, make_history, reverting_walk, smooth, to_pandas
 from tests.comparison import run_sql
 
 
@@ -37,6 +38,25 @@ def test_forecasts_of_a_straight_line(spark, model, expected):
     assert_allclose(to_pandas(baselines.forecast(fitted, model, 3)).sort_values("h")["forecast"], expected)
 
 
+@pytest.mark.parametrize("model", baselines.MODELS)
+def test_every_model_gets_its_quantiles_from_its_own_errors(spark, model):
+    y, t = reverting_walk(40, seed=3) + np.arange(40), np.arange(40)
+    errors_at = {
+        "naive": lambda h: y[h:] - y[:-h],
+        "seasonal_naive": lambda h: y[3:] - y[:-3] if h <= 3 else y[6:] - y[:-6],
+        "drift": lambda h: y[h:] - y[:-h] - h * (y[-1] - y[0]) / 39,
+        "mean": lambda h: y - y.mean(),
+        "trend": lambda h: y - np.polyval(np.polyfit(t, y, 1), t),
+        "ses": lambda h: y[1:] - smooth(y, 0.3)[0][:-1],
+    }
+    history = make_history(spark, {"a": y, "single": [1.0]})
+    rows = predict_quantiles(history, model, 5, BAND_LEVELS, season_length=3).collect()
+    assert sorted((row.item_id, row.h) for row in rows) == [(item, h) for item in ("a", "single") for h in range(1, 6)]
+    for row in rows:
+        if row.item_id == "a":
+            assert_allclose(row.quantiles, row.forecast + np.quantile(errors_at[model](row.h), BAND_LEVELS))
+
+
 def test_a_table_without_an_item_column_is_one_series(spark):
     raw = spark.createDataFrame([("2018-01-01 00:10:00+02:00", "1.5"), ("2018-01-01 00:20:00", "x")], ["at", "kW"])
     assert sorted(map(tuple, to_series(raw, SeriesColumns(None, "at", "kW")).collect())) == [

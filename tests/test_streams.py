@@ -1,7 +1,5 @@
 """Streams reach the batch result whatever the order of arrival, the batch borders and the stops in between."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +8,7 @@ from foresail.models.linear import LinearForecaster
 from foresail.models.store import save_forecaster
 from foresail.plans import streams_sql
 from foresail.plans.inputs import TURBINE_COLUMNS
+from foresail.sources.outputs import read_output
 from foresail.sources.tables import read_table, stream_table
 from foresail.streaming import requests, runner, series
 from tests import awkward_tables
@@ -46,7 +45,7 @@ def run_with_a_stop(spark, tmp_path, monkeypatch, settings):
 def test_files_are_merged_and_bad_lines_kept_once(spark, run_with_a_stop):
     stored, data_dir, output = run_with_a_stop("measurement_files", series.ingest_files)
     assert_matches_sql(stored.drop("file_path", "line_no"), streams_sql.STREAM_CSV_INGEST, data_dir)
-    quarantine = spark.read.parquet(f"{output}/quarantine")
+    quarantine = read_output(spark, f"{output}/quarantine")
     assert quarantine.where("text = 'junk,,M 1,4'").count() == 1
 
 
@@ -78,8 +77,8 @@ def test_every_request_is_answered_once_as_by_the_batch_job(spark, tmp_path, run
     )
     expected = serve(read_table(spark, data_dir, "forecast_requests"), model_path, str(tmp_path / "batch"))
     assert_same_rows(stored.toArrow(), expected.toArrow())
-    assert spark.read.parquet(f"{output}/quarantine").count() == expected.where("NOT ok").count()
-    assert sum(row.n_requests for row in spark.read.json(f"{output}/reports").collect()) == expected.count()
+    assert read_output(spark, f"{output}/quarantine").count() == expected.where("NOT ok").count()
+    assert sum(row.n_requests for row in spark.read.json(f"{output}/reports/*").collect()) == expected.count()
 
 
 def test_a_running_stream_with_bounded_state_takes_in_new_files(spark, tmp_path, settings):
@@ -90,8 +89,7 @@ def test_a_running_stream_with_bounded_state_takes_in_new_files(spark, tmp_path,
     job = requests.request_metrics(calls, str(tmp_path / "output"), interval="1 second", repeats_within="2 days")
     try:
         job.query.processAllAvailable()
-        arriving = awkward_tables.add_file(tmp_path / "arriving", "forecast_requests", rows[50:])
-        Path(arriving, "forecast_requests.parquet", "part-0.parquet").rename(Path(data_dir, "forecast_requests.parquet", "later.parquet"))
+        awkward_tables.add_file(tmp_path / "tables", "forecast_requests", rows[50:])
         job.query.processAllAvailable()
     finally:
         job.query.stop()
