@@ -60,6 +60,7 @@ _OPTIONS = {
     "repeats_within": {"help": "forget request ids after this long, such as '7 days'; later requests are dropped"},
     "features": {"nargs": "+", "required": True, "help": "the feature columns beside 'label'"},
     "trees": {"type": int, "default": BOOSTING_ROUNDS, "help": "the number of boosted trees"},
+    "rows": {"type": int, "default": 20, "help": "the number of rows to print"},
     "choice": {"required": True, "help": "numbers from the listing, such as '2, 5'"},
 }
 _SERIES_OPTIONS = ("item", "time", "target", "version")
@@ -252,6 +253,13 @@ def stream_metrics(spark: SparkSession, args: Namespace) -> None:
     request_streams.request_metrics(requests, args.output, args.interval, args.repeats_within).wait()
 
 
+@_command("data", "rows")
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of a job's output as JSON lines."""
+    for line in _table(spark, args).limit(args.rows).selectExpr("to_json(struct(*))").collect():
+        print(line[0])
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
     parser = ArgumentParser(prog="foresail", description="Time-series forecasting jobs on Apache Spark.")

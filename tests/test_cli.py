@@ -38,7 +38,7 @@ def export(tmp_path):
     (tmp_path / "exports" / "power 1.csv").write_text("\n".join([",ActivePower,WindSpeed", *lines, "cut off"]))
 
 
-def test_from_an_export_to_a_served_forecast(run, read, tmp_path, export):
+def test_from_an_export_to_a_served_forecast(run, tmp_path, export):
     assert json.loads(run("upload --data @/exports --output @/store")) == {"stored": 1, "failed": 0}
     run("new-model --kind transformer --output @/tiny[1]")
     run("publish-model --model @/tiny[1] --store @/store")
@@ -51,7 +51,7 @@ def test_from_an_export_to_a_served_forecast(run, read, tmp_path, export):
 
     (tmp_path / "request.json").write_text(json.dumps({"series": [10, 20, 30, 40, 50]}, indent=2))
     run("serve --model @/local/models/tuned.tar.gz --data @/request.json --output @/served")
-    quantiles, mean = json.loads(read("served/responses").first().response)["forecast"]
+    quantiles, mean = json.loads(json.loads(run("show --data @/served/responses"))["response"])["forecast"]
     assert (np.shape(quantiles), np.shape(mean)) == ((1, 3, 9), (1, 3))
 
 
