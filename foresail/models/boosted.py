@@ -100,6 +100,7 @@ def _boost(spark: SparkSession, weights: np.ndarray, sums: np.ndarray) -> np.nda
     columns["weight"] = np.broadcast_to(weights, sums.shape).astype(np.float32)
     columns["label"] = (sums / np.where(weights > 0, weights, 1.0)).astype(np.float32)
     grid = spark.createDataFrame(pa.table({name: values.ravel() for name, values in columns.items()}))
+    # The grid has 1,331 rows per step whatever the data, too few to be worth a task per core for every tree level.
     grid = checkpoint(VectorAssembler(inputCols=names, outputCol="features").transform(grid.coalesce(1)))
     trees = GBTRegressor(weightCol="weight", **_BOOSTING).fit(grid.where("weight > 0"))
     tabulated = trees.transform(grid).select("place", "prediction").toArrow().sort_by("place")

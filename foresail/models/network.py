@@ -24,8 +24,8 @@ def initial_weights(n_patches: int, output_bias: np.ndarray, seed: int) -> Weigh
     random = np.random.default_rng(seed)
     layers = {
         "embed": (2 * PATCH_LENGTH, _WIDTH),
-        "attend": (_WIDTH, 3 * _WIDTH),
-        "mix": (_WIDTH, _WIDTH),
+        "query": (_WIDTH, _HEADS * _WIDTH),
+        "mix": (_HEADS * _WIDTH, _WIDTH),
         "expand": (_WIDTH, 2 * _WIDTH),
         "reduce": (2 * _WIDTH, _WIDTH),
     }
@@ -79,22 +79,23 @@ def _feed_forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Bac
 
 
 def _attention(weights: Weights, tokens: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """Multi-head attention of the latest patch, the only one that the forecast is read from, over all patches."""
-    projected, attend_back = _dense(weights, "attend", tokens)
-    queries, keys, values = np.moveaxis(projected.reshape(*tokens.shape[:2], 3, _HEADS, -1), 2, 0)
-    query, damping = queries[:, -1], keys.shape[-1] ** -0.5
-    scores = np.einsum("bhd,bphd->bph", query, keys) * damping
-    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
-    shares /= shares.sum(axis=1, keepdims=True)
-    outputs, mix_back = _dense(weights, "mix", np.einsum("bph,bphd->bhd", shares, values).reshape(len(tokens), -1))
+    """Multi-head attention of the latest patch, the only one that the forecast is read from, over all patches.
+
+    With a single query, the key projection folds into the query's and the value projection into the output's.
+    """
+    queries, query_back = _dense(weights, "query", tokens[:, -1])
+    queries = queries.reshape(len(tokens), _HEADS, _WIDTH) / _WIDTH**0.5
+    scores = queries @ tokens.mT
+    shares = np.exp(scores - scores.max(axis=2, keepdims=True))
+    shares /= shares.sum(axis=2, keepdims=True)
+    outputs, mix_back = _dense(weights, "mix", (shares @ tokens).reshape(len(tokens), -1))
 
     def backward(d_outputs: np.ndarray, found: Weights) -> np.ndarray:
-        d_heads = mix_back(d_outputs, found).reshape(query.shape)
-        d_shares = np.einsum("bhd,bphd->bph", d_heads, values)
-        d_scores = shares * (d_shares - (d_shares * shares).sum(axis=1, keepdims=True)) * damping
-        d_queries = np.zeros_like(queries)
-        d_queries[:, -1] = np.einsum("bph,bphd->bhd", d_scores, keys)
-        d_keys, d_values = d_scores[..., None] * query[:, None], shares[..., None] * d_heads[:, None]
-        return attend_back(np.stack([d_queries, d_keys, d_values], axis=2), found)
+        d_heads = mix_back(d_outputs, found).reshape(queries.shape)
+        d_shares = d_heads @ tokens.mT
+        d_scores = shares * (d_shares - (d_shares * shares).sum(axis=2, keepdims=True))
+        d_tokens = shares.mT @ d_heads + d_scores.mT @ queries
+        d_tokens[:, -1] += query_back(d_scores @ tokens / _WIDTH**0.5, found)
+        return d_tokens
 
     return outputs, backward

@@ -1,7 +1,7 @@
 """Saved forecasters: a folder, or a ``.tar.gz`` archive, with ``config.json`` and ``model.safetensors``.
 
-Training and serving use this one format. The configuration holds the checksum of the weights, so a model whose
-saving was interrupted is refused as incomplete rather than loaded half old and half new.
+Training and serving use this one format. A folder is published as a version, like every output, so serving never
+meets a half-saved model. The configuration holds the checksum of the weights, which exposes a damaged copy.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from foresail.models.forecaster import Forecaster
 from foresail.models.linear import LinearForecaster
 from foresail.models.transformer import TransformerForecaster
 from foresail.sources import files
+from foresail.sources.versions import new_version, resolve
 
 # The forecasters that can be trained, by name.
 FORECASTERS = {model.kind: model for model in (LinearForecaster, BoostedForecaster, TransformerForecaster)}
@@ -53,8 +54,9 @@ def save_forecaster(spark: SparkSession, model: Forecaster, path: str, **facts:
     if path.endswith(ARCHIVE_SUFFIX):
         files.write_bytes(spark, path, _pack_archive(contents))
     else:
-        for name, content in contents.items():
-            files.write_bytes(spark, files.spark_path(path, name), content)
+        with new_version(spark, path) as folder:
+            for name, content in contents.items():
+                files.write_bytes(spark, files.spark_path(folder, name), content)
 
 
 def load_forecaster(spark: SparkSession, path: str) -> Forecaster:
@@ -75,7 +77,8 @@ def _read_model(spark: SparkSession, path: str) -> tuple[dict[str, Any], bytes]:
         if path.endswith(ARCHIVE_SUFFIX):
             weights, config_text = _unpack_archive(files.read_bytes(spark, path))
         else:
-            weights, config_text = (files.read_bytes(spark, files.spark_path(path, name)) for name in _MODEL_FILES)
+            folder = resolve(spark, path)
+            weights, config_text = (files.read_bytes(spark, files.spark_path(folder, name)) for name in _MODEL_FILES)
         config = json.loads(config_text)
     except (OSError, EOFError, ValueError, tarfile.TarError) as error:
         raise IncompleteModelError(f"The model at {path} is incomplete: {error}") from error

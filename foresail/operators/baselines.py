@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from foresail.defaults import READINGS_PER_DAY, SMOOTHING_WEIGHT
 from foresail.functions.arrays import array_mean, array_sum, each_step, ordered_list
-from foresail.functions.numbers import denoise
 from foresail.operators.history import held_out_steps
 
 
@@ -118,7 +117,7 @@ def trend_intercept() -> Column:
 
 def forecast(fitted: DataFrame, model: str, horizon: int) -> DataFrame:
     """Repeat each fitted row for the steps ``h`` up to ``horizon``, with that model's ``forecast``."""
-    return fitted.select("*", each_step(horizon)).withColumn("forecast", denoise(MODELS[model](F.col("h"))))
+    return fitted.select("*", each_step(horizon)).withColumn("forecast", MODELS[model](F.col("h")))
 
 
 def forecast_holdout(fitted: DataFrame, model: str) -> DataFrame:

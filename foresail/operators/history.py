@@ -7,8 +7,6 @@ age 0. ``target`` is kept, so that filled values are never scored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ from foresail.operators.gaps import with_known_neighbours
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def to_history(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``item_id``, ``ts``, ``age``, ``y``, ``target`` and ``keep`` of every series that has a known value."""
-    filled = with_known_neighbours(series.select("item_id", "ts", "target", *keep), "before")
+def to_history(series: DataFrame) -> DataFrame:
+    """``item_id``, ``ts``, ``age``, ``y`` and ``target`` of every series that has a known value."""
+    filled = with_known_neighbours(series.select("item_id", "ts", "target"), "before")
     return filled.withColumnRenamed("before", "y").dropna(subset="y")
 
 

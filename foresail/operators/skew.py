@@ -1,13 +1,15 @@
-"""Joins in which one key may hold a large share of the rows.
+"""Keys that may hold a large share of the rows.
 
 Adaptive execution splits a hot key only where both sides of a join come straight from a shuffle. A side that was
-just aggregated does not, so these joins add a *salt* to the key, which spreads a hot key's rows over many tasks.
+just aggregated does not, so the joins here add a *salt* to the key, which spreads a hot key's rows over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,20 @@ def with_group_maximum(rows: DataFrame, group: str, value: str, name: str, row_i
     return salted.join(maxima, [group, "salt"]).drop("salt")
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` in every Arrow batch, without a shuffle. Rows with one key must be copies.
+
+    Unlike a batch's ``distinct``, a stream's ``dropDuplicates`` reduces nothing before its shuffle, so all
+    deliveries of one row would meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def _with_salt(rows: DataFrame, row_id: str) -> DataFrame:
     """The salt follows from the row's id, so a task that is run again gives every row the same one."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))

@@ -55,6 +55,7 @@ class MergedTable:
             return self.replace_partitions(resolve(changes))
         changes = changes.persist()
         try:
+            # Only the partition numbers are collected, one for each folder that is about to be written.
             numbers = changes.select(self._partition).distinct().collect()
             earlier = self.read(f"{self._partition_name}={number}" for (number,) in numbers)
             return self.replace_partitions(resolve(earlier.unionByName(changes)))

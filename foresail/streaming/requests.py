@@ -19,6 +19,7 @@ from foresail.jobs.settings import require
 from foresail.models.store import load_forecaster
 from foresail.operators.requests import hourly_load, parse_requests
 from foresail.operators.series import latest
+from foresail.operators.skew import thin_out_copies
 from foresail.sources import files
 from foresail.sources.outputs import batch_name, read_output
 from foresail.streaming.runner import StreamingJob, start_stream
@@ -69,6 +70,7 @@ def request_metrics(
 
 
 def _first_deliveries(requests: DataFrame, repeats_within: str | None) -> DataFrame:
+    requests = thin_out_copies(requests, "request_id")
     if repeats_within is None:
         return requests.dropDuplicates(["request_id"])
     timed = requests.withColumn("event_time", F.timestamp_seconds(to_seconds(F.col("received_at"))))

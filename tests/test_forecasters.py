@@ -1,7 +1,7 @@
 """The shared forecasters: what each learns, what all of them guarantee, and how they are saved."""
 
-import json
 import tarfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from foresail.models.network import initial_weights, run_network
 from foresail.models.passes import TrainingSet
 from foresail.models.store import FORECASTERS, IncompleteModelError, load_config, load_forecaster, save_forecaster
 from foresail.sources import files
+from foresail.sources.versions import current_version
 from tests.builders import make_history, reverting_walk, rmse
 
 HORIZON = 4
@@ -109,25 +110,29 @@ def test_the_networks_gradients_match_finite_differences():
         assert np.sum((up - down) * d_outputs) / 2 == pytest.approx(np.sum(gradients[name] * nudge), rel=1e-5)
 
 
-def test_a_model_is_found_at_any_depth_of_an_archive(spark, tmp_path):
-    save_forecaster(spark, LinearForecaster.untrained(7), str(tmp_path / "model"))
+def save_in_folder(spark, path):
+    save_forecaster(spark, LinearForecaster.untrained(7), str(path))
+    return Path(current_version(spark, str(path)))
+
+
+def test_a_model_is_found_in_a_plain_folder_and_at_any_depth_of_an_archive(spark, tmp_path):
+    folder = save_in_folder(spark, tmp_path / "model")
     with tarfile.open(tmp_path / "nested.tar.gz", "w:gz") as archive:
-        archive.add(tmp_path / "model" / CONFIG_FILE, f"./a/{CONFIG_FILE}")
-        archive.add(tmp_path / "model", "./b/deep")
-    assert load_forecaster(spark, str(tmp_path / "nested.tar.gz")).horizon == 7
+        archive.add(folder / CONFIG_FILE, f"./a/{CONFIG_FILE}")
+        archive.add(folder, "./b/deep")
+    assert [load_forecaster(spark, str(path)).horizon for path in (folder, tmp_path / "nested.tar.gz")] == [7, 7]
 
 
 def test_missing_and_incomplete_models_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_forecaster(spark, str(tmp_path / "nothing"))
 
-    for name in ("no weights", "new weights", "other kind", "cut.tar.gz"):
-        save_forecaster(spark, LinearForecaster.untrained(7), str(tmp_path / name))
     # The damage below is made up for the test.
-    (tmp_path / "no weights" / WEIGHTS_FILE).unlink()
-    files.write_bytes(spark, str(tmp_path / "new weights" / WEIGHTS_FILE), b"from a later, interrupted run")
-    files.write_bytes(spark, str(tmp_path / "other kind" / CONFIG_FILE), json.dumps({"kind": "other"}).encode())
+    (save_in_folder(spark, tmp_path / "no weights") / WEIGHTS_FILE).unlink()
+    files.write_bytes(spark, str(save_in_folder(spark, tmp_path / "wrong weights") / WEIGHTS_FILE), b"of another model")
+    files.write_bytes(spark, str(save_in_folder(spark, tmp_path / "other kind") / CONFIG_FILE), b'{"kind": "other"}')
+    save_forecaster(spark, LinearForecaster.untrained(7), str(tmp_path / "cut.tar.gz"))
     files.write_bytes(spark, str(tmp_path / "cut.tar.gz"), (tmp_path / "cut.tar.gz").read_bytes()[:300])
-    for name in ("no weights", "new weights", "other kind", "cut.tar.gz"):
+    for name in ("no weights", "wrong weights", "other kind", "cut.tar.gz"):
         with pytest.raises(IncompleteModelError):
             load_forecaster(spark, str(tmp_path / name))
