@@ -7,58 +7,55 @@ group-by that is reduced before the shuffle, however long a series is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresail.defaults import READINGS_PER_DAY, SMOOTHING_WEIGHT
-from foresail.functions.arrays import array_mean, array_sum, each_step, ordered_list
+from foresail.functions.arrays import array_mean, array_sum, each_step
 from foresail.operators.history import held_out_steps
 
-
-def _drift(h: Column) -> Column:
-    change = F.col("last") - F.col("first")
-    return F.col("last") + h * change / F.greatest(F.col("n") - 1, F.lit(1))
+# The forecast of each model for the step h, as SQL over the parameters.
+MODELS = {
+    "naive": "last",
+    "seasonal_naive": "get(season, ({h} - 1) % array_size(season))",
+    "drift": "last + {h} * (last - first) / greatest(n - 1, 1)",
+    "mean": "mean",
+    "trend": "mean + slope * ((n - 1) / 2 + {h})",
+    "ses": "level",
+}
 
 
-# The forecast of each model for step h, as an expression over the parameters.
-MODELS: dict[str, Callable[[Column], Column]] = {
-    "naive": lambda h: F.col("last"),
-    "seasonal_naive": lambda h: F.get("season", (h - 1) % F.array_size("season")),
-    "drift": _drift,
-    "mean": lambda h: F.col("mean"),
-    "trend": lambda h: F.col("mean") + F.col("slope") * ((F.col("n") - 1) / 2 + h),
-    "ses": lambda h: F.col("level"),
-}
+def formula(model: str, h: str = "h") -> str:
+    """The SQL of a model's forecast for the step that the SQL expression ``h`` gives."""
+    return f"({MODELS[model].format(h=f'({h})')})"
 
 
 def parameters(
     holdout: int = 0, season_length: int = READINGS_PER_DAY, alpha: float = SMOOTHING_WEIGHT
 ) -> list[Column]:
     """Aggregates over a history: the parameters of all models, from the values before the hold-out."""
-    age = F.col("age") - holdout
-    y = F.when(age >= 0, F.col("y"))
-    n, first, last = F.count(y), F.max_by(y, age), F.max(F.when(age == 0, y))
-    # Smoothing unrolls into a weighted sum, in which the first value also carries the weight left over.
-    level = F.sum(y * alpha * F.pow(F.lit(1 - alpha), age)) + first * F.pow(F.lit(1 - alpha), n)
-    season = ordered_list(y, -age, where=age.between(0, season_length - 1))
-    return [
-        n.alias("n"),
-        first.alias("first"),
-        last.alias("last"),
-        F.avg(y).alias("mean"),
-        F.coalesce(F.regr_slope(y, -age), F.lit(0.0)).alias("slope"),
-        level.alias("level"),
-        F.when(n >= season_length, season).otherwise(F.array(last)).alias("season"),
-    ]
+    age = f"(age - {holdout})"
+    y = f"if({age} >= 0, y, NULL)"
+    n, first, last = f"count({y})", f"max_by({y}, age)", f"max(if({age} = 0, y, NULL))"
+    season = f"sort_array(collect_list(if({age} BETWEEN 0 AND {season_length - 1}, struct(age, y), NULL)), false).y"
+    aggregates = {
+        "n": n,
+        "first": first,
+        "last": last,
+        "mean": f"avg({y})",
+        "slope": f"coalesce(regr_slope({y}, -age), 0)",
+        # Smoothing unrolls into a weighted sum, in which the first value also carries the weight left over.
+        "level": f"sum({y} * {alpha}D * pow(1 - {alpha}D, {age})) + {first} * pow(1 - {alpha}D, {n})",
+        "season": f"if({n} >= {season_length}, {season}, array({last}))",
+    }
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
 
 
 def fit(
     history: DataFrame, holdout: int = 0, season_length: int = READINGS_PER_DAY, alpha: float = SMOOTHING_WEIGHT
 ) -> DataFrame:
     """Per item that is longer than the hold-out: the parameters, their ``origin_ts`` and the ``held_out`` steps."""
-    origin_ts = F.max(F.when(F.col("age") == holdout, F.col("ts"))).alias("origin_ts")
+    origin_ts = F.expr(f"max(if(age = {holdout}, ts, NULL)) AS origin_ts")
     fitted = history.groupBy("item_id").agg(
         origin_ts, *parameters(holdout, season_length, alpha), held_out_steps(holdout)
     )
@@ -105,21 +102,22 @@ def context_parameters(values: Column, season_length: Column, alpha: Column) ->
     }
 
 
-def named_forecast(model: Column, h: Column) -> Column:
-    """The forecast of the model that a column names; null for an unknown name."""
-    return F.coalesce(*[F.when(model == name, predict(h)) for name, predict in MODELS.items()])
+def named_forecast(model_column: str) -> Column:
+    """The forecast for the step ``h`` by the model that a column names; null for an unknown name."""
+    cases = " ".join(f"WHEN '{model}' THEN {formula(model)}" for model in MODELS)
+    return F.expr(f"CASE {model_column} {cases} END")
 
 
 def trend_intercept() -> Column:
     """The value of the fitted line at the first step of the series."""
-    return MODELS["trend"](1 - F.col("n"))
+    return F.expr(formula("trend", "1 - n"))
 
 
 def forecast(fitted: DataFrame, model: str, horizon: int) -> DataFrame:
     """Repeat each fitted row for the steps ``h`` up to ``horizon``, with that model's ``forecast``."""
-    return fitted.select("*", each_step(horizon)).withColumn("forecast", MODELS[model](F.col("h")))
+    return fitted.select("*", each_step(horizon)).withColumn("forecast", F.expr(formula(model)))
 
 
 def forecast_holdout(fitted: DataFrame, model: str) -> DataFrame:
     """Repeat each fitted row for its held-out steps, with ``h``, ``ts``, ``actual`` and ``forecast``."""
-    return fitted.select("*", F.inline("held_out")).withColumn("forecast", MODELS[model](F.col("h")))
+    return fitted.select("*", F.inline("held_out")).withColumn("forecast", F.expr(formula(model)))

@@ -7,9 +7,9 @@ summaries works out what a block inherits from its neighbours, and that is joine
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -29,8 +29,8 @@ _GREATEST_HASH = 2**31 - 1
 class Blocks:
     """The rows of each ``group``, sorted by ``order`` and cut wherever ``block`` rises.
 
-    ``in_order``, ``rows_before``, ``rows_so_far`` and ``rows_from_here`` are windows over the rows of one block.
-    ``earlier``, ``later`` and ``all`` are windows over the summaries of a group's blocks.
+    ``in_order``, ``rows_before``, ``rows_so_far`` and ``rows_from_here`` are SQL windows over one block's rows.
+    ``earlier``, ``later`` and ``all`` are SQL windows over the summaries of a group's blocks.
     """
 
     def __init__(self, rows: DataFrame, group: str, order: str, block: Column):
@@ -41,16 +41,14 @@ class Blocks:
 
         # Frames that end at the current row take linear time; those that start there take quadratic time.
         # Looking ahead is therefore written as looking back in descending order.
-        inside = Window.partitionBy(*self._keys)
-        self.in_order = inside.orderBy(order)
-        self.rows_before = self.in_order.rowsBetween(Window.unboundedPreceding, -1)
-        self.rows_so_far = self.in_order.rowsBetween(Window.unboundedPreceding, 0)
-        self.rows_from_here = inside.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
-
-        across = Window.partitionBy(group)
-        self.earlier = across.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        self.later = across.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-        self.all = across.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        inside, across = f"PARTITION BY {group}, block ORDER BY {order}", f"PARTITION BY {group} ORDER BY block"
+        self.in_order = f"({inside})"
+        self.rows_before = f"({inside} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        self.rows_so_far = f"({inside} ROWS UNBOUNDED PRECEDING)"
+        self.rows_from_here = f"({inside} DESC ROWS UNBOUNDED PRECEDING)"
+        self.earlier = f"({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        self.later = f"({across} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        self.all = f"({across} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
     @classmethod
     def of_series(cls, series: DataFrame) -> Blocks:
@@ -61,30 +59,32 @@ class Blocks:
         return cls(series, "item_id", "ts", block)
 
     def scan(
-        self,
-        within: Mapping[str, Column] | None = None,
-        summary: Mapping[str, Column] | None = None,
-        across: Mapping[str, Column] | None = None,
+        self, within: Sequence[str] = (), summary: Sequence[str | Column] = (), across: Sequence[str] = ()
     ) -> DataFrame:
         """The rows with the given columns, ``position`` and ``age``: how many rows precede and follow in the group.
 
-        ``within`` holds window expressions over the rows, ``summary`` the aggregates that describe a block,
-        and ``across`` window expressions over those aggregates.
+        All three hold named SQL expressions: ``within`` windows over the rows, ``summary`` the aggregates that
+        describe a block, and ``across`` windows over those aggregates.
         """
-        # This is always true but uses every column, so that Catalyst prunes none of them from the summary's side
-        # of the join. Both sides then read the same shuffle, and the input is computed once.
-        every_row = F.hash(*self._rows.columns) <= _GREATEST_HASH
-        size = F.sum("block_size")
-        summary = {"block_size": F.count_if(every_row), **(summary or {})}
-        across = {"rows_earlier": size.over(self.earlier), "group_size": size.over(self.all), **(across or {})}
-        within = {"block_row": F.row_number().over(self.in_order), **(within or {})}
-        inherited = self._rows.groupBy(*self._keys).agg(*_named(summary)).select(*self._keys, *_named(across))
-
+        # The condition always holds but uses every column, so that Catalyst prunes none of them from the summary's
+        # side of the join. Both sides then read the same shuffle, and the input is computed once.
+        size = f"count_if(hash(*) <= {_GREATEST_HASH}) AS block_size"
+        summaries = self._rows.groupBy(*self._keys).agg(
+            *[F.expr(column) if isinstance(column, str) else column for column in (size, *summary)]
+        )
+        inherited = summaries.selectExpr(
+            *self._keys,
+            f"coalesce(sum(block_size) OVER {self.earlier}, 0) AS rows_earlier",
+            f"sum(block_size) OVER {self.all} AS group_size",
+            *across,
+        )
         # The rows are already partitioned and sorted by the keys, so a merge join moves only the summaries.
-        joined = self._rows.select("*", *_named(within)).join(inherited.hint("merge"), self._keys)
-        position = "(coalesce(rows_earlier, 0) + block_row - 1)"
-        placed = joined.selectExpr("*", f"{position} AS position", f"group_size - 1 - {position} AS age")
-        return placed.drop("block", "block_row", "rows_earlier", "group_size")
+        return (
+            self._rows.selectExpr("*", f"row_number() OVER {self.in_order} AS block_row", *within)
+            .join(inherited.hint("merge"), self._keys)
+            .selectExpr("*", "rows_earlier + block_row - 1 AS position", "group_size - rows_earlier - block_row AS age")
+            .drop("block", "block_row", "rows_earlier", "group_size")
+        )
 
 
 def number_rows(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
@@ -96,7 +96,3 @@ def number_rows(rows: DataFrame, group: str, order: str, name: str) -> DataFrame
     ranged = checkpoint(rows.repartitionByRange(group, order).withColumn("block", F.spark_partition_id()))
     numbered = Blocks(ranged, group, order, F.col("block")).scan()
     return numbered.select(*rows.columns, (F.col("position") + 1).alias(name))
-
-
-def _named(columns: Mapping[str, Column] | None) -> list[Column]:
-    return [column.alias(name) for name, column in (columns or {}).items()]

@@ -54,6 +54,6 @@ def neighbourhoods(rows: DataFrame, value: str, before: int, after: int, size: i
 
 
 def _copy_to_chunks(rows: DataFrame, before: int, after: int, size: int) -> DataFrame:
-    age = F.col("age")
-    newest, oldest = quotient(F.greatest(age - before, F.lit(0)), size), quotient(age + after, size)
-    return rows.withColumn("chunk", F.explode(F.sequence(newest, oldest)))
+    return rows.selectExpr(
+        "*", f"explode(sequence(greatest(age - {before}, 0) DIV {size}, (age + {after}) DIV {size})) AS chunk"
+    )

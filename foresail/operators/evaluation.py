@@ -25,7 +25,7 @@ _ROLLING_MODELS = ("naive", "mean", "drift")
 
 def model_error(model: str) -> Column:
     """The error of a model on a row that holds its parameters, a step ``h`` and the ``actual`` value."""
-    return F.col("actual") - baselines.MODELS[model](F.col("h"))
+    return F.expr(f"actual - {baselines.formula(model)}")
 
 
 def score(forecasts: DataFrame, *by: str) -> DataFrame:
@@ -58,11 +58,11 @@ def choose_per_item(
         held_out_steps(holdout),
         F.struct(*baselines.parameters(0, season_length, alpha)).alias("refitted"),
     )
-    scored = F.filter("held_out", lambda step: step["actual"].isNotNull() & (F.col("n") > 0))
+    scored = "filter(held_out, step -> step.actual IS NOT NULL AND n > 0)"
 
     def item_score(model: str) -> Column:
-        mean_square = array_mean(scored, lambda step: (step["actual"] - baselines.MODELS[model](step["h"])) ** 2)
-        return F.struct(F.lit(model).alias("model"), F.sqrt(mean_square).alias("rmse"))
+        squares = F.expr(f"transform({scored}, step -> pow(step.actual - {baselines.formula(model, 'step.h')}, 2))")
+        return F.struct(F.lit(model).alias("model"), F.sqrt(array_mean(squares)).alias("rmse"))
 
     best = _best_first(F.array(*map(item_score, baselines.MODELS)))[0]
     return fitted.withColumn("best", best).select(
@@ -75,7 +75,7 @@ def choose_per_item(
 
 def forecast_chosen(chosen: DataFrame, horizon: int) -> DataFrame:
     """Forecast every item with the model that ``choose_per_item`` gave it."""
-    forecast = denoise(baselines.named_forecast(F.col("model"), F.col("h")))
+    forecast = denoise(baselines.named_forecast("model"))
     steps = chosen.select("*", each_step(horizon))
     return steps.select("item_id", "h", "model", "rmse", forecast.alias("forecast"))
 
@@ -107,23 +107,23 @@ def _fit_at_every_origin(history: DataFrame, horizon: int) -> DataFrame:
 
     blocks = Blocks.of_series(checkpoint(folds))
     scanned = blocks.scan(
-        within={
-            "near_count": F.sum("count").over(blocks.rows_before),
-            "near_total": F.sum("total").over(blocks.rows_before),
-            "near_closing": F.last("closing").over(blocks.rows_before),
-        },
-        summary={
-            "count": F.sum("count"),
-            "total": F.sum("total"),
-            "opening": F.min_by("opening", "ts"),
-            "closing": F.max_by("closing", "ts"),
-        },
-        across={
-            "far_count": F.sum("count").over(blocks.earlier),
-            "far_total": F.sum("total").over(blocks.earlier),
-            "far_closing": F.last("closing").over(blocks.earlier),
-            "first": F.first("opening").over(blocks.all),
-        },
+        within=[
+            f"sum(count) OVER {blocks.rows_before} AS near_count",
+            f"sum(total) OVER {blocks.rows_before} AS near_total",
+            f"last(closing) OVER {blocks.rows_before} AS near_closing",
+        ],
+        summary=[
+            "sum(count) AS count",
+            "sum(total) AS total",
+            "min_by(opening, ts) AS opening",
+            "max_by(closing, ts) AS closing",
+        ],
+        across=[
+            f"sum(count) OVER {blocks.earlier} AS far_count",
+            f"sum(total) OVER {blocks.earlier} AS far_total",
+            f"last(closing) OVER {blocks.earlier} AS far_closing",
+            f"first(opening) OVER {blocks.all} AS first",
+        ],
     )
     n = F.zeroifnull("near_count") + F.zeroifnull("far_count")
     total = F.zeroifnull("near_total") + F.zeroifnull("far_total")

@@ -13,18 +13,17 @@ def with_known_neighbours(series: DataFrame, *names: str) -> DataFrame:
     after it. A row takes them from its own block if it can, and else from the nearest block that has any.
     """
     blocks = Blocks.of_series(series)
-    target = F.col("target")
-    known_ts = F.when(target.isNotNull(), F.col("ts"))
-    within, summary, across = {}, {}, {}
+    known_ts = "if(target IS NULL, NULL, ts)"
+    within, summary, across = [], [], []
     for name in names:
-        fact = known_ts if name.endswith("_ts") else target
+        fact = known_ts if name.endswith("_ts") else "target"
         if name.startswith("before"):
-            rows, other_blocks, at_edge = blocks.rows_so_far, blocks.earlier, F.max_by
+            rows, other_blocks, at_edge = blocks.rows_so_far, blocks.earlier, "max_by"
         else:
-            rows, other_blocks, at_edge = blocks.rows_from_here, blocks.later, F.min_by
-        within[f"near_{name}"] = F.last(fact, ignorenulls=True).over(rows)
-        summary[name] = at_edge(fact, known_ts)
-        across[f"far_{name}"] = F.last(name, ignorenulls=True).over(other_blocks)
+            rows, other_blocks, at_edge = blocks.rows_from_here, blocks.later, "min_by"
+        within.append(f"last({fact}) IGNORE NULLS OVER {rows} AS near_{name}")
+        summary.append(f"{at_edge}({fact}, {known_ts}) AS edge_{name}")
+        across.append(f"last(edge_{name}) IGNORE NULLS OVER {other_blocks} AS far_{name}")
     nearest = [f"coalesce(near_{name}, far_{name}) AS {name}" for name in names]
     return blocks.scan(within, summary, across).selectExpr(*series.columns, *nearest, "age")
 

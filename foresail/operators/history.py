@@ -52,9 +52,8 @@ def before_holdout(history: DataFrame, holdout: int) -> DataFrame:
 
 def held_out_steps(holdout: int) -> Column:
     """Aggregate over a history: its last ``holdout`` rows as an array of ``h``, ``ts`` and ``actual``."""
-    age = F.col("age")
-    step = F.struct((holdout - age).cast("int").alias("h"), "ts", F.col("target").alias("actual"))
-    return F.sort_array(F.collect_list(F.when(age < holdout, step))).alias("held_out")
+    step = f"struct(int({holdout} - age) AS h, ts, target AS actual)"
+    return F.expr(f"sort_array(collect_list(if(age < {holdout}, {step}, NULL))) AS held_out")
 
 
 def split_holdout(history: DataFrame, holdout: int) -> DataFrame:

@@ -80,7 +80,7 @@ def route_by_endpoint(parsed: DataFrame, endpoints: DataFrame) -> DataFrame:
     """
     parameters = baselines.context_parameters(F.col("values"), F.col("season_length"), F.col("alpha"))
     usable_model = F.when(_has_no_overflow(F.col("context")), F.col("model_name"))
-    forecast = denoise(baselines.named_forecast(F.col("usable_model"), F.col("h")))
+    forecast = denoise(baselines.named_forecast("usable_model"))
     keys = ["request_id", "series_no"]
     return (
         one_row_per_series(parsed.join(endpoints, "endpoint", "left"))

@@ -12,9 +12,9 @@ def number_steps(series: DataFrame) -> DataFrame:
     """Add ``step``, the 0-based position in the series, and ``gap_s``, the seconds since the row before."""
     blocks = Blocks.of_series(series)
     scanned = blocks.scan(
-        within={"previous_in_block": F.lag("ts").over(blocks.in_order)},
-        summary={"end": F.max("ts")},
-        across={"previous_end": F.max("end").over(blocks.earlier)},
+        within=[f"lag(ts) OVER {blocks.in_order} AS previous_in_block"],
+        summary=["max(ts) AS block_end"],
+        across=[f"max(block_end) OVER {blocks.earlier} AS previous_end"],
     )
     gap = F.col("ts") - F.coalesce("previous_in_block", "previous_end")
     return scanned.select(*series.columns, F.col("position").alias("step"), gap.cast("long").alias("gap_s"))

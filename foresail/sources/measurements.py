@@ -41,10 +41,10 @@ def lines_of_contents(files: DataFrame, target_column: str = TARGET_COLUMN) -> D
 def lines_of_scan(scanned: DataFrame, target_column: str = TARGET_COLUMN) -> DataFrame:
     """The data lines of files from ``scan_text``. A file's modification time serves as its ``file_id``."""
     blocks = line_blocks(scanned)
-    places = _field_places(F.col("first_line"), target_column)
+    places = _field_places(F.min_by("text", "scan_order"), target_column)
     lines = blocks.scan(
-        summary={"first_line": F.min_by("text", "scan_order")},
-        across={name: F.first(place).over(blocks.all) for name, place in places.items()},
+        summary=[place.alias(name) for name, place in places.items()],
+        across=[f"first({name}) OVER {blocks.all} AS {name}" for name in places],
     )
     return _data_lines(lines.withColumns({"file_id": F.col("modified_ms"), "line_no": F.col("position") + 1}))
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from foresail.session import build_session
@@ -40,6 +41,17 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write_all(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tiny_dir, tmp_path_factory):
+    """The awkward rows together with the smallest generated tables, whose ids lie in other ranges."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for name in awkward_tables.TABLES:
+        columns = awkward_tables.to_arrow(name, []).column_names
+        generated = pq.read_table(os.path.join(tiny_dir, f"{name}.parquet"), columns=columns)
+        awkward_tables.add_file(folder, name, [tuple(row.values()) for row in generated.to_pylist()])
+    return awkward_tables.write_all(folder)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a setting of the session until the test ends."""

@@ -79,12 +79,10 @@ def test_a_response_too_large_to_hold_is_refused_and_the_rest_is_answered(spark)
     assert np.isfinite(np.array(json.loads(extreme.response)["forecast"][0], float)).all()
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
-def test_served_responses_are_well_formed_and_the_same_from_batch_and_stream(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    valid, served = valid_requests(data_dir), serving.serve_requests_batch(spark, data_dir)
-    assert_same_rows(served.toArrow(), streams.serve_requests_stream(spark, data_dir).toArrow())
-    assert served.count() == run_sql("SELECT DISTINCT request_id FROM forecast_requests", data_dir).num_rows
+def test_served_responses_are_well_formed_and_the_same_from_batch_and_stream(spark, mixed_dir):
+    valid, served = valid_requests(mixed_dir), serving.serve_requests_batch(spark, mixed_dir)
+    assert_same_rows(served.toArrow(), streams.serve_requests_stream(spark, mixed_dir).toArrow())
+    assert served.count() == run_sql("SELECT DISTINCT request_id FROM forecast_requests", mixed_dir).num_rows
 
     forecasts_by_input = {}
     for row in served.collect():
