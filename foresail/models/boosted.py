@@ -70,10 +70,10 @@ class BoostedForecaster(TrainableForecaster):
     def _sum_errors(self, task: Batches) -> np.ndarray:
         """Per cell, the two sides of least squares for a multiple of the unit: its weight, then a sum per step."""
         sums = np.zeros((np.prod(_GRID), 1 + self.horizon))
-        for contexts, labels in task:
+        for contexts, labels, weights in task:
             cells, errors, unit = self._errors(contexts, labels)
             for column, terms in enumerate([unit, *errors.T]):
-                sums[:, column] += np.bincount(cells, unit * terms, len(sums))
+                sums[:, column] += np.bincount(cells, weights * unit * terms, len(sums))
         return sums
 
 

@@ -40,13 +40,13 @@ def measure_bands(
     growth, first_bins = np.sqrt(np.arange(1, horizon + 1)), np.arange(horizon) * _ERROR_BINS
 
     def count_errors(task: Batches) -> np.ndarray:
-        counts = np.zeros((n_variants, horizon * _ERROR_BINS), np.int64)
-        for contexts, labels in task:
+        counts = np.zeros((n_variants, horizon * _ERROR_BINS))
+        for contexts, labels, weights in task:
             for histogram, (errors, unit) in zip(counts, errors_of(contexts, labels)):
-                errors, unit = errors[unit > 0], unit[unit > 0, None]
-                squeezed = errors / (unit * growth + np.abs(errors))
+                rows = unit > 0
+                squeezed = errors[rows] / (unit[rows, None] * growth + np.abs(errors[rows]))
                 bins = ((squeezed + 1) * (_ERROR_BINS / 2)).astype(np.int64) + first_bins
-                histogram += np.bincount(bins.ravel(), minlength=len(histogram))
+                histogram += np.bincount(bins.ravel(), weights[rows].repeat(horizon), len(histogram))
         return counts
 
     reached = np.cumsum(windows.add_up(count_errors, (n_variants, horizon, _ERROR_BINS)), axis=2)

@@ -21,17 +21,18 @@ from foresail.models.forecaster import TrainableForecaster
 from foresail.models.passes import Batches, TrainingSet
 
 # The context lengths that get their own weights. A series uses the longest that it fills.
-SENSOR_CONTEXTS = (1, 3, 12, 48, 144)
-MONTHLY_CONTEXTS = (1, 3, 6, 12, 13, 25, 37)
+SENSOR_CONTEXTS = (1, 2, 4, 12, 48, 144)
+MONTHLY_CONTEXTS = (1, 2, 6, 12, 13, 25, 37)
 
-# How strongly a fit holds on to the weights that it starts from, in windows' worth of evidence.
-_PENALTY = 1.0
+# The ridge penalty is this least amount plus this multiple of the error variance for every value of the context.
+_MIN_PENALTY = 1.0
+_PENALTY_PER_NOISE = 4.0
 
 
 class LinearForecaster(TrainableForecaster):
     """``weights[tier][lag][step]`` and ``bands[tier][step][decile]``, with one tier for each of ``lengths``.
 
-    Bands are in units of the context's typical change per step.
+    Bands are in units of the context's typical change per step, so a context that never changed has none.
     """
 
     kind = "linear"
@@ -86,22 +87,22 @@ class LinearForecaster(TrainableForecaster):
         shape = (len(lengths), self.context_length + horizon, self.context_length + horizon)
 
         def products_by_tier(task: Batches) -> np.ndarray:
-            products = np.zeros(shape)
-            for contexts, labels in task:
+            counts, products = np.zeros(len(lengths)), np.zeros(shape)
+            for contexts, labels, importance in task:
                 changes, tiers = np.hstack([contexts, labels]) - contexts[:, -1:], self._tiers(contexts)
                 for tier, width in enumerate(lengths + horizon):
-                    rows = changes[tiers == tier, -width:]
-                    products[tier, -width:, -width:] += rows.T @ rows
-            return np.triu(products)
+                    rows, shares = changes[tiers == tier, -width:], importance[tiers == tier]
+                    counts[tier] += shares.sum()
+                    products[tier, -width:, -width:] += (rows.T * shares) @ rows
+            return np.concatenate([counts, np.triu(products).ravel()])
 
-        products = windows.add_up(products_by_tier, shape)
+        sums = windows.add_up(products_by_tier, (len(lengths) + np.prod(shape),))
+        counts, products = sums[: len(lengths)], sums[len(lengths) :].reshape(shape)
         weights = self.tensors["weights"].copy()
         for tier, length in enumerate(lengths):
             # A window that fills a longer context fills this one too.
-            upper = products[tier:, -length - horizon : -horizon, -length - horizon :].sum(axis=0)
-            features, labels = upper[:, :length] + np.triu(upper[:, :length], 1).T, upper[:, length:]
-            held = _PENALTY * np.eye(length)
-            weights[tier, -length:] = np.linalg.solve(features + held, labels + held @ weights[tier, -length:])
+            upper = products[tier:, -length - horizon :, -length - horizon :].sum(axis=0)
+            weights[tier, -length:] = _ridge(upper + np.triu(upper, 1).T, counts[tier:].sum(), weights[tier, -length:])
         return weights
 
     def _errors_by_tier(self, contexts: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,3 +110,17 @@ class LinearForecaster(TrainableForecaster):
         contexts, labels = contexts - contexts[:, -1:], labels - contexts[:, -1:]
         for weights, length in zip(self.tensors["weights"], self.tensors["lengths"]):
             yield labels - contexts[:, -length:] @ weights[-length:], typical_change(contexts[:, -length:])
+
+
+def _ridge(products: np.ndarray, n_windows: float, start: np.ndarray) -> np.ndarray:
+    """Weights from the products of features and labels. The noisier the labels, the nearer they stay to ``start``."""
+    length = len(start)
+    features, cross, labels = products[:length, :length], products[:length, length:], products[length:, length:]
+
+    def solve(penalty: float) -> np.ndarray:
+        return np.linalg.solve(features + penalty * np.eye(length), cross + penalty * start)
+
+    loose = solve(_MIN_PENALTY)
+    squared_error = np.trace(labels - 2 * loose.T @ cross + loose.T @ features @ loose)
+    noise = squared_error / len(labels) / max(n_windows - length, 1)
+    return solve(_MIN_PENALTY + _PENALTY_PER_NOISE * length * noise)

@@ -3,6 +3,9 @@
 A *window* is a context and the values that follow it. Windows overlap almost entirely, so Spark stores and
 shuffles each value once, in packed chunks, and tasks cut the windows out as they go. Every task reduces its
 windows to an array of fixed size, and Spark adds these arrays up.
+
+Every window counts, but with a weight that falls in proportion to its age. A series' say in a shared model then
+grows only with the logarithm of its length, and one very long series cannot drown out all the others.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ from foresail.operators.arrow import to_arrays
 from foresail.operators.chunks import pack
 from foresail.session import checkpoint, use_all_cores
 
-# Contexts ``[B][context length]``, padded on the left with NaN where a series starts, and labels ``[B][horizon]``.
-Batches = Iterator[tuple[np.ndarray, np.ndarray]]
+# Contexts [B][context length], padded on the left with NaN where a series starts, labels [B][horizon] and weights [B].
+Batches = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _CHUNK_SIZE = 1 << 12
 # This many windows fit into a processor's cache.
 _BATCH_SIZE = 512
-# Normalised values are multiples of one over this, so their products add up exactly, in any order.
+# A window keeps its full weight up to an age of this many window lengths.
+_FULL_WEIGHT_SPAN = 4
+# Normalised values are multiples of one over this and weights are powers of two, so that products add up exactly,
+# in any order, until their sums grow very large.
 _RESOLUTION = 1024
 
 
@@ -35,7 +41,8 @@ class TrainingSet:
     def __init__(self, history: DataFrame, context_length: int, horizon: int, chunk_size: int = _CHUNK_SIZE):
         self._context_length, self._horizon = context_length, horizon
         chunks = pack(history, overlap=context_length + horizon - 1, size=chunk_size).where(F.size("values") > horizon)
-        self._chunks = use_all_cores(checkpoint(chunks.select("values", "n_borrowed")))
+        end_age = (F.col("chunk") * chunk_size).alias("end_age")
+        self._chunks = use_all_cores(checkpoint(chunks.select("values", "n_borrowed", end_age)))
 
     def add_up(
         self,
@@ -49,12 +56,14 @@ class TrainingSet:
 
         def batches(chunks: Iterator[pa.RecordBatch]) -> Batches:
             for some_chunks in chunks:
-                windows, starts = _lay_out(some_chunks, context_length, horizon)
+                windows, starts, ages = _lay_out(some_chunks, context_length, horizon)
+                weights = 0.5 ** np.floor(np.log2(1 + ages // (_FULL_WEIGHT_SPAN * (context_length + horizon))))
+                order = np.arange(len(starts))
                 if shuffle_seed is not None:
-                    starts = np.random.default_rng(shuffle_seed).permutation(starts)
-                for first in range(0, len(starts), batch_size):
-                    rows = windows[starts[first : first + batch_size]]
-                    yield rows[:, :context_length], rows[:, context_length:]
+                    np.random.default_rng(shuffle_seed).shuffle(order)
+                for batch in np.split(order, range(batch_size, len(order), batch_size)):
+                    rows = windows[starts[batch]]
+                    yield rows[:, :context_length], rows[:, context_length:], weights[batch]
 
         def reduce_task(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partial = reduce(batches(chunks)).ravel()
@@ -68,18 +77,22 @@ class TrainingSet:
         return total
 
 
-def _lay_out(chunks: pa.RecordBatch, context_length: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """A sliding view of the chunks laid end to end, and which of its rows are windows.
+def _lay_out(chunks: pa.RecordBatch, context_length: int, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sliding view of the chunks laid end to end, which of its rows are windows, and the ages of their ends.
 
     A window belongs to the chunk that owns its last value, so none is seen twice.
     """
     padding = np.full(context_length - 1, np.nan)
-    pieces, starts, position = [], [], 0
-    for values, n_borrowed in zip(to_arrays(chunks["values"]), chunks["n_borrowed"].to_pylist()):
+    pieces, starts, ages, position = [], [], [], 0
+    details = zip(chunks["n_borrowed"].to_pylist(), chunks["end_age"].to_pylist())
+    for values, (n_borrowed, end_age) in zip(to_arrays(chunks["values"]), details):
+        ends = np.arange(max(n_borrowed, horizon), len(values))
         pieces += [padding, _normalise(values)]
-        starts.append(position + np.arange(max(n_borrowed - horizon, 0), len(values) - horizon))
+        starts.append(position + ends - horizon)
+        ages.append(end_age + len(values) - 1 - ends)
         position += len(padding) + len(values)
-    return sliding_window_view(np.concatenate(pieces), context_length + horizon), np.concatenate(starts)
+    view = sliding_window_view(np.concatenate(pieces), context_length + horizon)
+    return view, np.concatenate(starts), np.concatenate(ages)
 
 
 def _normalise(values: np.ndarray) -> np.ndarray:

@@ -67,16 +67,16 @@ class TransformerForecaster(TrainableForecaster):
         return contexts[:, -1:] + mean_change, changes - mean_change[..., None]
 
     def _train_task(self, task: Batches, rate: float, budget: Budget) -> np.ndarray:
-        """Adam over the task's windows. Returns their number, followed by the weights times that number."""
+        """Adam over the task's windows. Returns their weighted number, followed by the weights times that number."""
         flat = self._flatten(self.tensors)
         weights = self._unflatten(flat)
         mean, square, n_windows = np.zeros_like(flat), np.zeros_like(flat), 0
-        for step, (contexts, labels) in enumerate(task, 1):
-            gradient = self._flatten(_pinball_gradients(weights, contexts, labels))
+        for step, (contexts, labels, importance) in enumerate(task, 1):
+            gradient = self._flatten(_pinball_gradients(weights, contexts, labels, importance))
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _MEMORY) * (gradient * gradient - square)
             flat -= rate / (1 - _MOMENTUM**step) * mean / (np.sqrt(square / (1 - _MEMORY**step)) + _EPSILON)
-            n_windows += len(contexts)
+            n_windows += importance.sum()
             if budget.spent:
                 break
         return n_windows * np.concatenate([[1.0], flat])
@@ -100,10 +100,11 @@ def _standardise(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centred / np.where(spread > 0, spread, 1), spread
 
 
-def _pinball_gradients(weights: Weights, contexts: np.ndarray, labels: np.ndarray) -> Weights:
+def _pinball_gradients(weights: Weights, contexts: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> Weights:
     """The gradients of the mean pinball loss, measured in the units of the series rather than of the context."""
     scaled, spread = _standardise(contexts)
     outputs, gradients = run_network(weights, scaled)
     spread = spread[..., None].astype(np.float32)
     too_high = outputs.reshape(*labels.shape, -1) * spread > (labels - contexts[:, -1:])[..., None]
-    return gradients((too_high - np.array(DECILES, np.float32)) * (spread / len(contexts)))
+    shares = (importance / len(importance)).astype(np.float32)[:, None, None]
+    return gradients((too_high - np.array(DECILES, np.float32)) * (spread * shares))

@@ -82,6 +82,7 @@ def route_by_endpoint(parsed: DataFrame, endpoints: DataFrame) -> DataFrame:
     usable_model = F.when(_has_no_overflow(F.col("context")), F.col("model_name"))
     forecast = denoise(baselines.named_forecast("usable_model"))
     keys = ["request_id", "series_no"]
+    # Spark broadcasts the endpoints if their file is small, and else splits a busy endpoint's share of the join.
     return (
         one_row_per_series(parsed.join(endpoints, "endpoint", "left"))
         .select("*", computed_once(values=F.col("context").cast("array<double>")))

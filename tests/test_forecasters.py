@@ -92,12 +92,23 @@ def test_every_window_is_seen_once_however_series_are_chunked(spark):
     history = make_history(spark, {str(length): reverting_walk(length, length) for length in lengths})
 
     def count_by_context_length(task):
-        return sum((np.bincount(np.isfinite(contexts).sum(axis=1), minlength=13) for contexts, _ in task), np.zeros(13))
+        lengths_seen = [length for contexts, *_ in task for length in np.isfinite(contexts).sum(axis=1)]
+        return np.bincount(np.array(lengths_seen, int), minlength=13)
 
     counted = TrainingSet(history, 12, HORIZON, chunk_size=8).add_up(count_by_context_length, (13,))
     assert_array_equal(counted, np.bincount([min(n, 12) for length in lengths for n in range(1, length - HORIZON + 1)]))
 
 
+def test_one_long_series_of_another_nature_does_not_drown_out_the_others(spark):
+    items = {str(seed): reverting_walk(100, seed, persistence=0.0) for seed in range(200)}
+    history = make_history(spark, items | {"long": np.arange(20_000) % 50})
+    model = LinearForecaster.untrained(HORIZON, [12]).fit(history)
+    unseen = np.array([reverting_walk(12 + HORIZON, seed, persistence=0.0) for seed in range(200, 1200)])
+    (low, high), actual = model(unseen[:, :12], HORIZON, (0.1, 0.9))[0].transpose(2, 0, 1), unseen[:, 12:]
+    assert rmse(actual, (low + high) / 2) < 0.76 * rmse(actual, unseen[:, 11:12])
+    assert 0.77 < np.mean((low <= actual) & (actual <= high)) < 0.83
+
+
 def test_the_networks_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: random.normal(0, 0.3, like.shape) for name, like in initial_weights(3, np.zeros(5), 0).items()}
