@@ -30,15 +30,13 @@ def answer(
     max_steps: int = MAX_RESPONSE_STEPS,
 ) -> DataFrame:
     """Add the ``response`` ``{"forecast":[quantiles,mean]}`` in 32-bit floats; null for requests that are not ok."""
-    too_large = F.col("n_series").cast("long") * F.col("horizon") > max_steps
-    checked = parsed.withColumn("reason", F.when(too_large, "response_too_large").otherwise(F.col("reason")))
-    ok = F.col("reason").isNull()
+    ok = F.col("ok")
     batch = F.when(ok, F.col("series"))
     scored = score_batches(batch, F.col("horizon"), lambda: _within_float32(load_scorer()), levels)
     # The two parts differ in depth, so no Spark array can hold both; their JSON texts are joined instead.
     quantiles, mean = (F.to_json(F.col("scored")[name].cast(shape)) for name, shape in _RESPONSE_PARTS.items())
     forecast = F.when(ok, F.concat(F.lit("["), quantiles, F.lit(","), mean, F.lit("]")))
-    return _with_response(checked.withColumns({"ok": ok, "scored": scored}), forecast).drop("scored")
+    return _with_response(_refuse_beyond(parsed, max_steps).withColumn("scored", scored), forecast).drop("scored")
 
 
 def read_responses(answers: DataFrame) -> DataFrame:
@@ -55,10 +53,10 @@ def read_responses(answers: DataFrame) -> DataFrame:
     )
 
 
-def answer_with_last_values(parsed: DataFrame) -> DataFrame:
+def answer_with_last_values(parsed: DataFrame, max_steps: int = MAX_RESPONSE_STEPS) -> DataFrame:
     """The valid requests with the mean-only ``response`` ``{"forecast":mean}`` of the last-value forecast."""
     mean = F.transform("series", lambda values: F.array_repeat(F.element_at(values, -1), F.col("horizon")))
-    return _with_response(parsed.where("ok"), F.to_json(mean))
+    return _with_response(_refuse_beyond(parsed, max_steps).where("ok"), F.to_json(mean))
 
 
 def one_row_per_series(parsed: DataFrame) -> DataFrame:
@@ -92,6 +90,12 @@ def route_by_endpoint(parsed: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_beyond(parsed: DataFrame, max_steps: int) -> DataFrame:
+    too_large = F.col("n_series").cast("long") * F.col("horizon") > max_steps
+    reason = F.when(too_large, "response_too_large").otherwise(F.col("reason"))
+    return parsed.withColumns({"reason": reason, "ok": reason.isNull()})
+
+
 def _has_no_overflow(values: Column) -> Column:
     return is_finite(F.array_min(values)) & is_finite(F.array_max(values))
 

@@ -1,4 +1,4 @@
-"""A network that was exported to ONNX is imported, judged and served like any other forecaster."""
+"""A network that was exported to ONNX is imported, scored and served like any other forecaster."""
 
 import json
 
