@@ -60,9 +60,13 @@ def rejected_rows(raw: DataFrame, columns: SeriesColumns) -> DataFrame:
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the row with the highest version, even if some of its values are null."""
-    newest = F.col(version[0]) if len(version) == 1 else F.struct(*version)
-    values = [F.max_by(name, newest).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+    others = [name for name in rows.columns if name not in (*key, *version)]
+    if len(version) == 1:
+        # Separate columns let Spark aggregate by hash, where a struct makes it sort.
+        newest = rows.groupBy(*key).agg(*[F.max_by(name, version[0]).alias(name) for name in (*version, *others)])
+    else:
+        newest = rows.groupBy(*key).agg(F.max(F.struct(*version, *others)).alias("row")).select(*key, "row.*")
+    return newest.select(*rows.columns)
 
 
 def audit_keys(raw: DataFrame, columns: SeriesColumns) -> DataFrame:
