@@ -24,7 +24,7 @@ def array_mean(values: Column, term: Callable[[Column], Column] = lambda value:
     return F.try_divide(array_sum(values, term), F.array_size(values))
 
 
-def each_step(horizon: Column | int) -> Column:
+def each_step(horizon: int) -> Column:
     """Generator: one row for each step ``h`` from 1 to ``horizon``."""
     return F.explode(F.sequence(F.lit(1), F.lit(horizon), F.lit(1))).alias("h")
 

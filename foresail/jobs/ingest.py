@@ -54,8 +54,8 @@ def merge_load(
     Loads may come in any order, and a load that was interrupted is simply merged again.
     """
     require(table_path=table_path, version_column=columns.version)
-    details = [name for name in load.columns if name not in (columns.item, columns.time, columns.target)]
-    points = to_points(load, columns, keep=details)
+    taken = {columns.item, columns.time, columns.target, *SERIES_KEY, "target"}
+    points = to_points(load, columns, keep=[name for name in load.columns if name not in taken])
     table = series_table(load.sparkSession, table_path, points.schema, partition_hours)
     table.merge(points, partial(latest, key=SERIES_KEY, version=[columns.version]))
     return table

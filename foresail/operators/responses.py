@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresail.defaults import DECILES
-from foresail.functions.arrays import computed_once, each_step
+from foresail.functions.arrays import computed_once
 from foresail.functions.numbers import denoise, is_finite
 from foresail.operators import baselines
 from foresail.operators.contexts import last_value_quantiles
@@ -19,6 +19,7 @@ from foresail.operators.scoring import Scorer, score_batches
 # which no row can hold, and one such request must not bring the whole job down.
 MAX_RESPONSE_STEPS = 2_000_000
 
+_PIECE_STEPS = 1 << 16
 _RESPONSE_PARTS = {"quantiles": "array<array<array<float>>>", "mean": "array<array<float>>"}
 _FLOAT32_MAX = float(np.finfo(np.float32).max)
 
@@ -85,11 +86,18 @@ def route_by_endpoint(parsed: DataFrame, endpoints: DataFrame) -> DataFrame:
         one_row_per_series(parsed.join(endpoints, "endpoint", "left"))
         .select("*", computed_once(values=F.col("context").cast("array<double>")))
         .select(*keys, "model_name", computed_once(usable_model=usable_model, **parameters), "horizon")
-        .select("*", each_step(F.col("horizon")))
+        .transform(_one_row_per_step)
         .select(*keys, "h", "model_name", forecast.alias("forecast"))
     )
 
 
+def _one_row_per_step(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the steps ``h`` up to its own horizon, which may be more than one array can hold."""
+    pieces = rows.selectExpr("*", f"explode(sequence(0, horizon - 1, {_PIECE_STEPS})) AS steps_before")
+    last = f"steps_before + least(horizon - steps_before, {_PIECE_STEPS})"
+    return pieces.selectExpr("*", f"explode(sequence(steps_before + 1, {last})) AS h").drop("steps_before")
+
+
 def _refuse_beyond(parsed: DataFrame, max_steps: int) -> DataFrame:
     too_large = F.col("n_series").cast("long") * F.col("horizon") > max_steps
     reason = F.when(too_large, "response_too_large").otherwise(F.col("reason"))

@@ -79,7 +79,7 @@ def test_tuning_improves_on_the_base_model(spark, small_dir, query):
     assert relative_rmse(rows, "tuned_forecast") < min(relative_rmse(rows, "base_forecast"), 0.9)
 
 
-def test_the_monthly_quantiles_are_calibrated(spark, small_dir):
+def test_the_monthly_quantiles_are_calibrated_without_seeing_the_holdout(spark, small_dir, tmp_path):
     result = to_pandas(shared_models.global_quantile_forecast(spark, small_dir))
     rows = with_last_value(result, ROUTE_HISTORY, 12, small_dir).sort_values("level_pct")
     assert rows.groupby(["item_id", "h"])["forecast"].is_monotonic_increasing.all()
@@ -87,6 +87,13 @@ def test_the_monthly_quantiles_are_calibrated(spark, small_dir):
     for level_pct, scored in rows.dropna().groupby("level_pct"):
         assert abs(100 * (scored["actual"] <= scored["forecast"]).mean() - level_pct) < 10
 
+    other_holdout = f"""WITH {ROUTE_HISTORY}
+        SELECT item_id AS route_id, ts AS row_no, if(t < total - 12, target, t) AS passengers FROM history"""
+    other_dir = write_table(tmp_path, "monthly_counts", other_holdout, small_dir)
+    again = to_pandas(shared_models.global_quantile_forecast(spark, other_dir))
+    forecasts = [rows.set_index(["route_id", "h", "level_pct"])[["forecast"]].sort_index() for rows in (result, again)]
+    assert_frame_equal(*forecasts, rtol=1e-12)
+
 
 def test_unseen_routes_are_forecast_well_and_do_not_affect_each_other(spark, small_dir, tmp_path):
     result = to_pandas(shared_models.zero_shot_forecast(spark, small_dir))

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from foresail.jobs.classification import export_matrix, train_classifier
@@ -11,6 +12,7 @@ from foresail.plans import classification
 from foresail.sources.tables import read_table
 from foresail.sources.versions import current_version
 from tests.builders import to_pandas
+from tests.comparison import run_sql
 
 FEATURES = ["feature1", "feature2"]
 
@@ -36,6 +38,14 @@ def test_the_area_under_the_curve_is_exact_and_high_on_unseen_rows(holdout_score
         assert pairwise_auc(rows) > 0.82
 
 
+def test_the_labels_of_test_rows_never_affect_a_probability(spark, small_dir, holdout_scores, tmp_path):
+    flipped = "SELECT * REPLACE (if(sample_id % 5 = 0, 1 - label, label) AS label) FROM labelled_samples ORDER BY 3"
+    pq.write_table(run_sql(flipped, small_dir), tmp_path / "labelled_samples.parquet")
+    again = to_pandas(classification.classifier_holdout_scores(spark, str(tmp_path))).set_index("sample_id")
+    for rows in holdout_scores.values():
+        np.testing.assert_allclose(again.loc[rows["sample_id"], "probability"], rows["probability"], rtol=1e-12)
+
+
 def test_losses_fall_from_the_base_rate_to_those_of_the_finished_model(spark, small_dir, holdout_scores):
     losses = to_pandas(classification.boosting_round_losses(spark, small_dir)).sort_values("round_no")
     for kind, rows in holdout_scores.items():

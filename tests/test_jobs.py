@@ -16,7 +16,7 @@ from foresail.plans import ingestion_sql
 from foresail.plans.inputs import TURBINE_COLUMNS
 from foresail.session import CHECKPOINT_SETTING, run_folder, shared_folder
 from foresail.sources.files import spark_path
-from foresail.sources.measurements import lines_of_contents, parse_lines, read_measurement_lines
+from foresail.sources.measurements import lines_of_contents, parse_lines, read_column_series, read_measurement_lines
 from foresail.sources.merged_table import MergedTable
 from foresail.sources.outputs import read_output, write_table
 from foresail.sources.tables import read_table
@@ -42,6 +42,19 @@ def test_uploads_store_the_bytes_unchanged_report_failures_and_can_be_repeated(s
         assert {file_id for file_id, row in manifest.items() if row.error} == {4, 5}
 
 
+def test_a_choice_without_a_listed_number_fetches_nothing(spark, tmp_path):
+    save_forecaster(spark, LinearForecaster.untrained(4), str(tmp_path / "my store" / "models" / "a b.tar.gz"))
+    store, local = str(tmp_path / "my store"), str(tmp_path / "local")
+    assert transfer.fetch_models(spark, store, "0, 2", local).isEmpty()
+    assert transfer.fetch_models(spark, store, "01", local).first().object_key == "models/a b.tar.gz"
+
+
+def test_a_csv_without_the_named_column_is_an_error(spark, tmp_path):
+    (tmp_path / "counts.csv").write_text("Month,Count\n2025-01,3\n")
+    with pytest.raises(Exception, match="No column Passengers"):
+        read_column_series(spark, str(tmp_path), "Passengers").collect()
+
+
 def test_jobs_name_every_missing_setting(spark):
     with pytest.raises(MissingSettingsError, match="destination"):
         transfer.upload_folder(spark, "somewhere", "")

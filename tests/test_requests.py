@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from foresail.models.linear import LinearForecaster
 from foresail.models.scorers import MeanRevertingScorer
 from foresail.operators.requests import parse_requests
-from foresail.operators.responses import answer
+from foresail.operators.responses import answer, route_by_endpoint
 from foresail.operators.scoring import score_contexts
 from foresail.plans import serving, serving_sql, streams
 from tests.builders import assert_within_rank_error
@@ -100,6 +100,13 @@ def test_served_responses_are_well_formed_and_the_same_from_batch_and_stream(spa
                 assert (forecasts_by_input.setdefault((values.tobytes(), horizon), band) == band).all()
 
 
+def test_a_very_long_horizon_is_routed_step_by_step(spark):
+    parsed = parse(spark, '{"series": [1, 2], "prediction_length": 131073}').selectExpr("*", "0 AS request_id")
+    endpoints = spark.sql("SELECT 'a' AS endpoint, 'drift' AS model_name, 1 AS season_length, 1D AS alpha")
+    rows = route_by_endpoint(parsed.selectExpr("*", "'a' AS endpoint"), endpoints).toArrow().sort_by("h")
+    assert rows["forecast"].to_pylist() == list(range(3, 131073 + 3))
+
+
 def test_mean_only_responses_read_back_to_the_last_values(spark, awkward_dir):
     valid, rows = valid_requests(awkward_dir), serving.json_responses(spark, awkward_dir).collect()
     assert sorted(row.request_id for row in rows) == sorted(valid)
