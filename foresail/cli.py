@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,13 @@ from foresail.streaming import series as series_streams
 
 Command = Callable[[SparkSession, Namespace], None]
 
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError(f"{text!r} is not a whole number above 0")
+    return int(text)
+
+
 _REQUEST_SCHEMA = SCHEMAS["forecast_requests"]
 _PATHS = {
     "data": "the input: a local path, or s3://bucket/key",
@@ -47,7 +54,7 @@ _OPTIONS = {
     "version": {"help": "the column whose highest value wins among rows of one item and time"},
     "schema": {"default": SCHEMAS["turbine_readings"], "help": "the columns of the streamed Parquet files"},
     "column": {"default": TARGET_COLUMN, "help": "the CSV column to forecast"},
-    "horizon": {"type": int, "default": TRAINING_HORIZON, "help": "steps to forecast"},
+    "horizon": {"type": _positive, "default": TRAINING_HORIZON, "help": "steps to forecast"},
     "levels": {"type": float, "nargs": "+", "default": DECILES, "help": "quantile levels"},
     "kind": {"choices": list(FORECASTERS), "default": "linear", "help": "the kind of forecaster"},
     "kinds": {"choices": list(FORECASTERS), "nargs": "+", "default": ["linear"], "help": "forecasters to try"},
@@ -55,11 +62,11 @@ _OPTIONS = {
     "refit": {"action": "store_true", "help": "train the best model again on all values"},
     "using": {"metavar": "MODEL", "help": "a saved forecaster; without one, a model is learnt from the data"},
     "format": {"choices": ["table", "files", "lines"], "default": "files", "help": "how the requests are kept"},
-    "partition_hours": {"type": int, "default": ingest.PARTITION_HOURS, "help": "hours in a partition of the table"},
+    "partition_hours": {"type": _positive, "default": ingest.PARTITION_HOURS, "help": "hours per partition"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop when caught up"},
     "repeats_within": {"help": "forget request ids after this long, such as '7 days'; later requests are dropped"},
     "features": {"nargs": "+", "required": True, "help": "the feature columns beside 'label'"},
-    "trees": {"type": int, "default": BOOSTING_ROUNDS, "help": "the number of boosted trees"},
+    "trees": {"type": _positive, "default": BOOSTING_ROUNDS, "help": "the number of boosted trees"},
     "rows": {"type": int, "default": 20, "help": "the number of rows to print"},
     "choice": {"required": True, "help": "numbers from the listing, such as '2, 5'"},
 }

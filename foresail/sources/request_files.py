@@ -15,6 +15,7 @@ def read_request_files(spark: SparkSession, path: str, streaming: bool = False)
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """``request_id`` and ``body`` of files that hold one request per line. Blank lines are skipped."""
-    lines = line_blocks(scan_text(spark.read, resolve(spark, path))).scan().where(F.col("text").rlike(r"\S"))
+    scanned = scan_text(spark.read, resolve(spark, path)).drop("modified_ms")
+    lines = line_blocks(scanned).scan().where(F.col("text").rlike(r"\S"))
     request_id = F.concat_ws("#", "file_path", F.col("position") + 1)
     return lines.select(request_id.alias("request_id"), F.col("text").alias("body"))

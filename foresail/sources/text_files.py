@@ -29,4 +29,4 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, whole_files
 def line_blocks(lines: DataFrame) -> Blocks:
     """The splits of every file as its blocks. The lines must still be in the order in which they were scanned."""
     in_scan_order = lines.withColumn("scan_order", F.monotonically_increasing_id())
-    return Blocks(in_scan_order, "file_path", "scan_order", F.col("split_start"))
+    return Blocks(in_scan_order.withColumnRenamed("split_start", "block"), "file_path", "scan_order", F.col("block"))

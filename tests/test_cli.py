@@ -112,6 +112,7 @@ def test_commands_over_tables_store_their_result(run, read, awkward_dir, command
     ("command", "message"),
     [
         ("train --data @", "--base-model, --output"),
+        ("new-model --output @/model --horizon 0", "not a whole number above 0"),
         ("upload --data @ --output=", "not set: output"),
         ("train --base-model @/none --data @ --output @/model", "No model at"),
     ],

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from foresail.plans import backtests, forecasts, preparation, serving, shared_models, spreads
+from foresail.sources.measurements import read_measurement_lines
+from foresail.sources.request_files import read_request_lines
 
 
 @pytest.fixture
@@ -48,6 +50,12 @@ def test_readings_are_scanned_once_parsed_once_and_never_broadcast(executed_plan
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("read", [read_measurement_lines, read_request_lines])
+def test_text_files_are_read_once_to_number_their_lines(executed_plans, tmp_path, read):
+    (tmp_path / "lines.csv").write_text("a\nb\n")
+    assert executed_plans(lambda spark, _: read(spark, str(tmp_path))).count("FileScan") == 1
+
+
 def test_windows_over_rows_never_span_a_whole_series(executed_plans):
     plan = executed_plans(preparation.interpolate_gaps)
     partitions = re.findall(r"windowspecdefinition\(([^()]*), ts#\d+ (?:ASC|DESC)", plan)
