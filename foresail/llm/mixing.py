@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Hashable, Mapping
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -202,7 +203,7 @@ def _round_block(block: pa.Table) -> pa.Table:
 
     order = np.lexsort((sizes, draws)).tolist()
     room, left_out = fill(order)
-    room, left_out = min((room, left_out), fill(list(dict.fromkeys(left_out[:1] + order))))
+    room, left_out = min((room, left_out), fill(list(dict.fromkeys(left_out[:1] + order))), key=itemgetter(0))
     rounded_up = (sizes > 0) | (draws < fractions)
     rounded_up[left_out] = False
     for row in left_out[:1]:
