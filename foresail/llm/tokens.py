@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,12 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from foresail.llm.text import ranges
+from foresail.operators.arrow import group_into_lists, list_lengths, to_arrays
 
-_WORDS_AT_ONCE = 512
-_PROBE = " It's  a\ttest,\n\nof 12 spaces \r\nÉt\vfin\f. "
-# A control character, put between words that are encoded together.
-_DIVIDER = "\x01"
+_ID_LISTS = pa.list_(pa.uint32())
+# A plain word is a run of these letters, which these marks may follow.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")*#$%&'
+_PROBES = [f" It's  a\ttest,\n\nof 12 spaces \r\nÉt\vfin\f. {_LETTERS}{_MARKS} ", *(f"As{mark}" for mark in _MARKS)]
 
 
 @dataclass(frozen=True)
@@ -33,36 +35,48 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text without added special tokens, and then the end id.
 
-        If the tokenizer drops white space and treats every word alone, each distinct word is encoded only once.
+        Many tokenizers drop white space and treat every word alone. If probes show that this one does, each distinct
+        word is encoded only once, which is several times faster.
         """
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        end = np.array([self.end_id], np.uint32)
-        if _ids(tokenizer, _PROBE) != [token for word in _PROBE.split() for token in _ids(tokenizer, word)]:
-            return [np.array(_ids(tokenizer, text.as_py()) + [self.end_id], np.uint32) for text in texts]
-
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        starts = range(0, len(words.dictionary), _WORDS_AT_ONCE)
-        parts = [_word_ids(tokenizer, words.dictionary[start : start + _WORDS_AT_ONCE].to_pylist()) for start in starts]
-        ids, lengths = map(np.concatenate, zip(*parts))
-        firsts = np.cumsum(lengths) - lengths
-        by_text = np.split(words.indices.to_numpy(), split.offsets.to_numpy()[1:-1])
-        return [np.concatenate([ids[ranges(firsts[numbers], lengths[numbers])], end]) for numbers in by_text]
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words and how many each has: from one call if the divider tells them apart, else one by one."""
-    divider = _ids(tokenizer, _DIVIDER)
-    if len(divider) == 1:
-        ids = np.array(_ids(tokenizer, f" {_DIVIDER} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(ids == divider[0])
-        if len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-    each = [np.array(_ids(tokenizer, word), np.uint32) for word in words]
-    return np.concatenate(each), np.array([len(ids) for ids in each])
+        probes = pa.array(_PROBES + [added.content for added in tokenizer.get_added_tokens_decoder().values()])
+        by_word = tokenizer.pre_tokenizer and _word_by_word(tokenizer, probes).equals(_one_by_one(tokenizer, probes))
+        ids = (_word_by_word if by_word else _one_by_one)(tokenizer, texts)
+        return [np.append(own, np.uint32(self.end_id)) for own in to_arrays(ids)]
+
+
+def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
+    return pa.array((encoding.ids for encoding in encodings), _ID_LISTS)
+
+
+def _word_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    endings = pc.utf8_ltrim(words.dictionary, _LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(endings, _MARKS), "")
+    runs = _spelt(tokenizer, pc.if_else(is_plain, pc.ascii_rtrim(words.dictionary, _MARKS), "")).dictionary_encode()
+    rests = pc.if_else(is_plain, endings, words.dictionary).dictionary_encode()
+
+    # A run of letters needs no splitting, so it goes straight to the tokenizer's model.
+    split_run, distinct_runs = tokenizer.model.tokenize, runs.dictionary.to_numpy(zero_copy_only=False)
+    run_ids = pa.array(([token.id for token in split_run(run)] for run in distinct_runs), _ID_LISTS)
+    halves = np.column_stack([runs.indices, rests.indices.to_numpy() + len(run_ids)]).ravel()
+    word_ids = pa.concat_arrays([run_ids, _one_by_one(tokenizer, rests.dictionary)]).take(halves)
+    return _joined(_joined(word_ids, np.full(len(words.dictionary), 2)).take(words.indices), list_lengths(split))
+
+
+def _spelt(tokenizer: Tokenizer, runs: pa.Array) -> pa.Array:
+    """Runs of letters as the tokenizer's model expects them, such as in lower case and byte by byte."""
+    normal = map(tokenizer.normalizer.normalize_str, _LETTERS) if tokenizer.normalizer else _LETTERS
+    spellings = ("".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter)) for letter in normal)
+    table = str.maketrans(dict(zip(_LETTERS, spellings)))
+    lines = pc.binary_join(group_into_lists(runs, [len(runs)]), "\n")[0].as_py()
+    return pc.split_pattern(pa.array([lines.translate(table)]), "\n").flatten()
+
+
+def _joined(lists: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Join consecutive lists, as many at a time as ``counts`` says."""
+    return group_into_lists(lists.flatten(), np.diff(lists.offsets.to_numpy()[np.cumsum(counts)], prepend=0))
