@@ -26,6 +26,8 @@ WINDOW = 4_096
 _ID_BYTES = 4
 # A row weighs this much besides its text, which bounds the number of rows in a shard.
 _ROW_BYTES = 512
+# Shards are dealt to tasks in turn, so beyond this many tasks each packs several, one after the other.
+_MAX_TASKS = 100_000
 _N_BUCKETS = 1 << TERM_BITS
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -60,7 +62,8 @@ def pack_documents(
     topic = per_text(topic_range, "text", "struct<low: bigint, high: bigint>")
     position = topic["low"] + uniform("doc_id", "text") * (topic["high"] - topic["low"])
     total_bytes = max(int(topic_bounds[-1]), 1)
-    sharded = rows.withColumn("shard", F.floor(position / total_bytes * (total_bytes // shard_bytes + 1)))
+    n_shards = total_bytes // shard_bytes + 1
+    sharded = rows.withColumn("shard", (position / total_bytes * n_shards).cast("int"))
     index = partial(InvertedIndex, idf=idf, mean_terms=max(n_terms, 1) / max(n_documents, 1))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -74,7 +77,7 @@ def pack_documents(
         return _pieces(shard.take(row_order), [ids[text] for text in order], window)
 
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
-    return sharded.groupBy("shard").applyInArrow(pack_shard, schema)
+    return sharded.repartitionById(min(n_shards, _MAX_TASKS), "shard").groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def to_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
