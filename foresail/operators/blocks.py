@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from foresail.functions.clock import period_number
-from foresail.functions.numbers import quotient
 from foresail.session import checkpoint
 
 # A series with one point per second has 604,800 points in a week, and the calendar has about as many weeks
-# up to the year 9999, so both a block and the list of a series' blocks are bounded. The same holds for
-# 32-bit positions in blocks of 2^14.
+# up to the year 9999, so both a block and the list of a series' blocks are bounded.
 BLOCK_DAYS = 7
-BLOCK_POSITIONS = 1 << 14
+# Whole numbers share a block if they differ only in their last 14 bits, or agree in their leading 13. Row numbers thus
+# form blocks of 16,384, and times since 1970 blocks of about three days, be they seconds or nanoseconds.
+_LEAST_BLOCK_BITS = 14
+_LEADING_BITS = 13
 
 _GREATEST_HASH = 2**31 - 1
 
@@ -53,18 +54,25 @@ class Blocks:
     @classmethod
     def of_series(cls, series: DataFrame) -> Blocks:
         """The blocks of a keyed series, whose ``ts`` is either a timestamp or a whole-number position."""
-        ts = F.col("ts")
-        numbered = isinstance(series.schema["ts"].dataType, IntegralType)
-        block = quotient(ts, BLOCK_POSITIONS) if numbered else period_number(ts, BLOCK_DAYS)
-        return cls(series, "item_id", "ts", block)
+        if not isinstance(series.schema["ts"].dataType, IntegralType):
+            return cls(series, "item_id", "ts", period_number(F.col("ts"), BLOCK_DAYS))
+        bits = f"greatest(length(bin(if(ts < 0, ~ts, ts))) - {_LEADING_BITS}, {_LEAST_BLOCK_BITS})"
+        return cls(series, "item_id", "ts", F.expr(f"ts & shiftleft(-1L, {bits})"))
 
     def scan(
-        self, within: Sequence[str] = (), summary: Sequence[str | Column] = (), across: Sequence[str] = ()
+        self,
+        within: Sequence[str] = (),
+        summary: Sequence[str | Column] = (),
+        across: Sequence[str] = (),
+        last: int | None = None,
     ) -> DataFrame:
         """The rows with the given columns, ``position`` and ``age``: how many rows precede and follow in the group.
 
-        All three hold named SQL expressions: ``within`` windows over the rows, ``summary`` the aggregates that
-        describe a block, and ``across`` windows over those aggregates.
+        Three arguments hold named SQL expressions: ``within`` windows over the rows, ``summary`` the aggregates that
+        describe a block, and ``across`` windows over those aggregates. With ``last``, only that many rows at the end
+        of each group are returned, and older blocks are dropped before they are sorted.
+
+        The rows stay partitioned by group and ``block``, and ``block_age`` is the age of their block's last row.
         """
         # The condition always holds but uses every column, so that Catalyst prunes none of them from the summary's
         # side of the join. Both sides then read the same shuffle, and the input is computed once.
@@ -76,23 +84,30 @@ class Blocks:
             *self._keys,
             f"coalesce(sum(block_size) OVER {self.earlier}, 0) AS rows_earlier",
             f"sum(block_size) OVER {self.all} AS group_size",
+            "block_size",
             *across,
-        )
-        # The rows are already partitioned and sorted by the keys, so a merge join moves only the summaries.
-        return (
-            self._rows.selectExpr("*", f"row_number() OVER {self.in_order} AS block_row", *within)
-            .join(inherited.hint("merge"), self._keys)
-            .selectExpr("*", "rows_earlier + block_row - 1 AS position", "group_size - rows_earlier - block_row AS age")
-            .drop("block", "block_row", "rows_earlier", "group_size")
-        )
+        ).withColumn("block_age", F.expr("group_size - rows_earlier - block_size"))
+        # The rows are already partitioned by the keys, so either join moves only the summaries.
+        windows = "*", f"row_number() OVER {self.in_order} AS block_row", *within
+        if last is None:
+            rows = self._rows.selectExpr(*windows).join(inherited.hint("merge"), self._keys)
+        else:
+            recent = inherited.where(F.col("block_age") < last).hint("shuffle_hash")
+            rows = self._rows.join(recent, self._keys).selectExpr(*windows)
+        places = "rows_earlier + block_row - 1 AS position", "group_size - rows_earlier - block_row AS age"
+        rows = rows.selectExpr("*", *places).drop("block_row", "block_size", "rows_earlier", "group_size")
+        return rows if last is None else rows.where(F.col("age") < last)
 
+    @classmethod
+    def by_range(cls, rows: DataFrame, group: str, order: str) -> Blocks:
+        """Blocks for a key that has no natural ones, such as a text: the ranges that Spark picks by sampling.
 
-def number_rows(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by a key that has no natural blocks, such as a text.
+        They are checkpointed, because a task that is run again must see the same ranges.
+        """
+        ranged = checkpoint(rows.repartitionByRange(group, order).withColumn("block", F.spark_partition_id()))
+        return cls(ranged, group, order, F.col("block"))
 
-    The blocks are the ranges that Spark picks by sampling. They are checkpointed, because a task that is
-    run again must see the same ranges.
-    """
-    ranged = checkpoint(rows.repartitionByRange(group, order).withColumn("block", F.spark_partition_id()))
-    numbered = Blocks(ranged, group, order, F.col("block")).scan()
-    return numbered.select(*rows.columns, (F.col("position") + 1).alias(name))
+
+def number_rows(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 by any key."""
+    return Blocks.by_range(rows, group, order).scan().select(*rows.columns, (F.col("position") + 1).alias(name))

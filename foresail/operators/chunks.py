@@ -21,7 +21,7 @@ def pack(history: DataFrame, overlap: int = 0, size: int = CHUNK_SIZE) -> DataFr
     The first ``n_borrowed`` values, up to ``overlap``, belong to older chunks.
     """
     packed = (
-        _copy_to_chunks(history, overlap, 0, size)
+        copy_to_chunks(history, overlap, 0, size)
         .groupBy("item_id", "chunk")
         .agg(
             ordered_list(F.col("y"), -F.col("age")).alias("values"),
@@ -42,7 +42,7 @@ def neighbourhoods(rows: DataFrame, value: str, before: int, after: int, size: i
     point = F.struct("age", "ts", F.col(value).alias("value"))
     padded = F.concat(F.array_repeat(nothing, before), "points.value", F.array_repeat(nothing, after))
     return (
-        _copy_to_chunks(rows, before, after, size)
+        copy_to_chunks(rows, before, after, size)
         .groupBy("item_id", "chunk")
         .agg(F.sort_array(F.collect_list(point), asc=False).alias("points"))
         .select("item_id", "chunk", "points", padded.alias("values"))
@@ -53,7 +53,8 @@ def neighbourhoods(rows: DataFrame, value: str, before: int, after: int, size: i
     )
 
 
-def _copy_to_chunks(rows: DataFrame, before: int, after: int, size: int) -> DataFrame:
+def copy_to_chunks(rows: DataFrame, before: int, after: int, size: int) -> DataFrame:
+    """Each row with its ``chunk``, and again for every chunk whose rows look this far back or ahead to it."""
     return rows.selectExpr(
         "*", f"explode(sequence(greatest(age - {before}, 0) DIV {size}, (age + {after}) DIV {size})) AS chunk"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from foresail.operators.blocks import Blocks
 
 
-def with_known_neighbours(series: DataFrame, *names: str) -> DataFrame:
-    """Add ``age``, the number of later rows, and the named facts about the nearest known values.
+def with_known_neighbours(series: DataFrame, *names: str, last: int | None = None) -> DataFrame:
+    """Add the named facts about the nearest known values. ``age``, the blocks and ``last`` are as in ``Blocks.scan``.
 
     ``before`` and ``before_ts`` are the value and time at or before a row, ``after`` and ``after_ts`` those at or
     after it. A row takes them from its own block if it can, and else from the nearest block that has any.
@@ -25,7 +25,7 @@ def with_known_neighbours(series: DataFrame, *names: str) -> DataFrame:
         summary.append(f"{at_edge}({fact}, {known_ts}) AS edge_{name}")
         across.append(f"last(edge_{name}) IGNORE NULLS OVER {other_blocks} AS far_{name}")
     nearest = [f"coalesce(near_{name}, far_{name}) AS {name}" for name in names]
-    return blocks.scan(within, summary, across).selectExpr(*series.columns, *nearest, "age")
+    return blocks.scan(within, summary, across, last).selectExpr(*series.columns, *nearest, "age", "block", "block_age")
 
 
 def fill_forward(series: DataFrame) -> DataFrame:

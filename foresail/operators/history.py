@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresail.functions.arrays import ordered_list
-from foresail.functions.numbers import quotient
 from foresail.operators.gaps import with_known_neighbours
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -19,7 +18,12 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 def to_history(series: DataFrame) -> DataFrame:
     """``item_id``, ``ts``, ``age``, ``y`` and ``target`` of every series that has a known value."""
-    filled = with_known_neighbours(series.select("item_id", "ts", "target"), "before")
+    return history_in_blocks(series).drop("block", "block_age")
+
+
+def history_in_blocks(series: DataFrame, last: int | None = None) -> DataFrame:
+    """The history, or its ``last`` rows, with ``block`` and ``block_age``. Grouping by item and block is then free."""
+    filled = with_known_neighbours(series.select("item_id", "ts", "target"), "before", last=last)
     return filled.withColumnRenamed("before", "y").dropna(subset="y")
 
 
@@ -30,7 +34,7 @@ def recent_history(series: DataFrame, length: int) -> DataFrame:
     Spark applies such a limit in every task before the shuffle, but only up to a threshold.
     """
     if length > int(series.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        return to_history(series).where(F.col("age") < length)
+        return history_in_blocks(series, length).drop("block", "block_age")
     of_its_kind = Window.partitionBy("item_id", F.isnull("target")).orderBy(F.desc("ts"))
     candidates = series.withColumn("rank", F.row_number().over(of_its_kind)).where(F.col("rank") <= length)
     in_order = Window.partitionBy("item_id").orderBy("ts")
@@ -56,14 +60,15 @@ def held_out_steps(holdout: int) -> Column:
     return F.expr(f"sort_array(collect_list(if(age < {holdout}, {step}, NULL))) AS held_out")
 
 
-def split_holdout(history: DataFrame, holdout: int) -> DataFrame:
-    """Mark rows as ``train`` or as ``holdout`` step ``h``. A series keeps at least one row for training."""
-    age = F.col("age")
-    # The newest holdout + 1 rows share a window, which is full exactly if the series is long enough.
-    neighbours = Window.partitionBy("item_id", quotient(age, holdout + 1))
-    h = F.when((age < holdout) & (F.max(age).over(neighbours) == holdout), (holdout - age).cast("int"))
-    kind = F.when(F.col("h").isNull(), "train").otherwise("holdout")
-    return history.withColumn("h", h).select("item_id", "ts", "target", kind.alias("kind"), "h")
+def split_holdout(series: DataFrame, holdout: int) -> DataFrame:
+    """Mark the rows of the history as ``train`` or as ``holdout`` step ``h``. At least one row is left for training."""
+    age, columns = F.col("age"), ("item_id", "ts", "target")
+    # Only the newest holdout + 1 rows meet in a window, which is full exactly if the series is long enough.
+    is_long_enough = F.max(age).over(Window.partitionBy("item_id")) == holdout
+    h = F.when((age < holdout) & is_long_enough, (holdout - age).cast("int"))
+    newest = history_in_blocks(series, holdout + 1).select(*columns, h.alias("h"))
+    rows = to_history(series).where(age > holdout).select(*columns).unionByName(newest, allowMissingColumns=True)
+    return rows.select(*columns, F.when(F.isnull("h"), "train").otherwise("holdout").alias("kind"), "h")
 
 
 def to_contexts(history: DataFrame, length: int, holdout: int = 0) -> DataFrame:

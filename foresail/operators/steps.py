@@ -28,7 +28,7 @@ def with_age(series: DataFrame) -> DataFrame:
 def tail(series: DataFrame, length: int) -> DataFrame:
     """The last ``length`` rows of every series, numbered from 0 in ``pos``, oldest first."""
     pos = F.least(F.col("position"), length - 1 - F.col("age"))
-    recent = Blocks.of_series(series).scan().where(F.col("age") < length)
+    recent = Blocks.of_series(series).scan(last=length)
     return recent.select("item_id", pos.cast("int").alias("pos"), "ts", "target")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foresail.defaults import DECILES
 from foresail.operators import evaluation, gaps, grid, smoothing, steps, windows
-from foresail.operators.blocks import number_rows
+from foresail.operators.blocks import Blocks, number_rows
 from foresail.operators.history import recent_history, to_history
 from foresail.operators.quantiles import change_quantiles
 from foresail.operators.requests import request_bodies
@@ -46,6 +46,22 @@ def test_lags_and_leads_reach_across_several_chunks(history):
             assert_array_equal(leads[item][f"lead_{k}"], pd.Series(values).shift(-k))
 
 
+def test_lags_and_smoothing_reach_across_blocks_of_a_few_rows(spark, history):
+    series = make_series(spark, ITEMS, spacing=5_000)
+    lags = windows.series_lags(series, 20).withColumn("ts", F.expr("ts DIV 5000"))
+    assert_same_rows(lags.toArrow(), windows.lags(history, 20).toArrow())
+    fits = smoothing.smooth_series(series, 0.3), smoothing.fit_smoothing(history, [0.3])
+    assert_same_rows(*(fit.drop("origin_ts").toArrow() for fit in fits))
+
+
+@pytest.mark.parametrize("per_second", [1, 10**3, -(10**6), 10**9])
+def test_times_since_1970_form_blocks_of_many_rows(spark, per_second):
+    series = spark.range(100_000).selectExpr("'a' AS item_id", f"(1700000000 + id * 60) * {per_second} AS ts", "id")
+    scanned = Blocks.of_series(series).scan()
+    assert 15 < scanned.select("block").distinct().count() < 30
+    assert scanned.where(F.col("id") != F.col("position" if per_second > 0 else "age")).isEmpty()
+
+
 def test_scaled_windows_can_be_undone(history):
     found = by_item(windows.scaled_windows(history, 10, 3, CHUNK), "ts")
     assert set(found) == {"long", "two chunks exactly", "ties"}

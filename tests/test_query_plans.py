@@ -50,6 +50,24 @@ def test_readings_are_scanned_once_parsed_once_and_never_broadcast(executed_plan
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [preparation.lag_features, preparation.holdout_split, preparation.context_tail, forecasts.ses_forecast]
+)
+def test_readings_are_shuffled_only_twice(spark, small_dir, query):
+    def shuffled_bytes(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("dataSize").value()
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            yield from shuffled_bytes(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
+        for place in range(node.children().size()):
+            yield from shuffled_bytes(node.children().apply(place))
+
+    result = query(spark, small_dir)
+    result.toArrow()
+    sizes = list(shuffled_bytes(result._jdf.queryExecution().executedPlan()))
+    assert sum(size > max(sizes) / 10 for size in sizes) == 2
+
+
 @pytest.mark.parametrize("read", [read_measurement_lines, read_request_lines])
 def test_text_files_are_read_once_to_number_their_lines(executed_plans, tmp_path, read):
     (tmp_path / "lines.csv").write_text("a\nb\n")
