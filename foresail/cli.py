@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foresail.defaults import BAND_LEVELS, DECILES, MONTHLY_HORIZON, TARGET_COLUMN, TIME_LIMIT_S, TRAINING_HORIZON
 from foresail.jobs import classification, ingest, serving, training, transfer
+from foresail.jobs.dated_training import train_dated_forecaster
+from foresail.jobs.joint_training import train_joint_forecaster
 from foresail.jobs.outlook import history_and_forecast
-from foresail.jobs.settings import MissingSettingsError, require
+from foresail.jobs.settings import SettingsError, require
 from foresail.models.classifier import BOOSTING_ROUNDS
 from foresail.models.exported import ExportedForecaster
 from foresail.models.store import FORECASTERS, IncompleteModelError, load_forecaster, save_forecaster
+from foresail.models.transformer import TransformerForecaster
 from foresail.operators.catalog import list_archives
 from foresail.operators.history import recent_history, to_history
 from foresail.operators.series import SeriesColumns, to_series
 from foresail.session import build_session
 from foresail.sources.files import read_bytes, spark_path
-from foresail.sources.measurements import lines_of_scan, read_column_series, read_measurement_lines
+from foresail.sources.measurements import read_column_series, read_measurement_lines
 from foresail.sources.objects import read_objects
 from foresail.sources.outputs import read_output, write_table
 from foresail.sources.request_files import read_request_files, read_request_lines
-from foresail.sources.tables import SCHEMAS
-from foresail.sources.text_files import scan_text
+from foresail.sources.tables import SCHEMAS, stream_parquet
 from foresail.streaming import requests as request_streams
 from foresail.streaming import series as series_streams
 
@@ -43,7 +45,7 @@ _REQUEST_SCHEMA = SCHEMAS["forecast_requests"]
 _PATHS = {
     "data": "the input: a local path, or s3://bucket/key",
     "output": "where the result is stored",
-    "model": "a saved forecaster: a folder or a .tar.gz archive",
+    "model": "a saved model: a folder or, for a forecaster, also a .tar.gz archive",
     "base_model": "the saved forecaster that training continues from",
     "store": "the root of the model store",
 }
@@ -64,8 +66,10 @@ _OPTIONS = {
     "format": {"choices": ["table", "files", "lines"], "default": "files", "help": "how the requests are kept"},
     "partition_hours": {"type": _positive, "default": ingest.PARTITION_HOURS, "help": "hours per partition"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop when caught up"},
-    "repeats_within": {"help": "forget request ids after this long, such as '7 days'; later requests are dropped"},
-    "features": {"nargs": "+", "required": True, "help": "the feature columns beside 'label'"},
+    "buckets": {"type": _positive, "default": series_streams.ITEM_BUCKETS, "help": "partitions to spread items over"},
+    "fits": {"type": _positive, "default": 1, "help": "how often to fit, each time continuing from the last"},
+    "measures": {"nargs": "+", "required": True, "help": "the columns to forecast together"},
+    "features": {"nargs": "+", "required": True, "help": "the names of the features, in the order of a CSV's fields"},
     "trees": {"type": _positive, "default": BOOSTING_ROUNDS, "help": "the number of boosted trees"},
     "rows": {"type": int, "default": 20, "help": "the number of rows to print"},
     "choice": {"required": True, "help": "numbers from the listing, such as '2, 5'"},
@@ -97,7 +101,7 @@ def _series(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(spark_path(args.data))
+    return stream_parquet(spark, args.data, schema)
 
 
 def _print_training(result: training.TrainingResult, args: Namespace) -> None:
@@ -143,8 +147,12 @@ def new_model(spark: SparkSession, args: Namespace) -> None:
 
 @_command("data", "output")
 def import_model(spark: SparkSession, args: Namespace) -> None:
-    """Save a network that was trained elsewhere and exported to an ONNX file as a forecaster."""
-    save_forecaster(spark, ExportedForecaster.from_graph(read_bytes(spark, args.data)), args.output)
+    """Save a pretrained network as a forecaster: a .onnx file, or a Parquet table of a transformer's matrices."""
+    if args.data.endswith(".onnx"):
+        model = ExportedForecaster.from_graph(read_bytes(spark, args.data))
+    else:
+        model = TransformerForecaster.from_table(_table(spark, args))
+    save_forecaster(spark, model, args.output)
 
 
 @_command("base_model", "data", "output", "column", "horizon", "time_limit", "refit")
@@ -162,10 +170,27 @@ def train_fleet(spark: SparkSession, args: Namespace) -> None:
     _print_training(training.train_forecaster(_series(spark, args), args.output, options, starts), args)
 
 
-@_command("base_model", "data", "output", *_SERIES_OPTIONS, "time_limit")
+@_command("data", "output", *_SERIES_OPTIONS, "horizon", "levels", "time_limit", "refit")
+def train_dated(spark: SparkSession, args: Namespace) -> None:
+    """Train on every series' own complete time grid, and store forecasts with their timestamps."""
+    options = training.TrainingOptions(args.target, args.horizon, args.time_limit, args.refit, args.levels)
+    forecasts = train_dated_forecaster(_series(spark, args), args.output, options)
+    write_table(forecasts, spark_path(args.output, "forecasts"))
+
+
+@_command("data", "output", "item", "time", "version", "measures", "horizon")
+def train_joint(spark: SparkSession, args: Namespace) -> None:
+    """Train one forecaster for several measures, and store its forecasts of every item's latest rows."""
+    columns = SeriesColumns(args.item, args.time, args.measures[0], args.version)
+    model = spark_path(args.output, "model")
+    forecasts = train_joint_forecaster(_table(spark, args), columns, args.measures, model, args.horizon)
+    write_table(forecasts, spark_path(args.output, "forecasts"))
+
+
+@_command("base_model", "data", "output", *_SERIES_OPTIONS, "time_limit", "fits")
 def fine_tune(spark: SparkSession, args: Namespace) -> None:
     """Train a base model further on all values of a Parquet table, and save the result apart from it."""
-    training.fine_tune(to_history(_series(spark, args)), args.base_model, args.output, args.time_limit)
+    training.fine_tune(to_history(_series(spark, args)), args.base_model, args.output, args.time_limit, args.fits)
 
 
 @_command("model", "data", "output", *_SERIES_OPTIONS, "horizon", "levels")
@@ -201,11 +226,23 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 @_command("data", "output", "features", "trees")
 def classify(spark: SparkSession, args: Namespace) -> None:
     """Train the boosted classifier on a Parquet table of labelled rows, and score all of them."""
-    scored, model_path = classification.train_classifier(_table(spark, args), args.features, args.output, args.trees)
-    write_table(scored, spark_path(args.output, "scores"))
+    _, model_path = classification.train_classifier(_table(spark, args), args.features, args.output, args.trees)
     print(json.dumps({"model": model_path}))
 
 
+@_command("data", "output", "features", "trees")
+def train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Train the boosted classifier on existing CSV files that have the label first and no header."""
+    trained = classification.train_on_matrix(spark, args.data, args.features, args.output, args.trees)
+    print(json.dumps(trained._asdict()))
+
+
+@_command("model", "data", "output")
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score a Parquet table of new rows with a saved classifier."""
+    classification.score_samples(_table(spark, args), args.model, args.output)
+
+
 @_command("store")
 def list_models(spark: SparkSession, args: Namespace) -> None:
     """Print the numbered model archives of a store."""
@@ -227,9 +264,8 @@ def publish_model(spark: SparkSession, args: Namespace) -> None:
 
 @_command("data", "output", "interval", "partition_hours")
 def stream_files(spark: SparkSession, args: Namespace) -> None:
-    """Keep a series table current as measurement CSV files arrive in a folder."""
-    lines = scan_text(spark.readStream, args.data)
-    series_streams.ingest_files(lines, args.output, args.interval, lines_of_scan, args.partition_hours).wait()
+    """Keep a series table current as measurement CSV files arrive in a folder or are exported again."""
+    series_streams.ingest_folder(spark, args.data, args.output, args.interval, args.partition_hours).wait()
 
 
 @_command("data", "output", "schema", *_SERIES_OPTIONS, "interval", "partition_hours")
@@ -239,25 +275,25 @@ def stream_hourly(spark: SparkSession, args: Namespace) -> None:
     series_streams.hourly_series(readings, _columns(args), args.output, args.interval, args.partition_hours).wait()
 
 
-@_command("data", "output", "schema", *_SERIES_OPTIONS, "interval")
+@_command("data", "output", "schema", *_SERIES_OPTIONS, "interval", "buckets")
 def stream_forecasts(spark: SparkSession, args: Namespace) -> None:
     """Keep a short forecast of every item current as Parquet files of readings arrive."""
     readings = _stream(spark, args, args.schema)
-    series_streams.latest_forecasts(readings, _columns(args), args.output, args.interval).wait()
+    series_streams.latest_forecasts(readings, _columns(args), args.output, args.interval, args.buckets).wait()
 
 
-@_command("model", "data", "output", "interval", "repeats_within")
+@_command("model", "data", "output", "interval")
 def stream_serve(spark: SparkSession, args: Namespace) -> None:
     """Answer requests as Parquet files of them arrive."""
     requests = _stream(spark, args, _REQUEST_SCHEMA)
-    request_streams.serve_stream(requests, args.model, args.output, args.interval, args.repeats_within).wait()
+    request_streams.serve_stream(requests, args.model, args.output, args.interval).wait()
 
 
-@_command("data", "output", "interval", "repeats_within")
+@_command("data", "output", "interval")
 def stream_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep the load per endpoint and hour current as Parquet files of requests arrive."""
     requests = _stream(spark, args, _REQUEST_SCHEMA)
-    request_streams.request_metrics(requests, args.output, args.interval, args.repeats_within).wait()
+    request_streams.request_metrics(requests, args.output, args.interval).wait()
 
 
 @_command("data", "rows")
@@ -289,5 +325,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         require(**{name: value for name, value in vars(args).items() if name in _PATHS})
         args.run(SparkSession.getActiveSession() or build_session(f"foresail {args.run.__name__}"), args)
-    except (MissingSettingsError, IncompleteModelError, FileNotFoundError) as error:
+    except (SettingsError, IncompleteModelError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

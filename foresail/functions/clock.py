@@ -38,14 +38,14 @@ def add_seconds(ts: Column, seconds: Column) -> Column:
     return ts + F.expr("INTERVAL '1' SECOND") * seconds
 
 
-def slot_number(ts: Column, step_s: int) -> Column:
+def slot_number(ts: Column, step_s: int | Column) -> Column:
     """The number of the slot of ``step_s`` seconds, counted from 1970, that holds ``ts``."""
     return F.floor(to_seconds(ts) / step_s)
 
 
-def slot_start(slot: Column, step_s: int) -> Column:
+def slot_start(slot: Column, step_s: int | Column) -> Column:
     """The first moment of a numbered slot."""
-    return add_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), slot * step_s)
+    return add_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), slot.cast("long") * step_s)
 
 
 def floor_time(ts: Column, step_s: int) -> Column:

@@ -1,36 +1,77 @@
-"""The job that exports labelled rows, trains the boosted classifier on the export, and scores all rows."""
+"""Jobs that train the boosted classifier on label-first CSV files, and score rows with the saved model."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foresail.jobs.settings import require
+from foresail.jobs.settings import require, require_paths
 from foresail.models.classifier import BOOSTING_ROUNDS, classify, clean_samples, fit_classifier
-from foresail.sources.files import spark_path
+from foresail.session import checkpoint
+from foresail.sources.files import exists, spark_path
 from foresail.sources.matrix import read_matrix, write_matrix
-from foresail.sources.versions import new_version
+from foresail.sources.outputs import write_table
+from foresail.sources.versions import new_version, resolve
 
 logger = logging.getLogger(__name__)
 
 
+class TrainedClassifier(NamedTuple):
+    """Where a classifier is saved, and how many lines it was trained on and had to reject."""
+
+    model_path: str
+    n_trained: int
+    n_rejected: int
+
+
 def export_matrix(samples: DataFrame, features: Sequence[str], output_path: str | None) -> DataFrame:
     """Store the samples labelled 0 or 1 as a label-first CSV matrix, and return it as read back."""
     require(output_path=output_path)
     write_matrix(clean_samples(samples, features), features, output_path)
-    return read_matrix(samples.sparkSession, features, output_path)
+    return read_matrix(samples.sparkSession, features, output_path).drop("rejected_line")
+
+
+def train_on_matrix(
+    spark: SparkSession,
+    matrix_path: str | None,
+    features: Sequence[str],
+    output_path: str | None,
+    rounds: int = BOOSTING_ROUNDS,
+) -> TrainedClassifier:
+    """Train on a label-first CSV file or folder, whose columns ``features`` names. The files are parsed once.
+
+    Stores the ``model``, and in ``quarantine`` the text of every line that is not labelled 0 or 1.
+    """
+    require_paths(spark, matrix_path=matrix_path, output_path=output_path)
+    lines = checkpoint(read_matrix(spark, features, matrix_path))
+    write_table(lines.select(F.col("rejected_line").alias("text")).dropna(), spark_path(output_path, "quarantine"))
+    with new_version(spark, spark_path(output_path, "model")) as model_path:
+        fit_classifier(lines, features, rounds).save(model_path)
+    trained = TrainedClassifier(model_path, *lines.agg(F.count("label"), F.count("rejected_line")).first())
+    logger.info("Saved %s", trained)
+    return trained
+
+
+def score_samples(samples: DataFrame, model_path: str | None, output_path: str | None) -> DataFrame:
+    """Store and return the rows with ``probability`` and ``predicted`` from a saved classifier. No label is needed."""
+    require(model_path=model_path, output_path=output_path)
+    folder = resolve(samples.sparkSession, model_path)
+    if not exists(samples.sparkSession, spark_path(folder, "stages")):
+        raise FileNotFoundError(f"No classifier at {model_path}")
+    return write_table(classify(PipelineModel.load(folder), samples), output_path)
 
 
 def train_classifier(
     samples: DataFrame, features: Sequence[str], output_path: str | None, rounds: int = BOOSTING_ROUNDS
 ) -> tuple[DataFrame, str]:
-    """Store ``matrix`` and ``model`` under the output path. Returns all samples scored and the model's path."""
-    require(output_path=output_path)
-    matrix = export_matrix(samples, features, spark_path(output_path, "matrix"))
-    with new_version(samples.sparkSession, spark_path(output_path, "model")) as model_path:
-        fit_classifier(matrix, features, rounds).save(model_path)
-    logger.info("The classifier is saved at %s", model_path)
-    return classify(PipelineModel.load(model_path), clean_samples(samples, features)), model_path
+    """Export labelled rows to ``matrix``, train on it, and store all ``scores``. Returns those and the model's path."""
+    require_paths(samples.sparkSession, output_path=output_path)
+    cleaned, matrix_path = clean_samples(samples, features), spark_path(output_path, "matrix")
+    write_matrix(cleaned, features, matrix_path)
+    model_path = train_on_matrix(samples.sparkSession, matrix_path, features, output_path, rounds).model_path
+    return score_samples(cleaned, model_path, spark_path(output_path, "scores")), model_path

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,13 @@ from pyspark.sql.types import StructType
 
 from foresail.functions.clock import HOUR_S, slot_number, slot_start, to_seconds
 from foresail.jobs.settings import require
-from foresail.operators.series import SERIES_KEY, SeriesColumns, latest, rejected_rows, to_points, to_series
+from foresail.operators.series import SERIES_KEY, SeriesColumns, rejected_rows, to_points, to_series
 from foresail.sources.files import spark_path
 from foresail.sources.measurements import parse_lines
 from foresail.sources.merged_table import MergedTable
 from foresail.sources.outputs import write_table
 
-# The hours of readings in one partition of a stored series table. A merge rewrites whole partitions, so a large
-# fleet that is merged often wants far fewer.
+# The hours of readings in one partition of a stored series table.
 PARTITION_HOURS = 7 * 24
 
 
@@ -39,11 +38,16 @@ def shape_series(raw: DataFrame, columns: SeriesColumns, output_path: str | None
 
 
 def series_table(
-    spark: SparkSession, path: str, schema: StructType | str, partition_hours: int = PARTITION_HOURS, time: str = "ts"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_hours: int = PARTITION_HOURS,
+    order: Sequence[str] = (),
+    key: Sequence[str] = ("ts", "item_id"),
 ) -> MergedTable:
-    """The stored table at ``path``, partitioned by the ``time`` of its rows."""
-    period = slot_number(F.col(time), partition_hours * HOUR_S)
-    return MergedTable(spark, path, schema, f"period_of_{partition_hours}h", period)
+    """The stored table at ``path``, partitioned by the time with which its ``key`` begins."""
+    period = slot_number(F.col(key[0]), partition_hours * HOUR_S)
+    return MergedTable(spark, path, schema, f"period_of_{partition_hours}h", period, key, order)
 
 
 def merge_load(
@@ -56,8 +60,8 @@ def merge_load(
     require(table_path=table_path, version_column=columns.version)
     taken = {columns.item, columns.time, columns.target, *SERIES_KEY, "target"}
     points = to_points(load, columns, keep=[name for name in load.columns if name not in taken])
-    table = series_table(load.sparkSession, table_path, points.schema, partition_hours)
-    table.merge(points, partial(latest, key=SERIES_KEY, version=[columns.version]))
+    table = series_table(load.sparkSession, table_path, points.schema, partition_hours, [columns.version])
+    table.merge(points)
     return table
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foresail.functions.numbers import rmse
@@ -30,13 +31,18 @@ def serve(requests: DataFrame, model_path: str | None, output_path: str | None)
 
 
 def answer_requests(requests: DataFrame, scorer: Scorer) -> DataFrame:
-    """Each request's facts and response, or its reason and body if it is refused. Works on batches and streams."""
+    """Each request's facts and responses, and its reason and body if it is refused. Works on batches and streams."""
     answered = answer(parse_requests(requests), lambda: scorer)
-    return answered.withColumn("body", F.when(~F.col("ok"), F.col("body"))).drop("series")
+    return answered.withColumn("body", _body_if_refused())
 
 
-def store_answers(answered: DataFrame, output_path: str, *part: str) -> DataFrame:
-    """Store and return the answers. ``part`` names a subfolder in each of the three outputs.
+def store_answers(
+    answered: DataFrame,
+    output_path: str,
+    write: Callable[[DataFrame, str], DataFrame] = write_table,
+    report_name: str = "report",
+) -> DataFrame:
+    """Store and return the answers. ``write(rows, path)`` stores each table and returns the rows as stored.
 
     ``responses`` has one row per request, ``quarantine`` the refused requests with body and reason, and
     ``reports`` the counts and the elapsed time.
@@ -48,10 +54,10 @@ def store_answers(answered: DataFrame, output_path: str, *part: str) -> DataFram
         F.count("reason").alias("n_refused"),
         F.zeroifnull(F.sum("response_bytes")).alias("response_bytes"),
     )
-    responses = write_table(observed, spark_path(output_path, "responses", *part))
-    _quarantine(responses, spark_path(output_path, "quarantine", *part))
+    responses = write(observed, spark_path(output_path, "responses"))
+    write(_refused(responses), spark_path(output_path, "quarantine"))
     report = json.dumps({**counts.get, "elapsed_s": time.monotonic() - started})
-    write_bytes(answered.sparkSession, spark_path(output_path, "reports", *part, "report.json"), report.encode())
+    write_bytes(answered.sparkSession, spark_path(output_path, "reports", f"{report_name}.json"), report.encode())
     logger.info("Answered requests: %s", report)
     return responses
 
@@ -60,15 +66,20 @@ def quarantine_requests(requests: DataFrame, output_path: str | None) -> DataFra
     """Store and return the distinct requests that cannot be served, with body and reason."""
     require(output_path=output_path)
     parsed = parse_requests(requests, with_values=False)
-    return _quarantine(parsed.select("request_id", "ok", "reason", "body").distinct(), output_path)
+    return write_table(_refused(parsed).distinct(), output_path)
 
 
 def serve_last_values(requests: DataFrame, output_path: str | None) -> DataFrame:
-    """Answer the valid requests in the mean-only form, without a model, as a ``table`` and as text ``lines``."""
+    """Answer the valid requests in the mean-only form, without a model, as a ``table`` and as text ``lines``.
+
+    A request whose response no row can hold has a null response, and goes to ``quarantine``.
+    """
     require(output_path=output_path)
     answered = answer_with_last_values(parse_requests(requests.select("request_id", "body").distinct()))
-    responses = answered.select("request_id", "n_series", "horizon", "response", "response_bytes")
-    return _store_with_lines(responses, "response", output_path)
+    columns = "request_id", "n_series", "horizon", "response", "response_bytes"
+    stored = _store_with_lines(answered.select(*columns, "reason", _body_if_refused()), "response", output_path)
+    write_table(_refused(stored), spark_path(output_path, "quarantine"))
+    return stored.select(*columns)
 
 
 def export_requests(history: DataFrame, horizon: int, output_path: str | None) -> DataFrame:
@@ -100,11 +111,15 @@ def rehearse(history: DataFrame, holdout: int, model_path: str | None, output_pa
     )
 
 
-def _quarantine(checked: DataFrame, path: str) -> DataFrame:
-    return write_table(checked.where(~F.col("ok")).select("request_id", "reason", "body"), path)
+def _body_if_refused() -> Column:
+    return F.when(F.isnotnull("reason"), F.col("body")).alias("body")
+
+
+def _refused(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select("request_id", "reason", "body")
 
 
 def _store_with_lines(rows: DataFrame, text_column: str, output_path: str) -> DataFrame:
     stored = write_table(rows, spark_path(output_path, "table"))
-    write_lines(stored, text_column, spark_path(output_path, "lines"))
+    write_lines(stored.dropna(subset=text_column), text_column, spark_path(output_path, "lines"))
     return stored

@@ -12,9 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from foresail.models.budget import Budget
 from foresail.models.calibration import measure_bands, random_walk_deciles
 from foresail.models.forecaster import TrainableForecaster
 from foresail.models.passes import Batches, TrainingSet
@@ -36,6 +35,7 @@ class BoostedForecaster(TrainableForecaster):
 
     @classmethod
     def untrained(cls, horizon: int) -> BoostedForecaster:
+        """The model that training starts from: it repeats the last value, with the band of a random walk."""
         return cls({"changes": np.zeros((np.prod(_GRID), horizon)), "bands": random_walk_deciles(horizon)[None]})
 
     @property
@@ -46,16 +46,13 @@ class BoostedForecaster(TrainableForecaster):
     def context_length(self) -> int:
         return max(_SPANS)
 
-    def fit(self, history: DataFrame, budget: Budget | None = None) -> BoostedForecaster:
-        """Add trees that are fitted to the present errors. The band is measured anew if time is left."""
-        windows = TrainingSet(history, self.context_length, self.horizon)
+    def fit_windows(self, windows: TrainingSet) -> BoostedForecaster:
+        """Add trees that are fitted to the present errors, and measure the band on the errors that are left."""
         sums = windows.add_up(self._sum_errors, (np.prod(_GRID), 1 + self.horizon))
-        changes = self.tensors["changes"] + _boost(history.sparkSession, sums[:, :1], sums[:, 1:])
-        model = BoostedForecaster({**self.tensors, "changes": changes})
-        if budget and budget.spent:
-            return model
+        changes = self.tensors["changes"] + _boost(windows.spark, sums[:, :1], sums[:, 1:])
+        model = BoostedForecaster(self.tensors | {"changes": changes})
         bands = measure_bands(windows, lambda *batch: [model._errors(*batch)[1:]], self.tensors["bands"])
-        return BoostedForecaster({**model.tensors, "bands": bands})
+        return BoostedForecaster(model.tensors | bands)
 
     def _next_steps(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells, unit = _locate(contexts)

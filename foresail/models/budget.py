@@ -1,16 +1,15 @@
 """The time that a training job may take."""
 
-import math
 import time
 
 
 class Budget:
-    """A deadline on the wall clock, which tasks can check as well. Without a limit it never runs out."""
+    """A deadline that decides whether a further model or pass starts. It never cuts short one that has begun."""
 
-    def __init__(self, seconds: float = math.inf):
-        self._deadline = time.time() + seconds
+    def __init__(self, seconds: float):
+        self._deadline = time.monotonic() + seconds
 
     @property
     def spent(self) -> bool:
         """Whether no further work should be started."""
-        return time.time() >= self._deadline
+        return time.monotonic() >= self._deadline

@@ -30,8 +30,9 @@ def measure_bands(
     windows: TrainingSet,
     errors_of: Callable[[np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]],
     bands: np.ndarray,
-) -> np.ndarray:
-    """New ``bands[variant][step][decile]`` from one pass that counts the errors into histograms.
+) -> dict[str, np.ndarray]:
+    """New ``bands[variant][step][decile]`` from one pass that counts the errors into histograms, and which of them
+    had enough errors to be ``measured``.
 
     ``errors_of(contexts, labels)`` gives the errors ``[B][step]`` and their units ``[B]`` for each variant of the
     model. The bins are equal parts of (-1, 1), onto which ``x / (1 + |x|)`` maps errors of any size in order.
@@ -45,17 +46,17 @@ def measure_bands(
             for histogram, (errors, unit) in zip(counts, errors_of(contexts, labels)):
                 rows = unit > 0
                 squeezed = errors[rows] / (unit[rows, None] * growth + np.abs(errors[rows]))
-                bins = ((squeezed + 1) * (_ERROR_BINS / 2)).astype(np.int64) + first_bins
+                bins = np.minimum((squeezed + 1) * (_ERROR_BINS / 2), _ERROR_BINS - 1).astype(np.int64) + first_bins
                 histogram += np.bincount(bins.ravel(), weights[rows].repeat(horizon), len(histogram))
         return counts
 
     reached = np.cumsum(windows.add_up(count_errors, (n_variants, horizon, _ERROR_BINS)), axis=2)
     edges = np.linspace(-1, 1, _ERROR_BINS + 1)
-    bands = bands.copy()
-    for variant, step in np.argwhere(reached[..., -1] >= _MIN_ERRORS):
+    bands, measured = bands.copy(), reached[..., -1] >= _MIN_ERRORS
+    for variant, step in np.argwhere(measured):
         squeezed = np.interp(DECILES, np.r_[0, reached[variant, step]] / reached[variant, step, -1], edges)
         bands[variant, step] = squeezed / (1 - np.abs(squeezed)) * growth[step]
-    return bands
+    return {"bands": bands, "measured": measured.astype(np.uint8)}
 
 
 def at_levels(deciles: np.ndarray, levels: Sequence[float]) -> np.ndarray:

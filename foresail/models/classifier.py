@@ -2,7 +2,7 @@
 
 Trees see a feature only through the bin that it falls in. Rows are therefore binned and counted first, and
 Spark ML boosts on the counted cells as weighted rows. It learns what it would from the rows themselves, but
-reads them twice in all instead of once for every level of every tree. Missing values have their own bin.
+reads them a few times in all instead of once for every level of every tree. Missing values have their own bin.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresail.functions.numbers import finite
@@ -26,8 +26,10 @@ logger = logging.getLogger(__name__)
 
 BOOSTING_ROUNDS = 10
 _BINS = 64
-# Edges are chosen among values with this many bits after the leading one, of which doubles have about a million.
-_EDGE_BITS = 8
+# Values are first counted in ranges of this many per power of two. A range with over a quarter of a bin's share of
+# the rows is cut into equal parts and counted again, until it is light enough or holds one value.
+_RANGES_PER_OCTAVE = 256
+_PARTS_PER_CUT = 4096
 
 
 def clean_samples(samples: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -65,13 +67,21 @@ def fit_classifier(
 
 
 def classify(model: PipelineModel, samples: DataFrame) -> DataFrame:
-    """Add the ``probability`` of label 1 to cleaned samples, and the likelier label as ``predicted``."""
-    probability = vector_to_array("probability")[1]
-    return model.transform(_with_nan_for_null(samples, model.stages[0])).select(
-        *samples.columns, probability.alias("probability"), (probability > 0.5).cast("int").alias("predicted")
+    """Add the ``probability`` of label 1 to any samples, and the likelier label as ``predicted``."""
+    binning, probability = model.stages[0], vector_to_array("probability")[1]
+    packed = samples.drop("probability", "predicted").select(F.struct("*").alias("sample"), *binning.getInputCols())
+    return model.transform(_with_nan_for_null(packed, binning)).select(
+        "sample.*", probability.alias("probability"), (probability > 0.5).cast("int").alias("predicted")
     )
 
 
+def score_cells(model: PipelineModel, samples: DataFrame, group: str) -> DataFrame:
+    """The ``probability`` of labelled samples, counted as ``weight`` per group, label and combination of bins."""
+    binning, assembler, trees = model.stages
+    cells = trees.transform(_count_cells(samples, binning, assembler, group))
+    return cells.select(group, "label", "weight", vector_to_array("probability")[1].alias("probability"))
+
+
 def losses_by_round(model: PipelineModel, samples: DataFrame, group: str, baseline_group: str) -> DataFrame:
     """The log loss in each of a few groups of labelled samples after every boosting round.
 
@@ -95,13 +105,14 @@ def losses_by_round(model: PipelineModel, samples: DataFrame, group: str, baseli
 def area_under_roc(scored: DataFrame, group: str) -> DataFrame:
     """The exact ``auc`` of each group, ties counting half; null if it lacks a class.
 
-    Rows are counted per probability first, and there are no more probabilities than the model has cells.
+    Rows are added up by ``weight`` per probability first, and there are no more probabilities than the model has cells.
     """
     ones, zeros = F.col("ones"), F.col("zeros")
     lower = Window.partitionBy(group).orderBy("probability").rowsBetween(Window.unboundedPreceding, 0)
+    label, weight = F.col("label"), F.col("weight").cast("double")
     return (
         scored.groupBy(group, "probability")
-        .agg(F.sum("label").cast("double").alias("ones"), F.sum(1 - F.col("label")).cast("double").alias("zeros"))
+        .agg(F.sum(label * weight).alias("ones"), F.sum((1 - label) * weight).alias("zeros"))
         .withColumn("wins", ones * (F.sum(zeros).over(lower) - zeros / 2))
         .groupBy(group)
         .agg(F.try_divide(F.sum("wins"), F.sum(ones) * F.sum(zeros)).alias("auc"))
@@ -109,21 +120,30 @@ def area_under_roc(scored: DataFrame, group: str) -> DataFrame:
 
 
 def _bin_edges(samples: DataFrame, features: Sequence[str]) -> list[list[float]]:
-    """Edges of bins with about equally many rows. Exact counts make them the same on every run."""
-    last_bit = F.pow(F.lit(2), F.floor(F.log2(F.abs("value"))) - _EDGE_BITS)
-    all_values = Window.partitionBy("feature")
-    smaller = all_values.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    edges = (
-        samples.select(F.posexplode(F.array(*features)).alias("feature", "value"))
-        .dropna()
-        .groupBy("feature", F.zeroifnull(F.rint(F.try_divide("value", last_bit)) * last_bit).alias("value"))
-        .count()
-        .withColumn("bin", F.floor(_BINS * F.sum("count").over(smaller) / F.sum("count").over(all_values)))
-        .where(F.col("bin") > 0)
-        .groupBy("feature", "bin")
-        .agg(F.min("value").alias("edge"))
-        .collect()
-    )
+    """Edges of bins with about equally many rows, at any level and spread. Exact counts make every run agree."""
+    value, low, high, n = map(F.col, ("value", "low", "high", "n"))
+    values = samples.select(F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value")).dropna()
+    all_ranges = Window.partitionBy("feature")
+    smaller = all_ranges.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+
+    def count_ranges(rows: DataFrame, *keys: Column) -> DataFrame:
+        extent = F.min(value).alias("start"), F.max(value).alias("end"), F.count("*").alias("size")
+        counted = rows.groupBy("feature", *keys).agg(*extent)
+        return counted.selectExpr("feature", "start AS low", "end AS high", "size AS n")
+
+    ranges = count_ranges(values, F.signum(value), F.floor(F.log2(F.abs(value)) * _RANGES_PER_OCTAVE))
+    while True:
+        is_heavy = (low < high) & (4 * _BINS * n > F.sum(n).over(all_ranges))
+        bin_number = F.floor(_BINS * F.sum(n).over(smaller) / F.sum(n).over(all_ranges))
+        ranges = checkpoint(ranges.withColumns({"is_heavy": is_heavy, "bin": bin_number}))
+        if ranges.where("is_heavy").isEmpty():
+            break
+        # No feature can have more than four heavy ranges per bin.
+        inside = values.join(F.broadcast(ranges.where("is_heavy")), "feature").where(value.between(low, high))
+        parts = count_ranges(inside, low, F.floor((value - low) / (high - low) * _PARTS_PER_CUT))
+        ranges = ranges.where("NOT is_heavy").select(parts.columns).union(parts)
+
+    edges = ranges.where("bin > 0").groupBy("feature", "bin").agg(F.min(low).alias("edge")).collect()
     return [
         sorted({-math.inf, 0.0, math.inf, *(row.edge for row in edges if row.feature == place)})
         for place in range(len(features))
@@ -139,7 +159,8 @@ def _count_cells(samples: DataFrame, binning: Bucketizer, assembler: VectorAssem
 
 
 def _with_nan_for_null(samples: DataFrame, binning: Bucketizer) -> DataFrame:
-    return samples.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in binning.getInputCols()})
+    names = binning.getInputCols()
+    return samples.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(math.nan)) for name in names})
 
 
 def _cross_entropy(share: float, predicted: float) -> float:

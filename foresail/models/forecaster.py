@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresail.models.budget import Budget
 from foresail.models.calibration import at_levels
+from foresail.models.passes import TrainingSet
 from foresail.operators.arrow import without_gaps
 from foresail.operators.history import to_contexts
 from foresail.operators.scoring import score_contexts
 
 
+class IncompleteModelError(ValueError):
+    """A stored model exists but is not whole."""
+
+
 class Forecaster(ABC):
     """A model that is learnt from many series and forecasts any series from its recent values alone.
 
@@ -47,15 +52,27 @@ class Forecaster(ABC):
         self, contexts: Sequence[np.ndarray], horizon: int, levels: Sequence[float]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Quantiles ``[B][horizon][levels]`` and means ``[B][horizon]``; NaN for a context without a value."""
+        return next(self.stretches(contexts, horizon, levels, horizon))
+
+    def stretches(
+        self, contexts: Sequence[np.ndarray], horizon: int, levels: Sequence[float], length: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same in stretches of about ``length`` steps, so that no horizon needs more memory than one stretch.
+
+        Beyond the model's own horizon, the band widens like a random walk's.
+        """
         recent = np.full((len(contexts), self.context_length), np.nan)
         for row, context in zip(recent, contexts):
-            values = without_gaps(np.asarray(context))[-len(row) :]
+            values = self._recent_values(np.asarray(context))
             row[len(row) - len(values) :] = values
-        mean, offsets = self._next_steps(recent)
-        if horizon > self.horizon:
-            mean, offsets = self._extend(recent, mean, offsets, horizon)
-        mean, offsets = mean[:, :horizon], offsets[:, :horizon]
-        return mean[..., None] + at_levels(offsets, levels), mean
+        first_means, offsets = self._next_steps(recent)
+        offsets, means = at_levels(offsets, levels), self._fed_back(recent, first_means)
+        passes = -(-length // self.horizon)
+        for done in range(0, horizon, passes * self.horizon):
+            steps = np.arange(done, min(done + passes * self.horizon, horizon))
+            mean = np.hstack(list(islice(means, -(-len(steps) // self.horizon))))[:, : len(steps)]
+            growth = np.sqrt(np.maximum((steps + 1) / self.horizon, 1))[:, None]
+            yield mean[..., None] + offsets[:, np.minimum(steps, self.horizon - 1)] * growth, mean
 
     def forecast(self, history: DataFrame, horizon: int, levels: Sequence[float]) -> DataFrame:
         """``item_id``, ``h``, the mean ``forecast`` and the ``quantiles`` of the steps after every series' end."""
@@ -68,31 +85,36 @@ class Forecaster(ABC):
         actual = F.col("held_out")[F.col("h") - 1]["actual"]
         return scored.select("item_id", "h", actual.alias("actual"), "forecast", "quantiles")
 
-    def _extend(
-        self, recent: np.ndarray, mean: np.ndarray, offsets: np.ndarray, horizon: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Go beyond the model's own horizon by feeding it its means. The band widens like a random walk's.
+    def _recent_values(self, context: np.ndarray) -> np.ndarray:
+        """What the model sees of a context: its last values, with gaps filled forward."""
+        return without_gaps(context)[-self.context_length :]
+
+    def _fed_back(self, recent: np.ndarray, mean: np.ndarray) -> Iterator[np.ndarray]:
+        """The given means, and without end those that the model makes from its own earlier ones.
 
         A pass may move by at most the context's range per step, which keeps unstable feedback finite.
         """
         reach = self.horizon * (np.fmax.reduce(recent, axis=1) - np.fmin.reduce(recent, axis=1))[:, None]
-        means = [mean]
-        while len(means) * self.horizon < horizon:
-            recent = np.hstack([recent, means[-1]])[:, -self.context_length :]
-            last = recent[:, -1:]
-            means.append(np.clip(self._next_steps(recent)[0], last - reach, last + reach))
-        growth = np.sqrt(np.arange(self.horizon + 1, horizon + 1) / self.horizon)
-        return np.hstack(means), np.hstack([offsets, offsets[:, -1:] * growth[:, None]])
+        settled = False
+        while True:
+            yield mean
+            if not settled:
+                before, recent = recent, np.hstack([recent, mean])[:, -self.context_length :]
+                settled = before.tobytes() == recent.tobytes()
+                mean = np.clip(self._next_steps(recent)[0], recent[:, -1:] - reach, recent[:, -1:] + reach)
 
 
 class TrainableForecaster(Forecaster):
-    """A forecaster that this library can train."""
+    """A forecaster that this library can train. Its tensor ``measured`` says which bands the last fit could measure."""
 
-    @classmethod
     @abstractmethod
-    def untrained(cls, horizon: int) -> Self:
-        """The model that training starts from: it repeats the last value, with the band of a random walk."""
+    def fit_windows(self, windows: TrainingSet) -> Self:
+        """A new, calibrated model that continues from this one's parameters on all the windows."""
 
-    @abstractmethod
-    def fit(self, history: DataFrame, budget: Budget | None = None) -> Self:
-        """A new model that continues from this one's parameters on ``history``, for at least one step of training."""
+    def windows(self, history: DataFrame) -> TrainingSet:
+        """The windows of a history that this model learns from."""
+        return TrainingSet(history, self.context_length, self.horizon)
+
+    def fit(self, history: DataFrame) -> Self:
+        """``fit_windows`` on a whole history."""
+        return self.fit_windows(self.windows(history))

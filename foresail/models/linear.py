@@ -12,10 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from foresail.defaults import DECILES
-from foresail.models.budget import Budget
 from foresail.models.calibration import measure_bands, random_walk_deciles, typical_change
 from foresail.models.forecaster import TrainableForecaster
 from foresail.models.passes import Batches, TrainingSet
@@ -39,6 +37,7 @@ class LinearForecaster(TrainableForecaster):
 
     @classmethod
     def untrained(cls, horizon: int, lengths: Sequence[int] = SENSOR_CONTEXTS) -> LinearForecaster:
+        """The model that training starts from: it repeats the last value, with the band of a random walk."""
         lengths = sorted({1, *lengths})
         return cls(
             {
@@ -56,21 +55,17 @@ class LinearForecaster(TrainableForecaster):
     def context_length(self) -> int:
         return self.tensors["weights"].shape[1]
 
-    def fit(self, history: DataFrame, budget: Budget | None = None) -> LinearForecaster:
-        """Ridge regression towards the present weights. The bands are measured anew if time is left."""
-        windows = TrainingSet(history, self.context_length, self.horizon)
-        model = LinearForecaster({**self.tensors, "weights": self._solve_weights(windows)})
-        if budget and budget.spent:
-            return model
-        bands = measure_bands(windows, model._errors_by_tier, self.tensors["bands"])
-        return LinearForecaster({**model.tensors, "bands": bands})
+    def fit_windows(self, windows: TrainingSet) -> LinearForecaster:
+        """Ridge regression towards the present weights, and bands from the errors that are left."""
+        model = LinearForecaster(self.tensors | {"weights": self._solve_weights(windows)})
+        return LinearForecaster(model.tensors | measure_bands(windows, model._errors_by_tier, self.tensors["bands"]))
 
     def _next_steps(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = np.full((len(contexts), self.horizon), np.nan)
         offsets = np.zeros((*mean.shape, len(DECILES)))
         tiers = self._tiers(contexts)
-        for tier, length in enumerate(self.tensors["lengths"]):
-            rows = tiers == tier
+        for tier in set(tiers.tolist()) - {-1}:
+            rows, length = tiers == tier, self.tensors["lengths"][tier]
             recent = contexts[rows, -length:]
             # Unlike a BLAS product, einsum adds in one fixed order, so a forecast does not depend on its batch.
             change = np.einsum("bl,lh->bh", recent - recent[:, -1:], self.tensors["weights"][tier, -length:])
@@ -102,7 +97,7 @@ class LinearForecaster(TrainableForecaster):
         for tier, length in enumerate(lengths):
             # A window that fills a longer context fills this one too.
             upper = products[tier:, -length - horizon :, -length - horizon :].sum(axis=0)
-            weights[tier, -length:] = _ridge(upper + np.triu(upper, 1).T, counts[tier:].sum(), weights[tier, -length:])
+            weights[tier, -length:] = ridge(upper + np.triu(upper, 1).T, counts[tier:].sum(), weights[tier, -length:])
         return weights
 
     def _errors_by_tier(self, contexts: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,7 +107,7 @@ class LinearForecaster(TrainableForecaster):
             yield labels - contexts[:, -length:] @ weights[-length:], typical_change(contexts[:, -length:])
 
 
-def _ridge(products: np.ndarray, n_windows: float, start: np.ndarray) -> np.ndarray:
+def ridge(products: np.ndarray, n_windows: float, start: np.ndarray) -> np.ndarray:
     """Weights from the products of features and labels. The noisier the labels, the nearer they stay to ``start``."""
     length = len(start)
     features, cross, labels = products[:length, :length], products[:length, length:], products[length:, length:]

@@ -25,7 +25,7 @@ from foresail.session import checkpoint, use_all_cores
 # Contexts [B][context length], padded on the left with NaN where a series starts, labels [B][horizon] and weights [B].
 Batches = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-_CHUNK_SIZE = 1 << 12
+CHUNK_SIZE = 1 << 12
 # This many windows fit into a processor's cache.
 _BATCH_SIZE = 512
 # A window keeps its full weight up to an age of this many window lengths.
@@ -38,43 +38,48 @@ _RESOLUTION = 1024
 class TrainingSet:
     """The windows of a history, checkpointed once for any number of passes."""
 
-    def __init__(self, history: DataFrame, context_length: int, horizon: int, chunk_size: int = _CHUNK_SIZE):
+    def __init__(self, history: DataFrame, context_length: int, horizon: int, chunk_size: int = CHUNK_SIZE):
+        self.spark = history.sparkSession
         self._context_length, self._horizon = context_length, horizon
         chunks = pack(history, overlap=context_length + horizon - 1, size=chunk_size).where(F.size("values") > horizon)
         end_age = (F.col("chunk") * chunk_size).alias("end_age")
         self._chunks = use_all_cores(checkpoint(chunks.select("values", "n_borrowed", end_age)))
 
-    def add_up(
-        self,
-        reduce: Callable[[Batches], np.ndarray],
-        shape: tuple[int, ...],
-        batch_size: int = _BATCH_SIZE,
-        shuffle_seed: int | None = None,
-    ) -> np.ndarray:
+    def add_up(self, reduce: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum over all tasks of ``reduce(the task's windows)``, an array of the given shape."""
         context_length, horizon = self._context_length, self._horizon
 
         def batches(chunks: Iterator[pa.RecordBatch]) -> Batches:
             for some_chunks in chunks:
                 windows, starts, ages = _lay_out(some_chunks, context_length, horizon)
-                weights = 0.5 ** np.floor(np.log2(1 + ages // (_FULL_WEIGHT_SPAN * (context_length + horizon))))
-                order = np.arange(len(starts))
-                if shuffle_seed is not None:
-                    np.random.default_rng(shuffle_seed).shuffle(order)
-                for batch in np.split(order, range(batch_size, len(order), batch_size)):
-                    rows = windows[starts[batch]]
-                    yield rows[:, :context_length], rows[:, context_length:], weights[batch]
-
-        def reduce_task(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = reduce(batches(chunks)).ravel()
-            cells = np.flatnonzero(partial)
-            yield pa.record_batch({"cell": cells, "amount": partial[cells].astype(np.float64)})
-
-        partials = self._chunks.mapInArrow(reduce_task, "cell bigint, amount double")
-        sums = partials.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-        total = np.zeros(shape)
-        total.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
-        return total
+                weights = age_weights(ages, context_length + horizon)
+                for first in range(0, len(starts), _BATCH_SIZE):
+                    rows = windows[starts[first : first + _BATCH_SIZE]]
+                    yield rows[:, :context_length], rows[:, context_length:], weights[first : first + _BATCH_SIZE]
+
+        return sum_over_tasks(self._chunks, lambda chunks: reduce(batches(chunks)), shape)
+
+
+def sum_over_tasks(
+    rows: DataFrame, reduce: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of ``reduce(a task's rows)``, an array of the given shape, added up cell by cell on the executors."""
+
+    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = reduce(batches).ravel()
+        cells = np.flatnonzero(partial)
+        yield pa.record_batch({"cell": cells, "amount": partial[cells].astype(np.float64)})
+
+    partials = rows.mapInArrow(reduce_task, "cell bigint, amount double")
+    sums = partials.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
+    return total
+
+
+def age_weights(ages: np.ndarray, window_length: int) -> np.ndarray:
+    """The weights of windows that end so many steps before the end of their series."""
+    return 0.5 ** np.floor(np.log2(1 + ages // (_FULL_WEIGHT_SPAN * window_length)))
 
 
 def _lay_out(chunks: pa.RecordBatch, context_length: int, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ import io
 import json
 import posixpath
 import tarfile
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 import numpy as np
@@ -20,39 +20,41 @@ from pyspark.sql import SparkSession
 from foresail.defaults import ARCHIVE_SUFFIX, CONFIG_FILE, WEIGHTS_FILE
 from foresail.models.boosted import BoostedForecaster
 from foresail.models.exported import ExportedForecaster
-from foresail.models.forecaster import Forecaster
+from foresail.models.forecaster import Forecaster, IncompleteModelError
+from foresail.models.joint import JointForecaster
 from foresail.models.linear import LinearForecaster
 from foresail.models.transformer import TransformerForecaster
 from foresail.sources import files
 from foresail.sources.versions import new_version, resolve
 
-# The forecasters that can be trained, by name.
-FORECASTERS = {model.kind: model for model in (LinearForecaster, BoostedForecaster, TransformerForecaster)}
+# The forecasters that can be trained from nothing, by name.
+FORECASTERS = {model.kind: model for model in (LinearForecaster, BoostedForecaster)}
 
-_KINDS = FORECASTERS | {ExportedForecaster.kind: ExportedForecaster}
+_KINDS = FORECASTERS | {model.kind: model for model in (TransformerForecaster, ExportedForecaster)}
 _MODEL_FILES = (WEIGHTS_FILE, CONFIG_FILE)
 # The safetensors format: the size of a JSON header in this many bytes, the header, and the raw values.
 _SIZE_BYTES = 8
 _DTYPES = {"F32": "<f4", "F64": "<f8", "I64": "<i8", "U8": "u1"}
 
 
-class IncompleteModelError(ValueError):
-    """The path exists but does not hold a whole forecaster."""
+def save_forecaster(spark: SparkSession, model: Forecaster | JointForecaster, path: str, **facts: Any) -> None:
+    """Store the model in place of an earlier one. ``facts``, such as its score, go into the configuration.
 
-
-def save_forecaster(spark: SparkSession, model: Forecaster, path: str, **facts: Any) -> None:
-    """Store the model in place of an earlier one. ``facts``, such as its score, go into the configuration."""
+    The earlier model stays in force until the new one is whole. The configuration also counts the bands that
+    training left as they were, for want of errors to measure them on.
+    """
     weights = _encode_tensors(model.tensors)
     config = {
         "kind": model.kind,
         "horizon": model.horizon,
         "context_length": model.context_length,
+        **_band_counts(model.tensors.get("measured")),
         **facts,
         "weights_sha256": hashlib.sha256(weights).hexdigest(),
     }
     contents = {WEIGHTS_FILE: weights, CONFIG_FILE: json.dumps(config, indent=2).encode()}
     if path.endswith(ARCHIVE_SUFFIX):
-        files.write_bytes(spark, path, _pack_archive(contents))
+        files.replace_file(spark, path, _pack_archive(contents))
     else:
         with new_version(spark, path) as folder:
             for name, content in contents.items():
@@ -61,16 +63,27 @@ def save_forecaster(spark: SparkSession, model: Forecaster, path: str, **facts:
 
 def load_forecaster(spark: SparkSession, path: str) -> Forecaster:
     """The saved model; ``FileNotFoundError`` if nothing is there, ``IncompleteModelError`` if it is not whole."""
-    config, weights = _read_model(spark, path)
+    config, weights = _read_model(spark, path, _KINDS)
     return _KINDS[config["kind"]](_decode_tensors(weights))
 
 
+def load_joint_forecaster(spark: SparkSession, path: str) -> JointForecaster:
+    """The same for a model of several measures, which cannot answer requests for single series."""
+    return JointForecaster(_decode_tensors(_read_model(spark, path, [JointForecaster.kind])[1]))
+
+
 def load_config(spark: SparkSession, path: str) -> dict[str, Any]:
     """What is recorded about a saved model."""
-    return _read_model(spark, path)[0]
+    return _read_model(spark, path, [*_KINDS, JointForecaster.kind])[0]
+
+
+def _band_counts(measured: np.ndarray | None) -> dict[str, int]:
+    if measured is None:
+        return {}
+    return {"bands_measured": int(measured.sum()), "bands_not_measured": int((measured == 0).sum())}
 
 
-def _read_model(spark: SparkSession, path: str) -> tuple[dict[str, Any], bytes]:
+def _read_model(spark: SparkSession, path: str, kinds: Collection[str]) -> tuple[dict[str, Any], bytes]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No model at {path}")
     try:
@@ -82,8 +95,8 @@ def _read_model(spark: SparkSession, path: str) -> tuple[dict[str, Any], bytes]:
         config = json.loads(config_text)
     except (OSError, EOFError, ValueError, tarfile.TarError) as error:
         raise IncompleteModelError(f"The model at {path} is incomplete: {error}") from error
-    if config.get("kind") not in _KINDS:
-        raise IncompleteModelError(f"The model at {path} is none of the kinds {', '.join(_KINDS)}")
+    if config.get("kind") not in kinds:
+        raise IncompleteModelError(f"The model at {path} is none of the kinds {', '.join(kinds)}")
     if config.get("weights_sha256") != hashlib.sha256(weights).hexdigest():
         raise IncompleteModelError(f"The weights at {path} do not belong to its configuration")
     return config, weights

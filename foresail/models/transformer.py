@@ -1,110 +1,123 @@
-"""A small transformer forecaster, trained in parallel by averaging the models of all tasks.
+"""A pretrained patch transformer, whose weights come from a table with one row per matrix.
 
-In each pass every task starts from the shared weights and takes gradient steps on its own windows, and Spark
-averages the results by the number of windows (McMahan et al., "Communication-Efficient Learning of Deep
-Networks from Decentralized Data", 2017). Only weights move between passes, never data.
+The encoder is used as it was pretrained. Tuning fits only the linear head that reads forecasts off its output.
+That is a ridge regression, so it follows from sums over all windows, and the result depends on neither the number of
+tasks nor their order. A second pass moves each quantile to where its share of the labels lies.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foresail.defaults import DECILES
-from foresail.models.budget import Budget
-from foresail.models.calibration import random_walk_deciles
-from foresail.models.forecaster import TrainableForecaster
-from foresail.models.network import PATCH_LENGTH, Weights, initial_weights, run_network
+from foresail.functions.numbers import MIN_SPREAD
+from foresail.models.calibration import measure_bands
+from foresail.models.forecaster import IncompleteModelError, TrainableForecaster
+from foresail.models.linear import ridge
 from foresail.models.passes import Batches, TrainingSet
 
-_PASSES = 2
-_BATCH_SIZE = 128
-_LEARNING_RATE = 0.004
-# Adam's decay of the mean gradient and of the mean squared gradient, and its guard against division by zero.
-_MOMENTUM, _MEMORY, _EPSILON = 0.9, 0.99, 1e-8
-# The change per step, in standard deviations of the context, that an untrained network expects.
-_INITIAL_STEP = 0.3
+# The network's matrices and their shapes.
+SHAPES = {
+    "embed": (16, 16),
+    "position": (8, 16),
+    "query": (16, 16),
+    "key": (16, 16),
+    "value": (16, 16),
+    "expand": (16, 32),
+    "reduce": (32, 16),
+    "head": (128, 240),
+    "bias": (1, 240),
+}
+
+_PATCH_LENGTH = 8
+# The head gives the mean and then the deciles of each step.
+_OUTPUTS_PER_STEP = 1 + len(DECILES)
 
 
 class TransformerForecaster(TrainableForecaster):
-    """Maps a standardised context to the deciles of the changes to come, and is trained on their pinball loss."""
+    """One attention block over patches of a standardised context, in which missing values are flagged."""
 
     kind = "transformer"
 
     @classmethod
-    def untrained(cls, horizon: int, n_patches: int = 8, seed: int = 0) -> TransformerForecaster:
-        return cls(initial_weights(n_patches, _INITIAL_STEP * random_walk_deciles(horizon), seed))
+    def from_table(cls, weights: DataFrame) -> TransformerForecaster:
+        """Read rows of ``tensor``, ``n_rows``, ``n_cols`` and ``weights``. Rows of other names are ignored."""
+        rows = weights.where(F.col("tensor").isin(*SHAPES)).distinct().limit(len(SHAPES) + 1).collect()
+        tensors = {}
+        for name, shape in SHAPES.items():
+            own = [row for row in rows if row.tensor == name]
+            values = np.array(own[0].weights if len(own) == 1 else [], np.float64)
+            if values.size == np.prod(shape) and (own[0].n_rows, own[0].n_cols) == shape and np.isfinite(values).all():
+                tensors[name] = values.reshape(shape)
+        if faulty := [name for name in SHAPES if name not in tensors]:
+            raise IncompleteModelError(f"These matrices are missing, ambiguous or malformed: {', '.join(faulty)}")
+        return cls(tensors)
 
     @property
     def horizon(self) -> int:
-        return self.tensors["head_bias"].size // len(DECILES)
+        return self.tensors["bias"].size // _OUTPUTS_PER_STEP
 
     @property
     def context_length(self) -> int:
-        return len(self.tensors["position"]) * PATCH_LENGTH
-
-    def fit(self, history: DataFrame, budget: Budget | None = None, passes: int = _PASSES) -> TransformerForecaster:
-        """Train for ``passes`` passes with a falling learning rate, or until the budget is spent."""
-        budget = budget or Budget()
-        windows = TrainingSet(history, self.context_length, self.horizon)
-        model = self
-        for done in range(passes):
-            train = partial(model._train_task, rate=_LEARNING_RATE * (1 - done / passes), budget=budget)
-            sums = windows.add_up(train, (1 + len(model._flatten(model.tensors)),), _BATCH_SIZE, shuffle_seed=done)
-            if sums[0]:
-                model = TransformerForecaster(model._unflatten((sums[1:] / sums[0]).astype(np.float32)))
-            if budget.spent:
-                break
-        return model
+        return len(self.tensors["position"]) * _PATCH_LENGTH
+
+    def fit_windows(self, windows: TrainingSet) -> TransformerForecaster:
+        """Regress the errors of the mean on the encoder's output, and shift all outputs of a step by the result."""
+        n_features = len(self.tensors["head"]) + 1
+        width = n_features + self.horizon
+        sums = windows.add_up(self._sum_products, (1 + width * width,))
+        shift = ridge(sums[1:].reshape(width, width), sums[0], np.zeros((n_features, self.horizon)))
+        head = np.vstack([self.tensors["head"], self.tensors["bias"]]) + shift.repeat(_OUTPUTS_PER_STEP, axis=1)
+        model = TransformerForecaster(self.tensors | {"head": head[:-1], "bias": head[-1:]})
+
+        unmoved = np.zeros((len(DECILES), self.horizon, len(DECILES)))
+        calibration = measure_bands(windows, model._errors_by_level, unmoved)
+        moves = np.pad(np.einsum("lhl->hl", calibration["bands"]), ((0, 0), (1, 0))).reshape(1, -1)
+        return TransformerForecaster(model.tensors | {"bias": head[-1:] + moves, "measured": calibration["measured"]})
+
+    def _recent_values(self, context: np.ndarray) -> np.ndarray:
+        """Gaps stay missing. Where nothing recent is known, the last known value opens the window."""
+        known = np.isfinite(context)
+        recent = np.where(known, context, np.nan)[-self.context_length :]
+        if known.any() and np.isnan(recent).all():
+            recent[0] = context[known][-1]
+        return recent
 
     def _next_steps(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scaled, spread = _standardise(contexts)
-        outputs, _ = run_network(self.tensors, scaled)
-        changes = np.sort(outputs.reshape(len(contexts), self.horizon, -1)) * spread[..., None]
-        mean_change = changes.mean(axis=2)
-        return contexts[:, -1:] + mean_change, changes - mean_change[..., None]
-
-    def _train_task(self, task: Batches, rate: float, budget: Budget) -> np.ndarray:
-        """Adam over the task's windows. Returns their weighted number, followed by the weights times that number."""
-        flat = self._flatten(self.tensors)
-        weights = self._unflatten(flat)
-        mean, square, n_windows = np.zeros_like(flat), np.zeros_like(flat), 0
-        for step, (contexts, labels, importance) in enumerate(task, 1):
-            gradient = self._flatten(_pinball_gradients(weights, contexts, labels, importance))
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _MEMORY) * (gradient * gradient - square)
-            flat -= rate / (1 - _MOMENTUM**step) * mean / (np.sqrt(square / (1 - _MEMORY**step)) + _EPSILON)
+        outputs = self._apply(contexts)[-1]
+        return outputs[..., 0], np.sort(outputs[..., 1:]) - outputs[..., :1]
+
+    def _apply(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each context's spread, the encoder's output, and the head's as ``[B][step][mean and deciles]``."""
+        known, weights = np.isfinite(contexts), self.tensors
+        with np.errstate(invalid="ignore"):
+            loc = contexts.sum(axis=1, where=known) / known.sum(axis=1)
+            centred = np.where(known, contexts - loc[:, None], 0)
+            spread = np.sqrt(np.square(centred).sum(axis=1) / known.sum(axis=1)).clip(min=MIN_SPREAD)
+        patches = [part.reshape(len(contexts), -1, _PATCH_LENGTH) for part in (centred / spread[:, None], known)]
+        state = np.concatenate(patches, axis=2) @ weights["embed"] + weights["position"]
+        scores = state @ weights["query"] @ (state @ weights["key"]).mT / np.sqrt(state.shape[2])
+        attention = np.exp(scores - scores.max(axis=2, keepdims=True))
+        state = state + attention / attention.sum(axis=2, keepdims=True) @ state @ weights["value"]
+        encoded = (state + np.maximum(state @ weights["expand"], 0) @ weights["reduce"]).reshape(len(contexts), 1, -1)
+        outputs = (encoded @ weights["head"] + weights["bias"]).reshape(len(contexts), self.horizon, -1)
+        return spread, encoded[:, 0], outputs * spread[:, None, None] + loc[:, None, None]
+
+    def _sum_products(self, task: Batches) -> np.ndarray:
+        """The windows' total weight, then the products of all features and errors, in the units of the series."""
+        n_windows, products = 0.0, np.zeros((len(self.tensors["head"]) + 1 + self.horizon,) * 2)
+        for contexts, labels, importance in task:
+            spread, encoded, outputs = self._apply(contexts)
+            rows = np.column_stack([encoded * spread[:, None], spread, labels - outputs[..., 0]])
             n_windows += importance.sum()
-            if budget.spent:
-                break
-        return n_windows * np.concatenate([[1.0], flat])
-
-    def _flatten(self, weights: Weights) -> np.ndarray:
-        return np.concatenate([weights[name].ravel() for name in self.tensors])
-
-    def _unflatten(self, flat: np.ndarray) -> Weights:
-        """Named views of ``flat``, which follow changes made to it in place."""
-        pieces = np.split(flat, np.cumsum([tensor.size for tensor in self.tensors.values()]))
-        return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(self.tensors.items(), pieces)}
-
-
-def _standardise(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts with mean 0 and spread 1, their padding kept, and the spreads ``[B][1]`` that they had."""
-    known = np.isfinite(contexts)
-    count = np.maximum(known.sum(axis=1, keepdims=True), 1)
-    changes = contexts - contexts[:, -1:]
-    centred = changes - changes.sum(axis=1, keepdims=True, where=known) / count
-    spread = np.sqrt(np.square(centred).sum(axis=1, keepdims=True, where=known) / count)
-    return centred / np.where(spread > 0, spread, 1), spread
-
-
-def _pinball_gradients(weights: Weights, contexts: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> Weights:
-    """The gradients of the mean pinball loss, measured in the units of the series rather than of the context."""
-    scaled, spread = _standardise(contexts)
-    outputs, gradients = run_network(weights, scaled)
-    spread = spread[..., None].astype(np.float32)
-    too_high = outputs.reshape(*labels.shape, -1) * spread > (labels - contexts[:, -1:])[..., None]
-    shares = (importance / len(importance)).astype(np.float32)[:, None, None]
-    return gradients((too_high - np.array(DECILES, np.float32)) * (spread * shares))
+            products += (rows.T * importance) @ rows
+        return np.append(n_windows, products)
+
+    def _errors_by_level(self, contexts: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        spread, _, outputs = self._apply(contexts)
+        for place in range(1, _OUTPUTS_PER_STEP):
+            yield labels - outputs[..., place], spread * (spread > MIN_SPREAD)

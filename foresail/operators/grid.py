@@ -22,19 +22,21 @@ def to_slots(points: DataFrame, step_s: int) -> DataFrame:
 
 def complete_grid(slots: DataFrame, step_s: int) -> DataFrame:
     """Add a row of nulls for every empty slot between the first and the last slot of each item."""
-    start, end = F.col("start"), F.col("end")
     spans = slots.groupBy("item_id").agg(
         slot_number(F.min("ts"), step_s).alias("start"), slot_number(F.max("ts"), step_s).alias("end")
     )
-    pieces = spans.withColumn("start", F.explode(F.sequence(start, end, F.lit(_PIECE_SLOTS))))
-    grid = (
-        pieces.repartition(core_count(slots.sparkSession), "item_id", "start")
-        .select("item_id", F.explode(F.sequence(start, F.least(start + _PIECE_SLOTS - 1, end))).alias("slot"))
-        .select("item_id", slot_start(F.col("slot"), step_s).alias("ts"))
-    )
+    grid = slots_of_spans(spans).select("item_id", slot_start(F.col("slot"), step_s).alias("ts"))
     return grid.join(slots, ["item_id", "ts"], "left")
 
 
+def slots_of_spans(spans: DataFrame) -> DataFrame:
+    """``item_id`` and ``slot`` for every slot number from each item's ``start`` to its ``end``."""
+    start, end = F.col("start"), F.col("end")
+    pieces = spans.withColumn("start", F.explode(F.sequence(start, end, F.lit(_PIECE_SLOTS))))
+    slot = F.explode(F.sequence(start, F.least(start + _PIECE_SLOTS - 1, end))).alias("slot")
+    return pieces.repartition(core_count(spans.sparkSession), "item_id", "start").select("item_id", slot)
+
+
 def add_up(slots: DataFrame, name: str) -> DataFrame:
     """One series called ``name``: the sum of all items' known values per slot, and how many went in."""
     totals = slots.groupBy("ts").agg(F.count("target").alias("n_items"), F.sum("target").alias("target"))

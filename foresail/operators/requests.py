@@ -10,6 +10,7 @@ they cannot tell a client reliably what is wrong with a request.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -104,9 +105,21 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _whole_or_infinite(digits: str) -> int | float:
+    return number if math.isinf(number := float(digits)) else int(digits)
+
+
+def _decode(body: str) -> object:
+    """Python refuses integers of thousands of digits, so a body that it refuses is read again, more slowly."""
+    try:
+        return json.loads(body, parse_constant=_refuse_constant)
+    except ValueError:
+        return json.loads(body, parse_constant=_refuse_constant, parse_int=_whole_or_infinite)
+
+
 def _read_request(body: str | None) -> _Request:
     try:
-        document = json.loads(body or "", parse_constant=_refuse_constant)
+        document = _decode(body or "")
     except (ValueError, RecursionError):
         return _Request("bad_json")
     if type(document) is not dict or _SERIES_KEY not in document:

@@ -2,42 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foresail.defaults import DECILES
 from foresail.functions.arrays import computed_once
 from foresail.functions.numbers import denoise, is_finite
 from foresail.operators import baselines
 from foresail.operators.contexts import last_value_quantiles
-from foresail.operators.scoring import Scorer, score_batches
+from foresail.operators.response_texts import CLOSING, OPENING, PIECE_STEPS, answered_pieces
+from foresail.operators.scoring import Scorer
 
-# Series times steps of the largest response, about 200 MB of text. Requests may ask for billions of steps,
-# which no row can hold, and one such request must not bring the whole job down.
-MAX_RESPONSE_STEPS = 2_000_000
+# Spark and Arrow hold no row of over 2 GiB; a little of that is left for the other columns.
+MAX_ROW_BYTES = 2**31 - 2**20
+TOO_LARGE = "response_too_large"
 
-_PIECE_STEPS = 1 << 16
 _RESPONSE_PARTS = {"quantiles": "array<array<array<float>>>", "mean": "array<array<float>>"}
-_FLOAT32_MAX = float(np.finfo(np.float32).max)
 
 
 def answer(
     parsed: DataFrame,
     load_scorer: Callable[[], Scorer],
     levels: Sequence[float] = DECILES,
-    max_steps: int = MAX_RESPONSE_STEPS,
+    max_bytes: int = MAX_ROW_BYTES,
 ) -> DataFrame:
-    """Add the ``response`` ``{"forecast":[quantiles,mean]}`` in 32-bit floats; null for requests that are not ok."""
-    ok = F.col("ok")
-    batch = F.when(ok, F.col("series"))
-    scored = score_batches(batch, F.col("horizon"), lambda: _within_float32(load_scorer()), levels)
-    # The two parts differ in depth, so no Spark array can hold both; their JSON texts are joined instead.
-    quantiles, mean = (F.to_json(F.col("scored")[name].cast(shape)) for name, shape in _RESPONSE_PARTS.items())
-    forecast = F.when(ok, F.concat(F.lit("["), quantiles, F.lit(","), mean, F.lit("]")))
-    return _with_response(_refuse_beyond(parsed, max_steps).withColumn("scored", scored), forecast).drop("scored")
+    """Replace ``series`` by the ``response`` ``{"forecast":[quantiles,mean]}``, its size, and the ``mean_response``
+    ``{"forecast":mean}``, in 32-bit floats. They are null for requests that are not ok.
+
+    A valid request whose response no row can hold stays ok, with a null text and a ``reason``.
+    """
+
+    def answer_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = load_scorer()
+        for batch in batches:
+            for piece, full, mean in answered_pieces(batch, scorer, levels, max_bytes):
+                yield piece.drop_columns("series").append_column("response", full).append_column("mean_response", mean)
+
+    schema = StructType([*parsed.drop("series").schema]).add("response", "string").add("mean_response", "string")
+    return _measured(parsed.mapInArrow(answer_task, schema))
 
 
 def read_responses(answers: DataFrame) -> DataFrame:
@@ -54,10 +60,19 @@ def read_responses(answers: DataFrame) -> DataFrame:
     )
 
 
-def answer_with_last_values(parsed: DataFrame, max_steps: int = MAX_RESPONSE_STEPS) -> DataFrame:
-    """The valid requests with the mean-only ``response`` ``{"forecast":mean}`` of the last-value forecast."""
-    mean = F.transform("series", lambda values: F.array_repeat(F.element_at(values, -1), F.col("horizon")))
-    return _with_response(_refuse_beyond(parsed, max_steps).where("ok"), F.to_json(mean))
+def answer_with_last_values(parsed: DataFrame, max_bytes: int = MAX_ROW_BYTES) -> DataFrame:
+    """The valid requests with the mean-only ``response`` of the last-value forecast; see ``answer``."""
+    last_values = F.to_json(F.transform("series", lambda values: F.element_at(values, -1)))
+    horizon, listed = F.col("horizon"), F.col("last_values")
+
+    def steps(number: Column) -> Column:
+        return F.concat(F.repeat(F.concat(number, F.lit(",")), horizon - 1), number)
+
+    means = F.array_join(F.transform(F.split(F.btrim(listed, F.lit("[]")), ","), steps), "],[")
+    n_bytes = (F.length(listed) - 1) * horizon.cast("long") + 2 * F.col("n_series") + len(f"{OPENING}[{CLOSING}")
+    response = F.when(n_bytes <= max_bytes, F.concat(F.lit(f"{OPENING}[["), means, F.lit(f"]]{CLOSING}")))
+    valid = parsed.where("ok").withColumn("last_values", last_values)
+    return _measured(valid.withColumn("response", response).drop("last_values"))
 
 
 def one_row_per_series(parsed: DataFrame) -> DataFrame:
@@ -93,26 +108,15 @@ def route_by_endpoint(parsed: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 def _one_row_per_step(rows: DataFrame) -> DataFrame:
     """Repeat each row for the steps ``h`` up to its own horizon, which may be more than one array can hold."""
-    pieces = rows.selectExpr("*", f"explode(sequence(0, horizon - 1, {_PIECE_STEPS})) AS steps_before")
-    last = f"steps_before + least(horizon - steps_before, {_PIECE_STEPS})"
+    pieces = rows.selectExpr("*", f"explode(sequence(0, horizon - 1, {PIECE_STEPS})) AS steps_before")
+    last = f"steps_before + least(horizon - steps_before, {PIECE_STEPS})"
     return pieces.selectExpr("*", f"explode(sequence(steps_before + 1, {last})) AS h").drop("steps_before")
 
 
-def _refuse_beyond(parsed: DataFrame, max_steps: int) -> DataFrame:
-    too_large = F.col("n_series").cast("long") * F.col("horizon") > max_steps
-    reason = F.when(too_large, "response_too_large").otherwise(F.col("reason"))
-    return parsed.withColumns({"reason": reason, "ok": reason.isNull()})
+def _measured(answered: DataFrame) -> DataFrame:
+    reason = F.when(F.col("ok") & F.isnull("response"), TOO_LARGE).otherwise(F.col("reason"))
+    return answered.withColumns({"reason": reason, "response_bytes": F.octet_length("response").cast("long")})
 
 
 def _has_no_overflow(values: Column) -> Column:
     return is_finite(F.array_min(values)) & is_finite(F.array_max(values))
-
-
-def _with_response(requests: DataFrame, forecast: Column) -> DataFrame:
-    answered = requests.withColumn("response", F.concat(F.lit('{"forecast":'), forecast, F.lit("}")))
-    return answered.withColumn("response_bytes", F.octet_length("response").cast("long"))
-
-
-def _within_float32(scorer: Scorer) -> Scorer:
-    """The scorer with its output limited to what a 32-bit float can hold."""
-    return lambda *request: tuple(np.clip(part, -_FLOAT32_MAX, _FLOAT32_MAX) for part in scorer(*request))

@@ -35,7 +35,7 @@ def score_batches(batch: Column, horizon: Column, load_scorer: Callable[[], Scor
         for batches, horizons in columns:
             n_series = list_lengths(batches)
             n_steps = np.repeat(horizons.fill_null(0).to_numpy(), n_series)
-            quantiles, mean = _score_all(scorer, to_arrays(batches.flatten()), n_steps, levels)
+            quantiles, mean = score_all(scorer, to_arrays(batches.flatten()), n_steps, levels)
             by_step = group_into_lists(pa.array(quantiles.ravel()), np.full(len(mean), len(levels))), pa.array(mean)
             by_row = [group_into_lists(group_into_lists(steps, n_steps), n_series) for steps in by_step]
             yield pa.StructArray.from_arrays(by_row, ["quantiles", "mean"])
@@ -61,7 +61,7 @@ def score_contexts(
     )
 
 
-def _score_all(
+def score_all(
     scorer: Scorer, contexts: list[np.ndarray], n_steps: np.ndarray, levels: Sequence[float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Quantiles and means with one row per context and step, in the order of the contexts."""

@@ -46,7 +46,7 @@ def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled sample's probability, with the area under the ROC curve of its side of the split."""
     labelled, model = _split_and_fit(spark, data_dir)
-    scored = classifier.classify(model, labelled)
+    areas = classifier.area_under_roc(classifier.score_cells(model, labelled, "kind"), "kind")
     # There are two kinds, so the broadcast side has at most two rows.
-    evaluated = scored.join(F.broadcast(classifier.area_under_roc(scored, "kind")), "kind")
+    evaluated = classifier.classify(model, labelled).join(F.broadcast(areas), "kind")
     return evaluated.select("sample_id", "kind", "label", "probability", "auc")

@@ -13,9 +13,12 @@ _BACKFILL_LOADS = 3
 
 
 def upload_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest export of every file name, and list the stored objects with size and checksum."""
+    """Store the latest export of every file name, and list the stored objects with size and checksum.
+
+    A file that the store refused has neither; the manifest beside the data says why.
+    """
     manifest = upload_files(read_table(spark, data_dir, "measurement_files"), run_folder(spark, "upload"))
-    return manifest.where(F.col("error").isNull()).drop("error")
+    return manifest.drop("error")
 
 
 def ingest_measurement_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresail.defaults import MONTHLY_HORIZON
+from foresail.defaults import ARCHIVE_SUFFIX, MONTHLY_HORIZON, TRAINING_HORIZON
 from foresail.functions.clock import time_text
-from foresail.jobs import serving
+from foresail.jobs import serving, training
+from foresail.models.linear import LinearForecaster
 from foresail.operators import responses
 from foresail.operators.bands import quantile_columns
 from foresail.operators.history import to_history
 from foresail.operators.quantiles import estimated_quantiles
 from foresail.operators.requests import parse_requests
 from foresail.operators.series import to_series
-from foresail.plans.inputs import ROUTE_COLUMNS, save_starter_model
+from foresail.plans.inputs import ROUTE_COLUMNS, measurement_lines, save_starter_model
 from foresail.session import run_folder, use_all_cores
+from foresail.sources.measurements import latest_points, parse_lines, usable_points
 from foresail.sources.tables import read_table
 
 RESPONSE_COLUMNS = ("request_id", "ok", "n_series", "horizon", "response")
@@ -105,6 +107,15 @@ def serve_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select(*RESPONSE_COLUMNS)
 
 
+def serve_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the measurement exports, publish the model, and answer every request with it in both JSON forms."""
+    series = latest_points(usable_points(parse_lines(measurement_lines(spark, data_dir))))
+    archive = run_folder(spark, "trained-model") + ARCHIVE_SUFFIX
+    training.pretrain(to_history(series), LinearForecaster.untrained(TRAINING_HORIZON), archive)
+    answers = serving.serve(_deliveries(spark, data_dir), archive, run_folder(spark, "served"))
+    return answers.select(*RESPONSE_COLUMNS, "mean_response")
+
+
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every route, the request that asks for its next 12 months."""
     counts = to_series(read_table(spark, data_dir, "monthly_counts"), replace(ROUTE_COLUMNS, whole_numbers=True))

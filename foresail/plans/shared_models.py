@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from foresail.defaults import ARCHIVE_SUFFIX, DECILES, MONTHLY_HORIZON, READINGS_PER_DAY, TRAINING_HORIZON
 from foresail.functions.arrays import each_level
 from foresail.jobs import training
+from foresail.jobs.dated_training import train_dated_forecaster
+from foresail.jobs.joint_training import train_joint_forecaster
 from foresail.jobs.outlook import history_and_forecast
 from foresail.jobs.serving import rehearse
 from foresail.models.autoregression import Autoregression
 from foresail.models.boosted import BoostedForecaster
 from foresail.models.forecaster import TrainableForecaster
 from foresail.models.linear import MONTHLY_CONTEXTS, LinearForecaster
-from foresail.models.store import FORECASTERS
+from foresail.models.store import FORECASTERS, load_forecaster, save_forecaster
 from foresail.models.transformer import TransformerForecaster
+from foresail.operators.bands import quantile_columns
 from foresail.operators.contexts import scorer_quantiles
 from foresail.operators.history import before_holdout
 from foresail.plans.inputs import (
@@ -29,8 +32,10 @@ from foresail.plans.inputs import (
     turbine_series,
 )
 from foresail.session import checkpoint, run_folder
+from foresail.sources.tables import read_table
 
 _AUTOREGRESSION_ORDER = 6
+_WEATHER = ("wind_speed", "air_temp")
 
 
 def _monthly_start() -> LinearForecaster:
@@ -41,24 +46,41 @@ def train_forecaster_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job on the measurement exports: hold-out and future forecasts of the model that it publishes."""
     lines = measurement_lines(spark, data_dir)
     result = training.train_from_lines(lines, save_starter_model(spark), run_folder(spark, "tuned-model"))
-    return result.forecasts.drop("low", "median", "high")
+    return result.forecasts.drop("quantiles")
 
 
 def train_fleet_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job on the fleet's readings: hold-out and future forecasts with an 80% band."""
     options = training.TrainingOptions(target_name=TURBINE_COLUMNS.target)
     result = training.train_forecaster(turbine_series(spark, data_dir), run_folder(spark, "fleet-model"), options)
-    return result.forecasts.drop("median")
+    return result.forecasts.select("*", *quantile_columns("low", "median", "high")).drop("quantiles", "median")
+
+
+def dated_fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turbine's last and next 24 slots of its own step length, with their times and nine forecast levels."""
+    options = training.TrainingOptions(TURBINE_COLUMNS.target, levels=DECILES)
+    return train_dated_forecaster(turbine_series(spark, data_dir), run_folder(spark, "dated-model"), options)
+
+
+def multivariate_fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turbines' last 24 readings of power, wind speed and air temperature, each forecast from all three."""
+    readings = read_table(spark, data_dir, "turbine_readings", *(f"{name} double" for name in _WEATHER))
+    measures = TURBINE_COLUMNS.target, *_WEATHER
+    return train_joint_forecaster(readings, TURBINE_COLUMNS, measures, run_folder(spark, "joint-model"))
 
 
 def shared_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training job with every kind of forecaster on the routes: their hold-out RMSE, and which was published."""
+    """The training job with every kind of forecaster on the routes: their hold-out RMSE, and which was published.
+
+    A model for which no time was left is ``skipped`` and has no RMSE.
+    """
     starts = {kind: model.untrained(MONTHLY_HORIZON) for kind, model in FORECASTERS.items()}
     starts[LinearForecaster.kind] = _monthly_start()
     options = training.TrainingOptions(ROUTE_COLUMNS.target, MONTHLY_HORIZON)
     result = training.train_forecaster(route_series(spark, data_dir), run_folder(spark, "route-model"), options, starts)
-    scores = pa.table({"model": list(result.scores), "rmse": pa.array(result.scores.values(), pa.float64())})
-    return spark.createDataFrame(scores).withColumn("published", F.col("model") == result.best)
+    scores, model = result.scores | dict.fromkeys(result.skipped), F.col("model")
+    ranking = spark.createDataFrame(pa.table({"model": list(scores), "rmse": pa.array(scores.values(), pa.float64())}))
+    return ranking.withColumns({"published": model == result.best, "skipped": model.isin(result.skipped)})
 
 
 def served_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,25 +145,31 @@ def recursive_long_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return Autoregression.fit(history, _AUTOREGRESSION_ORDER).forecast(history, READINGS_PER_DAY)
 
 
-def _pretrain_and_tune(spark: SparkSession, data_dir: str, start: TrainableForecaster) -> DataFrame:
-    base_path, history = run_folder(spark, "base-model"), checkpoint(turbine_history(spark, data_dir))
-    base = training.pretrain(route_history(spark, data_dir), start, base_path)
+def _tune_on_fleet(spark: SparkSession, data_dir: str, base_path: str) -> DataFrame:
+    history, base = checkpoint(turbine_history(spark, data_dir)), load_forecaster(spark, base_path)
     tuned = training.fine_tune(before_holdout(history, TRAINING_HORIZON), base_path, run_folder(spark, "tuned-model"))
     return training.compare_on_holdout(history, {"base_forecast": base, "tuned_forecast": tuned}, TRAINING_HORIZON)
 
 
 def fine_tune_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbines' hold-out forecast by a linear model pretrained on the routes, before and after tuning."""
-    return _pretrain_and_tune(spark, data_dir, LinearForecaster.untrained(TRAINING_HORIZON))
+    base_path = run_folder(spark, "base-model")
+    training.pretrain(route_history(spark, data_dir), LinearForecaster.untrained(TRAINING_HORIZON), base_path)
+    return _tune_on_fleet(spark, data_dir, base_path)
+
+
+def _pretrained_network(spark: SparkSession, data_dir: str) -> TransformerForecaster:
+    return TransformerForecaster.from_table(read_table(spark, data_dir, "network_weights"))
 
 
 def fine_tune_pretrained_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turbines' hold-out forecast by a transformer pretrained on the routes, before and after tuning."""
-    return _pretrain_and_tune(spark, data_dir, TransformerForecaster.untrained(TRAINING_HORIZON))
+    """The turbines' hold-out forecast by the transformer in ``network_weights``, before and after tuning its head."""
+    base_path = run_folder(spark, "base-model")
+    save_forecaster(spark, _pretrained_network(spark, data_dir), base_path)
+    return _tune_on_fleet(spark, data_dir, base_path)
 
 
 def pretrained_network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every context's next 12 steps at nine levels from a transformer that has seen only the routes."""
-    start = TransformerForecaster.untrained(MONTHLY_HORIZON)
-    model = training.pretrain(route_history(spark, data_dir), start, run_folder(spark, "base-model"))
+    """Every context's next 12 steps at nine levels from the transformer in ``network_weights``, without any fitting."""
+    model = _pretrained_network(spark, data_dir)
     return scorer_quantiles(bare_contexts(spark, data_dir), "points", lambda: model, MONTHLY_HORIZON, DECILES)

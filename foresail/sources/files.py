@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from foresail.defaults import STORE_SCHEME
 
 _HADOOP_STORE_SCHEME = "s3a://"
+_PATTERN_SIGNS = re.compile(r"[][{}*?\\]")
+
+
+class FileEntry(NamedTuple):
+    """A file, with its path below the folder that was listed as ``key``."""
+
+    key: str
+    uri: str
+    modified_ms: int
+    size_bytes: int
 
 
 def spark_path(path: str, *names: str) -> str:
@@ -16,6 +31,11 @@ def spark_path(path: str, *names: str) -> str:
     return "/".join([path.rstrip("/"), *names])
 
 
+def literal_pattern(name: str) -> str:
+    """The glob pattern that matches only this name."""
+    return _PATTERN_SIGNS.sub(r"\\\g<0>", name)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(spark_path(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -24,8 +44,11 @@ def _locate(spark: SparkSession, path: str):
 def full_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI that Spark means by ``path``, for clients other than Hadoop's."""
     file_system, location = _locate(spark, path)
-    uri = file_system.makeQualified(location).toUri().toASCIIString()
-    return uri.replace(_HADOOP_STORE_SCHEME, STORE_SCHEME, 1)
+    return _uri(file_system.makeQualified(location))
+
+
+def _uri(location) -> str:
+    return location.toUri().toASCIIString().replace(_HADOOP_STORE_SCHEME, STORE_SCHEME, 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,6 +66,36 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
+def files_behind(spark: SparkSession, root: str, pattern: str, skip: Callable[[str], object]) -> list[FileEntry]:
+    """``root`` if it is a file, or else the files under it that have a name on their path that matches a glob pattern.
+
+    Files and folders are left out if ``skip`` holds for their name. Hadoop does the matching, level by level, because
+    looking at every file from here would be slow.
+    """
+    file_system, level = _locate(spark, root)
+    matches = [(status, 1) for status in file_system.globStatus(level) or () if status.isFile()]
+    depth, found = 1, set()
+    while file_system.globStatus(level.suffix("/*")):
+        matches += [(status, depth) for status in file_system.globStatus(level.suffix(f"/{pattern}"))]
+        level, depth = level.suffix("/*"), depth + 1
+    while matches:
+        status, depth = matches.pop()
+        names = status.getPath().toString().split("/")[-depth:]
+        if any(map(skip, names)):
+            continue
+        if status.isDirectory():
+            matches += [(child, depth + 1) for child in file_system.listStatus(status.getPath())]
+        else:
+            found.add(FileEntry("/".join(names), _uri(status.getPath()), status.getModificationTime(), status.getLen()))
+    return sorted(found)
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     file_system, location = _locate(spark, path)
@@ -57,7 +110,25 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or rewrite one small file."""
+    _write(*_locate(spark, path), content)
+
+
+def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a draft and rename it, so that a reader, or a stop at any moment, finds the old or the new file whole."""
     file_system, location = _locate(spark, path)
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(f"{path} is a folder")
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    # On a local disk Hadoop keeps a checksum in a second file, which could not be renamed in the same instant.
+    _write(file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, draft, content)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if file_system.getScheme() != "file" or not file_system.rename(draft, location):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(file_system, draft, location, options)
+
+
+def _write(file_system, location, content: bytes) -> None:
     stream = file_system.create(location, True)
     try:
         stream.write(content)

@@ -5,9 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from foresail.functions.arrays import computed_once
+from foresail.functions.numbers import finite
+from foresail.sources.text_files import scan_text
 from foresail.sources.versions import new_version, resolve
 
+# Quotes, blanks, a carriage return or a byte-order mark around a number.
+_WRAPPING = '" \t\r\ufeff'
+
 
 def write_matrix(samples: DataFrame, features: Sequence[str], path: str) -> None:
     """Store the rows that have a ``label``, in place of an earlier matrix. Null features are empty fields."""
@@ -16,6 +23,18 @@ def write_matrix(samples: DataFrame, features: Sequence[str], path: str) -> None
 
 
 def read_matrix(spark: SparkSession, features: Sequence[str], path: str) -> DataFrame:
-    """``label`` and the named features as doubles. A line that does not fit raises an error."""
-    schema = ", ".join(f"`{name}` double" for name in ("label", *features))
-    return spark.read.csv(resolve(spark, path), schema=schema, header=False, mode="FAILFAST")
+    """``label`` and the named features as doubles, for every line that is not blank in a file or folder.
+
+    A feature that is absent, no number or not finite is null. A line whose label is not 0 or 1 has a null label, and
+    keeps its text in ``rejected_line``.
+    """
+    lines = scan_text(spark, resolve(spark, path)).where(F.col("text").rlike(r"\S"))
+    fields = lines.select("text", computed_once(fields=F.split("text", ",")))
+    texts = (F.btrim(F.get("fields", place), F.lit(_WRAPPING)) for place in range(1 + len(features)))
+    numbers = fields.select("text", computed_once(numbers=F.array(*(text.try_cast("double") for text in texts))))
+    label, *values = (finite(F.col("numbers")[place]) for place in range(1 + len(features)))
+    return numbers.select(
+        F.when(label.isin(0, 1), label).alias("label"),
+        *(value.alias(name) for name, value in zip(features, values)),
+        F.when(label.isin(0, 1), None).otherwise(F.col("text")).alias("rejected_line"),
+    )

@@ -51,7 +51,7 @@ def lines_of_scan(scanned: DataFrame, target_column: str = TARGET_COLUMN) -> Dat
 
 def read_measurement_lines(spark: SparkSession, path: str, target_column: str = TARGET_COLUMN) -> DataFrame:
     """The data lines of a CSV file, or of all files under a local or object-store folder."""
-    return lines_of_scan(scan_text(spark.read, path), target_column)
+    return lines_of_scan(scan_text(spark, path), target_column)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

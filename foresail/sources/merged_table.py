@@ -1,88 +1,178 @@
-"""A partitioned Parquet table that is kept current by merging changes into it."""
+"""A partitioned Parquet table that is kept current by appending changes and resolving them when it is read."""
 
 from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foresail.operators.series import latest
 from foresail.sources import files
 from foresail.sources.versions import current_version, new_version
 
-_CONTENTS_FILE = "_partitions.json"
+CONTENTS_FILE = "_contents.json"
 
+# A partition's newest layers are rewritten as one once there are this many and the others outweigh the oldest.
+_COMPACT_FROM = 6
 
-def stored_partitions(spark: SparkSession, path: str) -> dict[str, str] | None:
-    """For each partition of the table at ``path``, the version that holds it; None if there is no such table."""
-    current = current_version(spark, path)
-    if current is None or not files.exists(spark, files.spark_path(current, _CONTENTS_FILE)):
-        return None
-    return json.loads(files.read_bytes(spark, files.spark_path(current, _CONTENTS_FILE)))
+
+@dataclass(frozen=True)
+class Contents:
+    """What one version of a table consists of.
+
+    ``layers`` lists for each partition the versions that hold rows of it, oldest first, with their sizes in bytes. Of
+    rows with one ``key`` that with the highest ``order`` counts, or without one, that of the newest layer. Without a
+    key all rows count.
+    """
+
+    schema: dict
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    layers: dict[str, dict[str, int]] = field(default_factory=dict)
+    batch_id: int | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> Contents | None:
+        """The current contents of the table at ``path``; None if there is no such table."""
+        current = current_version(spark, path)
+        if current is None or not files.exists(spark, files.spark_path(current, CONTENTS_FILE)):
+            return None
+        return cls(**json.loads(files.read_bytes(spark, files.spark_path(current, CONTENTS_FILE))))
+
+    def read(self, spark: SparkSession, path: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that count. Only partitions of several layers are shuffled, after ``narrow`` has picked keys."""
+
+        def scan(partitions: Iterable[str]) -> DataFrame:
+            folders = [files.spark_path(path, version, name) for name in partitions for version in self.layers[name]]
+            rows = spark.read.schema(StructType.fromJson(self.schema)).parquet(*folders)
+            layer = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*/[^/]*\z", 1).cast("int")
+            return rows.withColumn("_layer", layer).transform(narrow or (lambda rows: rows))
+
+        layered = [name for name, versions in self.layers.items() if self.key and len(versions) > 1]
+        rows = scan(sorted(self.layers.keys() - set(layered)))
+        if layered:
+            rows = rows.unionByName(latest(scan(layered), self.key, self.order or ["_layer"]))
+        return rows.drop("_layer")
+
+
+class Layer(NamedTuple):
+    """The rows that one merge stored, and the partitions that they fell in."""
+
+    rows: DataFrame
+    partitions: list[str]
 
 
 class MergedTable:
     """Parquet under ``path``, split by the whole number that ``partition`` derives from a row's key.
 
-    A merge reads only the partitions that its changes touch and writes them as a new version, with a note of the
-    earlier versions that hold all the others. It takes effect at once or, after a stop, not at all. One job at a
-    time may write to a table.
+    A merge writes only its own rows, as a new layer, so it costs what its changes cost. Layers of like size are later
+    rewritten as one, which keeps both their number and the times that a row is rewritten logarithmic. Each step takes
+    effect at once or, after a stop, not at all. One job at a time may write to a table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_name: str, partition: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_name: str,
+        partition: Column,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
     ):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._path, self._empty = spark, path, Contents(schema.jsonValue(), key, order)
         self._partition_name, self._partition = partition_name, partition
         self._own_versions: set[str] = set()
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows: all of them, or those of the given partitions."""
-        stored = self._stored()
-        names = stored if partitions is None else stored.keys() & set(partitions)
-        folders = [files.spark_path(self._path, stored[name], name) for name in sorted(names)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def read(
+        self, partitions: Iterable[str] | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows: all of them, or those of the given partitions whose keys ``narrow`` lets through."""
+        contents = self._contents()
+        if partitions is not None:
+            contents = replace(contents, layers={name: contents.layers.get(name, {}) for name in partitions})
+        return contents.read(self._spark, self._path, narrow)
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge ``changes`` into the table and return the partitions that they touched.
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> Layer:
+        """Add ``changes``, which must have one row per key unless the table has an order.
 
-        ``resolve`` reduces any mix of old and new rows to the rows to keep. It must not care about order or
-        repeats; merging the same changes again, as a restarted job may, then alters nothing.
+        Merging the same changes again alters nothing. A table without a key knows them by their ``batch_id``: a
+        batch that comes twice in a row, as after a stream's restart, replaces itself.
         """
-        if not self._stored():
-            return self.replace_partitions(resolve(changes))
-        changes = changes.persist()
-        try:
-            # Only the partition numbers are collected, one for each folder that is about to be written.
-            numbers = changes.select(self._partition).distinct().collect()
-            earlier = self.read(f"{self._partition_name}={number}" for (number,) in numbers)
-            return self.replace_partitions(resolve(earlier.unionByName(changes)))
-        finally:
-            changes.unpersist()
-
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Make ``rows`` the whole content of the partitions that they fall in, and return those partitions."""
-        before = self._stored()
+        contents = self._contents()
+        if batch_id is not None and batch_id == contents.batch_id:
+            interrupted = posixpath.basename(current_version(self._spark, self._path))
+            contents = _without(contents, dict.fromkeys(contents.layers, [interrupted]))
+        else:
+            contents = self._compacted(contents)
+        rows = latest(changes, contents.key, contents.order) if contents.order else changes
+        added = self._publish(rows, replace(contents, batch_id=batch_id))
+        return Layer(added.read(self._spark, self._path), list(added.layers))
+
+    def _compacted(self, contents: Contents) -> Contents:
+        due = {name: newest for name, versions in contents.layers.items() if (newest := _due_layers(versions))}
+        if not due:
+            return contents
+        rows = replace(contents, layers=due).read(self._spark, self._path)
+        self._publish(rows, replace(_without(contents, due), batch_id=None))
+        return self._contents()
+
+    def _publish(self, rows: DataFrame, base: Contents) -> Contents:
+        """Write ``rows`` as a layer on top of ``base``, and return the contents of that layer alone."""
+        name, in_use = self._partition_name, set().union(*self._contents().layers.values())
         with new_version(self._spark, self._path) as folder:
-            partitioned = rows.withColumn(self._partition_name, self._partition).hint("rebalance", self._partition_name)
-            partitioned.write.partitionBy(self._partition_name).parquet(folder)
-            written = files.child_names(self._spark, folder, f"{self._partition_name}=*")
-            after = before | dict.fromkeys(written, posixpath.basename(folder))
-            files.write_bytes(self._spark, files.spark_path(folder, _CONTENTS_FILE), json.dumps(after).encode())
-        self._drop_own_versions_outside(before)
-        self._own_versions.add(posixpath.basename(folder))
-        return written
-
-    def _drop_own_versions_outside(self, previous: Mapping[str, str]) -> None:
-        """Remove the versions that this very object wrote and that not even the table's previous state uses."""
-        for version in self._own_versions - set(previous.values()):
-            files.remove_own_folder(self._spark, files.spark_path(self._path, version))
-            self._own_versions.remove(version)
-
-    def _stored(self) -> dict[str, str]:
-        stored = stored_partitions(self._spark, self._path) or {}
-        if others := {name.partition("=")[0] for name in stored} - {self._partition_name}:
+            version = posixpath.basename(folder)
+            # Sorted files let a reader skip most of them by the range of keys that it wants.
+            placed = rows.withColumn(name, self._partition)
+            if base.key:
+                placed = placed.hint("rebalance", name).sortWithinPartitions(name, *base.key)
+            placed.write.partitionBy(name).parquet(folder)
+            added = {
+                partition: {version: files.folder_size(self._spark, files.spark_path(folder, partition))}
+                for partition in files.child_names(self._spark, folder, f"{name}=*")
+            }
+            layers = base.layers | {partition: base.layers.get(partition, {}) | added[partition] for partition in added}
+            listing = json.dumps(asdict(replace(base, layers=layers)))
+            files.write_bytes(self._spark, files.spark_path(folder, CONTENTS_FILE), listing.encode())
+        # Only versions that this very object wrote are removed, once not even the previous state uses them.
+        for unused in self._own_versions - in_use:
+            files.remove_own_folder(self._spark, files.spark_path(self._path, unused))
+        self._own_versions = self._own_versions & in_use | {version}
+        return replace(base, layers=added)
+
+    def _contents(self) -> Contents:
+        contents = Contents.of(self._spark, self._path)
+        if contents is None and current_version(self._spark, self._path):
+            raise ValueError(f"{self._path} holds another kind of output; merge its rows into a new table")
+        contents = contents or self._empty
+        if others := {name.partition("=")[0] for name in contents.layers} - {self._partition_name}:
             raise ValueError(f"The table {self._path} is partitioned by {others.pop()}, not by {self._partition_name}")
-        return stored
+        return contents
+
+
+def batch_log(spark: SparkSession, path: str, schema: StructType) -> MergedTable:
+    """A table that keeps all rows of a stream's batches, each batch once."""
+    return MergedTable(spark, path, schema, "log", F.lit(0))
+
+
+def _without(contents: Contents, dropped: dict[str, Iterable[str]]) -> Contents:
+    layers = {
+        name: {version: size for version, size in versions.items() if version not in dropped.get(name, ())}
+        for name, versions in contents.layers.items()
+    }
+    return replace(contents, layers=layers)
+
+
+def _due_layers(versions: dict[str, int]) -> dict[str, int]:
+    """The longest run of newest layers that is worth rewriting as one."""
+    layers = list(versions.items())
+    for start in range(len(layers) - _COMPACT_FROM + 1):
+        if layers[start][1] <= sum(size for _, size in layers[start + 1 :]):
+            return dict(layers[start:])
+    return {}

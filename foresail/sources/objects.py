@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -14,10 +13,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresail.sources.files import full_uri, spark_path
+from foresail.sources.files import full_uri
+from foresail.sources.hidden_files import read_hidden_files, visible_paths
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?/"
-_PATTERN_SIGNS = re.compile(r"[][{}*?\\]")
 _OUTCOME = pa.struct([("size_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())])
 
 
@@ -27,18 +26,18 @@ def read_objects(spark: SparkSession, root: str, keys: Sequence[str] | None = No
     ``root`` is the ``bucket_name``, keys are relative to it, and the modification time is the ``object_id``.
     A file is opened only if its ``content`` is used.
     """
-    paths = spark_path(root)
-    if keys is not None:
-        paths = [spark_path(root, _PATTERN_SIGNS.sub(r"\\\g<0>", key)) for key in keys]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(visible_paths(root, keys))
     depth = urlsplit(full_uri(spark, root)).path.rstrip("/").count("/")
-    names = F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/", depth + 1)
-    return listing.select(
-        F.unix_millis("modificationTime").alias("object_id"),
+    key = F.element_at(F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/", depth + 1), -1).alias("key")
+    found = listing.select(key, F.unix_millis("modificationTime").alias("modified_ms"), "length", "content")
+    if (hidden := read_hidden_files(spark, root, keys)) is not None:
+        found = found.union(hidden.drop("uri"))
+    return found.select(
+        F.col("modified_ms").alias("object_id"),
         F.lit(root).alias("bucket_name"),
-        F.element_at(names, -1).alias("object_key"),
+        F.col("key").alias("object_key"),
         F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified_ms")).alias("modified_at"),
         "content",
     )
 

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from foresail.sources.files import child_names, spark_path
-from foresail.sources.merged_table import stored_partitions
-from foresail.sources.versions import current_version, new_version, resolve
-
-_BATCH_PREFIX = "batch-"
+from foresail.sources.merged_table import Contents
+from foresail.sources.versions import new_version, resolve
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -25,18 +21,7 @@ def write_lines(rows: DataFrame, column: str, path: str) -> None:
         rows.select(column).write.text(folder)
 
 
-def batch_name(batch_id: int) -> str:
-    """The subfolder of an output in which a stream keeps one batch, so that a repeated batch replaces itself."""
-    return f"{_BATCH_PREFIX}{batch_id}"
-
-
-def read_output(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job wrote, merged or filled batch by batch, or of any Parquet folder."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    if (partitions := stored_partitions(spark, path)) is not None:
-        return reader.parquet(*[spark_path(path, version, name) for name, version in partitions.items()])
-    if batches := child_names(spark, path, f"{_BATCH_PREFIX}*"):
-        published = [current_version(spark, spark_path(path, batch)) for batch in batches]
-        if any(published):
-            return reader.parquet(*filter(None, published))
-    return reader.parquet(resolve(spark, path))
+    contents = Contents.of(spark, path)
+    return contents.read(spark, path) if contents else spark.read.parquet(resolve(spark, path))

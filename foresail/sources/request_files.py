@@ -7,15 +7,15 @@ from foresail.sources.text_files import line_blocks, scan_text
 from foresail.sources.versions import resolve
 
 
-def read_request_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     """``request_id`` and ``body`` of files that hold one request each, on any number of lines."""
-    scanned = scan_text(spark.readStream if streaming else spark.read, path, whole_files=True)
+    scanned = scan_text(spark, path, whole_files=True)
     return scanned.select(F.col("file_path").alias("request_id"), F.col("text").alias("body"))
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """``request_id`` and ``body`` of files that hold one request per line. Blank lines are skipped."""
-    scanned = scan_text(spark.read, resolve(spark, path)).drop("modified_ms")
+    scanned = scan_text(spark, resolve(spark, path)).drop("modified_ms")
     lines = line_blocks(scanned).scan().where(F.col("text").rlike(r"\S"))
     request_id = F.concat_ws("#", "file_path", F.col("position") + 1)
     return lines.select(request_id.alias("request_id"), F.col("text").alias("body"))

@@ -26,22 +26,30 @@ SCHEMAS = {
         "run_id bigint, base_model_path string, training_data_path string, tuned_model_path string, "
         "time_limit_text string"
     ),
+    "network_weights": "tensor string, n_rows int, n_cols int, weights array<float>",
     "events": "event_type string, ts timestamp_ntz, value double",
     "orders": "o_orderpriority string, o_orderdate timestamp_ntz, o_totalprice double",
 }
 
+# A backlog is taken in batches of this size, which bounds what any one key can bring to a task.
+BYTES_PER_BATCH = 16 << 30
+# By default a stream ignores files that are a week older than the newest, as a copy that keeps file times can be.
+_ANY_FILE_AGE = "36500000d"
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(spark_path(data_dir, f"{name}.parquet"))
 
+def read_table(spark: SparkSession, data_dir: str, name: str, *more_columns: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, one file or a folder of files. More columns come with their types."""
+    schema = ", ".join([SCHEMAS[name], *more_columns])
+    return spark.read.schema(schema).parquet(spark_path(data_dir, f"{name}.parquet"))
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The same table as a stream, which takes in every file that is added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same table as a stream."""
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(spark_path(data_dir, f"{{{name}}}.parquet"))
+    return stream_parquet(spark, spark_path(data_dir, f"{{{name}}}.parquet"), SCHEMAS[name], files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream that takes in every Parquet file that is added under ``path``, whatever its modification time."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **limit).parquet(spark_path(path))

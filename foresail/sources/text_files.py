@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from foresail.operators.blocks import Blocks
-from foresail.sources.files import spark_path
+from foresail.sources.hidden_files import read_hidden_files, visible_paths
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str, whole_files: bool = False) -> DataFrame:
+def scan_text(
+    spark: SparkSession, path: str, whole_files: bool = False, keys: Sequence[str] | None = None
+) -> DataFrame:
     """The ``text`` of every line or whole file, with its ``file_path``, ``modified_ms`` and ``split_start``.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``.
+    ``path`` is a file or a folder, and ``keys`` may name the files below it that are wanted.
     """
-    text = reader.schema("text string").text(
-        spark_path(path), wholetext=whole_files, lineSep="\n", recursiveFileLookup=True
-    )
-    return text.select(
+    reader = spark.read.schema("text string").options(lineSep="\n", recursiveFileLookup=True)
+    scanned = reader.text(visible_paths(path, keys), wholetext=whole_files).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
         F.col("_metadata.file_block_start").alias("split_start"),
         "text",
     )
+    if (hidden := read_hidden_files(spark, path, keys, decompress=True)) is None:
+        return scanned
+    text = F.col("content").cast("string")
+    text = text if whole_files else F.explode(F.split(text, "\n"))
+    return scanned.union(hidden.select("uri", "modified_ms", F.lit(0), text))
 
 
 def line_blocks(lines: DataFrame) -> Blocks:

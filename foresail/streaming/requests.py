@@ -1,77 +1,48 @@
 """Streams over forecast requests: answering them and measuring the load.
 
-A request that is delivered again is recognised by its id. By default ids are remembered for ever, so a repeat
-counts once however late it comes. Where repeats are known to come within some time, ``repeats_within`` bounds
-the state, at the price of dropping any request that is later than that.
+A request that is delivered again is recognised by its id. Ids are remembered for ever, so a repeat counts once and a
+first delivery always counts, however late they come. That state lies on the executors' disks, not in their memory.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foresail.functions.clock import to_seconds
 from foresail.jobs.ingest import series_table
 from foresail.jobs.serving import answer_requests, store_answers
 from foresail.jobs.settings import require
 from foresail.models.store import load_forecaster
 from foresail.operators.requests import hourly_load, parse_requests
-from foresail.operators.series import latest
 from foresail.operators.skew import thin_out_copies
-from foresail.sources import files
-from foresail.sources.outputs import batch_name, read_output
+from foresail.sources.files import spark_path
+from foresail.sources.merged_table import batch_log
 from foresail.streaming.runner import StreamingJob, start_stream
 
 
 def serve_stream(
-    requests: DataFrame,
-    model_path: str | None,
-    output_path: str | None,
-    interval: str | None = None,
-    repeats_within: str | None = None,
+    requests: DataFrame, model_path: str | None, output_path: str | None, interval: str | None = None
 ) -> StreamingJob:
-    """Answer each arriving request once.
-
-    Every batch has its own folder in the outputs of ``store_answers``, which a repeated batch replaces.
-    """
+    """Answer each arriving request once, into the outputs of ``store_answers``, with a report for every batch."""
     require(model_path=model_path, output_path=output_path)
-    spark = requests.sparkSession
-    fresh = _first_deliveries(requests, repeats_within).select("request_id", "body")
+    spark, responses_path = requests.sparkSession, spark_path(output_path, "responses")
+    fresh = requests.select("request_id", "body").dropDuplicates(["request_id"])
     answered = answer_requests(fresh, load_forecaster(spark, model_path))
-    responses_path = files.spark_path(output_path, "responses")
+    logs = {responses_path: batch_log(spark, responses_path, answered.schema)}
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store_answers(batch, output_path, batch_name(batch_id))
+        def append(rows: DataFrame, path: str) -> DataFrame:
+            return logs.setdefault(path, batch_log(spark, path, rows.schema)).merge(rows, batch_id).rows
 
-    def read_responses() -> DataFrame:
-        if files.exists(spark, responses_path):
-            return read_output(spark, responses_path, answered.schema)
-        return spark.createDataFrame([], answered.schema)
+        store_answers(batch, output_path, append, f"batch-{batch_id}")
 
-    return StreamingJob(start_stream(answered, store_batch, output_path, interval), read_responses)
+    return StreamingJob(start_stream(answered, store_batch, output_path, interval), logs[responses_path].read)
 
 
-def request_metrics(
-    requests: DataFrame, output_path: str | None, interval: str | None = None, repeats_within: str | None = None
-) -> StreamingJob:
+def request_metrics(requests: DataFrame, output_path: str | None, interval: str | None = None) -> StreamingJob:
     """Keep the load per endpoint and hour in ``metrics``. Each batch writes the hours whose totals changed."""
     require(output_path=output_path)
     facts = parse_requests(requests, with_values=False).drop("body", "series")
-    totals = hourly_load(_first_deliveries(facts, repeats_within))
-    table = series_table(requests.sparkSession, files.spark_path(output_path, "metrics"), totals.schema, time="hour_ts")
-
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        # Totals only grow, so the row with the most requests is the newest.
-        table.merge(batch, partial(latest, key=["endpoint", "hour_ts"], version=["n_requests"]))
-
-    return StreamingJob(start_stream(totals, merge_batch, output_path, interval, mode="update"), table.read)
-
-
-def _first_deliveries(requests: DataFrame, repeats_within: str | None) -> DataFrame:
-    requests = thin_out_copies(requests, "request_id")
-    if repeats_within is None:
-        return requests.dropDuplicates(["request_id"])
-    timed = requests.withColumn("event_time", F.timestamp_seconds(to_seconds(F.col("received_at"))))
-    return timed.withWatermark("event_time", repeats_within).dropDuplicatesWithinWatermark(["request_id"])
+    totals = hourly_load(thin_out_copies(facts, "request_id").dropDuplicates(["request_id"]))
+    path = spark_path(output_path, "metrics")
+    table = series_table(requests.sparkSession, path, totals.schema, key=("hour_ts", "endpoint"))
+    return StreamingJob(start_stream(totals, table.merge, output_path, interval, mode="update"), table.read)

@@ -5,11 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foresail.sources.files import spark_path
 
+# State is kept in RocksDB on the executors' disks, and only each batch's changes to it are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -37,10 +45,19 @@ def start_stream(
     that was interrupted, which ``handle_batch`` must be able to take twice.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(handle_batch)
-        .outputMode(mode)
-        .option("checkpointLocation", spark_path(output_path, "progress"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
+    # A stream copies the session's settings when it starts. Those that the user has set are left alone.
+    settings = rows.sparkSession.conf
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, _STATE_SETTINGS[name])
+        return writer.option("checkpointLocation", spark_path(output_path, "progress")).start()
+    finally:
+        for name in unset:
+            settings.unset(name)
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one numbered batch per trigger, for jobs that look for their own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

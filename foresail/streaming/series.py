@@ -1,60 +1,86 @@
 """Streams that keep series tables current.
 
 A reading may be corrected at any later time, so no watermark could ever release its state. The stored table is
-the state instead: each batch is merged into the partitions that it touches.
+the state instead: each batch adds its own rows, and only the items and hours that it touches are computed again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foresail.defaults import REQUEST_HORIZON, SMOOTHING_WEIGHT
 from foresail.functions.arrays import each_step, ordered_list
-from foresail.functions.clock import HOUR_S
+from foresail.functions.clock import HOUR_S, slot_number, slot_start
 from foresail.jobs.ingest import PARTITION_HOURS, series_table
 from foresail.jobs.settings import require
 from foresail.operators.baselines import smoothed_level
 from foresail.operators.grid import to_slots
 from foresail.operators.series import SERIES_KEY, SeriesColumns, latest, to_points
 from foresail.sources.files import spark_path
-from foresail.sources.measurements import POINT_SCHEMA, latest_points, lines_of_contents, parse_lines, usable_points
-from foresail.sources.merged_table import MergedTable
-from foresail.sources.outputs import batch_name, write_table
-from foresail.streaming.runner import StreamingJob, start_stream
+from foresail.sources.measurements import (
+    LINE_ORDER,
+    POINT_SCHEMA,
+    lines_of_contents,
+    lines_of_scan,
+    parse_lines,
+    usable_points,
+)
+from foresail.sources.merged_table import MergedTable, batch_log
+from foresail.sources.objects import read_objects
+from foresail.sources.text_files import scan_text
+from foresail.streaming.runner import StreamingJob, start_stream, ticks
 
 # The readings that a live forecast is made from, and the partitions that the items are spread over.
 LIVE_CONTEXT_LENGTH = 24
 ITEM_BUCKETS = 8
 
+_FILE_STATE = "object_key string, object_id bigint, size_bytes bigint"
+
 
 def ingest_files(
-    files: DataFrame,
+    files: DataFrame, output_path: str | None, interval: str | None = None, partition_hours: int = PARTITION_HOURS
+) -> StreamingJob:
+    """Merge a stream of whole measurement exports into ``series``; lines that cannot be used go to ``quarantine``."""
+    require(output_path=output_path)
+    table, merge_lines = _line_sink(files.sparkSession, output_path, partition_hours)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(lines_of_contents(batch), batch_id)
+
+    return StreamingJob(start_stream(files, merge_batch, output_path, interval), table.read)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    folder: str | None,
     output_path: str | None,
     interval: str | None = None,
-    to_lines: Callable[[DataFrame], DataFrame] = lines_of_contents,
     partition_hours: int = PARTITION_HOURS,
 ) -> StreamingJob:
-    """Merge arriving measurement exports into ``series``; lines that cannot be used go to ``quarantine``.
+    """The same for the files in a folder, including those that are exported again under their old name.
 
-    ``to_lines`` suits the source: ``lines_of_contents`` for a table of files, ``lines_of_scan`` for a folder.
+    Spark's file source knows a file by its path alone. So the table ``files`` notes the time and size of each file
+    that was taken in, and every batch reads the files that differ from it.
     """
-    require(output_path=output_path)
-    table = series_table(files.sparkSession, spark_path(output_path, "series"), POINT_SCHEMA, partition_hours)
+    require(folder=folder, output_path=output_path)
+    table, merge_lines = _line_sink(spark, output_path, partition_hours)
+    state = StructType.fromDDL(_FILE_STATE).names
+    taken_in = batch_log(spark, spark_path(output_path, "files"), StructType.fromDDL(f"{_FILE_STATE}, batch_id int"))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(to_lines(batch)).persist()
-        try:
-            faulty = parsed.where(F.col("status") != "ok")
-            write_table(faulty, spark_path(output_path, "quarantine", batch_name(batch_id)))
-            table.merge(usable_points(parsed), latest_points)
-        finally:
-            parsed.unpersist()
+    def merge_changed_files(_: DataFrame, batch_id: int) -> None:
+        known = taken_in.read().where(F.col("batch_id") < batch_id)
+        changed = read_objects(spark, folder).select(state).join(known, state, "left_anti")
+        if not changed.isEmpty():
+            noted = taken_in.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id).rows
+            # Spark needs the paths to plan the scan, as it does for any read of files.
+            keys = [key for (key,) in noted.select("object_key").collect()]
+            merge_lines(lines_of_scan(scan_text(spark, folder, keys=keys)), batch_id)
 
-    return StreamingJob(start_stream(files, merge_batch, output_path, interval), table.read)
+    return StreamingJob(start_stream(ticks(spark), merge_changed_files, output_path, interval), table.read)
 
 
 def hourly_series(
@@ -67,12 +93,20 @@ def hourly_series(
     """Merge arriving readings into ``series``, and keep their counts and means per hour in ``hourly``."""
     require(output_path=output_path, version_column=columns.version)
     spark, points = readings.sparkSession, to_points(readings, columns, keep=[columns.version])
-    series = series_table(spark, spark_path(output_path, "series"), points.schema, partition_hours)
+    series = series_table(spark, spark_path(output_path, "series"), points.schema, partition_hours, [columns.version])
     hourly = series_table(spark, spark_path(output_path, "hourly"), to_slots(points, HOUR_S).schema, partition_hours)
+    ts, hour = F.col("ts"), slot_number(F.col("ts"), HOUR_S).alias("hour")
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        touched = series.merge(batch, partial(latest, key=SERIES_KEY, version=[columns.version]))
-        hourly.replace_partitions(to_slots(series.read(touched), HOUR_S))
+        added = series.merge(batch)
+        first, last = added.rows.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
+        in_span = (ts >= slot_start(F.lit(first), HOUR_S)) & (ts < slot_start(F.lit(last + 1), HOUR_S))
+
+        def touched(rows: DataFrame) -> DataFrame:
+            hours = added.rows.select("item_id", hour).distinct()
+            return rows.where(in_span).select("*", hour).join(hours, hours.columns, "left_semi").drop("hour")
+
+        hourly.merge(to_slots(series.read(added.partitions, touched), HOUR_S))
 
     return StreamingJob(start_stream(points, merge_batch, output_path, interval), hourly.read)
 
@@ -86,34 +120,65 @@ def latest_forecasts(
 ) -> StreamingJob:
     """Keep each item's latest readings in ``contexts`` and their smoothed level in ``forecasts``.
 
-    Readings are never withdrawn, so one that has left the context cannot return and need not be kept.
+    Readings are never withdrawn, so one that has left the context cannot return and need not be kept. A batch reads
+    only the buckets of its items, and writes only those items.
     """
     require(output_path=output_path, version_column=columns.version)
     spark, points = readings.sparkSession, to_points(readings, columns, keep=[columns.version])
-    by_item = f"bucket_of_{buckets}", F.pmod(F.xxhash64("item_id"), F.lit(buckets))
-    contexts = MergedTable(spark, spark_path(output_path, "contexts"), points.schema, *by_item)
-    forecasts = MergedTable(spark, spark_path(output_path, "forecasts"), _smooth(points).schema, *by_item)
+    name, bucket = f"bucket_of_{buckets}", F.pmod(F.xxhash64("item_id"), F.lit(buckets))
 
-    def keep_latest(rows: DataFrame) -> DataFrame:
+    def to_contexts(rows: DataFrame) -> DataFrame:
         # Spark applies this limit in every task before the shuffle, so a busy item sends few rows.
         rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("ts")))
         ranked = latest(rows, SERIES_KEY, [columns.version]).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= LIVE_CONTEXT_LENGTH).drop("rank")
+        context = ordered_list(F.struct("ts", "target", columns.version), F.col("ts")).alias("context")
+        return ranked.where(F.col("rank") <= LIVE_CONTEXT_LENGTH).groupBy("item_id").agg(context)
+
+    def table(table_name: str, like: DataFrame, *key: str) -> MergedTable:
+        return MergedTable(spark, spark_path(output_path, table_name), like.schema, name, bucket, key)
+
+    contexts = table("contexts", to_contexts(points), "item_id")
+    forecasts = table("forecasts", _smooth(to_contexts(points)), "item_id", "h")
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        touched = contexts.merge(batch, keep_latest)
-        forecasts.replace_partitions(_smooth(contexts.read(touched)))
+        items = batch.persist().select("item_id").distinct()
+        try:
+            touched = [f"{name}={number}" for (number,) in batch.select(bucket).distinct().collect()]
+            earlier = contexts.read(touched, lambda rows: rows.join(items, "item_id", "left_semi"))
+            added = contexts.merge(to_contexts(batch.unionByName(earlier.select("item_id", F.inline("context")))))
+        finally:
+            batch.unpersist()
+        forecasts.merge(_smooth(added.rows))
 
     return StreamingJob(start_stream(points, merge_batch, output_path, interval), forecasts.read)
 
 
+def _line_sink(
+    spark: SparkSession, output_path: str, partition_hours: int
+) -> tuple[MergedTable, Callable[[DataFrame, int], None]]:
+    """The series table, and a function that merges one batch of measurement lines into it and the quarantine."""
+    schema = StructType.fromDDL(POINT_SCHEMA)
+    table = series_table(spark, spark_path(output_path, "series"), schema, partition_hours, LINE_ORDER)
+    faulty_schema = StructType.fromDDL(f"{POINT_SCHEMA}, text string, status string")
+    quarantine = batch_log(spark, spark_path(output_path, "quarantine"), faulty_schema)
+
+    def merge_lines(lines: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(lines).persist()
+        try:
+            quarantine.merge(parsed.where(F.col("status") != "ok"), batch_id)
+            table.merge(usable_points(parsed))
+        finally:
+            parsed.unpersist()
+
+    return table, merge_lines
+
+
 def _smooth(contexts: DataFrame) -> DataFrame:
-    known = ordered_list(F.col("target"), F.col("ts"), where=F.col("target").isNotNull())
-    items = contexts.groupBy("item_id").agg(F.max("ts").alias("origin_ts"), known.alias("known"))
+    items = contexts.withColumn("known", F.array_compact("context.target"))
     return items.select(
         "item_id",
         each_step(REQUEST_HORIZON),
-        "origin_ts",
+        F.array_max("context.ts").alias("origin_ts"),
         F.size("known").alias("n_known"),
         smoothed_level(F.col("known"), F.lit(SMOOTHING_WEIGHT)).alias("forecast"),
     )

@@ -5,7 +5,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from foresail.models.transformer import TransformerForecaster
 from foresail.session import build_session
+from foresail.sources.tables import read_table
 from tests import awkward_tables
 
 
@@ -52,6 +54,11 @@ def mixed_dir(tiny_dir, tmp_path_factory):
     return awkward_tables.write_all(folder)
 
 
+@pytest.fixture(scope="session")
+def network(spark, tiny_dir):
+    return TransformerForecaster.from_table(read_table(spark, tiny_dir, "network_weights"))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a setting of the session until the test ends."""

@@ -5,11 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pandas.testing import assert_frame_equal
 
+from foresail.defaults import DECILES
+from foresail.jobs import training
 from foresail.models.linear import MONTHLY_CONTEXTS, LinearForecaster
+from foresail.models.store import load_config
 from foresail.operators.evaluation import score
 from foresail.operators.history import before_holdout
 from foresail.plans import shared_models
-from foresail.plans.inputs import route_history
+from foresail.plans.inputs import route_history, turbine_series
 from foresail.plans.inputs_sql import HISTORY, ROUTE_HISTORY, TURBINE_HISTORY
 from foresail.plans.streams_sql import STREAM_CSV_INGEST
 from tests.builders import rmse, to_pandas
@@ -128,7 +131,7 @@ def test_the_monthly_outlook_covers_the_year_that_was_cut_off(spark, small_dir,
 
 def test_every_kind_of_forecaster_beats_the_last_value_and_the_best_is_published(spark, small_dir):
     ranking = to_pandas(shared_models.shared_model_leaderboard(spark, small_dir)).sort_values("rmse")
-    assert ranking["published"].tolist() == [True, False, False, False] and ranking["model"].iloc[-1] == "last_value"
+    assert ranking["published"].tolist() == [True, False, False] and ranking["model"].iloc[-1] == "last_value"
 
 
 def test_clients_read_from_responses_what_the_model_forecasts(spark, small_dir):
@@ -140,11 +143,17 @@ def test_clients_read_from_responses_what_the_model_forecasts(spark, small_dir):
     assert 0.7 < served["coverage"].mean() < 0.9
 
 
-def test_the_pretrained_network_forecasts_every_usable_context(spark, awkward_dir):
-    result = to_pandas(shared_models.pretrained_network_forecast(spark, awkward_dir)).sort_values("level_pct")
-    assert result["context_id"].value_counts().to_dict() == dict.fromkeys([3, 4, 5, 6, 8], 12 * 9)
-    assert np.isfinite(result[["point_forecast", "forecast"]]).all(axis=None)
-    assert result.groupby(["context_id", "h"])["forecast"].is_monotonic_increasing.all()
+def test_a_spent_budget_changes_neither_the_model_nor_its_band(spark, small_dir, tmp_path):
+    options = training.TrainingOptions(time_limit_s=0)
+    result = training.train_forecaster(turbine_series(spark, small_dir), str(tmp_path / "fleet"), options)
+    inside = "avg(int(actual BETWEEN quantiles[0] AND quantiles[2]))"
+    assert 0.7 < result.forecasts.selectExpr(inside).first()[0] < 0.9
+
+    history, path = route_history(spark, small_dir), str(tmp_path / "routes")
+    model = training.pretrain(before_holdout(history, 12), LinearForecaster.untrained(12, MONTHLY_CONTEXTS), path, 0, 3)
+    below = [f"avg(int(actual <= quantiles[{place}]))" for place in range(len(DECILES))]
+    assert model.forecast_holdout(history, 12, DECILES).selectExpr(below).first() == pytest.approx(DECILES, abs=0.1)
+    assert load_config(spark, path).items() >= {"fits": 1, "fits_skipped_for_time": 2}.items()
 
 
 @pytest.mark.parametrize("query", [shared_models.global_boosted_forecast, shared_models.fine_tune_base_model])

@@ -5,9 +5,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from foresail.jobs.classification import export_matrix, train_classifier
-from foresail.models.classifier import area_under_roc, classify, fit_classifier
+from foresail.jobs.classification import export_matrix, score_samples, train_classifier
+from foresail.models.classifier import area_under_roc, classify, clean_samples, fit_classifier
 from foresail.plans import classification
 from foresail.sources.tables import read_table
 from foresail.sources.versions import current_version
@@ -57,6 +58,19 @@ def test_losses_fall_from_the_base_rate_to_those_of_the_finished_model(spark, sm
     assert losses.query("kind == 'train'")["log_loss"].is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("shift", [1_000, 1_000_000])
+def test_shifting_the_features_changes_next_to_nothing(spark, small_dir, holdout_scores, shift):
+    samples = clean_samples(read_table(spark, small_dir, "labelled_samples"), FEATURES)
+    shifted = samples.withColumns({name: F.col(name) + shift for name in FEATURES})
+    scored = classify(fit_classifier(shifted.where("sample_id % 5 != 0"), FEATURES), shifted.where("sample_id % 5 = 0"))
+    assert pairwise_auc(to_pandas(scored)) == pytest.approx(pairwise_auc(holdout_scores["test"]), abs=0.01)
+
+
+def test_scoring_needs_its_model(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No classifier"):
+        score_samples(spark.range(1), str(tmp_path), str(tmp_path / "scores"))
+
+
 def test_the_job_scores_every_sample(spark, tiny_dir):
     scored = to_pandas(classification.train_binary_classifier(spark, tiny_dir))
     assert scored["sample_id"].nunique() == len(scored) == read_table(spark, tiny_dir, "labelled_samples").count()
@@ -83,6 +97,7 @@ def test_the_matrix_has_the_label_first_no_header_and_replaces_an_earlier_one(sp
 
 def test_a_group_with_one_class_has_no_area(spark):
     scored = spark.sql("VALUES ('a', 1, 0.2D), ('b', 0, 0.5D), ('b', 1, 0.5D) AS t(g, label, probability)")
+    scored = scored.withColumn("weight", F.lit(2))
     assert dict(area_under_roc(scored, "g").collect()) == {"a": None, "b": 0.5}
 
 

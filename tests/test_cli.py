@@ -1,6 +1,7 @@
 """The jobs run end to end from the command line, on plain files."""
 
 import json
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -38,9 +39,9 @@ def export(tmp_path):
     (tmp_path / "exports" / "power 1.csv").write_text("\n".join([",ActivePower,WindSpeed", *lines, "cut off"]))
 
 
-def test_from_an_export_to_a_served_forecast(run, tmp_path, export):
+def test_from_an_export_to_a_served_forecast(run, tmp_path, export, tiny_dir):
     assert json.loads(run("upload --data @/exports --output @/store")) == {"stored": 1, "failed": 0}
-    run("new-model --kind transformer --output @/tiny[1]")
+    run(f"import-model --data {tiny_dir}/network_weights.parquet --output @/tiny[1]")
     run("publish-model --model @/tiny[1] --store @/store")
     paths = "--base-model @/store/models/base/tiny[1].tar.gz --data @/store/data --output @/store/models/tuned.tar.gz"
     report = json.loads(run(f"train {paths} --refit"))
@@ -88,6 +89,26 @@ def test_a_folder_of_exports_is_streamed_and_resumed(run, read, tmp_path, export
     run("stream-files --data @/exports --output @/live")
     assert (read("live/series").count(), read("live/series").orderBy("ts").first().target) == (400, -1)
 
+    run("stream-files --data @/exports --output @/live")
+    (tmp_path / "exports" / "correction.csv").write_text(f"time,ActivePower\n{START},-2\n2030-01-01 00:00:00,5\n")
+    (tmp_path / "exports" / "_old.csv").write_text("time,ActivePower\n2031-01-01 00:00:00,6\n")
+    os.utime(tmp_path / "exports" / "_old.csv", (10**9, 10**9))
+    run("stream-files --data @/exports --output @/live")
+    assert (read("live/series").count(), read("live/series").orderBy("ts").first().target) == (402, -2)
+    assert (read("live/files").count(), read("live/quarantine").count()) == (4, 1)
+
+
+def test_a_classifier_is_trained_on_csv_files_and_scores_new_rows_later(spark, run, read, tmp_path):
+    # The faulty lines are made up for the test.
+    lines = [f"{int(n % 10 > 4)},{n % 10},{n}" for n in range(200)] + ['"1",,NaN', "0,x", "2,1,1", ",,", "label,a,b"]
+    (tmp_path / "train.csv").write_text("\r\n".join(lines))
+    report = json.loads(run("train-classifier --data @/train.csv --features a b --trees 3 --output @/classifier"))
+    assert (report["n_trained"], report["n_rejected"]) == (202, 3) and read("classifier/quarantine").count() == 3
+
+    spark.range(10).selectExpr("id AS a", "double('inf') AS b", "'x' AS features").write.parquet(str(tmp_path / "new"))
+    run("score --model @/classifier/model --data @/new --output @/scores")
+    assert dict(read("scores").select("a", "predicted").collect()) == {n: int(n > 4) for n in range(10)}
+
 
 @pytest.mark.parametrize(
     ("command", "table", "result"),
@@ -96,6 +117,7 @@ def test_a_folder_of_exports_is_streamed_and_resumed(run, read, tmp_path, export
         (f"merge {READING_COLUMNS}", "turbine_readings", ""),
         (f"stream-hourly {READING_COLUMNS}", "turbine_readings", "hourly"),
         (f"stream-forecasts {READING_COLUMNS}", "turbine_readings", "forecasts"),
+        ("train-joint --time time_text --measures active_power reading_id", "turbine_readings", "forecasts"),
         ("stream-metrics", "forecast_requests", "metrics"),
         ("stream-serve --model @/model", "forecast_requests", "responses"),
         ("serve --model @/model --format table", "forecast_requests", "responses"),
@@ -115,6 +137,7 @@ def test_commands_over_tables_store_their_result(run, read, awkward_dir, command
         ("new-model --output @/model --horizon 0", "not a whole number above 0"),
         ("upload --data @ --output=", "not set: output"),
         ("train --base-model @/none --data @ --output @/model", "No model at"),
+        ("train --base-model @ --data @ --output s3://bucket", "must have the form"),
     ],
 )
 def test_faulty_settings_end_with_a_message(run, capsys, command, message):

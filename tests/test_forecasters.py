@@ -8,9 +8,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from foresail.defaults import BAND_LEVELS, CONFIG_FILE, DECILES, WEIGHTS_FILE
-from foresail.models.budget import Budget
 from foresail.models.linear import LinearForecaster
-from foresail.models.network import initial_weights, run_network
 from foresail.models.passes import TrainingSet
 from foresail.models.store import FORECASTERS, IncompleteModelError, load_config, load_forecaster, save_forecaster
 from foresail.sources import files
@@ -74,17 +72,20 @@ def test_a_saved_model_forecasts_exactly_as_before(spark, model, tmp_path, name)
     assert load_config(spark, path).items() >= {"kind": model.kind, "horizon": HORIZON, "target": "kW"}.items()
 
 
-def test_training_without_any_window_keeps_the_parameters(spark, model):
-    again = model.fit(make_history(spark, {"short": [1, 2, 3]}), Budget(0))
-    for name, tensor in model.tensors.items():
-        assert_allclose(again.tensors[name], tensor)
+def test_training_without_any_window_keeps_the_parameters_and_says_so(spark, model, tmp_path):
+    again = model.fit(make_history(spark, {"short": [1, 2, 3]}))
+    for name in model.tensors.keys() - {"measured"}:
+        assert_allclose(again.tensors[name], model.tensors[name])
+    save_forecaster(spark, again, str(tmp_path))
+    assert model.tensors["measured"][-1].all() and load_config(spark, str(tmp_path))["bands_measured"] == 0
 
 
-@pytest.mark.parametrize("kind", FORECASTERS)
-def test_a_spent_budget_still_allows_some_training(history, kind):
-    start = FORECASTERS[kind].untrained(HORIZON)
-    trained = start.fit(history, Budget(-1))
-    assert any((trained.tensors[name] != tensor).any() for name, tensor in start.tensors.items())
+def test_a_long_forecast_is_the_same_in_stretches(model):
+    contexts = [reverting_walk(200, seed=9), np.array([1.0, 2.0])]
+    parts = zip(*model.stretches(contexts, 999, DECILES, 70))
+    for stretches, whole in zip(parts, model(contexts, 999, DECILES), strict=True):
+        assert len(stretches) == 14
+        assert_array_equal(np.hstack(stretches), whole)
 
 
 def test_every_window_is_seen_once_however_series_are_chunked(spark):
@@ -109,16 +110,25 @@ def test_one_long_series_of_another_nature_does_not_drown_out_the_others(spark):
     assert 0.77 < np.mean((low <= actual) & (actual <= high)) < 0.83
 
 
-def test_the_networks_gradients_match_finite_differences():
-    random = np.random.default_rng(0)
-    weights = {name: random.normal(0, 0.3, like.shape) for name, like in initial_weights(3, np.zeros(5), 0).items()}
-    contexts, d_outputs = random.normal(0, 1, (4, 36)), random.normal(0, 1, (4, 5))
-    contexts[0, :20] = np.nan
-    gradients = run_network(weights, contexts)[1](d_outputs)
-    for name, tensor in weights.items():
-        nudge = random.normal(0, 1e-6, tensor.shape)
-        up, down = (run_network(weights | {name: tensor + sign * nudge}, contexts)[0] for sign in (1, -1))
-        assert np.sum((up - down) * d_outputs) / 2 == pytest.approx(np.sum(gradients[name] * nudge), rel=1e-5)
+def test_a_save_that_fails_half_way_leaves_the_earlier_archive_in_force(spark, tmp_path, monkeypatch):
+    path, write = str(tmp_path / "model.tar.gz"), files._write
+
+    def write_half(file_system, location, content):
+        write(file_system, location, content[: len(content) // 2])
+        raise OSError("stopped by the test")
+
+    save_forecaster(spark, LinearForecaster.untrained(7), path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(files, "_write", write_half)
+        save_forecaster(spark, LinearForecaster.untrained(9), path)
+    assert load_forecaster(spark, path).horizon == 7
+
+
+def test_an_archive_is_replaced_on_a_file_system_that_only_hadoop_opens(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./store", tmp_path.as_uri())
+    for horizon in (7, 9):
+        save_forecaster(spark, LinearForecaster.untrained(horizon), "viewfs://models/store/a.tar.gz")
+    assert load_forecaster(spark, "viewfs://models/store/a.tar.gz").horizon == 9
 
 
 def save_in_folder(spark, path):

@@ -1,5 +1,6 @@
 """What the batch jobs store, what they refuse, and how they behave when run again."""
 
+import gzip
 import hashlib
 import json
 from types import SimpleNamespace
@@ -8,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from foresail.jobs import ingest, serving, training, transfer
-from foresail.jobs.settings import MissingSettingsError
+from foresail.jobs.settings import MissingSettingsError, SettingsError
 from foresail.models.linear import LinearForecaster
 from foresail.models.store import load_config, save_forecaster
-from foresail.models.transformer import TransformerForecaster
 from foresail.plans import ingestion_sql
 from foresail.plans.inputs import TURBINE_COLUMNS
 from foresail.session import CHECKPOINT_SETTING, run_folder, shared_folder
@@ -62,6 +62,26 @@ def test_jobs_name_every_missing_setting(spark):
         training.train_from_csv(spark, None, "somewhere", "")
 
 
+@pytest.mark.parametrize("output", ["s3://bucket", "s3:///key", "S3://bucket/key", "nowhere://host/model"])
+def test_a_malformed_output_is_refused_before_any_data_is_read(spark, output):
+    unreadable = spark.range(1).selectExpr("'a' AS item_id", "id AS ts", "double(raise_error('read')) AS target")
+    with pytest.raises(SettingsError, match="output_path"):
+        training.train_forecaster(unreadable, output)
+
+
+def test_files_with_hidden_names_are_taken_in_but_markers_are_not(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c c.csv", "_old/d.csv", "x/y/_e.csv.gz"]
+    for name in [*names, "_SUCCESS", "x/.gone.csv.crc", "_temporary/0/_f.csv"]:
+        content = f"time,ActivePower\n2025-01-01 00:00:00,{len(name)}\n".encode()
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    assert transfer.upload_folder(spark, str(tmp_path / "in"), str(tmp_path / "store")).count() == len(names)
+    assert (tmp_path / "store/data/_b.csv").read_bytes() == (tmp_path / "in/_b.csv").read_bytes()
+    for path, expected in (("in", names), ("store/data", names), ("in/_b.csv", ["_b.csv"])):
+        rows = parse_lines(read_measurement_lines(spark, str(tmp_path / path))).collect()
+        assert sorted((row.target, row.line_no) for row in rows) == sorted((len(name), 2) for name in expected)
+
+
 def test_files_that_are_split_among_tasks_parse_like_whole_files(spark, awkward_dir, tmp_path, settings):
     for file_id, _, content in awkward_tables.measurement_files():
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
@@ -116,38 +136,46 @@ def test_loads_merge_in_any_order_and_survive_a_stop_within_a_load(spark, awkwar
     assert_matches_sql(read_output(spark, path), ingestion_sql.SERIES_UPSERT, awkward_dir)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    def merge(*readings, partition_hours=1):
-        rows = [(reading_id, awkward_tables.START, "a", time, power) for reading_id, time, power in readings]
+def test_a_merge_writes_only_its_own_rows(spark, tmp_path):
+    def merge(*readings, partition_hours=168):
+        rows = [(number, awkward_tables.START, item, "2025-06-01 00:00:00", power) for number, item, power in readings]
         load = spark.createDataFrame(awkward_tables.to_arrow("turbine_readings", rows))
         return ingest.merge_load(load, TURBINE_COLUMNS, str(tmp_path), partition_hours).read()
 
-    before = merge((5, "2025-01-01 00:00:00", 1.0), (6, "2025-06-01 00:00:00", 2.0), (7, "2025-06-01 00:10:00", 3.0))
-    after = merge((8, "2025-06-01 00:00:00", None), (1, "2025-06-01 00:10:00", 9.0))
-    assert len(before.inputFiles()) == 2 and len(set(before.inputFiles()) & set(after.inputFiles())) == 1
-    assert dict(after.select("reading_id", "target").collect()) == {5: 1.0, 8: None, 7: 3.0}
-    with pytest.raises(ValueError, match="partitioned by period_of_1h"):
+    before = merge(*[(n, str(n), 1.0) for n in range(5_000)])
+    after = merge((6_000, "8", None), (1, "9", 9.0))
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 2
+    assert after.count() == 5_000
+    assert dict(after.where("item_id IN ('8', '9')").select("reading_id", "target").collect()) == {6_000: None, 9: 1.0}
+    with pytest.raises(ValueError, match="partitioned by period_of_168h"):
         merge(partition_hours=24)
 
 
-def test_a_table_removes_only_the_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+def test_small_layers_are_compacted_and_only_the_tables_own_versions_removed(spark, tmp_path):
+    def rows(start, end, value):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", f"xxhash64(id) % 999 * {value} AS value")
+
     def open_table():
-        return MergedTable(spark, str(tmp_path), "id bigint", "parity", F.col("id") % 2)
+        return MergedTable(spark, str(tmp_path), rows(0, 1, 0).schema, "parity", F.col("id") % 2, ["id"])
 
-    open_table().replace_partitions(spark.range(1))
+    large = open_table().merge(rows(0, 20_000, 1)).rows.inputFiles()
+    open_table().merge(rows(0, 1, 7))
     table = open_table()
-    for number in (1, 2, 4, 6):
-        table.replace_partitions(spark.range(number, number + 1))
-    assert sorted(int(folder.name[1:]) for folder in tmp_path.iterdir()) == [1, 2, 4, 5]
-    assert sorted(row.id for row in table.read().collect()) == [1, 6]
+    for end in (9, 8, 7, 6, 5, 4, 3):
+        table.merge(rows(0, end, end))
+    expected = rows(0, 20_000, "if(id < 9, greatest(id + 1, 3), 1)")
+    assert_same_rows(read_output(spark, str(tmp_path)).toArrow(), expected.toArrow())
+    assert set(large) < set(table.read().inputFiles()) and len(table.read().inputFiles()) < 11
+    assert [(tmp_path / f"v{number:09}").exists() for number in (1, 2, 3)] == [True, True, False]
 
 
 def test_training_out_of_time_fits_one_model_and_records_its_score(spark, tmp_path):
     series = make_series(spark, {str(seed): reverting_walk(300, seed) for seed in range(60)} | {"new": [None, 1.0]})
-    starts = {"first": LinearForecaster.untrained(4, [12]), "second": TransformerForecaster.untrained(4)}
+    starts = {"first": LinearForecaster.untrained(4, [12]), "second": LinearForecaster.untrained(4)}
     result = training.train_forecaster(series, str(tmp_path), training.TrainingOptions("kW", 4, 0), starts)
     config = load_config(spark, str(tmp_path))
     assert list(result.scores) == ["first", "last_value"] and result.best == "first"
+    assert result.skipped == config["skipped_for_time"] == ["second"] and config["bands_measured"] == 4
     assert (config["horizon"], config["target"], config["holdout_rmse"]) == (4, "kW", result.scores["first"])
     assert dict(result.forecasts.groupBy("kind").count().collect()) == {"holdout": 4 * 60, "future": 4 * 61}
 
@@ -170,11 +198,11 @@ def test_tuning_needs_its_base_model_and_leaves_it_unchanged(spark, tmp_path):
     assert load_config(spark, str(base)) == saved != load_config(spark, tuned)
 
 
-def test_serving_needs_its_model_and_keeps_refused_requests_and_a_report(spark, awkward_dir, tmp_path):
+def test_serving_needs_its_model_and_keeps_refused_requests_and_a_report(spark, awkward_dir, tmp_path, network):
     requests, model_path = read_table(spark, awkward_dir, "forecast_requests"), str(tmp_path / "model")
     with pytest.raises(FileNotFoundError):
         serving.serve(requests, model_path, str(tmp_path))
-    save_forecaster(spark, TransformerForecaster.untrained(4), model_path)
+    save_forecaster(spark, network, model_path)
     responses = serving.serve(requests, model_path, str(tmp_path)).collect()
     refused = read_output(spark, str(tmp_path / "quarantine")).collect()
     report = json.loads((tmp_path / "reports" / "report.json").read_text())

@@ -7,12 +7,17 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from foresail.jobs.serving import answer_requests, serve_last_values, store_answers
 from foresail.models.linear import LinearForecaster
 from foresail.models.scorers import MeanRevertingScorer
+from foresail.models.store import load_forecaster
 from foresail.operators.requests import parse_requests
-from foresail.operators.responses import answer, route_by_endpoint
+from foresail.operators.response_texts import PIECE_STEPS
+from foresail.operators.responses import answer, answer_with_last_values, route_by_endpoint
 from foresail.operators.scoring import score_contexts
 from foresail.plans import serving, serving_sql, streams
+from foresail.sources.outputs import read_output
+from tests import awkward_tables
 from tests.builders import assert_within_rank_error
 from tests.comparison import assert_same_rows, run_sql
 
@@ -67,37 +72,99 @@ def test_the_first_fault_of_a_request_is_named(spark):
 
 
 def test_numbers_are_narrowed_to_32_bits(spark):
-    row = parse(spark, f'{{"series": [0.1, true, 16777217, -1e999, {10**400}, 1e-60]}}').first()
-    assert row.series == [[float(np.float32(0.1)), 1.0, 16777216.0, -math.inf, math.inf, 0.0]]
+    row = parse(spark, f'{{"series": [0.1, true, 16777217, -1e999, {10**400}, 1e-60, {"9" * 4400}]}}').first()
+    assert row.series == [[float(np.float32(0.1)), 1.0, 16777216.0, -math.inf, math.inf, 0.0, math.inf]]
     assert (row.input_rank, row.horizon, row.default_horizon) == (1, 3, True)
 
 
-def test_a_response_too_large_to_hold_is_refused_and_the_rest_is_answered(spark):
-    parsed = parse(spark, '{"series": [1], "prediction_length": 2147483647}', '{"series": [-3e38, 3e38]}')
-    huge, extreme = answer(parsed, lambda: LinearForecaster.untrained(24)).collect()
-    assert (huge.ok, huge.reason, huge.response) == (False, "response_too_large", None)
+def test_a_response_too_large_to_hold_is_quarantined_and_the_rest_is_answered(spark, tmp_path):
+    bodies = ['{"series": [1], "prediction_length": 2147483647}', '{"series": [-3e38, 3e38]}']
+    requests = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    answered = answer_requests(requests, LinearForecaster.untrained(24))
+    huge, extreme = sorted(store_answers(answered, f"{tmp_path}/a").collect())
+    assert (huge.ok, huge.horizon, huge.response, huge.mean_response) == (True, 2147483647, None, None)
     assert np.isfinite(np.array(json.loads(extreme.response)["forecast"][0], float)).all()
-
-
-def test_served_responses_are_well_formed_and_the_same_from_batch_and_stream(spark, mixed_dir):
-    valid, served = valid_requests(mixed_dir), serving.serve_requests_batch(spark, mixed_dir)
-    assert_same_rows(served.toArrow(), streams.serve_requests_stream(spark, mixed_dir).toArrow())
-    assert served.count() == run_sql("SELECT DISTINCT request_id FROM forecast_requests", mixed_dir).num_rows
-
-    forecasts_by_input = {}
-    for row in served.collect():
+    assert [row.response is None for row in sorted(serve_last_values(requests, f"{tmp_path}/b").collect())] == [1, 0]
+    for name in "ab":
+        assert read_output(spark, f"{tmp_path}/{name}/quarantine").collect() == [(0, "response_too_large", bodies[0])]
+
+
+def test_a_text_is_withheld_only_if_it_is_really_too_long(spark):
+    parsed = parse(spark, '{"series": [[1, 2], [3, 45]], "prediction_length": 40000}')
+    model = LinearForecaster.untrained(24)
+    whole, last = answer(parsed, lambda: model).first(), answer_with_last_values(parsed).first()
+    assert_served(whole, 40_000, np.array([[1, 2], [3, 45]], np.float32), model)
+    for missing in (0, 1):
+        row = answer(parsed, lambda: model, max_bytes=len(whole.response + whole.mean_response) - missing).first()
+        assert (row.response is None, row.mean_response) == (missing, whole.mean_response)
+        assert (answer_with_last_values(parsed, len(last.response) - missing).first().response is None) == missing
+
+
+@pytest.mark.parametrize(
+    ("query", "numbers_per_step"),
+    [(serving.json_responses, 1), (serving.serve_requests_batch, 10), (streams.serve_requests_stream, 10)],
+)
+def test_millions_of_steps_are_answered(spark, tmp_path, query, numbers_per_step):
+    row = (1, "a", awkward_tables.START, '{"series": [2, 2], "prediction_length": 2000001}')
+    answered = query(spark, awkward_tables.add_file(tmp_path, "forecast_requests", [row]))
+    (n_twos,) = answered.selectExpr("length(response) - length(replace(response, '2'))").first()
+    assert n_twos == 2_000_001 * numbers_per_step
+
+
+def test_many_long_horizons_are_scored_in_pieces(spark):
+    def limited(contexts, horizon, levels):
+        assert len(contexts) * horizon <= 2 * PIECE_STEPS
+        return np.zeros((len(contexts), horizon, len(levels))), np.zeros((len(contexts), horizon))
+
+    parsed = parse(spark, *['{"series": [1], "prediction_length": 30000}'] * 40).coalesce(1)
+    sizes = answer(parsed, lambda: limited, [0.5]).select("response_bytes").collect()
+    assert sizes == [(30_000 * len("[0],0,") + len('{"forecast":[[[]],[[]]]}') - 2,)] * 40
+
+
+def assert_served(row, horizon, batch, model):
+    """Both forms hold what the model gives when it is called directly."""
+    quantiles, means = (np.array(part, np.float32) for part in json.loads(row.response)["forecast"])
+    assert row.ok and (row.n_series, row.horizon) == (len(batch), horizon)
+    for found, direct in zip((quantiles, means), model(batch, horizon, np.arange(1, 10) / 10), strict=True):
+        limit = np.finfo(np.float32).max
+        np.testing.assert_array_equal(found, direct.clip(-limit, limit).astype(np.float32), strict=True)
+    if "mean_response" in row:
+        assert json.loads(row.mean_response) == {"forecast": json.loads(row.response)["forecast"][1]}
+    return quantiles, means
+
+
+def served_series(served, data_dir, model):
+    """The values, band and mean of every finite series, after checking all rows and what must hold for any model."""
+    valid, rows = valid_requests(data_dir), served.collect()
+    assert len(rows) == run_sql("SELECT DISTINCT request_id FROM forecast_requests", data_dir).num_rows
+    for row in rows:
         if row.request_id not in valid:
-            assert tuple(row)[1:] == (False, None, None, None)
+            assert not row.ok and set(row[2:]) == {None}
             continue
         horizon, batch = valid[row.request_id]
-        quantiles, means = (np.array(part, float) for part in json.loads(row.response)["forecast"])
-        assert row.ok and (row.n_series, row.horizon) == (len(batch), horizon) == means.shape
-        assert quantiles.shape == (*means.shape, 9)
-        for values, band, mean in zip(batch, quantiles, means):
+        for values, band, mean in zip(batch, *assert_served(row, horizon, batch, model)):
             if np.isfinite(values).all():
-                assert np.isfinite(band).all() and (np.diff(band) >= 0).all()
-                assert np.float32(mean[0]) == values[-1]
-                assert (forecasts_by_input.setdefault((values.tobytes(), horizon), band) == band).all()
+                assert np.isfinite(band).all() and (band[:, 1:] >= band[:, :-1]).all()
+                assert values.min() < values.max() or (mean == values[0]).all()
+                yield values.astype(float), band, mean
+
+
+def test_served_responses_are_well_formed_and_the_same_from_batch_and_stream(spark, mixed_dir):
+    served = serving.serve_requests_batch(spark, mixed_dir)
+    assert_same_rows(served.toArrow(), streams.serve_requests_stream(spark, mixed_dir).toArrow())
+    assert list(served_series(served, mixed_dir, LinearForecaster.untrained(24)))
+
+
+def test_a_trained_model_answers_as_it_was_published(spark, mixed_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "run_folder", lambda _, name: str(tmp_path / name))
+    served = serving.serve_trained_model(spark, mixed_dir)
+    series = served_series(served, mixed_dir, load_forecaster(spark, str(tmp_path / "trained-model.tar.gz")))
+    facts = [
+        (abs(mean[0] - values[-1]) <= np.ptp(values), mean[0] != values[-1], band[0, -1] > band[0, 0])
+        for values, band, mean in series
+        if np.ptp(values)
+    ]
+    assert (np.mean(facts, axis=0) > 0.9).all()
 
 
 def test_a_very_long_horizon_is_routed_step_by_step(spark):

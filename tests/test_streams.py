@@ -1,5 +1,8 @@
 """Streams reach the batch result whatever the order of arrival, the batch borders and the stops in between."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +20,10 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 
 @pytest.fixture
 def run_with_a_stop(spark, tmp_path, monkeypatch, settings):
-    """Feed a table to a job in two files, and stop the job after it stored the second but before Spark noted that."""
+    """Feed a table to a job in two files, and stop the job after it stored the second but before Spark noted that.
+
+    The rest of the table arrives after that restart, in a file that is dated 30 days back.
+    """
     settings("spark.sql.shuffle.partitions", "2")
     data_dir, output = tmp_path / "tables", str(tmp_path / "output")
 
@@ -32,11 +38,15 @@ def run_with_a_stop(spark, tmp_path, monkeypatch, settings):
     def run(name, start_job):
         rows = awkward_tables.TABLES[name]()
         awkward_tables.add_file(data_dir, name, rows[1::2] + rows[-3:])
-        awkward_tables.add_file(data_dir, name, rows[::2])
+        awkward_tables.add_file(data_dir, name, rows[::4])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
             for module in (series, requests):
                 patch.setattr(module, "start_stream", start_and_stop_late)
             start_job(stream_table(spark, str(data_dir), name, files_per_batch=1), output).wait()
+        earlier = set(data_dir.rglob("*"))
+        awkward_tables.add_file(data_dir, name, rows[2::4] + rows[-3:])
+        for file in set(data_dir.rglob("*")) - earlier:
+            os.utime(file, (time.time() - 30 * 86_400,) * 2)
         return start_job(stream_table(spark, str(data_dir), name), output).wait(), str(data_dir), output
 
     return run
@@ -81,12 +91,12 @@ def test_every_request_is_answered_once_as_by_the_batch_job(spark, tmp_path, run
     assert sum(row.n_requests for row in spark.read.json(f"{output}/reports/*").collect()) == expected.count()
 
 
-def test_a_running_stream_with_bounded_state_takes_in_new_files(spark, tmp_path, settings):
+def test_a_running_stream_takes_in_new_files_and_keeps_its_state_off_the_heap(spark, tmp_path, settings):
     settings("spark.sql.shuffle.partitions", "2")
     rows = awkward_tables.forecast_requests()
     data_dir = awkward_tables.add_file(tmp_path / "tables", "forecast_requests", rows[:50])
     calls = stream_table(spark, data_dir, "forecast_requests")
-    job = requests.request_metrics(calls, str(tmp_path / "output"), interval="1 second", repeats_within="2 days")
+    job = requests.request_metrics(calls, str(tmp_path / "output"), interval="1 second")
     try:
         job.query.processAllAvailable()
         awkward_tables.add_file(tmp_path / "tables", "forecast_requests", rows[50:])
@@ -94,3 +104,4 @@ def test_a_running_stream_with_bounded_state_takes_in_new_files(spark, tmp_path,
     finally:
         job.query.stop()
     assert_matches_sql(job.read(), streams_sql.STREAM_REQUEST_METRICS, data_dir)
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in job.query.recentProgress[0].stateOperators)
