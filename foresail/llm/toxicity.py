@@ -24,6 +24,8 @@ _BITS = 20
 _STEM_LENGTHS = range(3, 9)
 # In texts of more words than this, a term's count is discounted by the root of the excess.
 _TYPICAL_WORDS = 300
+# However often a term is repeated, it counts less than this many times.
+_FULL_COUNT = 3
 # The G statistic that chance alone exceeds for one term in a thousand.
 _SIGNIFICANT = 10.8
 _FACTOR_PENALTY = 3
@@ -119,10 +121,10 @@ def _choose_terms(frequencies: np.ndarray, n_labelled: np.ndarray, max_terms: in
 
 
 def _features(columns: np.ndarray, n_columns: int, texts: list[bytes]) -> np.ndarray:
-    """[text][term]: counts that saturate at 1, so that a toxic passage still shows in a long text."""
+    """[text][term]: counts that level off, and that length discounts only mildly, so a toxic passage still shows."""
     owners, buckets, n_words = _terms(texts)
     counts = count_table(owners, columns[buckets] + 1, len(texts), n_columns + 1)[:, 1:]
-    return counts / (counts + np.sqrt(np.maximum(n_words / _TYPICAL_WORDS, 1))[:, None])
+    return counts / (counts / _FULL_COUNT + np.sqrt(np.maximum(n_words / _TYPICAL_WORDS, 1))[:, None])
 
 
 def _fit(
