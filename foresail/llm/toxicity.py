@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from foresail.llm.learning import collect_features, descend, sample_labels, sigmoid, with_texts
 from foresail.llm.tables import add_up
-from foresail.llm.text import TERMS, Texts, as_bytes, buckets_of, count_table, folded, per_text, slices
+from foresail.llm.text import TERMS, Texts, as_bytes, buckets_of, count_table, folded, per_text, ranges, slices
 from foresail.session import checkpoint
 
 _BITS = 20
@@ -26,6 +26,8 @@ _STEM_LENGTHS = range(3, 9)
 _TYPICAL_WORDS = 300
 # However often a term is repeated, it counts less than this many times.
 _FULL_COUNT = 3
+# A passage starts every this many words, and is twice as long.
+_PASSAGE_STEP = 500
 # The G statistic that chance alone exceeds for one term in a thousand.
 _SIGNIFICANT = 10.8
 _FACTOR_PENALTY = 3
@@ -68,40 +70,43 @@ def train_toxicity_model(
     frequencies = add_up(sample.select(as_bytes("text").alias("text"), "label"), _count_terms, (2, 1 << _BITS))
     n_labelled = dict(sample.groupBy("label").count().collect())
     columns = _choose_terms(frequencies, np.array([n_labelled.get(0, 0), n_labelled.get(1, 0)]), max_terms)
-    features, rows = collect_features(sample, partial(_features, columns, int(columns.max()) + 1))
+    features, rows = collect_features(sample, partial(_text_features, columns, int(columns.max()) + 1))
     return _fit(columns, features, rows["label"].to_numpy() == 1, rows["weight"].to_numpy(), n_factors, steps)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic, to every row; a column of that name is replaced.
+    """Add ``score``, the probability that ``text`` is toxic, to every row; a column of that name is replaced.
 
-    A null or empty text has no terms and gets the model's base rate. Equal texts get equal scores.
+    A text is as toxic as the worst of its overlapping passages of a thousand words, so no amount of clean text hides
+    a toxic part. A null or empty text has no terms and gets the model's base rate. Equal texts get equal scores.
     """
 
     def probabilities(texts: list[bytes]) -> pa.Array:
-        return pa.array(sigmoid(model.log_odds(_features(model.columns, len(model.weights), texts))).round(12))
+        features, first_passages = _passage_features(model.columns, len(model.weights), texts)
+        return pa.array(sigmoid(np.maximum.reduceat(model.log_odds(features), first_passages)).round(12))
 
     return documents.withColumn("score", per_text(probabilities, "text", "double"))
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash bucket of every word and stem, and the number of words of each text."""
+    """For every word and stem the number of its word and its hash bucket, and the number of words of each text."""
     joined = Texts([folded(text) for text in texts])
     words = joined.spans(TERMS)
-    owners, values = [words.owners], [joined.hashes(words)]
+    places, values = [np.arange(len(words.owners))], [joined.hashes(words)]
     for length in _STEM_LENGTHS:
         long_enough = np.flatnonzero(words.lengths >= length)
-        owners.append(words.owners[long_enough])
+        places.append(long_enough)
         values.append(joined.heads(words.starts[long_enough], length))
     n_words = np.bincount(words.owners, minlength=len(texts))
-    return np.concatenate(owners), buckets_of(np.concatenate(values), _BITS), n_words
+    return np.concatenate(places), buckets_of(np.concatenate(values), _BITS), n_words
 
 
 def _count_terms(batch: pa.RecordBatch, frequencies: np.ndarray) -> None:
     """Count the texts of each label that hold each bucket."""
     for label, row in enumerate(frequencies):
         for texts in slices(batch["text"].filter(batch["label"].to_numpy() == label)):
-            owners, buckets, _ = _terms(texts)
+            places, buckets, n_words = _terms(texts)
+            owners = np.repeat(np.arange(len(texts)), n_words)[places]
             np.add.at(row, np.unique_counts(buckets * len(texts) + owners).values // len(texts), 1)
 
 
@@ -120,10 +125,26 @@ def _choose_terms(frequencies: np.ndarray, n_labelled: np.ndarray, max_terms: in
     return columns
 
 
-def _features(columns: np.ndarray, n_columns: int, texts: list[bytes]) -> np.ndarray:
-    """[text][term]: counts that level off, and that length discounts only mildly, so a toxic passage still shows."""
-    owners, buckets, n_words = _terms(texts)
-    counts = count_table(owners, columns[buckets] + 1, len(texts), n_columns + 1)[:, 1:]
+def _text_features(columns: np.ndarray, n_columns: int, texts: list[bytes]) -> np.ndarray:
+    """[text][term], for training: labels say whether a text is toxic, but not where."""
+    places, buckets, n_words = _terms(texts)
+    owners = np.repeat(np.arange(len(texts)), n_words)
+    return _scaled(count_table(owners[places], columns[buckets] + 1, len(texts), n_columns + 1)[:, 1:], n_words)
+
+
+def _passage_features(columns: np.ndarray, n_columns: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """[passage][term], and the number of each text's first passage. A passage is the sum of two halves."""
+    places, buckets, n_words = _terms(texts)
+    n_halves = np.maximum(-(-n_words // _PASSAGE_STEP), 2)
+    first_halves = np.cumsum(n_halves) - n_halves
+    halves = np.repeat(first_halves, n_words) + ranges(0, n_words) // _PASSAGE_STEP
+    counts = count_table(halves[places], columns[buckets] + 1, n_halves.sum(), n_columns + 1)[:, 1:]
+    sizes, starts = np.bincount(halves, minlength=len(counts)), ranges(first_halves, n_halves - 1)
+    features = _scaled(counts[starts] + counts[starts + 1], sizes[starts] + sizes[starts + 1])
+    return features, first_halves - np.arange(len(texts))
+
+
+def _scaled(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return counts / (counts / _FULL_COUNT + np.sqrt(np.maximum(n_words / _TYPICAL_WORDS, 1))[:, None])
 
 

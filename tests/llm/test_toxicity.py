@@ -56,8 +56,8 @@ def test_insults_at_the_end_of_a_long_text_are_seen(spark):
     documents = make_documents(spark, [prose(key) + insults * (key % 5 == 0) for key in range(200)])
     labels = make_labels(spark, "toxic", [(key, int(key % 5 == 0)) for key in range(200)])
     model = train_toxicity_model(documents, labels)
-    found = rows_by(score_toxicity(make_documents(spark, [prose("x", 20_000) + insults * n for n in (0, 9)]), model))
-    assert found[0].score < 0.1 and found[1].score > 0.7
+    found = rows_by(score_toxicity(make_documents(spark, [prose("x", 20_000) + insults * n for n in (0, 9, 1)]), model))
+    assert found[0].score < 0.1 and found[1].score > 0.7 and found[2].score > 0.5
 
 
 def test_held_out_toxic_documents_rank_above_clean_ones(spark, small_dir):
