@@ -16,7 +16,7 @@ from foresail.sources.files import remove_own_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_COUNT_BLOCKS = 64
+_BLOCK_CELLS = 1_024
 
 
 @contextmanager
@@ -56,27 +56,31 @@ def add_up(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None],
     Each task fills an array of its own. The arrays are cut into blocks and summed block by block on the executors,
     so only one array is collected however many tasks there are.
     """
-    size = int(np.prod(shape))
-    width = -(-size // _COUNT_BLOCKS)
-    schema = "start bigint, counts binary"
+    size, schema = int(np.prod(shape)), "block bigint, counts binary"
+
+    def no_counts() -> tuple[np.ndarray, np.ndarray]:
+        blocks = np.zeros((-(-size // _BLOCK_CELLS), _BLOCK_CELLS), np.int64)
+        return blocks, blocks.ravel()[:size].reshape(shape)
+
+    def to_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+        packed = pa.array([block.tobytes() for block in blocks.values()], pa.binary())
+        return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "counts": packed})
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        blocks, counts = no_counts()
         for batch in batches:
-            count(batch, counts.reshape(shape))
-        for start in range(0, size, width):
-            if (block := counts[start : start + width]).any():
-                yield pa.record_batch({"start": [start], "counts": [block.tobytes()]})
+            count(batch, counts)
+        yield to_rows({number: block for number, block in enumerate(blocks) if block.any()})
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start, block in zip(batch["start"].to_pylist(), batch["counts"]):
-                sums[start] = sums.get(start, 0) + np.frombuffer(block.as_buffer(), np.int64)
-        for start, block in sums.items():
-            yield pa.record_batch({"start": [start], "counts": [block.tobytes()]})
-
-    total = np.zeros(size, np.int64)
-    for start, block in rows.mapInArrow(count_task, schema).repartition("start").mapInArrow(sum_task, schema).collect():
-        total[start : start + width] = np.frombuffer(block, np.int64)
-    return total.reshape(shape)
+            for number, block in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+                sums[number] = sums.get(number, 0) + np.frombuffer(block, np.int64)
+        yield to_rows(sums)
+
+    blocks, total = no_counts()
+    summed = rows.mapInArrow(count_task, schema).repartition("block").mapInArrow(sum_task, schema)
+    for number, block in summed.collect():
+        blocks[number] = np.frombuffer(block, np.int64)
+    return total
