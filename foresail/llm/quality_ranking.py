@@ -116,12 +116,15 @@ def quantile_cut(strengths: DataFrame, ranker: Ranker, reject_share: float | Non
 
 
 def _features(texts: list[bytes]) -> np.ndarray:
-    """Square roots of the shares of each byte, word length and hashed word, and of repeated words and lines."""
+    """Square roots of the shares of each byte, word length and hashed word, and of three kinds of repeats."""
     joined, counts = Texts(texts), text_counts(texts)
     words = joined.spans(WORDS)
+    hashes = joined.hashes(words)
+    stutters = (np.diff(hashes) == 0) & (np.diff(words.owners) == 0)
     by_word = np.column_stack([
         count_table(words.owners, np.minimum(words.lengths, _LONG_WORD) - 1, len(texts), _LONG_WORD),
-        count_table(words.owners, buckets_of(joined.hashes(words), _WORD_BITS), len(texts), 1 << _WORD_BITS),
+        count_table(words.owners, buckets_of(hashes, _WORD_BITS), len(texts), 1 << _WORD_BITS),
+        np.bincount(words.owners[1:][stutters], minlength=len(texts)),
         counts["n_repeat_words"],
         counts["n_dup_lines"],
     ])

@@ -118,13 +118,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether it passes, learned from four fifths of the labels."""
     documents = read_table(spark, data_dir, "documents")
-    ranked = quality_ranking.rank_documents(_texts(documents), quality_ranker(documents, data_dir))
-    return ranked.select("doc_id", _in_fold(0, of=5), "score", F.col("kept").cast("int").alias("predicted"), "strength")
+    ranked = quality_ranking.rank_documents(_texts(documents), quality_ranker(spark, data_dir))
+    predicted = (F.col("score") >= quality_ranking.PASS_MARK).cast("int").alias("predicted")
+    return ranked.select("doc_id", _in_fold(0, of=5), "score", predicted, "strength")
 
 
-def quality_ranker(documents: DataFrame, data_dir: str) -> quality_ranking.Ranker:
-    """The ranker that ``quality_scores`` uses, trained on those of the documents whose labels are not held out."""
-    labels = read_table(documents.sparkSession, data_dir, "labels")
+def quality_ranker(spark: SparkSession, data_dir: str) -> quality_ranking.Ranker:
+    """The ranker that ``quality_scores`` uses, trained on the documents whose labels are not held out."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return quality_ranking.train_on_labels(documents, labels.where(~_in_fold(0, of=5)))
 
 
