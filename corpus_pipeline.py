@@ -20,8 +20,8 @@ from foresail.sources.files import remove_own_folder, spark_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker, trained on the table ``labels``, rejects."""
-    return drop_rejected(use_all_cores(docs), queries.quality_ranker(docs, sf_dir))
+    """Drop the documents that a ranker, trained on the tables ``documents`` and ``labels``, rejects."""
+    return drop_rejected(use_all_cores(docs), queries.quality_ranker(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
