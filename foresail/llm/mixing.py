@@ -67,13 +67,13 @@ def assign_copies(sized: DataFrame, targets: Targets, max_rate: int = MAX_RATE)
     """Add ``rate`` and ``copies``, the rate rounded down or up, to rows of ``doc_id``, ``size`` and target columns.
 
     Documents are rounded in blocks of a few thousand with one rate, each of which misses its share of the words by
-    less than its smallest document that is not rounded up. The choice follows from the ids, so reruns agree. A null
-    size is 0, null is a value like any other, a value without a target is unconstrained, repeated rows each count,
-    and columns with the names of the results are replaced.
+    less than its smallest document that is not rounded up. The choice follows from ids and sizes, so reruns agree.
+    A null size is 0, null is a value like any other, a value without a target is unconstrained, repeated rows each
+    count, and columns with the names of the results are replaced.
     """
     rows = sized.drop("rate", "copies")
     size = F.zeroifnull("size").alias("size")
-    packed = rows.select(F.struct("*").alias("row"), _cell(targets), size, uniform("doc_id").alias("draw"))
+    packed = rows.select(F.struct("*").alias("row"), _cell(targets), size, uniform("doc_id", size).alias("draw"))
     rates = balance(packed.select("cell.*", "size"), targets, max_rate)
     n_bytes = rates.agg(F.sum(F.octet_length(F.col("cell").cast("string")) + 64)).first()[0] or 0
     n_blocks = F.ceil(F.greatest(F.col("n_rows") / _BLOCK_ROWS, F.col("n_words") / _BLOCK_WORDS))

@@ -12,13 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foresail.llm.bm25 import TERM_BITS, InvertedIndex, term_counts, term_hashes
 from foresail.llm.tables import add_up, uniform
-from foresail.llm.text import as_bytes, buckets_of, per_text, slices
+from foresail.llm.text import as_bytes, buckets_of, per_text, ranges, slices
 from foresail.llm.tokens import Encoder
 
 WINDOW = 4_096
@@ -29,7 +30,7 @@ _ROW_BYTES = 512
 # Shards are dealt to tasks in turn, so beyond this many tasks each packs several, one after the other.
 _MAX_TASKS = 100_000
 _N_BUCKETS = 1 << TERM_BITS
-_PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+_PIECE_COLUMNS = "copy_no long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def pack_documents(
@@ -42,9 +43,9 @@ def pack_documents(
 
     A seed asks with its ``query_terms`` weightiest terms, and with ever more while the answers do not fill its window.
     Ties go to the smaller id, and a seed without neighbours is followed by the next unused document. A null text is
-    empty and leaves only the end id. Repeated rows are each packed, and equal texts share a sequence only once their
-    shard has nothing else left. A large topic is spread over many shards; only rows equal in both id and text always
-    stay together. Other columns are ignored, and neither row order nor partitioning matters.
+    empty and leaves only the end id. Rows equal in id and text are each packed, in one shard, and ``copy_no`` numbers
+    them from 0. Equal texts share a sequence only once their shard has nothing else left, and a large topic is spread
+    over many shards. Other columns are ignored, and neither row order nor partitioning matters.
     """
     if min(window, shard_bytes, query_terms) < 1:
         raise ValueError("window, shard_bytes and query_terms must be positive")
@@ -69,7 +70,9 @@ def pack_documents(
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = shard["text"].combine_chunks().dictionary_encode()
-        shard, text_of_row = shard.drop_columns("text"), texts.indices.to_numpy()
+        text_of_row, id_ranks = texts.indices.to_numpy(), pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy()
+        n_copies = np.diff(np.flatnonzero(np.r_[True, (np.diff(id_ranks) != 0) | (np.diff(text_of_row) != 0), True]))
+        shard = shard.drop_columns("text").append_column("copy_no", [ranges(0, n_copies)])
         ids = encoder.encode(texts.dictionary.cast(pa.string()))
         lengths = np.array([len(some) for some in ids])
         order = _retrieval_order(index(texts.dictionary), lengths, np.bincount(text_of_row), window, query_terms)
@@ -143,6 +146,7 @@ def _pieces(rows: pa.Table, ids: list[np.ndarray], window: int) -> pa.Table:
     buffers = [*pa.array(cuts * _ID_BYTES, pa.int32()).buffers(), pa.py_buffer(np.concatenate(ids, dtype="<u4"))]
     return pa.table({
         "doc_id": rows["doc_id"].take(owners),
+        "copy_no": rows["copy_no"].take(owners),
         "start": firsts - (ends - lengths)[owners],
         "length": np.diff(cuts),
         "doc_tokens": lengths[owners],

@@ -93,7 +93,10 @@ def test_documents_on_one_subject_share_sequences(spark, encoder):
 def test_repeated_rows_are_each_packed_but_kept_apart(spark, encoder):
     ids = [None, *range(1, 60)] * 2
     pieces = pack_documents(make_documents(spark, [prose(key, 20) for key in ids], ids), encoder, window=256).collect()
-    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(ids)
+    first, second = ([piece for piece in pieces if piece.copy_no == number] for number in (0, 1))
+    lengths = {piece.doc_id: piece.doc_tokens for piece in pieces}
+    assert assert_gapless(first, "doc_id", "start") == assert_gapless(second, "doc_id", "start") == lengths
+    assert set(lengths) == set(ids) and len(first + second) == len(pieces)
     meetings = Counter((piece.sequence_id, piece.doc_id) for piece in pieces)
     assert sum(count > 1 for count in meetings.values()) <= 2
     assert pack_documents(make_documents(spark, []), encoder).collect() == []
