@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -33,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session may fall back on a temporary folder: on a cluster it would exist on one machine.
+    That folder is removed when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -41,6 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foresail-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use or urlsplit(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
