@@ -1,7 +1,6 @@
 """Queries that run the ingestion jobs and return what they stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foresail.jobs import ingest
 from foresail.jobs.transfer import upload_files

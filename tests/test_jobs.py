@@ -82,6 +82,13 @@ def test_files_with_hidden_names_are_taken_in_but_markers_are_not(spark, tmp_pat
         assert sorted((row.target, row.line_no) for row in rows) == sorted((len(name), 2) for name in expected)
 
 
+def test_exports_are_read_from_a_file_system_that_only_hadoop_opens(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text(",ActivePower\n2025-01-01 00:00:00+02:00,1.5\n")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./data", tmp_path.as_uri())
+    rows = parse_lines(read_measurement_lines(spark, "viewfs://exports/data")).collect()
+    assert [(str(row.ts), row.target) for row in rows] == [("2025-01-01 00:00:00", 1.5)]
+
+
 def test_files_that_are_split_among_tasks_parse_like_whole_files(spark, awkward_dir, tmp_path, settings):
     for file_id, _, content in awkward_tables.measurement_files():
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
