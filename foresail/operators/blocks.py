@@ -59,6 +59,10 @@ class Blocks:
         bits = f"greatest(length(bin(if(ts < 0, ~ts, ts))) - {_LEADING_BITS}, {_LEAST_BLOCK_BITS})"
         return cls(series, "item_id", "ts", F.expr(f"ts & shiftleft(-1L, {bits})"))
 
+    def aggregate(self, *columns: Column) -> DataFrame:
+        """One row per group and ``block``, made where the block lies."""
+        return self._rows.groupBy(*self._keys).agg(*columns)
+
     def scan(
         self,
         within: Sequence[str] = (),
@@ -72,27 +76,25 @@ class Blocks:
         describe a block, and ``across`` windows over those aggregates. With ``last``, only that many rows at the end
         of each group are returned, and older blocks are dropped before they are sorted.
 
-        The rows stay partitioned by group and ``block``, and ``block_age`` is the age of their block's last row.
+        The rows stay partitioned by group and ``block``.
         """
         # The condition always holds but uses every column, so that Catalyst prunes none of them from the summary's
         # side of the join. Both sides then read the same shuffle, and the input is computed once.
         size = f"count_if(hash(*) <= {_GREATEST_HASH}) AS block_size"
-        summaries = self._rows.groupBy(*self._keys).agg(
-            *[F.expr(column) if isinstance(column, str) else column for column in (size, *summary)]
-        )
+        summaries = self.aggregate(*[F.expr(part) if isinstance(part, str) else part for part in (size, *summary)])
         inherited = summaries.selectExpr(
             *self._keys,
             f"coalesce(sum(block_size) OVER {self.earlier}, 0) AS rows_earlier",
             f"sum(block_size) OVER {self.all} AS group_size",
             "block_size",
             *across,
-        ).withColumn("block_age", F.expr("group_size - rows_earlier - block_size"))
+        )
         # The rows are already partitioned by the keys, so either join moves only the summaries.
         windows = "*", f"row_number() OVER {self.in_order} AS block_row", *within
         if last is None:
             rows = self._rows.selectExpr(*windows).join(inherited.hint("merge"), self._keys)
         else:
-            recent = inherited.where(F.col("block_age") < last).hint("shuffle_hash")
+            recent = inherited.where(f"group_size - rows_earlier - block_size < {last}").hint("shuffle_hash")
             rows = self._rows.join(recent, self._keys).selectExpr(*windows)
         places = "rows_earlier + block_row - 1 AS position", "group_size - rows_earlier - block_row AS age"
         rows = rows.selectExpr("*", *places).drop("block_row", "block_size", "rows_earlier", "group_size")

@@ -6,11 +6,15 @@ copied into the neighbouring chunk, so that every chunk can be processed alone a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresail.functions.arrays import ordered_list
 from foresail.functions.numbers import quotient
+from foresail.operators.arrow import group_into_lists, list_lengths
+from foresail.operators.blocks import Blocks
 
 CHUNK_SIZE = 1 << 14
 
@@ -32,6 +36,40 @@ def pack(history: DataFrame, overlap: int = 0, size: int = CHUNK_SIZE) -> DataFr
     return packed.withColumn("n_borrowed", F.greatest(F.size("values") - size, F.lit(0)))
 
 
+def filled_blocks(series: DataFrame, overlap: int) -> DataFrame:
+    """A series' own blocks as chunks: ``times``, and ``values`` filled forward after ``overlap`` earlier ones.
+
+    Values before the first known one are null. Only each block's last values move, so this saves ``pack``'s shuffle.
+    """
+
+    @F.arrow_udf("array<double>")
+    def fill_forward(lists: pa.Array) -> pa.Array:
+        values, lengths = lists.flatten(), list_lengths(lists)
+        is_source = values.is_valid().to_numpy(zero_copy_only=False)
+        is_source[np.cumsum(lengths) - lengths] = True
+        return group_into_lists(values.take(np.maximum.accumulate(is_source * np.arange(len(values)))), lengths)
+
+    def last_known(values: Column) -> Column:
+        return F.try_element_at(F.array_compact(values), F.lit(-1))
+
+    points = F.sort_array(F.collect_list(F.struct("ts", "target"))).alias("points")
+    blocks, keys = Blocks.of_series(series.select("item_id", "ts", "target")).aggregate(points), ["item_id", "block"]
+    targets, n_older = F.col("points.target"), F.greatest(F.size("points") - overlap, F.lit(0))
+    tail, before_tail = F.slice(targets, n_older + 1, overlap), last_known(F.slice(targets, 1, n_older))
+    in_order = Window.partitionBy("item_id").orderBy("block")
+    inherited = F.last("last_known", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    filled_tail = F.transform("tail", lambda _, place: F.coalesce(last_known(F.slice("tail", 1, place + 1)), "before"))
+    earlier = F.flatten(F.collect_list(filled_tail).over(in_order.rowsBetween(-overlap, -1)))
+    border = F.slice(F.concat(F.array_repeat(F.lit(None), overlap), earlier), -overlap, overlap)
+    borders = (
+        blocks.select(*keys, tail.alias("tail"), before_tail.alias("before"), last_known(targets).alias("last_known"))
+        .withColumn("before", F.coalesce("before", inherited))
+        .select(*keys, border.alias("border"))
+    )
+    values = fill_forward(F.concat("border", targets)).alias("values")
+    return blocks.join(borders.hint("shuffle_hash"), keys).select("item_id", F.col("points.ts").alias("times"), values)
+
+
 def neighbourhoods(rows: DataFrame, value: str, before: int, after: int, size: int = CHUNK_SIZE) -> DataFrame:
     """``item_id``, ``ts`` and ``nearby`` of every row: its own ``value`` between the ones before and after it.
 

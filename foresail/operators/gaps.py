@@ -25,7 +25,7 @@ def with_known_neighbours(series: DataFrame, *names: str, last: int | None = Non
         summary.append(f"{at_edge}({fact}, {known_ts}) AS edge_{name}")
         across.append(f"last(edge_{name}) IGNORE NULLS OVER {other_blocks} AS far_{name}")
     nearest = [f"coalesce(near_{name}, far_{name}) AS {name}" for name in names]
-    return blocks.scan(within, summary, across, last).selectExpr(*series.columns, *nearest, "age", "block", "block_age")
+    return blocks.scan(within, summary, across, last).selectExpr(*series.columns, *nearest, "age", "block")
 
 
 def fill_forward(series: DataFrame) -> DataFrame:

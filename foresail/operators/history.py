@@ -18,11 +18,11 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 def to_history(series: DataFrame) -> DataFrame:
     """``item_id``, ``ts``, ``age``, ``y`` and ``target`` of every series that has a known value."""
-    return history_in_blocks(series).drop("block", "block_age")
+    return history_in_blocks(series).drop("block")
 
 
 def history_in_blocks(series: DataFrame, last: int | None = None) -> DataFrame:
-    """The history, or its ``last`` rows, with ``block`` and ``block_age``. Grouping by item and block is then free."""
+    """The history, or its ``last`` rows, with their ``block``. Grouping by item and block is then free."""
     filled = with_known_neighbours(series.select("item_id", "ts", "target"), "before", last=last)
     return filled.withColumnRenamed("before", "y").dropna(subset="y")
 
@@ -34,7 +34,7 @@ def recent_history(series: DataFrame, length: int) -> DataFrame:
     Spark applies such a limit in every task before the shuffle, but only up to a threshold.
     """
     if length > int(series.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        return history_in_blocks(series, length).drop("block", "block_age")
+        return history_in_blocks(series, length).drop("block")
     of_its_kind = Window.partitionBy("item_id", F.isnull("target")).orderBy(F.desc("ts"))
     candidates = series.withColumn("rank", F.row_number().over(of_its_kind)).where(F.col("rank") <= length)
     in_order = Window.partitionBy("item_id").orderBy("ts")

@@ -62,10 +62,11 @@ class Contents:
 
 
 class Layer(NamedTuple):
-    """The rows that one merge stored, and the partitions that they fell in."""
+    """The rows that one merge stored, the partitions that they fell in, and whether those held rows before."""
 
     rows: DataFrame
     partitions: list[str]
+    overlaps: bool
 
 
 class MergedTable:
@@ -113,7 +114,8 @@ class MergedTable:
             contents = self._compacted(contents)
         rows = latest(changes, contents.key, contents.order) if contents.order else changes
         added = self._publish(rows, replace(contents, batch_id=batch_id))
-        return Layer(added.read(self._spark, self._path), list(added.layers))
+        overlaps = any(map(contents.layers.get, added.layers))
+        return Layer(added.read(self._spark, self._path), list(added.layers), overlaps)
 
     def _compacted(self, contents: Contents) -> Contents:
         due = {name: newest for name, versions in contents.layers.items() if (newest := _due_layers(versions))}

@@ -95,18 +95,11 @@ def hourly_series(
     spark, points = readings.sparkSession, to_points(readings, columns, keep=[columns.version])
     series = series_table(spark, spark_path(output_path, "series"), points.schema, partition_hours, [columns.version])
     hourly = series_table(spark, spark_path(output_path, "hourly"), to_slots(points, HOUR_S).schema, partition_hours)
-    ts, hour = F.col("ts"), slot_number(F.col("ts"), HOUR_S).alias("hour")
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         added = series.merge(batch)
-        first, last = added.rows.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
-        in_span = (ts >= slot_start(F.lit(first), HOUR_S)) & (ts < slot_start(F.lit(last + 1), HOUR_S))
-
-        def touched(rows: DataFrame) -> DataFrame:
-            hours = added.rows.select("item_id", hour).distinct()
-            return rows.where(in_span).select("*", hour).join(hours, hours.columns, "left_semi").drop("hour")
-
-        hourly.merge(to_slots(series.read(added.partitions, touched), HOUR_S))
+        touched = series.read(added.partitions, _in_hours_of(added.rows)) if added.overlaps else added.rows
+        hourly.merge(to_slots(touched, HOUR_S))
 
     return StreamingJob(start_stream(points, merge_batch, output_path, interval), hourly.read)
 
@@ -173,6 +166,15 @@ def _line_sink(
     return table, merge_lines
 
 
+def _in_hours_of(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that share item and hour with one of the points. Their span of time reaches the scan."""
+    ts, hour = F.col("ts"), slot_number(F.col("ts"), HOUR_S).alias("hour")
+    first, last = points.agg(F.min(hour), F.max(hour)).first()
+    in_span = (ts >= slot_start(F.lit(first), HOUR_S)) & (ts < slot_start(F.lit(last + 1), HOUR_S))
+    hours = points.select("item_id", hour).distinct()
+    return lambda rows: rows.where(in_span).select("*", hour).join(hours, hours.columns, "left_semi").drop("hour")
+
+
 def _smooth(contexts: DataFrame) -> DataFrame:
     items = contexts.withColumn("known", F.array_compact("context.target"))
     return items.select(

@@ -74,6 +74,19 @@ def test_live_forecasts_follow_late_readings(run_with_a_stop):
     assert_matches_sql(stored, streams_sql.STREAM_LATEST_FORECAST, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("start_job", "rows_written"),
+    [(series.hourly_series, {"series": 1, "hourly": 1}), (series.latest_forecasts, {"contexts": 1, "forecasts": 3})],
+)
+def test_a_batch_of_one_reading_writes_only_what_that_changes(spark, tmp_path, start_job, rows_written):
+    correction = (10**9, awkward_tables.START, "turbine 7", str(awkward_tables.START), 5.0)
+    readings = [(n, awkward_tables.START, f"turbine {n}", str(awkward_tables.START), 1.0) for n in range(500)]
+    for rows in (readings, [correction]):
+        data_dir = awkward_tables.add_file(tmp_path / "tables", "turbine_readings", rows)
+        start_job(stream_table(spark, data_dir, "turbine_readings"), TURBINE_COLUMNS, str(tmp_path)).wait()
+    assert {name: spark.read.parquet(f"{tmp_path}/{name}/v000000002").count() for name in rows_written} == rows_written
+
+
 def test_metrics_count_every_request_once(run_with_a_stop):
     stored, data_dir, _ = run_with_a_stop("forecast_requests", requests.request_metrics)
     assert_matches_sql(stored, streams_sql.STREAM_REQUEST_METRICS, data_dir)
