@@ -74,6 +74,7 @@ def pack_documents(
         n_copies = np.diff(np.flatnonzero(np.r_[True, (np.diff(id_ranks) != 0) | (np.diff(text_of_row) != 0), True]))
         shard = shard.drop_columns("text").append_column("copy_no", [ranges(0, n_copies)])
         ids = encoder.encode(texts.dictionary.cast(pa.string()))
+        pa.default_memory_pool().release_unused()
         lengths = np.array([len(some) for some in ids])
         order = _retrieval_order(index(texts.dictionary), lengths, np.bincount(text_of_row), window, query_terms)
         row_order = np.argsort(text_of_row, kind="stable")[np.argsort(np.argsort(order, kind="stable"))]

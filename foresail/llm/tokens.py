@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from foresail.operators.arrow import group_into_lists, list_lengths, to_arrays
+from foresail.operators.arrow import group_into_lists, to_arrays
 
 _ID_LISTS = pa.list_(pa.uint32())
 # A plain word is a run of these letters, which these marks may follow.
@@ -53,19 +53,41 @@ def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
 
 
 def _word_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    endings = pc.utf8_ltrim(words.dictionary, _LETTERS)
+    """Arrow's allocator keeps what each step frees, so that is handed back before the next step begins."""
+    release = pa.default_memory_pool().release_unused
+    release()
+    words, n_words = _distinct_words(texts)
+    release()
+    runs, rests = _runs_and_rests(tokenizer, words.dictionary)
+    release()
+    word_ids = _word_ids(tokenizer, runs, rests)
+    release()
+    return _joined(word_ids.take(words.indices), n_words)
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    split = pc.ascii_split_whitespace(pa.chunked_array(_chunks(texts, 64)))
+    return pc.list_flatten(split).dictionary_encode().combine_chunks(), pc.list_value_length(split).to_numpy()
+
+
+def _runs_and_rests(tokenizer: Tokenizer, words: pa.Array) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
+    """Each plain word's run of letters and its marks. Any other word is all rest."""
+    endings = pc.utf8_ltrim(words, _LETTERS)
     is_plain = pc.equal(pc.ascii_ltrim(endings, _MARKS), "")
-    runs = _spelt(tokenizer, pc.if_else(is_plain, pc.ascii_rtrim(words.dictionary, _MARKS), "")).dictionary_encode()
-    rests = pc.if_else(is_plain, endings, words.dictionary).dictionary_encode()
+    runs = _spelt(tokenizer, pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), ""))
+    return runs.dictionary_encode(), pc.if_else(is_plain, endings, words).dictionary_encode()
 
-    # A run of letters needs no splitting, so it goes straight to the tokenizer's model.
-    split_run, distinct_runs = tokenizer.model.tokenize, runs.dictionary.to_numpy(zero_copy_only=False)
-    run_ids = pa.array(([token.id for token in split_run(run)] for run in distinct_runs), _ID_LISTS)
-    halves = np.column_stack([runs.indices, rests.indices.to_numpy() + len(run_ids)]).ravel()
-    word_ids = pa.concat_arrays([run_ids, _one_by_one(tokenizer, rests.dictionary)]).take(halves)
-    return _joined(_joined(word_ids, np.full(len(words.dictionary), 2)).take(words.indices), list_lengths(split))
+
+def _word_ids(tokenizer: Tokenizer, runs: pa.DictionaryArray, rests: pa.DictionaryArray) -> pa.Array:
+    """A run of letters needs no splitting, so it goes straight to the tokenizer's model."""
+    split_run = tokenizer.model.tokenize
+    run_ids = [
+        pa.array([[token.id for token in split_run(run)] for run in some.to_numpy(zero_copy_only=False)], _ID_LISTS)
+        for some in _chunks(runs.dictionary, 4_096)
+    ]
+    all_ids = pa.concat_arrays([*run_ids, _one_by_one(tokenizer, rests.dictionary)])
+    halves = np.column_stack([runs.indices, rests.indices.to_numpy() + len(runs.dictionary)])
+    return _joined(all_ids.take(halves.ravel()), np.full(len(halves), 2))
 
 
 def _spelt(tokenizer: Tokenizer, runs: pa.Array) -> pa.Array:
@@ -77,6 +99,10 @@ def _spelt(tokenizer: Tokenizer, runs: pa.Array) -> pa.Array:
     return pc.split_pattern(pa.array([lines.translate(table)]), "\n").flatten()
 
 
+def _chunks(values: pa.Array, size: int) -> list[pa.Array]:
+    return [values.slice(first, size) for first in range(0, len(values), size)]
+
+
 def _joined(lists: pa.Array, counts: np.ndarray) -> pa.Array:
     """Join consecutive lists, as many at a time as ``counts`` says."""
     return group_into_lists(lists.flatten(), np.diff(lists.offsets.to_numpy()[np.cumsum(counts)], prepend=0))
