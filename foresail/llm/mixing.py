@@ -31,7 +31,7 @@ MAX_RATE = 3
 MAX_TARGETS = 100_000
 
 _BLOCK_ROWS = 4_096
-_BLOCK_WORDS = 1_000_000
+_BLOCK_WORDS = 250_000
 # A multiplier whose exponential is exactly zero.
 _SWITCHED_OFF = -1_000.0
 
@@ -66,7 +66,7 @@ def capped_targets(
 def assign_copies(sized: DataFrame, targets: Targets, max_rate: int = MAX_RATE) -> DataFrame:
     """Add ``rate`` and ``copies``, the rate rounded down or up, to rows of ``doc_id``, ``size`` and target columns.
 
-    Documents are rounded in blocks of a few thousand with one rate, each of which misses its share of the words by
+    Documents are rounded in blocks of bounded size with one rate, each of which misses its share of the words by
     less than its smallest document that is not rounded up. The choice follows from ids and sizes, so reruns agree.
     A null size is 0, null is a value like any other, a value without a target is unconstrained, repeated rows each
     count, and columns with the names of the results are replaced.
@@ -77,7 +77,7 @@ def assign_copies(sized: DataFrame, targets: Targets, max_rate: int = MAX_RATE)
     rates = balance(packed.select("cell.*", "size"), targets, max_rate)
     n_bytes = rates.agg(F.sum(F.octet_length(F.col("cell").cast("string")) + 64)).first()[0] or 0
     n_blocks = F.ceil(F.greatest(F.col("n_rows") / _BLOCK_ROWS, F.col("n_words") / _BLOCK_WORDS))
-    block = F.xxhash64("cell", "rate", F.pmod(F.xxhash64("draw"), n_blocks)).alias("block")
+    block = F.xxhash64(F.to_json("cell"), F.pmod(F.xxhash64("draw"), n_blocks)).alias("block")
     rated = packed.join(broadcast_if_small(rates, n_bytes), "cell").select("row", "size", "draw", "rate", block)
     rounded = rated.groupBy("block").applyInArrow(_round_block, StructType([*rated.schema]).add("copies", "long"))
     return rounded.select("row.*", "rate", "copies")
