@@ -14,7 +14,7 @@ from foresail.llm.text import per_text
 
 
 def sample_labels(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows of ``doc_id``, ``label`` (0 or 1) and ``weight``, about as many of either label.
+    """At most ``max_rows`` rows of ``doc_id``, ``label`` (0 or 1) and ``weight``; either label may fill half.
 
     ``weight`` is the number of labelled documents that a row stands for. Other labels, null ids and ids without a
     document are ignored; of several labels for one id the highest counts. The sample depends on the ids alone.
@@ -23,7 +23,8 @@ def sample_labels(documents: DataFrame, labels: DataFrame, label: str, max_rows:
     known = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     counts = dict(known.groupBy("label").count().collect())
-    weights = [max(1.0, counts.get(value, 0) * len(counts) / max_rows) for value in (0, 1)]
+    quotas = [max(max_rows / 2, max_rows - counts.get(1 - value, 0)) for value in (0, 1)]
+    weights = [max(1.0, counts.get(value, 0) / quota) for value, quota in enumerate(quotas)]
     weighted = known.withColumn("weight", F.lit(weights)[F.col("label")])
     priority = uniform("doc_id") * F.col("weight")
     return weighted.where(priority < 1).orderBy(priority, "doc_id").limit(max_rows)
