@@ -1,9 +1,10 @@
 """Near-duplicate vectors: lattice hashing proposes whom to compare, and the exact cosine decides.
 
-Equal vectors are handled once, with their number of copies. Distinct vectors that share their cell in the first hash
-table form a *clump*. Two clumps are compared if, in any table, one probes a cell in which the other has a vector.
-Clumps are compared as blocks of bounded size, so that a large group of near copies becomes matrix products that are
-spread over many tasks. Each product yields a count and one link per vector, never the pairs themselves.
+Equal vectors are handled once, with their number of copies. In every hash table a vector visits its own cell and some
+neighbouring ones, and meets the vectors that live there. Vectors for which the least one met is the same form a
+*clump*, so a group of near copies becomes one clump without a pair being listed. Clumps whose vectors meet are compared
+in blocks of bounded size, as matrix products that spread over many tasks. Each product yields a count and one link per
+vector, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def near_duplicate_vectors(
         distinct = distinct.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
         vectors = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         lattice = lattice or LatticeHash.sized_for(vectors.count())
-        tiles = _tiles(use_all_cores(vectors), lattice, min_cosine, block_size, store)
+        tiles = _tiles(vectors, lattice, min_cosine, block_size, store)
         links = store(tiles.mapInArrow(partial(_compare, min_cosine), "node bigint, other bigint, n_links bigint"))
 
         totals = vectors.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -73,40 +74,23 @@ def _has_direction(vector: Column) -> Column:
 def _tiles(vectors: DataFrame, lattice: LatticeHash, min_cosine: float, block_size: int, store: Store) -> DataFrame:
     """Every pair of blocks to compare, once, as ``left`` and ``right``. A block is paired with itself too."""
 
-    def cells(table: int, units: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        return lattice.cells(units, table, min_cosine).view(np.int64) ^ scopes[:, None]
-
-    @F.arrow_udf("bigint")
-    def first_cell(embedding: pa.Array, scope: pa.Array) -> pa.Array:
-        keys = np.empty(len(embedding), np.int64)
-        for places, units in _unit_batches(embedding):
-            keys[places] = cells(0, units, scope.to_numpy()[places])[:, 0]
-        return pa.array(keys)
-
-    def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places, units in _unit_batches(batch["embedding"]):
-                clumps = np.repeat(batch["clump"].to_numpy()[places], 1 + lattice.probes)
-                is_own = np.arange(len(clumps)) % (1 + lattice.probes) == 0
+                nodes = np.repeat(batch["node"].to_numpy()[places], 1 + lattice.probes)
+                is_own = np.arange(len(nodes)) % (1 + lattice.probes) == 0
                 for table in range(lattice.tables):
-                    keys = cells(table, units, batch["scope"].to_numpy()[places])
-                    yield pa.record_batch({"cell": keys.ravel(), "clump": clumps, "is_own": is_own})
+                    cells = lattice.cells(units, table, min_cosine) ^ batch["scope"].to_numpy()[places, None]
+                    yield pa.record_batch({"cell": cells.ravel(), "node": nodes, "is_own": is_own})
 
-    clumped = store(vectors.drop("digest").withColumn("clump", first_cell("embedding", "scope")))
-    shared = clumped.groupBy("clump").count().where("count > 1")
-    shared = store(shared.select("clump", F.ceil(F.col("count") / block_size).alias("parts")))
-    crowded = shared.where("parts > 1")
+    visits = store(use_all_cores(vectors).mapInArrow(visit, "cell bigint, node bigint, is_own boolean"))
+    clumps, tiles = _clumps_that_meet(visits, store)
+    crowded = store(clumps.groupBy("clump").agg(F.ceil(F.count("*") / block_size).alias("parts")).where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
-
-    visits = use_all_cores(clumped).mapInArrow(all_cells, "cell bigint, clump bigint, is_own boolean")
-    visits = store(visits.groupBy("cell", "clump").agg(F.max("is_own").alias("is_own")))
-    meetings = visits.join(visits.where("is_own").select("cell", F.col("clump").alias("host")), "cell")
-    ends = F.least("clump", "host").alias("left_clump"), F.greatest("clump", "host").alias("right_clump")
-    tiles = meetings.where("clump != host").select(*ends).distinct().union(shared.select("clump", "clump"))
-
     part = F.pmod(F.xxhash64("node"), parts).alias("part")
-    blocks = clumped.join(crowded, "clump", "left").groupBy("clump", part, "scope")
-    blocks = store(blocks.agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("members")))
+    placed = clumps.join(crowded, "clump", "left").select("node", "clump", part).join(vectors, "node")
+    members = F.collect_list(F.struct("node", "copies", "embedding")).alias("members")
+    blocks = store(placed.groupBy("clump", "part", "scope").agg(members))
     for side in ("left", "right"):
         tiles = tiles.join(crowded.withColumnRenamed("clump", f"{side}_clump"), f"{side}_clump", "left")
         tiles = tiles.withColumn(f"{side}_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
@@ -118,6 +102,18 @@ def _tiles(vectors: DataFrame, lattice: LatticeHash, min_cosine: float, block_si
     return tiles.where("left_scope = right_scope").select("left", "right")
 
 
+def _clumps_that_meet(visits: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The ``clump`` of every ``node`` that meets another, and each ``left_clump`` and ``right_clump`` that meet."""
+    host = F.min(F.when(F.col("is_own"), F.col("node"))).alias("host")
+    hosts = visits.groupBy("cell").agg(host, F.count("*").alias("n_visits")).where("host IS NOT NULL AND n_visits > 1")
+    shared = store(visits.join(store(hosts.select("cell", "host")), "cell"))
+    clumps = store(shared.groupBy("node").agg(F.min("host").alias("clump")))
+    present = store(shared.join(clumps, "node").groupBy("cell", "clump").agg(F.max("is_own").alias("is_own")))
+    meetings = present.join(present.where("is_own").select("cell", F.col("clump").alias("resident")), "cell")
+    ends = F.least("clump", "resident").alias("left_clump"), F.greatest("clump", "resident").alias("right_clump")
+    return clumps, meetings.select(*ends).distinct()
+
+
 def _unit_batches(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of vectors of one length, and those vectors at length 1."""
     lengths = list_lengths(vectors)

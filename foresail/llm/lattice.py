@@ -63,7 +63,7 @@ class LatticeHash:
         return cls(tables=math.ceil(math.log(miss_rate, 1 - found_per_table)), blocks=blocks)
 
     def cells(self, units: np.ndarray, table: int, min_cosine: float) -> np.ndarray:
-        """[vector][1 + probes] unsigned keys: the vector's own cell, then the neighbouring cells to search."""
+        """[vector][1 + probes] keys: the vector's own cell, then the neighbouring cells to search."""
         random = np.random.default_rng([self.seed, table, units.shape[1]])
         width = 8 * self.blocks
         # Orthogonal directions distort distances less than independent ones.
@@ -79,4 +79,4 @@ class LatticeHash:
         step_keys = (multipliers @ (2 * NEIGHBOUR_STEPS).astype(np.int64).T).ravel()
         room = ((centres - points) @ NEIGHBOUR_STEPS.T).reshape(len(units), -1)
         nearest_faces = np.argpartition(room, self.probes, axis=1)[:, : self.probes]
-        return np.column_stack([own, own[:, None] + step_keys[nearest_faces]]).view(np.uint64)
+        return np.column_stack([own, own[:, None] + step_keys[nearest_faces]])
