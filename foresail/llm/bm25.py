@@ -39,9 +39,11 @@ class InvertedIndex:
             weights = idf[terms] * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_length))
             parts.append(((self._size + owners).astype(np.int32), terms.astype(np.int32), weights.astype(np.float32)))
             self._size += len(some)
-        self._texts, self._terms, self._weights = map(np.concatenate, zip(*parts))
-        self._text_starts = np.searchsorted(self._texts, np.arange(self._size + 1, dtype=np.int32))
-        self._postings = np.argsort(self._terms).astype(np.int32)
+        owners, self._terms, self._weights = map(np.concatenate, zip(*parts))
+        self._text_starts = np.searchsorted(owners, np.arange(self._size + 1, dtype=np.int32))
+        # Sorting each term with its place in the low half is much faster than an indirect sort.
+        by_term = np.sort(self._terms.astype(np.int64) << 32 | np.arange(len(owners))).astype(np.int32)
+        self._posted_texts, self._posted_weights = owners[by_term], self._weights[by_term]
         self._n_postings = np.bincount(self._terms).astype(np.int32)
         self._first_posting = np.cumsum(self._n_postings, dtype=np.int32) - self._n_postings
 
@@ -52,7 +54,7 @@ class InvertedIndex:
         terms = terms[self._n_postings[terms] > 1]
         scores, done, end = np.zeros(self._size), 0, first_terms
         while done < len(terms):
-            found = self._postings[ranges(self._first_posting[terms[done:end]], self._n_postings[terms[done:end]])]
-            scores += np.bincount(self._texts[found], self._weights[found], self._size)
+            found = ranges(self._first_posting[terms[done:end]], self._n_postings[terms[done:end]])
+            scores += np.bincount(self._posted_texts[found], self._posted_weights[found], self._size)
             yield scores
             done, end = end, 2 * end

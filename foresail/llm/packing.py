@@ -125,18 +125,25 @@ def _retrieval_order(
         chosen = []
         if order and eligible.any():
             for scores in index.scores(order[-1], query_terms):
-                found = np.flatnonzero(eligible & (scores > 0))
-                chosen = found[np.argsort(-scores[found], kind="stable")]
-                if (n_short := np.searchsorted(np.cumsum(lengths[chosen]), room)) < len(chosen):
-                    chosen = chosen[: n_short + 1]
+                chosen = _best_that_fill(scores * eligible, lengths, room)
+                if lengths[chosen].sum() >= room:
                     break
-        for text in chosen if len(chosen) else [np.argmax(eligible if eligible.any() else unused)]:
+        for text in chosen or [np.argmax(eligible if eligible.any() else unused)]:
             order.append(text)
             unused[text] -= 1
             last_end[text] = filled = filled + lengths[text]
     return order
 
 
+def _best_that_fill(scores: np.ndarray, lengths: np.ndarray, room: int) -> list[int]:
+    """Texts with a score, best first, until one of them overflows the room."""
+    chosen = []
+    while room > 0 and scores[best := scores.argmax()] > 0:
+        chosen.append(best)
+        scores[best], room = 0, room - lengths[best]
+    return chosen
+
+
 def _pieces(rows: pa.Table, ids: list[np.ndarray], window: int) -> pa.Table:
     """Lay the rows' ids end to end, and cut wherever a document or a window ends."""
     lengths = np.array([len(some) for some in ids])

@@ -110,13 +110,17 @@ class Texts:
         return self._eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
     def hashes(self, spans: Spans) -> np.ndarray:
-        """A 64-bit hash of all bytes of each span."""
-        n_chunks = spans.lengths + 7 >> 3
-        offsets = 8 * ranges(0, n_chunks)
-        left = np.repeat(spans.lengths, n_chunks) - offsets
-        chunks = self.heads(np.repeat(spans.starts, n_chunks) + offsets, left)
-        sums = np.cumsum(scramble(chunks + left.view(np.uint64) * _GOLDEN_RATIO))
-        return np.diff(sums[np.cumsum(n_chunks) - 1], prepend=np.uint64(0))
+        """A 64-bit hash of all bytes of each span: the sum over its chunks of eight, of which most words have one."""
+        hashes = self._chunk_hashes(spans.starts, spans.lengths)
+        long = np.flatnonzero(spans.lengths > 8)
+        n_more = (spans.lengths[long] - 1) // 8
+        owners, offsets = np.repeat(long, n_more), 8 * ranges(1, n_more)
+        sums = np.cumsum(self._chunk_hashes(spans.starts[owners] + offsets, spans.lengths[owners] - offsets))
+        hashes[long] += np.diff(sums[np.cumsum(n_more) - 1], prepend=np.uint64(0))
+        return hashes
+
+    def _chunk_hashes(self, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return scramble(self.heads(starts, bytes_left) + bytes_left.view(np.uint64) * _GOLDEN_RATIO)
 
 
 def ngrams(hashes: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -94,9 +94,11 @@ def _spelt(tokenizer: Tokenizer, runs: pa.Array) -> pa.Array:
     """Runs of letters as the tokenizer's model expects them, such as in lower case and byte by byte."""
     normal = map(tokenizer.normalizer.normalize_str, _LETTERS) if tokenizer.normalizer else _LETTERS
     spellings = ("".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter)) for letter in normal)
-    table = str.maketrans(dict(zip(_LETTERS, spellings)))
-    lines = pc.binary_join(group_into_lists(runs, [len(runs)]), "\n")[0].as_py()
-    return pc.split_pattern(pa.array([lines.translate(table)]), "\n").flatten()
+    by_letter = dict(zip(_LETTERS, spellings))
+    table = np.array([by_letter.get(chr(code), "\n").encode() for code in range(256)])
+    lines = pc.binary_join(group_into_lists(runs, [len(runs)]), "\n")[0].as_py().encode("latin-1")
+    padded = table.take(np.frombuffer(lines, np.uint8)).tobytes()
+    return pc.split_pattern(pa.array([padded.translate(None, b"\0")], pa.string()), "\n").flatten()
 
 
 def _chunks(values: pa.Array, size: int) -> list[pa.Array]:
