@@ -120,9 +120,11 @@ def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise IsADirectoryError(f"{path} is a folder")
     draft = location.suffix(f".{uuid4().hex}.draft")
     # On a local disk Hadoop keeps a checksum in a second file, which could not be renamed in the same instant.
-    _write(file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, draft, content)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    if file_system.getScheme() != "file" or not file_system.rename(draft, location):
+    if file_system.getScheme() == "file" and not file_system.exists(file_system.getChecksumFile(location)):
+        file_system = file_system.getRawFileSystem()
+    _write(file_system, draft, content)
+    if file_system.getUri().getScheme() != "file" or not file_system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         hadoop.FileUtil.rename(file_system, draft, location, options)

@@ -152,7 +152,7 @@ class MergedTable:
         contents = Contents.of(self._spark, self._path)
         if contents is None and current_version(self._spark, self._path):
             raise ValueError(f"{self._path} holds another kind of output; merge its rows into a new table")
-        contents = contents or self._empty
+        contents = replace(contents, schema=self._empty.schema) if contents else self._empty
         if others := {name.partition("=")[0] for name in contents.layers} - {self._partition_name}:
             raise ValueError(f"The table {self._path} is partitioned by {others.pop()}, not by {self._partition_name}")
         return contents
