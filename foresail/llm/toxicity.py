@@ -28,8 +28,8 @@ _TYPICAL_WORDS = 300
 _FULL_COUNT = 3
 # A passage starts every this many words, and is twice as long.
 _PASSAGE_STEP = 500
-# The G statistic that chance alone exceeds for one term in a thousand.
-_SIGNIFICANT = 10.8
+# The G statistic that independent occurrences exceed by chance for one term in ten thousand.
+_SIGNIFICANT = 15.1
 _FACTOR_PENALTY = 3
 _BATCH_SIZE = 256
 # The log odds of a model that has seen only one label.
@@ -67,9 +67,8 @@ def train_toxicity_model(
     1 if all labels are 1, else nearly 0.
     """
     sample = checkpoint(with_texts(sample_labels(documents, labels, label, max_examples), documents))
-    frequencies = add_up(sample.select(as_bytes("text").alias("text"), "label"), _count_terms, (2, 1 << _BITS))
-    n_labelled = dict(sample.groupBy("label").count().collect())
-    columns = _choose_terms(frequencies, np.array([n_labelled.get(0, 0), n_labelled.get(1, 0)]), max_terms)
+    counts = add_up(sample.select(as_bytes("text").alias("text"), "label"), _count_terms, (3, 1 << _BITS))
+    columns = _choose_terms(counts[0], counts[1:], max_terms)
     features, rows = collect_features(sample, partial(_text_features, columns, int(columns.max()) + 1))
     return _fit(columns, features, rows["label"].to_numpy() == 1, rows["weight"].to_numpy(), n_factors, steps)
 
@@ -101,23 +100,28 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(places), buckets_of(np.concatenate(values), _BITS), n_words
 
 
-def _count_terms(batch: pa.RecordBatch, frequencies: np.ndarray) -> None:
-    """Count the texts of each label that hold each bucket."""
-    for label, row in enumerate(frequencies):
+def _count_terms(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+    """Count the texts that hold each bucket, and its occurrences under each label, ``_FULL_COUNT`` a text at most."""
+    for label, occurrences in enumerate(counts[1:]):
         for texts in slices(batch["text"].filter(batch["label"].to_numpy() == label)):
             places, buckets, n_words = _terms(texts)
             owners = np.repeat(np.arange(len(texts)), n_words)[places]
-            np.add.at(row, np.unique_counts(buckets * len(texts) + owners).values // len(texts), 1)
+            keys, repeats = np.unique_counts(buckets * len(texts) + owners)
+            np.add.at(counts[0], keys // len(texts), 1)
+            np.add.at(occurrences, keys // len(texts), np.minimum(repeats, _FULL_COUNT))
 
 
-def _choose_terms(frequencies: np.ndarray, n_labelled: np.ndarray, max_terms: int) -> np.ndarray:
-    """Number the buckets with the most significant G test against the label, and a quarter as many common ones."""
-    buckets = np.flatnonzero(frequencies.sum(axis=0) > 1)
-    present = frequencies[:, buckets]
-    observed = np.stack([present, n_labelled[:, None] - present])
-    expected = observed.sum(axis=1, keepdims=True) * (n_labelled / max(n_labelled.sum(), 1))[:, None]
-    evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-    common = np.argsort(-present.sum(axis=0), kind="stable")[: max_terms // 5]
+def _choose_terms(n_texts: np.ndarray, occurrences: np.ndarray, max_terms: int) -> np.ndarray:
+    """Number the buckets with the most significant G test against the label, and a quarter as many common ones.
+
+    The test is on occurrences, since abuse is repeated: that singles out the insults of a language with only a few
+    labelled texts, which mere presence cannot tell from the other words of those texts.
+    """
+    buckets = np.flatnonzero(n_texts > 1)
+    observed = occurrences[:, buckets]
+    expected = np.outer(occurrences.sum(axis=1) / max(occurrences.sum(), 1), observed.sum(axis=0))
+    evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=0)
+    common = np.argsort(-n_texts[buckets], kind="stable")[: max_terms // 5]
     telling = np.argsort(-evidence, kind="stable")[: max_terms - len(common)]
     chosen = buckets[np.union1d(common, telling[evidence[telling] > _SIGNIFICANT])]
     columns = np.full(1 << _BITS, -1, np.int32)

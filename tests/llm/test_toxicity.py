@@ -60,6 +60,17 @@ def test_insults_at_the_end_of_a_long_text_are_seen(spark):
     assert found[0].score < 0.1 and found[1].score > 0.7 and found[2].score > 0.5
 
 
+def test_an_insult_is_learned_from_a_few_texts_that_repeat_it(spark):
+    def text(key):
+        common, rare = 3 * (key < 40), 3 * (40 <= key < 45) + (45 <= key < 48)
+        return prose(key) + " dolt" * common + " quaxling" * rare
+
+    labels = make_labels(spark, "toxic", [(key, int(key < 45)) for key in range(300)])
+    model = train_toxicity_model(make_documents(spark, map(text, range(300))), labels)
+    unseen = make_documents(spark, [prose(-key) + " quaxling" * 3 * (key % 2) for key in range(20)])
+    assert all((row.score >= 0.3) == key % 2 for key, row in rows_by(score_toxicity(unseen, model)).items())
+
+
 def test_held_out_toxic_documents_rank_above_clean_ones(spark, small_dir):
     found = rows_by(queries.toxicity_scores(spark, small_dir))
     held_out = [row for row in queries.read_table(spark, small_dir, "labels").collect() if found[row.doc_id].held_out]
