@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foresail.llm.tables import broadcast_if_small, scratch_tables, uniform
+from foresail.llm.tables import broadcast_if_small, number_crowded_copies, scratch_tables, uniform
 from foresail.llm.text import WORD_PATTERN
 from foresail.session import checkpoint
 
@@ -67,14 +67,15 @@ def assign_copies(sized: DataFrame, targets: Targets, max_rate: int = MAX_RATE)
     """Add ``rate`` and ``copies``, the rate rounded down or up, to rows of ``doc_id``, ``size`` and target columns.
 
     Documents are rounded in blocks of bounded size with one rate, each of which misses its share of the words by
-    less than its smallest document that is not rounded up. The choice follows from ids and sizes, so reruns agree.
-    A null size is 0, null is a value like any other, a value without a target is unconstrained, repeated rows each
-    count, and columns with the names of the results are replaced.
+    less than its smallest document that is not rounded up. The choice follows from the rows, so reruns agree.
+    A null size is 0, null is a value like any other, and a value without a target is unconstrained. Repeated rows each
+    count, and many rows under one id are spread over blocks too. Columns with the names of the results are replaced.
     """
     rows = sized.drop("rate", "copies")
-    size = F.zeroifnull("size").alias("size")
-    packed = rows.select(F.struct("*").alias("row"), _cell(targets), size, uniform("doc_id", size).alias("draw"))
+    packed = rows.select(F.struct("*").alias("row"), _cell(targets), "doc_id", F.zeroifnull("size").alias("size"))
     rates = balance(packed.select("cell.*", "size"), targets, max_rate)
+    content = F.when(F.col("copy_no").isNotNull(), F.col("row").cast("string"))
+    packed = number_crowded_copies(packed, "doc_id").withColumn("draw", uniform("doc_id", "size", content, "copy_no"))
     n_bytes = rates.agg(F.sum(F.octet_length(F.col("cell").cast("string")) + 64)).first()[0] or 0
     n_blocks = F.ceil(F.greatest(F.col("n_rows") / _BLOCK_ROWS, F.col("n_words") / _BLOCK_WORDS))
     block = F.xxhash64(F.to_json("cell"), F.pmod(F.xxhash64("draw"), n_blocks)).alias("block")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foresail.llm.bm25 import TERM_BITS, InvertedIndex, term_counts, term_hashes
-from foresail.llm.tables import add_up, uniform
+from foresail.llm.tables import add_up, number_crowded_copies, uniform
 from foresail.llm.text import as_bytes, buckets_of, per_text, ranges, slices
 from foresail.llm.tokens import Encoder
 
@@ -43,9 +43,9 @@ def pack_documents(
 
     A seed asks with its ``query_terms`` weightiest terms, and with ever more while the answers do not fill its window.
     Ties go to the smaller id, and a seed without neighbours is followed by the next unused document. A null text is
-    empty and leaves only the end id. Rows equal in id and text are each packed, in one shard, and ``copy_no`` numbers
-    them from 0. Equal texts share a sequence only once their shard has nothing else left, and a large topic is spread
-    over many shards. Other columns are ignored, and neither row order nor partitioning matters.
+    empty and leaves only the end id. Rows equal in id and text are each packed, and ``copy_no`` numbers them from 0.
+    Equal texts share a sequence only once their shard has nothing else left. A large topic, or a row with very many
+    copies, is spread over many shards. Other columns are ignored, and neither row order nor partitioning matters.
     """
     if min(window, shard_bytes, query_terms) < 1:
         raise ValueError("window, shard_bytes and query_terms must be positive")
@@ -61,18 +61,20 @@ def pack_documents(
 
     # Topics lie side by side on one line, each as long as its bytes, and the line is cut into equal shards.
     topic = per_text(topic_range, "text", "struct<low: bigint, high: bigint>")
-    position = topic["low"] + uniform("doc_id", "text") * (topic["high"] - topic["low"])
+    position = topic["low"] + uniform("doc_id", "text", "copy_no") * (topic["high"] - topic["low"])
     total_bytes = max(int(topic_bounds[-1]), 1)
     n_shards = total_bytes // shard_bytes + 1
-    sharded = rows.withColumn("shard", (position / total_bytes * n_shards).cast("int"))
+    numbered = number_crowded_copies(rows, "doc_id")
+    sharded = numbered.withColumn("shard", (position / total_bytes * n_shards).cast("int"))
     index = partial(InvertedIndex, idf=idf, mean_terms=max(n_terms, 1) / max(n_documents, 1))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("copy_no", "ascending")])
         texts = shard["text"].combine_chunks().dictionary_encode()
         text_of_row, id_ranks = texts.indices.to_numpy(), pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy()
         n_copies = np.diff(np.flatnonzero(np.r_[True, (np.diff(id_ranks) != 0) | (np.diff(text_of_row) != 0), True]))
-        shard = shard.drop_columns("text").append_column("copy_no", [ranges(0, n_copies)])
+        copy_numbers = pc.coalesce(shard["copy_no"], pa.array(ranges(0, n_copies)))
+        shard = shard.select(["doc_id", "shard"]).append_column("copy_no", copy_numbers)
         ids = encoder.encode(texts.dictionary.cast(pa.string()))
         pa.default_memory_pool().release_unused()
         lengths = np.array([len(some) for some in ids])

@@ -11,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresail.session import run_folder
+from foresail.session import checkpoint, run_folder
 from foresail.sources.files import remove_own_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
 _BLOCK_CELLS = 1_024
+# A key is crowded if more rows than this share it.
+_CROWD = 16
+_BYTES_PER_KEY = 16
 
 
 @contextmanager
@@ -50,6 +53,28 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def number_crowded_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``copy_no``, which numbers equal rows from 0 where their ``key`` is crowded, and is null elsewhere.
+
+    No hash can spread rows that are equal in every column. So these are counted, which reduces them before the shuffle,
+    and made again with their numbers, in runs that are dealt to many tasks. Null is a key like any other. Only the
+    key is read to find the crowds, and without any the rows do not move.
+    """
+    hashed, unnumbered = F.xxhash64(key).alias("key"), F.lit(None).cast("bigint").alias("copy_no")
+    crowds = checkpoint(rows.groupBy(hashed).count().where(F.col("count") > _CROWD).select("key"))
+    if not (n_crowds := crowds.count()):
+        return rows.select("*", unnumbered)
+
+    crowds = broadcast_if_small(crowds, n_crowds * _BYTES_PER_KEY)
+    keyed = rows.select(F.struct("*").alias("row"), hashed)
+    counted = keyed.join(crowds, "key", "left_semi").groupBy("row").count()
+    run_length, last = F.ceil(F.sqrt("count")), F.col("count") - 1
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, run_length))).repartition("row", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + run_length - 1, last))
+    numbered = runs.select("row.*", F.explode(numbers).alias("copy_no"))
+    return keyed.join(crowds, "key", "left_anti").select("row.*", unnumbered).union(numbered)
+
+
 def add_up(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
     """Counts of a fixed shape over all rows; ``count(batch, counts)`` adds a batch's share to ``counts``.
 

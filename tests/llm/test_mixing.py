@@ -61,6 +61,23 @@ def test_a_large_source_is_rounded_in_blocks_without_bias(spark):
     assert to_pandas(mixing.assign_copies(sized.repartition(7), targets)).set_index("doc_id").sort_index().equals(rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1m"])
+def test_many_rows_under_one_id_are_rounded_in_blocks(spark, monkeypatch, settings, broadcast_bytes):
+    round_block = mixing._round_block
+
+    def round_small_block(block):
+        assert len(block) < 5_000
+        return round_block(block)
+
+    monkeypatch.setattr(mixing, "_round_block", round_small_block)
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    columns = "nullif(id % 2, 0) AS doc_id", "0 AS source", "10L AS size", "map('note', if(id % 2 = 0, id, 0)) AS key"
+    sized = with_clashes(spark.range(40_000).selectExpr(*columns), "copy_no", "first")
+    rows = to_pandas(mixing.assign_copies(sized, {"source": {0: 500_000}}).select("doc_id", "copies"))
+    assert len(rows) == 40_000 and rows["copies"].sum() == pytest.approx(50_000, abs=10)
+    assert rows.groupby("doc_id", dropna=False)["copies"].mean().between(1.22, 1.28).all()
+
+
 def test_odd_rows_are_dropped_and_repeated_unchanged(spark):
     sources, ids = [None] * len(ODD_TEXTS) + ["off", "free", "free"], [*range(len(ODD_TEXTS)), 50, None, None]
     documents = make_documents(spark, [*ODD_TEXTS, prose(0), "a", "a"], ids, source=sources)

@@ -102,6 +102,19 @@ def test_repeated_rows_are_each_packed_but_kept_apart(spark, encoder):
     assert pack_documents(make_documents(spark, []), encoder).collect() == []
 
 
+def test_many_copies_of_one_row_are_spread_over_shards(spark, encoder):
+    ids = [7] * 500 + [None] * 50 + [8, 8, 9]
+    documents = make_documents(spark, [prose(key, 20) for key in ids], ids)
+    pieces = pack_documents(documents, encoder, 256, 20_000).collect()
+    packed = Counter()
+    for piece in pieces:
+        packed[piece.doc_id, piece.copy_no] += piece.length
+    lengths = {key: len(plain_ids(encoder, [prose(key, 20)])[0]) for key in set(ids)}
+    assert packed == {(key, number): lengths[key] for key, count in Counter(ids).items() for number in range(count)}
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0).values()) < 60
+    assert Counter(pack_documents(documents.repartition(5), encoder, 256, 20_000).collect()) == Counter(pieces)
+
+
 def test_texts_are_shuffled_once(spark, encoder):
     pieces = pack_documents(make_documents(spark, map(prose, range(9))), encoder, shard_bytes=4_000)
     assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
