@@ -27,13 +27,13 @@ def serve(requests: DataFrame, model_path: str | None, output_path: str | None)
     """Answer every distinct request (``request_id``, ``body``) with a saved model; see ``store_answers``."""
     require(model_path=model_path, output_path=output_path)
     model = load_forecaster(requests.sparkSession, model_path)
-    return store_answers(answer_requests(requests.select("request_id", "body").distinct(), model), output_path)
+    parsed = parse_requests(requests.select("request_id", "body").distinct())
+    return store_answers(answer_requests(parsed, model), output_path)
 
 
-def answer_requests(requests: DataFrame, scorer: Scorer) -> DataFrame:
+def answer_requests(parsed: DataFrame, scorer: Scorer) -> DataFrame:
     """Each request's facts and responses, and its reason and body if it is refused. Works on batches and streams."""
-    answered = answer(parse_requests(requests), lambda: scorer)
-    return answered.withColumn("body", _body_if_refused())
+    return answer(parsed, lambda: scorer).withColumn("body", _body_if_refused())
 
 
 def store_answers(

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,18 +63,26 @@ def parse_requests(requests: DataFrame, with_values: bool = True) -> DataFrame:
 
     @F.arrow_udf(_PARSED_SCHEMA)
     def parse(bodies: pa.Array) -> pa.Array:
-        *facts, batches = zip(*map(_read_request, bodies.to_pylist()))
-        columns = [pa.array(values, kind) for values, kind in zip(facts, _FACT_TYPES)]
-        series = _to_float32(batches if with_values else [()] * len(batches))
-        return pa.StructArray.from_arrays([*columns, series], _Request._fields)
-
-    parsed = requests.select("*", computed_once(parsed=parse("body")))
-    return parsed.select(
-        *requests.columns,
-        "parsed.*",
-        F.col("parsed.reason").isNull().alias("ok"),
-        F.zeroifnull(F.octet_length("body")).cast("long").alias("body_bytes"),
-    )
+        return _parse_bodies(bodies, with_values)
+
+    return _unpacked(requests.select("*", computed_once(parsed=parse("body"))))
+
+
+def parse_deliveries(requests: DataFrame, with_values: bool = True) -> DataFrame:
+    """``parse_requests`` for only the first row of each ``request_id`` in every Arrow batch. The others must be copies.
+
+    Unlike a batch's ``distinct``, a stream's ``dropDuplicates`` reduces nothing before its shuffle, so all deliveries
+    of one request would meet in one task. This thins them out in the pass that parses them anyway.
+    """
+
+    @F.arrow_udf(_PARSED_SCHEMA)
+    def parse(bodies: pa.Array, ids: pa.Array) -> pa.Array:
+        firsts = pc.index_in(ids.unique(), ids)
+        places = pc.index_in(pa.array(range(len(ids)), firsts.type), firsts)
+        return _parse_bodies(bodies.take(firsts), with_values).take(places)
+
+    parsed = requests.select("*", computed_once(parsed=parse("body", "request_id")))
+    return _unpacked(parsed.where(F.isnotnull("parsed")))
 
 
 def hourly_load(parsed: DataFrame) -> DataFrame:
@@ -101,6 +110,18 @@ def request_bodies(history: DataFrame, horizon: int, chunk_size: int = CHUNK_SIZ
     return pack(history, size=chunk_size).groupBy("item_id").agg(length.alias("series_length"), body.alias("body"))
 
 
+def _parse_bodies(bodies: pa.Array, with_values: bool) -> pa.Array:
+    *facts, batches = zip(*map(_read_request, bodies.to_pylist()))
+    columns = [pa.array(values, kind) for values, kind in zip(facts, _FACT_TYPES)]
+    series = _to_float32(batches if with_values else [()] * len(batches))
+    return pa.StructArray.from_arrays([*columns, series], _Request._fields)
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    ok, body_bytes = F.col("parsed.reason").isNull(), F.zeroifnull(F.octet_length("body")).cast("long")
+    return rows.select("*", "parsed.*", ok.alias("ok"), body_bytes.alias("body_bytes")).drop("parsed")
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

@@ -12,8 +12,7 @@ from foresail.jobs.ingest import series_table
 from foresail.jobs.serving import answer_requests, store_answers
 from foresail.jobs.settings import require
 from foresail.models.store import load_forecaster
-from foresail.operators.requests import hourly_load, parse_requests
-from foresail.operators.skew import thin_out_copies
+from foresail.operators.requests import hourly_load, parse_deliveries
 from foresail.sources.files import spark_path
 from foresail.sources.merged_table import batch_log
 from foresail.streaming.runner import StreamingJob, start_stream
@@ -25,7 +24,7 @@ def serve_stream(
     """Answer each arriving request once, into the outputs of ``store_answers``, with a report for every batch."""
     require(model_path=model_path, output_path=output_path)
     spark, responses_path = requests.sparkSession, spark_path(output_path, "responses")
-    fresh = requests.select("request_id", "body").dropDuplicates(["request_id"])
+    fresh = parse_deliveries(requests.select("request_id", "body")).dropDuplicates(["request_id"])
     answered = answer_requests(fresh, load_forecaster(spark, model_path))
     logs = {responses_path: batch_log(spark, responses_path, answered.schema)}
 
@@ -41,8 +40,8 @@ def serve_stream(
 def request_metrics(requests: DataFrame, output_path: str | None, interval: str | None = None) -> StreamingJob:
     """Keep the load per endpoint and hour in ``metrics``. Each batch writes the hours whose totals changed."""
     require(output_path=output_path)
-    facts = parse_requests(requests, with_values=False).drop("body", "series")
-    totals = hourly_load(thin_out_copies(facts, "request_id").dropDuplicates(["request_id"]))
+    facts = parse_deliveries(requests, with_values=False).drop("body", "series")
+    totals = hourly_load(facts.dropDuplicates(["request_id"]))
     path = spark_path(output_path, "metrics")
     table = series_table(requests.sparkSession, path, totals.schema, key=("hour_ts", "endpoint"))
     return StreamingJob(start_stream(totals, table.merge, output_path, interval, mode="update"), table.read)

@@ -80,7 +80,7 @@ def test_numbers_are_narrowed_to_32_bits(spark):
 def test_a_response_too_large_to_hold_is_quarantined_and_the_rest_is_answered(spark, tmp_path):
     bodies = ['{"series": [1], "prediction_length": 2147483647}', '{"series": [-3e38, 3e38]}']
     requests = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
-    answered = answer_requests(requests, LinearForecaster.untrained(24))
+    answered = answer_requests(parse_requests(requests), LinearForecaster.untrained(24))
     huge, extreme = sorted(store_answers(answered, f"{tmp_path}/a").collect())
     assert (huge.ok, huge.horizon, huge.response, huge.mean_response) == (True, 2147483647, None, None)
     assert np.isfinite(np.array(json.loads(extreme.response)["forecast"][0], float)).all()

@@ -104,6 +104,17 @@ def test_every_request_is_answered_once_as_by_the_batch_job(spark, tmp_path, run
     assert sum(row.n_requests for row in spark.read.json(f"{output}/reports/*").collect()) == expected.count()
 
 
+def test_a_flood_of_one_request_is_thinned_out_before_the_shuffle(spark, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", "2")
+    first, *others = {row[0]: row for row in awkward_tables.forecast_requests()[:20]}.values()
+    data_dir = awkward_tables.add_file(tmp_path / "tables", "forecast_requests", [first] * 30_000 + others)
+    save_forecaster(spark, LinearForecaster.untrained(4), str(tmp_path / "model"))
+    calls = stream_table(spark, data_dir, "forecast_requests")
+    job = requests.serve_stream(calls, str(tmp_path / "model"), str(tmp_path / "output"))
+    assert job.wait().count() == 1 + len(others)
+    assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def test_a_running_stream_takes_in_new_files_and_keeps_its_state_off_the_heap(spark, tmp_path, settings):
     settings("spark.sql.shuffle.partitions", "2")
     rows = awkward_tables.forecast_requests()
