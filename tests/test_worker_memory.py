@@ -35,3 +35,10 @@ def test_a_pass_sees_every_window_a_few_chunks_at_a_time(history, one_small_work
     windows = passes.TrainingSet(history, context_length=144, horizon=24)
     (count,) = windows.add_up(lambda task: np.array([sum(len(labels) for _, labels, _ in task)]), (1,))
     assert count == len(ITEMS) * (30 - 24)
+
+
+def test_a_saved_model_is_tuned_on_a_small_worker(spark, history, one_small_worker, tmp_path):
+    base_path, tuned_path = str(tmp_path / "base"), str(tmp_path / "tuned")
+    base = training.pretrain(make_history(spark, {"line": range(60)}), LinearForecaster.untrained(24), base_path)
+    tuned = training.fine_tune(history, base_path, tuned_path)
+    assert not np.allclose(tuned.tensors["weights"], base.tensors["weights"])
