@@ -42,3 +42,14 @@ def test_a_saved_model_is_tuned_on_a_small_worker(spark, history, one_small_work
     base = training.pretrain(make_history(spark, {"line": range(60)}), LinearForecaster.untrained(24), base_path)
     tuned = training.fine_tune(history, base_path, tuned_path)
     assert not np.allclose(tuned.tensors["weights"], base.tensors["weights"])
+
+
+def test_models_are_compared_in_one_worker(history):
+    still = LinearForecaster.untrained(5, (1, 4))
+    models = {f"by_{n}": LinearForecaster(still.tensors | {"weights": still.tensors["weights"] + n}) for n in range(3)}
+    compared = training.compare_on_holdout(history, models, 5)
+    assert compared._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    rows = compared.toArrow().sort_by([("item_id", "ascending"), ("h", "ascending")])
+    for name, model in models.items():
+        _, means = model([ITEMS[item][:-5] for item in sorted(ITEMS)], 5, ())
+        assert rows[name].to_pylist() == means.ravel().tolist()
