@@ -53,3 +53,12 @@ def test_models_are_compared_in_one_worker(history):
     for name, model in models.items():
         _, means = model([ITEMS[item][:-5] for item in sorted(ITEMS)], 5, ())
         assert rows[name].to_pylist() == means.ravel().tolist()
+
+
+def test_linear_weights_do_not_depend_on_how_much_is_laid_out(history, one_small_worker, monkeypatch):
+    def in_sevens(batches, _):
+        return (chunks[first : first + 7] for chunks in batches for first in range(0, len(chunks), 7))
+
+    usual = LinearForecaster.untrained(24).fit(history)
+    monkeypatch.setattr(passes, "_few_at_a_time", in_sevens)
+    assert np.array_equal(LinearForecaster.untrained(24).fit(history).tensors["weights"], usual.tensors["weights"])
