@@ -14,7 +14,7 @@ from foresail.jobs.settings import require_paths
 from foresail.jobs.training import TrainingOptions, train_forecaster
 from foresail.operators.grid import slots_of_spans
 from foresail.operators.steps import infer_step
-from foresail.session import checkpoint
+from foresail.session import checkpoint, spread_if_large
 from foresail.sources.files import spark_path
 from foresail.sources.outputs import write_table
 
@@ -39,7 +39,8 @@ def train_dated_forecaster(
 
     spans = items.where(F.isnull("reason"))
     known = series.dropna(subset="target").join(spans, "item_id")
-    slots = known.groupBy("item_id", slot_number(F.col("ts"), step).alias("slot")).agg(F.avg("target").alias("target"))
+    known = known.select("item_id", slot_number(F.col("ts"), step).alias("slot"), "target")
+    slots = spread_if_large(known, "item_id", "slot").groupBy("item_id", "slot").agg(F.avg("target").alias("target"))
     grids = slots_of_spans(spans).join(slots, ["item_id", "slot"], "left").withColumnRenamed("slot", "ts")
     result = train_forecaster(grids, spark_path(output_path, "model"), replace(options, fall_back=False))
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from foresail.plans import preparation
+from foresail.plans import preparation, shared_models
 from tests.comparison import assert_same_rows
 
 
@@ -41,3 +41,7 @@ def spread_keys(spark, awkward_dir, monkeypatch):
 
 def test_an_audit_spreads_even_the_readings_without_a_time(spread_keys):
     assert spread_keys(preparation.series_key_audit) == ["item_id, ts, untimed_reading"]
+
+
+def test_dated_training_keeps_its_tasks_small_across_checkpoints(spread_keys):
+    assert spread_keys(shared_models.dated_fleet_forecast) == ["item_id, block"] * 3 + ["item_id, slot"]
