@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from foresail.defaults import REQUEST_HORIZON
 from foresail.functions.arrays import computed_once, ordered_list
 from foresail.functions.clock import HOUR_S, floor_time
-from foresail.operators.arrow import group_into_lists
+from foresail.operators.arrow import group_into_lists, row_slices
 from foresail.operators.chunks import CHUNK_SIZE, pack
 
 # The keys of a request.
@@ -35,6 +35,8 @@ _MAX_HORIZON = 2**31 - 1
 _NUMBER_TYPES = {int, float, bool}
 _NULL_TYPE = type(None)
 _BEYOND_FLOAT32 = 1e39
+# As Python objects, bodies take many times the size of their text, so only this much of it is decoded at once.
+_BYTES_AT_ONCE = 1 << 18
 
 
 class _Request(NamedTuple):
@@ -111,6 +113,11 @@ def request_bodies(history: DataFrame, horizon: int, chunk_size: int = CHUNK_SIZ
 
 
 def _parse_bodies(bodies: pa.Array, with_values: bool) -> pa.Array:
+    sizes = pc.binary_length(bodies).fill_null(0).to_numpy()
+    return pa.concat_arrays([_parse_slice(bodies[rows], with_values) for rows in row_slices(sizes, _BYTES_AT_ONCE)])
+
+
+def _parse_slice(bodies: pa.Array, with_values: bool) -> pa.Array:
     *facts, batches = zip(*map(_read_request, bodies.to_pylist()))
     columns = [pa.array(values, kind) for values, kind in zip(facts, _FACT_TYPES)]
     series = _to_float32(batches if with_values else [()] * len(batches))

@@ -19,6 +19,8 @@ from foresail.operators.scoring import Scorer, score_all
 PIECE_STEPS = 1 << 16
 OPENING, CLOSING = '{"forecast":', "}"
 
+# Spelling out a step makes several copies of its text, so ordinary requests share a piece only up to this many steps.
+_SHARED_STEPS = 1 << 12
 _FLOAT32_MAX = np.finfo(np.float32).max
 
 
@@ -31,7 +33,7 @@ def answered_pieces(
     """
     steps = list_lengths(requests["series"]) * requests["horizon"].fill_null(0).to_numpy().astype(np.int64)
     long = np.flatnonzero(steps > PIECE_STEPS)
-    borders = np.flatnonzero(np.diff(np.cumsum(np.minimum(steps, PIECE_STEPS)) // PIECE_STEPS, prepend=-1, append=-1))
+    borders = np.flatnonzero(np.diff(np.cumsum(np.minimum(steps, PIECE_STEPS)) // _SHARED_STEPS, prepend=-1, append=-1))
     for first, end in pairwise(np.union1d(borders, long + 1)):
         piece = requests[first:end]
         if steps[first] > PIECE_STEPS:
