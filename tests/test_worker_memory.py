@@ -62,3 +62,9 @@ def test_linear_weights_do_not_depend_on_how_much_is_laid_out(history, one_small
     usual = LinearForecaster.untrained(24).fit(history)
     monkeypatch.setattr(passes, "_few_at_a_time", in_sevens)
     assert np.array_equal(LinearForecaster.untrained(24).fit(history).tensors["weights"], usual.tensors["weights"])
+
+
+def test_the_network_is_tuned_on_a_small_worker(history, network, one_small_worker):
+    tuned = network.fit(history)
+    assert tuned.tensors["measured"].all()
+    assert not np.allclose(tuned.tensors["head"], network.tensors["head"])
