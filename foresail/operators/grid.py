@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresail.functions.clock import floor_time, slot_number, slot_start
-from foresail.session import core_count
+from foresail.session import core_count, spread_if_large
 
 # Slots are generated in pieces of this length, which are spread over the cluster first.
 _PIECE_SLOTS = 1 << 14
 
 
-def to_slots(points: DataFrame, step_s: int) -> DataFrame:
-    """The series of slots that hold a point: ``n_rows``, ``n_known``, the ``total``, and the mean as ``target``."""
-    return points.groupBy("item_id", floor_time(F.col("ts"), step_s).alias("ts")).agg(
+def to_slots(points: DataFrame, step_s: int, few_per_slot: bool = False) -> DataFrame:
+    """The series of slots that hold a point: ``n_rows``, ``n_known``, the ``total``, and the mean as ``target``.
+
+    With ``few_per_slot``, reducing before the shuffle would save little, so a large input is spread over tasks first.
+    """
+    slotted = points.select("item_id", floor_time(F.col("ts"), step_s).alias("ts"), "target")
+    if few_per_slot:
+        slotted = spread_if_large(slotted, "item_id", "ts")
+    return slotted.groupBy("item_id", "ts").agg(
         F.count("*").alias("n_rows"),
         F.count("target").alias("n_known"),
         F.sum("target").alias("total"),

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from foresail.plans import preparation, shared_models
+from foresail.plans import forecasts, preparation, shared_models
 from tests.comparison import assert_same_rows
 
 
@@ -45,3 +45,8 @@ def test_an_audit_spreads_even_the_readings_without_a_time(spread_keys):
 
 def test_dated_training_keeps_its_tasks_small_across_checkpoints(spread_keys):
     assert spread_keys(shared_models.dated_fleet_forecast) == ["item_id, block"] * 3 + ["item_id, slot"]
+
+
+@pytest.mark.parametrize("query", [forecasts.fleet_total_forecast, preparation.grid_missing])
+def test_slots_of_single_readings_are_spread(spread_keys, query):
+    assert set(spread_keys(query)) == {"item_id, block", "item_id, ts"}
