@@ -50,3 +50,7 @@ def test_dated_training_keeps_its_tasks_small_across_checkpoints(spread_keys):
 @pytest.mark.parametrize("query", [forecasts.fleet_total_forecast, preparation.grid_missing])
 def test_slots_of_single_readings_are_spread(spread_keys, query):
     assert set(spread_keys(query)) == {"item_id, block", "item_id, ts"}
+
+
+def test_interpolation_reduces_and_sorts_a_few_blocks_per_task(spread_keys):
+    assert spread_keys(preparation.interpolate_gaps) == ["item_id, block"] * 2
