@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from foresail.plans import forecasts, preparation, shared_models
+from foresail.plans import backtests, forecasts, preparation, shared_models
 from tests.comparison import assert_same_rows
 
 
@@ -54,3 +54,7 @@ def test_slots_of_single_readings_are_spread(spread_keys, query):
 
 def test_interpolation_reduces_and_sorts_a_few_blocks_per_task(spread_keys):
     assert spread_keys(preparation.interpolate_gaps) == ["item_id, block"] * 2
+
+
+def test_a_backtest_picks_its_holdout_from_a_few_blocks_per_task(spread_keys):
+    assert spread_keys(backtests.backtest_rmse) == ["item_id, block"]
