@@ -58,3 +58,7 @@ def test_interpolation_reduces_and_sorts_a_few_blocks_per_task(spread_keys):
 
 def test_a_backtest_picks_its_holdout_from_a_few_blocks_per_task(spread_keys):
     assert spread_keys(backtests.backtest_rmse) == ["item_id, block"]
+
+
+def test_the_last_season_is_picked_from_a_few_blocks_per_task(spread_keys):
+    assert spread_keys(forecasts.seasonal_naive_forecast) == ["item_id, block"]
