@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from foresail.jobs import training
 from foresail.models import passes
 from foresail.models.linear import LinearForecaster
 from tests.builders import make_history
 
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 ITEMS = {f"item {n}": values for n, values in enumerate(np.random.default_rng(0).normal(size=(1_500, 30)))}
 
 
@@ -31,6 +33,26 @@ def one_small_worker(monkeypatch):
     monkeypatch.setattr(passes, "use_all_cores", lambda chunks: chunks.coalesce(1))
 
 
+@pytest.fixture(scope="module")
+def long_history(spark):
+    """Three series whose values take 2.4 MB."""
+    return spark.range(300_000).selectExpr("id % 3 AS item_id", "-id AS ts", "sin(id) AS y", "id DIV 3 AS age")
+
+
+@pytest.fixture
+def one_narrow_worker(monkeypatch, one_small_worker):
+    """The one task also fails if it receives 1.5 MB at once."""
+    few_at_a_time = passes._few_at_a_time
+
+    def limited(batches, context_length):
+        for chunks in batches:
+            if chunks.nbytes >= 1_500_000:
+                raise MemoryError(f"{chunks.nbytes} bytes at once")
+            yield from few_at_a_time([chunks], context_length)
+
+    monkeypatch.setattr(passes, "_few_at_a_time", limited)
+
+
 def test_a_pass_sees_every_window_a_few_chunks_at_a_time(history, one_small_worker):
     windows = passes.TrainingSet(history, context_length=144, horizon=24)
     (count,) = windows.add_up(lambda task: np.array([sum(len(labels) for _, labels, _ in task)]), (1,))
@@ -68,3 +90,21 @@ def test_the_network_is_tuned_on_a_small_worker(history, network, one_small_work
     tuned = network.fit(history)
     assert tuned.tensors["measured"].all()
     assert not np.allclose(tuned.tensors["head"], network.tensors["head"])
+
+
+def test_tuning_receives_long_series_in_small_batches(spark, long_history, one_narrow_worker, tmp_path):
+    base_path, tuned_path = str(tmp_path / "base"), str(tmp_path / "tuned")
+    training.pretrain(make_history(spark, {"line": range(60)}), LinearForecaster.untrained(2, (4,)), base_path)
+    wave = np.sin(3 * np.arange(10))
+    _, means = training.fine_tune(long_history, base_path, tuned_path)([wave[:-2]], 2, ())
+    assert means[0] == pytest.approx(wave[-2:], abs=0.05)
+
+
+@pytest.mark.parametrize("own", [None, "8m"])
+def test_a_pass_leaves_the_session_as_it_was_even_if_it_fails(spark, own):
+    session = spark.newSession()
+    if own:
+        session.conf.set(ARROW_BYTES, own)
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        passes.sum_over_tasks(session.range(1).coalesce(1), lambda _: 1 / 0, (1,))
+    assert session.conf.get(ARROW_BYTES, None) == own
