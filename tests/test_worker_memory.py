@@ -108,3 +108,14 @@ def test_a_pass_leaves_the_session_as_it_was_even_if_it_fails(spark, own):
     with pytest.raises(PythonException, match="ZeroDivisionError"):
         passes.sum_over_tasks(session.range(1).coalesce(1), lambda _: 1 / 0, (1,))
     assert session.conf.get(ARROW_BYTES, None) == own
+
+
+def test_small_batches_give_the_linear_weights_of_large_ones(spark, long_history, request):
+    start = LinearForecaster.untrained(2, (4,))
+    spark.conf.set(ARROW_BYTES, "64m")
+    try:
+        expected = start.fit(long_history).tensors
+    finally:
+        spark.conf.unset(ARROW_BYTES)
+    request.getfixturevalue("one_narrow_worker")
+    np.testing.assert_equal(start.fit(long_history).tensors, expected)
