@@ -119,3 +119,9 @@ def test_small_batches_give_the_linear_weights_of_large_ones(spark, long_history
         spark.conf.unset(ARROW_BYTES)
     request.getfixturevalue("one_narrow_worker")
     np.testing.assert_equal(start.fit(long_history).tensors, expected)
+
+
+def test_the_network_receives_every_window_of_long_series_in_small_batches(long_history, network, one_narrow_worker):
+    windows = network.windows(long_history)
+    (count,) = windows.add_up(lambda task: np.array([sum(len(labels) for _, labels, _ in task)]), (1,))
+    assert count == 3 * (100_000 - network.horizon)
